@@ -36,6 +36,9 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
 
+    def size(self, name: str) -> int:
+        return self._system.getFileStatus(self._at(name)).getLen()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

@@ -36,6 +36,11 @@ def without_quotes(text: Column) -> Column:
     return F.replace(text, F.lit('"'))
 
 
+def quoted(text: Column) -> Column:
+    """The text in double quotes, with inner quotes doubled."""
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
 def first_character(text: Column) -> Column:
     return F.substring(text, 1, 1)
 
@@ -45,6 +50,12 @@ def base_name(url: Column) -> Column:
     return F.substring_index(url, "/", -1)
 
 
+def cut_at_last(text: Column, separator: str) -> tuple[Column, Column]:
+    """The text before and after its last separator."""
+    after = F.substring_index(text, separator, -1)
+    return F.left(text, F.length(text) - F.length(after) - len(separator)), after
+
+
 def code_point_sum(text: Column) -> Column:
     """A hash of text that any tool can reproduce."""
     return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), lambda n, c: n + F.ascii(c))

@@ -91,5 +91,5 @@ def ddl(layout: Layout) -> str:
 
 def parse_layout(text: str) -> dict[str, str]:
     """A layout from its command-line form, such as ``a:int,b:string``."""
-    fields = [field.strip().partition(":") for field in text.split(",")]
+    fields = [field.strip().partition(":") for field in text.split(",") if field]
     return {name: kind or "string" for name, _, kind in fields}

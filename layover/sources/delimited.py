@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.functions.parsing import MISSING, to_type, with_columns_once
-from layover.functions.strings import joined, split_fields
+from layover.functions.parsing import MISSING, to_int, to_type, with_columns_once
+from layover.functions.strings import cut_at_last, joined, split_fields
 from layover.schemas import Layout
 from layover.sources.text import is_table, read_lines, write_lines
 
 
-def read_delimited(
-    spark: SparkSession, path: str, layout: Layout, separator: str = ",", missing: str = ""
+def parse_delimited(
+    lines: DataFrame, layout: Layout, separator: str = ",", missing: str = ""
 ) -> DataFrame:
     """One row per line. Absent, empty and unreadable fields are null; further fields are ignored."""
-    lines = read_lines(spark, path)
     split = with_columns_once(lines, fields=split_fields(F.col("line"), separator))
     return split.select(
         *[
@@ -25,6 +24,12 @@ def read_delimited(
     )
 
 
+def read_delimited(
+    spark: SparkSession, path: str, layout: Layout, separator: str = ",", missing: str = ""
+) -> DataFrame:
+    return parse_delimited(read_lines(spark, path), layout, separator, missing)
+
+
 def read_relation(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
     """A Parquet table as it is, or comma-separated files with a declared layout."""
     if is_table(path):
@@ -49,13 +54,18 @@ def read_key_values(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_item_values(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the form ``item,value``. The item may be empty; a value must be an integer."""
+    fields = split_fields(F.col("line"))
+    lines = read_lines(spark, path).where(F.col("line").contains(","))
+    return lines.select(fields[0].alias("item"), to_int(F.get(fields, 1), "bigint").alias("value"))
+
+
 def write_counts(counts: DataFrame, path: str) -> DataFrame:
     """Write a text key and a count as ``key<TAB>count`` lines, and return them as written."""
     key, count = counts.columns
     write_delimited(counts, path, "\t")
-    # The key may hold tabs itself, so the line is cut at the last one.
-    digits = F.substring_index("line", "\t", -1)
-    return counts.sparkSession.read.text(path).toDF("line").select(
-        F.left("line", F.length("line") - F.length(digits) - 1).alias(key),
-        digits.cast("long").alias(count),
-    )
+    # The key may hold tabs itself.
+    text, digits = cut_at_last(F.col("line"), "\t")
+    lines = read_lines(counts.sparkSession, path)
+    return lines.select(text.alias(key), digits.cast("long").alias(count))
