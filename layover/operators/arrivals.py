@@ -11,6 +11,7 @@ from layover.functions.dates import day_key, time_key
 from layover.functions.delays import arrived_late, left_late, minutes
 from layover.functions.strings import code_point_sum
 from layover.operators.ordering import ROW, sorted_slices, with_previous, with_running_sum
+from layover.operators.relational import top_per_group
 
 # Arrivals keep their flight date after midnight. An unknown time comes first in its day.
 ARRIVAL_ORDER = ("day_key", "arr_time", "record_id")
@@ -102,3 +103,25 @@ def knock_on_delays(flights: DataFrame) -> DataFrame:
             F.sum(F.when(knock_on, F.col("dep_delay")).otherwise(0)).alias("knock_on_minutes"),
         )
     )
+
+
+def merge_latest_arrivals(summaries: DataFrame) -> DataFrame:
+    """Merge a few summaries per airport into one: the summed count and the last two arrivals."""
+    arrivals = F.concat(F.collect_list("last"), F.collect_list("prev"))
+    merged = summaries.groupBy("dest").agg(
+        F.sum("delayed_count").alias("delayed_count"),
+        F.sort_array(arrivals, asc=False).alias("latest"),
+    )
+    last, prev = F.get("latest", 0).alias("last"), F.get("latest", 1).alias("prev")
+    return merged.select("dest", "delayed_count", last, prev)
+
+
+def latest_delayed_arrivals(flights: DataFrame) -> DataFrame:
+    """Per airport: its ``delayed_count``, its ``last`` delayed arrival and the one before, ``prev``."""
+    arrivals = delayed_arrivals(flights)
+    counts = arrivals.groupBy("dest").agg(F.count("*").alias("delayed_count"))
+    arrival, place = F.struct(*ARRIVAL_ORDER, "arr_delay"), F.col("place")
+    last_two = top_per_group(arrivals, ["dest"], [F.desc(name) for name in ARRIVAL_ORDER], 2).select(
+        "dest", F.when(place == 1, arrival).alias("last"), F.when(place == 2, arrival).alias("prev")
+    )
+    return merge_latest_arrivals(counts.unionByName(last_two, allowMissingColumns=True))

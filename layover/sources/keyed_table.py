@@ -64,17 +64,21 @@ class KeyedTable:
             changes = latest_per_key(sourced, self._key, ["file_path"]).drop("file_path")
         return self._replace(full, changes)
 
-    def with_stored_rows(self, rows: DataFrame) -> DataFrame:
-        """The given rows together with the current rows that have the same keys.
+    def stored_near(self, rows: DataFrame, margin: int | None = None) -> DataFrame:
+        """The current rows whose first key column lies within the range that the given rows span.
 
-        Files are sorted by key, so those outside the range of the first key column are skipped.
+        Files are sorted by key, so those outside the range are skipped.
         """
         if not self.exists():
-            return rows
+            return rows.limit(0)
         lead = F.col(self._key[0])
-        low, high = rows.agg(F.min(lead), F.max(lead)).first()
-        nearby = self.read().where(lead.between(low, high) | lead.isNull())
-        return rows.unionByName(self._join_keys(nearby, rows, "left_semi"))
+        span = (lead - margin, lead + margin) if margin else (lead, lead)
+        low, high = rows.agg(F.min(span[0]), F.max(span[1])).first()
+        return self.read().where(lead.between(low, high) | lead.isNull())
+
+    def with_stored_rows(self, rows: DataFrame) -> DataFrame:
+        """The given rows together with the current rows that have the same keys."""
+        return rows.unionByName(self._join_keys(self.stored_near(rows), rows, "left_semi"))
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows, given at most one per key. Either all take effect or none.
