@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layover.schemas import Layout, ddl
+
 INTEGER = r"[+-]?[0-9]+"
 DECIMAL = r"[+-]?[0-9]{1,9}(?:\.[0-9]+)?"
 MISSING = "NA"
+INTEGER_TYPES = ("int", "bigint")
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -30,11 +33,18 @@ def to_text(text: Column, missing: str = MISSING) -> Column:
     return F.when(~text.isin("", missing), text)
 
 
-def to_type(text: Column, kind: str, missing: str = MISSING) -> Column:
-    """A text field read as the given SQL type."""
-    if kind in ("int", "bigint"):
-        return to_int(text, kind)
-    return to_text(text, missing).try_cast(kind)
+def integer_fields(
+    line: Column, layout: Layout, separator: str = ",", missing: str = MISSING
+) -> Column:
+    """A struct with a line's integer fields, each as ``to_int`` reads it, but several times faster.
+
+    Spark's CSV parser differs only in taking digits of other scripts, and NUL as a quote, so those
+    are spoiled first. The struct's text fields are therefore not for use.
+    """
+    is_plain = (F.length(line) == F.octet_length(line)) & ~line.contains("\0")
+    plain = F.when(is_plain, line).otherwise(F.regexp_replace(line, r"[\x00\p{Nd}&&[^0-9]]", "x"))
+    types = {name: kind if kind in INTEGER_TYPES else "string" for name, kind in layout.items()}
+    return F.from_csv(plain, ddl(types), {"sep": separator, "quote": "", "nullValue": missing})
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -91,6 +91,8 @@ def frequent_words(lines: DataFrame, share: float = 0.002, error: float = 0.0005
             F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"),
             F.count("*").alias("total_words"),
         )
+        # A constant key, because Spark cannot combine zero sketches into an empty one.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("total_words").alias("total_words"),

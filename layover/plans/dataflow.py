@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from layover.jobs import dataflow as jobs
 from layover.operators import columns, relational
-from layover.plans.tables import flights_of, table_path, trimmed_sql
+from layover.plans.tables import flights_of, table_path, trimmed_sql, upper_sql
 from layover.sources.masters import read_airports
 from layover.workspace import scratch_path
 
@@ -188,4 +188,4 @@ def normalized_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _UNQUOTED_CODE = """replace(COLUMNS(['carrier', 'origin', 'dest', 'cancellation_code']), '"', '')"""
 
-NORMALIZED_CODES_SQL = f"SELECT record_id, upper({trimmed_sql(_UNQUOTED_CODE)}) FROM flights"
+NORMALIZED_CODES_SQL = f"SELECT record_id, {upper_sql(trimmed_sql(_UNQUOTED_CODE))} FROM flights"

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from layover.jobs import flights as jobs
 from layover.operators import columns, punctuality
-from layover.plans.tables import STATUS, flights_of, padded_sql, share_sql, table_path, trimmed_sql
+from layover.plans.tables import (
+    STATUS,
+    flights_of,
+    padded_sql,
+    share_sql,
+    table_path,
+    trimmed_sql,
+    upper_sql,
+)
 from layover.sources.masters import read_airports, read_carriers
 from layover.workspace import scratch_path
 
@@ -25,7 +33,7 @@ QUALIFY row_number() OVER (PARTITION BY iata ORDER BY line_id DESC) = 1)"""
 
 CARRIER_NAMES = f"""(
 SELECT lower({trimmed_sql("code")}) AS carrier_key,
-    last(upper({trimmed_sql("description")}) ORDER BY line_id) AS name
+    last({upper_sql(trimmed_sql("description"))} ORDER BY line_id) AS name
 FROM carriers GROUP BY 1)"""
 
 MONTHLY_SHARES = f"""{padded_sql("flight_month", 2)} AS flight_month, count(*) AS flight_count,

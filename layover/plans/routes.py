@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from layover.jobs import loads
 from layover.jobs import routes as jobs
 from layover.operators import graph
-from layover.plans.tables import flights_of, int_sql, lines_of, table_path
+from layover.plans.tables import flights_of, int_sql, lines_of, table_path, upper_sql
 from layover.sources.adjacency import edges_of, parse_adjacency
 from layover.workspace import scratch_path
 
@@ -77,7 +77,8 @@ SELECT iata AS destination,
          ELSE 'multi_hop' END AS verdict,
     min(hops) AS hops,
     first(list_append(path, node) ORDER BY hops, path, node) FILTER (hops IS NOT NULL) AS route
-FROM airports LEFT JOIN paths ON upper(iata) = upper(node) WHERE iata IS NOT NULL GROUP BY 1"""
+FROM airports LEFT JOIN paths ON {upper_sql("iata")} = {upper_sql("node")}
+WHERE iata IS NOT NULL GROUP BY 1"""
 
 
 def one_stop_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,11 @@ def trimmed_sql(text: str) -> str:
     return rf"regexp_replace({text}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 
 
+def upper_sql(text: str) -> str:
+    """Upper case by Unicode's full rules, which differ from DuckDB's for the sharp s."""
+    return f"upper(replace({text}, 'ß', 'ss'))"
+
+
 def padded_sql(value: str, width: int) -> str:
     return f"lpad({value}::VARCHAR, greatest({width}, length({value}::VARCHAR))::INT, '0')"
 

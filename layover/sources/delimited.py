@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.functions.parsing import MISSING, to_int, to_type, with_columns_once
+from layover.functions.parsing import INTEGER_TYPES, MISSING, integer_fields, to_int, to_text
 from layover.functions.strings import cut_at_last, joined, split_fields
 from layover.schemas import Layout
 from layover.sources.text import is_table, read_lines, write_lines
@@ -15,14 +15,20 @@ def parse_delimited(
     lines: DataFrame, layout: Layout, separator: str = ",", missing: str = ""
 ) -> DataFrame:
     """One row per line. Absent, empty and unreadable fields are null; further fields are ignored."""
-    split = with_columns_once(lines, fields=split_fields(F.col("line"), separator))
-    return split.select(
-        *[
-            to_type(F.get("fields", position), kind, missing).alias(name)
-            for position, (name, kind) in enumerate(layout.items())
-        ]
+    declared = lines.select(F.substring_index("line", separator, len(layout)).alias("line"))
+    line = F.col("line")
+    parts = declared.select(
+        split_fields(line, separator).alias("texts"),
+        integer_fields(line, layout, separator, missing).alias("integers"),
     )
 
+    def field(position: int, name: str, kind: str) -> Column:
+        if kind in INTEGER_TYPES:
+            return F.col("integers")[name].alias(name)
+        return to_text(F.get("texts", position), missing).try_cast(kind).alias(name)
+
+    return parts.select(*[field(n, name, kind) for n, (name, kind) in enumerate(layout.items())])
+
 
 def read_delimited(
     spark: SparkSession, path: str, layout: Layout, separator: str = ",", missing: str = ""

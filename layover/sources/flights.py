@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from layover.functions.dates import real_date
 from layover.functions.delays import minutes
-from layover.functions.parsing import to_int, to_text, with_columns_once
-from layover.functions.strings import joined, split_fields
+from layover.functions.parsing import integer_fields, to_text, with_columns_once
+from layover.functions.strings import joined, split_fields, without_commas
 from layover.schemas import (
     CALENDAR_COLUMNS,
     DELAY_COLUMNS,
@@ -43,33 +43,34 @@ _POSITIONS = {name: position for position, name in enumerate(FLIGHT)}
 
 
 def raw_field(name: str) -> Column:
-    """A field of a classified line, as it is written."""
-    return F.get("fields", _POSITIONS[name])
+    """A field of a valid line, as it is written."""
+    return F.substring_index(F.substring_index("line", ",", _POSITIONS[name] + 1), ",", -1)
 
 
 def typed_field(name: str) -> Column:
-    """A field of a classified line with its declared type; null if missing or unreadable."""
-    read = to_int if FLIGHT[name] == "int" else to_text
-    return read(raw_field(name))
+    """A field of a classified, valid line with its declared type; null if missing or unreadable."""
+    return F.col(f"integers.{name}") if FLIGHT[name] == "int" else to_text(raw_field(name))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, the four calendar columns and ``line_class`` to raw lines.
+    """Add ``integers``, the four calendar columns and ``line_class`` to raw lines.
 
     A valid line has 29 fields and starts with a real date and a weekday from 1 to 7.
     """
     line = F.col("line")
-    split = with_columns_once(lines, fields=split_fields(line))
-    dated = with_columns_once(split, **{name: typed_field(name) for name in CALENDAR_COLUMNS})
-    year, month, day, weekday = map(F.col, CALENDAR_COLUMNS)
+    commas = F.octet_length(line) - F.octet_length(without_commas(line))
+    integers = F.when(commas == len(FLIGHT) - 1, integer_fields(line, FLIGHT))
+    calendar = {name: typed_field(name) for name in CALENDAR_COLUMNS}
+    year, month, day, weekday = calendar.values()
     line_class = (
-        F.when(line == "", EMPTY)
+        F.when(real_date(year, month, day).isNotNull() & weekday.between(1, 7), VALID)
+        .when(line == "", EMPTY)
         .when(is_header(line, "flights"), HEADER)
-        .when(F.size("fields") != len(FLIGHT), WRONG_WIDTH)
-        .when(real_date(year, month, day).isNotNull() & weekday.between(1, 7), VALID)
+        .when(F.col("integers").isNull(), WRONG_WIDTH)
         .otherwise(BAD_DATE)
     )
-    return dated.withColumn("line_class", line_class)
+    parsed = with_columns_once(lines, integers=integers)
+    return parsed.withColumns({**calendar, "line_class": line_class})
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
@@ -86,8 +87,7 @@ def parse_flights(
     lines: DataFrame, fields: Iterable[str] = tuple(FLIGHT), keep: Sequence[str] = ()
 ) -> DataFrame:
     """The typed fields of the valid lines, after the input columns named in ``keep``."""
-    typed = [name if name in CALENDAR_COLUMNS else typed_field(name).alias(name) for name in fields]
-    return valid_lines(lines).select(*keep, *typed)
+    return valid_lines(lines).select(*keep, *[typed_field(name).alias(name) for name in fields])
 
 
 def parse_delay_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

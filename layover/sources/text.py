@@ -140,7 +140,8 @@ def write_split_lines(
 
 def read_split_lines(spark: SparkSession, path: str, by: str, kind: str) -> DataFrame:
     """The lines written by ``write_split_lines``, each with the value that names its folder."""
-    lines = spark.read.schema(ddl({"value": "string", by: kind})).format("text").load(path)
+    lines = spark.read.schema(ddl({"value": "string", by: "string"})).format("text").load(path)
+    # Without a single file Spark finds no folder column, and would look for it in the text.
     if not lines.inputFiles():
-        return spark.createDataFrame([], ddl({by: kind, "line": "string"}))
-    return lines.select(by, F.col("value").alias("line"))
+        lines = spark.createDataFrame([], lines.schema)
+    return lines.select(F.col(by).cast(kind), F.col("value").alias("line"))

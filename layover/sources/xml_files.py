@@ -28,7 +28,7 @@ CHILDREN = {
     "carrier": "carrier",
 }
 # Characters that XML 1.0 does not allow, even when escaped.
-FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 DOCUMENT_TABLE = {"file_name": "string", "xml_text": "string"}
 # The records of a document in a table are parsed in slices of 2**8.
 DOCUMENT_SLICE_BITS = 8
@@ -59,8 +59,10 @@ def scan_xml(spark: SparkSession, path: str, layout: Layout, record_tag: str) ->
 
 def read_delay_xml(spark: SparkSession, path: str, types: Layout = DELAY_RECORD) -> DataFrame:
     """``key`` and the delay record of every element in files known to be sound."""
-    layout = {"key": "bigint"} | {tag: types[name] for tag, name in CHILDREN.items()}
-    return scan_xml(spark, path, layout, RECORD_TAG).withColumnsRenamed(CHILDREN)
+    # Spark's XML reader fails on the smallest integer, so numbers are read as text and then cast.
+    elements = scan_xml(spark, path, dict.fromkeys(["key", *CHILDREN], "string"), RECORD_TAG)
+    record = [F.col(tag).cast(types[name]).alias(name) for tag, name in CHILDREN.items()]
+    return elements.select(F.col("key").cast("long"), *record)
 
 
 def _pieces(spark: SparkSession, path: str, end_tag: str) -> DataFrame:
