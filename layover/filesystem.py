@@ -29,12 +29,19 @@ class Folder:
     def create(self, name: str = "") -> None:
         self._system.mkdirs(self._at(name))
 
+    def _glob(self, pattern: str):
+        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        return self._system.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")) or []
+
+    def holds(self, pattern: str) -> bool:
+        """Whether anything in this folder matches a glob pattern."""
+        return len(self._glob(pattern)) > 0
+
     def find(self, pattern: str) -> list[str]:
         """The paths, relative to this folder, that match a glob pattern."""
-        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        found = self._system.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")) or []
         depth = pattern.count("/") + 1
-        return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
+        paths = [item.getPath().toString() for item in self._glob(pattern)]
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def size(self, name: str) -> int:
         return self._system.getFileStatus(self._at(name)).getLen()

@@ -9,13 +9,14 @@ from layover.functions.parsing import MISSING
 from layover.functions.strings import cut_at_last, joined
 from layover.operators import audits
 from layover.operators.flights import delay_records
-from layover.operators.ordering import with_running_sum
+from layover.operators.ordering import with_sum_before
 from layover.schemas import DELAY_RECORD, ROUTE_COLUMNS
 from layover.sources import xml_files
 from layover.sources.avro_files import read_delay_avro, write_delay_avro
 from layover.sources.flights import delay_line, parse_delay_lines, parse_delay_records, read_flights
+from layover.sources.offsets import read_lines_with_offsets
 from layover.sources.sequence_files import read_delay_sequence, write_delay_sequence
-from layover.sources.text import read_lines, read_lines_with_offsets, write_lines
+from layover.sources.text import read_lines, write_lines
 from layover.workspace import checkpointed, stored
 
 
@@ -69,7 +70,7 @@ def xml_to_sequence(
     bad.write.parquet(quarantine_path)
 
     good = records.where(is_good).drop("element")
-    numbered = with_running_sum(good, "record_number", F.lit(1), ["file_name"])
+    numbered = with_sum_before(good, ["file_name"], ["position"], "record_number", F.lit(1))
     key = joined(["file_name", "record_number"], "#")
     write_delay_sequence(numbered, key, output_path, compression)
 

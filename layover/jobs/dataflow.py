@@ -122,7 +122,7 @@ def top_n_by_sum(
     value: str = "value",
 ) -> DataFrame:
     """Write the items with the largest summed value, from item,value lines or a table's columns."""
-    if is_table(input_path):
+    if is_table(spark, input_path):
         rows = spark.read.parquet(input_path)
     else:
         rows = read_item_values(spark, input_path).toDF(item, value)

@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.operators import corrections, feeds
-from layover.schemas import FLIGHT_KEY
+from layover.schemas import FLIGHT, FLIGHT_KEY
 from layover.sources.delimited import write_delimited
-from layover.sources.flights import parse_flights, read_flights_in_order, rejected_lines, valid_lines
+from layover.sources.flights import (
+    classify_lines,
+    read_flights_in_order,
+    rejected_lines,
+    rejection_reason,
+    typed_field,
+    valid_lines,
+)
+from layover.sources.headers import drop_headers
 from layover.sources.keyed_table import KeyedTable
+from layover.sources.quarantine import write_checked
 from layover.sources.text import (
     read_lines,
     read_numbered_lines,
@@ -23,14 +32,14 @@ from layover.workspace import stored
 def flight_csv_ingest(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Load flight CSV files into a typed table, dropping headers and setting bad lines aside.
 
-    Each run adds a version that holds flights.parquet and rejected.parquet and takes the place of
+    Each run adds a version with the subfolders rows=valid and rows=rejected. It takes the place of
     the one before, so a rerun loads no line twice.
     """
-    lines = read_lines(spark, input_path)
+    lines = classify_lines(drop_headers(read_lines(spark, input_path), "flights"))
+    columns = {"record_id": F.monotonically_increasing_id()}
+    columns |= {name: typed_field(name) for name in FLIGHT}
     with Versions(spark, output_path).writing() as version:
-        rejected_lines(lines).write.parquet(f"{version}/rejected.parquet")
-        loaded = parse_flights(lines).select(F.monotonically_increasing_id().alias("record_id"), "*")
-        return stored(loaded, f"{version}/flights.parquet")
+        return write_checked(lines, columns, rejection_reason(), version)
 
 
 def flight_summary(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

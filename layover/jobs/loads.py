@@ -1,50 +1,47 @@
 """Parsing graphs, samples and matrices into Parquet tables.
 
-Each job writes its tables and rejected.parquet, the invalid lines, into its output folder.
+A table's rows go to its subfolder rows=valid, and the invalid lines to rows=rejected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.sources.adjacency import check_adjacency, edges_of
-from layover.sources.matrices import cells_of, check_vectors
+from layover.sources.matrices import check_vectors, with_cells
+from layover.sources.quarantine import write_checked
 from layover.sources.samples import check_samples, read_sample_lines
 from layover.sources.text import read_numbered_lines
-from layover.workspace import stored
 
 
-def _set_invalid_aside(checked: DataFrame, output_path: str) -> DataFrame:
-    rejected = checked.where(~F.col("is_valid")).select("line_id", "file_name", "line")
-    rejected.write.parquet(f"{output_path}/rejected.parquet")
-    return checked.where("is_valid")
+def _load(checked: DataFrame, names: Sequence[str], path: str) -> DataFrame:
+    columns = {name: F.col(name) for name in ("line_id", *names)}
+    reason = F.when(F.col("line") == "", "empty").when(~F.col("is_valid"), "malformed")
+    return write_checked(checked, columns, reason, path)
 
 
 def adjacency_load(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Parse adjacency lines into nodes.parquet and the distinct edges into edges.parquet."""
+    """Parse adjacency lines into the table nodes, and their distinct edges into the table edges."""
     checked = check_adjacency(read_numbered_lines(spark, input_path))
-    valid = _set_invalid_aside(checked, output_path)
-    parsed = valid.select("line_id", "node", "hops", "neighbors", "parents", "status")
-    nodes = stored(parsed, f"{output_path}/nodes.parquet")
-    edges_of(nodes).write.parquet(f"{output_path}/edges.parquet")
+    nodes = _load(checked, ["node", "hops", "neighbors", "parents", "status"], f"{output_path}/nodes")
+    edges_of(nodes).write.parquet(f"{output_path}/edges")
     return nodes
 
 
 def feature_load(
     spark: SparkSession, input_path: str, output_path: str, data_set: str | None = None
 ) -> DataFrame:
-    """Parse training lines of the data sets measures, traits and yields into samples.parquet."""
+    """Parse training lines of the data sets measures, traits and yields into features and labels."""
     checked = check_samples(read_sample_lines(spark, input_path, data_set))
-    valid = _set_invalid_aside(checked, output_path)
-    samples = valid.select("line_id", "data_set", "numeric_features", "text_features", "label")
-    return stored(samples, f"{output_path}/samples.parquet")
+    return _load(checked, ["data_set", "numeric_features", "text_features", "label"], output_path)
 
 
 def matrix_cell_load(
     spark: SparkSession, input_path: str, output_path: str, length: int
 ) -> DataFrame:
-    """Parse tagged matrix lines of a given number of values into cells.parquet."""
-    checked = check_vectors(read_numbered_lines(spark, input_path), length)
-    valid = _set_invalid_aside(checked, output_path)
-    return stored(cells_of(valid), f"{output_path}/cells.parquet")
+    """Parse tagged matrix lines of a given number of values into one row per cell."""
+    cells = with_cells(check_vectors(read_numbered_lines(spark, input_path), length))
+    return _load(cells, ["matrix_name", "row_index", "col_index", "cell_value"], output_path)

@@ -54,7 +54,7 @@ def route_report(
 
     The destinations are a text file of one code per line, or the airports table.
     """
-    if is_table(destinations_path):
+    if is_table(spark, destinations_path):
         codes = read_airports(spark, destinations_path).select("iata")
     else:
         codes = read_lines(spark, destinations_path).select("line")

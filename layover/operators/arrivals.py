@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from layover.functions.dates import day_key, time_key
 from layover.functions.delays import arrived_late, left_late, minutes
 from layover.functions.strings import code_point_sum
-from layover.operators.ordering import ROW, sorted_slices, with_previous, with_running_sum
+from layover.operators.ordering import with_previous, with_sum_before
 from layover.operators.relational import top_per_group
 
 # Arrivals keep their flight date after midnight. An unknown time comes first in its day.
@@ -61,16 +61,15 @@ def delayed_arrival_runs(flights: DataFrame, shortest: int = 2) -> DataFrame:
 
     The arrivals of one run have the same number of punctual arrivals before them.
     """
-    arrivals = flights.where(F.col("arr_time").isNotNull()).withColumn("day_key", day_key())
-    order = ["dest", *ARRIVAL_ORDER]
-    sliced = sorted_slices(arrivals.select(*order, "arr_delay"), order)
+    timed = flights.where(F.col("arr_time").isNotNull()).withColumn("day_key", day_key())
+    arrivals, place = timed.select("dest", *ARRIVAL_ORDER, "arr_delay"), F.struct(*ARRIVAL_ORDER)
     return (
-        with_running_sum(sliced, "punctual_before", ~arrived_late(), ["dest"])
+        with_sum_before(arrivals, ["dest"], ARRIVAL_ORDER, "punctual_before", ~arrived_late())
         .where(arrived_late())
         .groupBy("dest", "punctual_before")
         .agg(
-            F.min_by("record_id", ROW).alias("first_record_id"),
-            F.max_by("record_id", ROW).alias("last_record_id"),
+            F.min(place)["record_id"].alias("first_record_id"),
+            F.max(place)["record_id"].alias("last_record_id"),
             F.count("*").alias("run_length"),
             F.sum("arr_delay").alias("delay_minutes"),
         )

@@ -4,11 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layover.sources.bucketed import read_bucketed, write_bucketed
 from layover.sources.versions import Versions
-from layover.workspace import scratch_path, stored
+from layover.workspace import scratch_path, shuffle_partitions, stored
+
+# Up to this many edges are cheap to move again for every level of a search.
+MOST_MOVABLE_EDGES = 1 << 20
+# A node with more edges than this has them dealt into bands of about this size.
+BAND_EDGES = 1 << 16
+
+
+def _edge_join(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Store the edges, and return a function that joins rows to the edges leaving their ``from_node``.
+
+    A large graph is bucketed, so that a join shuffles only those rows. A hub's bands fall into
+    different buckets, and its row is repeated for each of them.
+    """
+    spark, table = edges.sparkSession, stored(edges)
+    if table.count() <= MOST_MOVABLE_EDGES:
+        return lambda rows: rows.join(table, "from_node")
+    sizes = table.groupBy("from_node").agg(F.ceil(F.count("*") / BAND_EDGES).alias("bands"))
+    hubs, bands = stored(sizes.where(F.col("bands") > 1)), F.coalesce("bands", F.lit(1))
+
+    def banded(rows: DataFrame, band: Column) -> DataFrame:
+        return rows.join(hubs, "from_node", "left").select(*rows.columns, band.alias("band"))
+
+    key, path = ["from_node", "band"], scratch_path(spark, "edges")
+    one_band, every_band = F.pmod(F.xxhash64("to_node"), bands), F.sequence(F.lit(0), bands - 1)
+    write_bucketed(banded(table, one_band), path, key, shuffle_partitions(spark))
+    bucketed = read_bucketed(spark, path)
+    return lambda rows: banded(rows, F.explode(every_band)).join(bucketed, key)
 
 
 def _search_levels(
@@ -57,11 +85,11 @@ def breadth_first_search(
     ``stop_after`` the search pauses at that many hops, and a call with the same ``state_path``
     goes on from there.
     """
-    table = stored(edges)
+    follow = _edge_join(edges)
 
     def advance(frontier: DataFrame) -> DataFrame:
-        steps = frontier.join(table, F.col("node") == F.col("from_node"))
-        longer = F.array_append("path", F.col("node"))
+        steps = follow(frontier.withColumnRenamed("node", "from_node"))
+        longer = F.array_append("path", F.col("from_node"))
         return steps.groupBy("to_node").agg(F.min(longer).alias("path")).toDF("node", "path")
 
     start = sources.select("node", F.array().cast("array<string>").alias("path"))
@@ -106,6 +134,10 @@ def route_report(paths: DataFrame, destinations: DataFrame) -> DataFrame:
     return report.select("destination", verdict.alias("verdict"), "way.hops", "way.route")
 
 
+def _without_loops(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("from_node") != F.col("to_node"))
+
+
 def flown_edges(flights: DataFrame) -> DataFrame:
     """The routes on which at least one flight was neither cancelled nor diverted."""
     flown = flights.where(~F.col("cancelled").eqNullSafe(1) & ~F.col("diverted").eqNullSafe(1))
@@ -118,7 +150,7 @@ def hop_table(edges: DataFrame) -> DataFrame:
     All origins are searched at once. The result grows with the square of the number of nodes, so
     this is for networks such as that of the airports, which does not grow with the flights.
     """
-    table = stored(edges.where(F.col("from_node") != F.col("to_node")))
+    table = stored(_without_loops(edges))
 
     def advance(frontier: DataFrame) -> DataFrame:
         onward = (F.col("dest") == F.col("from_node")) & (F.col("origin") != F.col("to_node"))
@@ -138,7 +170,7 @@ def one_stop_alternatives(edges: DataFrame) -> DataFrame:
     candidates.
     """
     ends = ["from_node", "to_node"]
-    table = stored(edges.where(F.col("from_node") != F.col("to_node")))
+    table = stored(_without_loops(edges))
     leaving = table.groupBy("from_node").agg(F.count("*").alias("leaving"))
     entering = table.groupBy("to_node").agg(F.count("*").alias("entering"))
     from_start = (F.col("leaving") <= F.col("entering")).alias("from_start")

@@ -20,43 +20,56 @@ from layover.operators.relational import top_per_group
 MOST_SHIPPED_PROBES = 1024
 
 
+def _best_in_batch(
+    batch: pa.RecordBatch, points: np.ndarray, limits: np.ndarray, count: int
+) -> pa.RecordBatch:
+    """Each point's best samples within its squared limit, which is lowered for later batches."""
+    ids = batch["line_id"].to_numpy()
+    axes = batch["features"].flatten().to_numpy().reshape(len(batch), -1).T.copy()
+    owners, rows, squares = [], [], []
+    for owner, point in enumerate(points):
+        squared = sum((axis - value) ** 2 for axis, value in zip(axes, point))
+        near = np.flatnonzero(squared <= limits[owner])
+        if len(near) >= count:
+            limits[owner] = np.partition(squared[near], count - 1)[count - 1] + TIE_MARGIN
+            near = near[squared[near] <= limits[owner]]
+            near = near[np.lexsort((ids[near], squared[near].round(RANK_DECIMALS)))[:count]]
+        owners += [owner] * len(near)
+        rows += near.tolist()
+        squares += squared[near].tolist()
+    return (
+        batch.select(["line_id", "label"])
+        .take(pa.array(rows, pa.int64()))
+        .append_column("point", pa.array(owners, pa.int64()))
+        .append_column("features", pa.array(points[owners].tolist(), pa.list_(pa.float64())))
+        .append_column("squared", pa.array(squares, pa.float64()))
+    )
+
+
 def _scan(samples: DataFrame, points: np.ndarray, count: int) -> DataFrame:
     """Candidates for a few points, from one pass in which no sample is shuffled."""
 
-    def best_of_each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         limits = np.full(len(points), np.inf)
-        for batch in batches:
-            ids = batch["line_id"].to_numpy()
-            axes = batch["features"].flatten().to_numpy().reshape(len(ids), -1).T.copy()
-            owners, rows, squares = [], [], []
-            for owner, point in enumerate(points):
-                squared = sum((axis - value) ** 2 for axis, value in zip(axes, point))
-                if len(ids) >= count:
-                    reach = np.partition(squared, count - 1)[count - 1] + TIE_MARGIN
-                    limits[owner] = min(limits[owner], reach)
-                near = np.flatnonzero(squared <= limits[owner])
-                best = near[np.lexsort((ids[near], squared[near].round(RANK_DECIMALS)))[:count]]
-                owners += [owner] * len(best)
-                rows += best.tolist()
-                squares += squared[best].tolist()
-            found = batch.select(["line_id", "label"]).take(pa.array(rows, pa.int64()))
-            asked = pa.array(list(points[owners]), pa.list_(pa.float64()))
-            yield found.append_column("features", asked).append_column(
-                "squared", pa.array(squares, pa.float64())
-            )
-
-    schema = "line_id long, label string, features array<double>, squared double"
-    return samples.select("line_id", "label", "features").mapInArrow(best_of_each_batch, schema)
+        return (_best_in_batch(batch, points, limits, count) for batch in batches)
+
+    schema = "line_id long, label string, point long, features array<double>, squared double"
+    return samples.select("line_id", "label", "features").mapInArrow(scan_partition, schema)
 
 
 def _with_best(rows: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """Add ``neighbors``: the best candidates for each row's features, nearest first."""
-    best = top_per_group(
-        candidates, ["features"], [F.round("squared", RANK_DECIMALS), "line_id"], count
-    )
+    ranking = [F.round("squared", RANK_DECIMALS), "line_id"]
     neighbor = F.struct("place", "line_id", "label", F.sqrt("squared").alias("distance"))
-    lists = best.groupBy("features").agg(F.sort_array(F.collect_list(neighbor)).alias("neighbors"))
-    return rows.join(lists, "features")
+    lists = (
+        top_per_group(candidates, ["point"], ranking, count)
+        .groupBy("point")
+        .agg(
+            F.first("features").alias("features"),
+            F.sort_array(F.collect_list(neighbor)).alias("neighbors"),
+        )
+    )
+    return rows.join(lists.drop("point"), "features")
 
 
 def nearest_samples(

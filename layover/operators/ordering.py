@@ -1,12 +1,11 @@
-"""Positions, running sums and predecessors over ordered rows, with no group held in one task.
+"""Positions, running sums and predecessors over ordered rows, with no hot group in one task.
 
-A window partitioned by airport would send the hub's whole history to one task. Here the order is
-cut into *slices* instead, wherever the cuts happen to fall. Each slice is processed by itself, and
-a one-row summary of it (its size, sum or last row) is handed on to the slices after it.
+A window partitioned by airport sends the hub's whole history to one task. Where that would
+happen, the order is cut into *slices* instead, wherever the cuts fall. Each slice is processed by
+itself, and a one-row summary of it (its size, sum or last row) is handed on to the slices after it.
 
 A *sliced* DataFrame has two extra columns: ``SLICE`` orders the slices and ``ROW`` the rows inside
-one. ``sorted_slices`` makes one by sorting. The blocks of a text file and the files of a sorted
-table are slices already.
+one. The blocks of a text file and the files of a sorted table are slices already.
 """
 
 from __future__ import annotations
@@ -16,11 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layover.workspace import checkpointed, stored
+from layover.workspace import checkpointed, shuffle_partitions, stored
 
 SLICE, ROW = "_slice", "_row"
 # A slice that feeds a window has at most 2**16 rows.
 SLICE_BITS = 16
+# A plain window is good enough while its largest task gets at most this multiple of an even share.
+TOLERATED_SKEW = 2
 
 
 def range_sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -29,30 +30,37 @@ def range_sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort rows and cut them into slices of bounded size.
+def partition_slices(ordered: DataFrame) -> DataFrame:
+    """Take each partition of range-sorted rows as one slice.
 
     The checkpoint fixes the cuts, so a task that is run again sees the same ones.
     """
-    numbered = range_sorted(rows, order).withColumn(ROW, F.monotonically_increasing_id())
-    return checkpointed(numbered).withColumn(SLICE, F.shiftright(ROW, SLICE_BITS))
-
-
-def partition_slices(ordered: DataFrame) -> DataFrame:
-    """Take each partition of range-sorted rows as one slice."""
     marks = {SLICE: F.spark_partition_id(), ROW: F.monotonically_increasing_id()}
     return checkpointed(ordered.withColumns(marks))
 
 
-def _sum_of_earlier_slices(column: str, within: Sequence[str] = ()) -> Column:
-    earlier = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+def _small_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    sliced = partition_slices(range_sorted(rows, order))
+    return sliced.withColumn(SLICE, F.shiftright(ROW, SLICE_BITS))
+
+
+def spreads_evenly(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a shuffle by the keys would overload no task. Only one count per task is shuffled."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    loads = rows.groupBy(F.pmod(F.hash(*keys), tasks)).count()
+    largest, total = loads.agg(F.max("count"), F.sum("count")).first()
+    return not total or largest <= max(TOLERATED_SKEW * total / tasks, 2**SLICE_BITS)
+
+
+def _sum_before(value: Column | str, within: Sequence[str], order: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
 def with_position(sliced: DataFrame, name: str) -> DataFrame:
     """Number the rows from 1 without gaps. ``ROW`` must be consecutive inside each slice."""
     sizes = sliced.groupBy(SLICE).agg(F.count("*").alias("_size"), F.min(ROW).alias("_first"))
-    shift = _sum_of_earlier_slices("_size") - F.col("_first") + 1
+    shift = _sum_before("_size", [], [SLICE]) - F.col("_first") + 1
     shifts = stored(sizes.select(SLICE, shift.alias("_shift")))
     return (
         sliced.join(shifts, SLICE)
@@ -61,42 +69,43 @@ def with_position(sliced: DataFrame, name: str) -> DataFrame:
     )
 
 
-def with_running_sum(
-    sliced: DataFrame, name: str, value: Column, within: Sequence[str] = ()
+def with_sum_before(
+    rows: DataFrame, within: Sequence[str], order: Sequence[str], name: str, value: Column
 ) -> DataFrame:
-    """Add the sum of ``value`` over all earlier rows with the same, non-null ``within`` columns."""
-    keys = [*within, SLICE]
-    valued = sliced.withColumn("_value", value.cast("long"))
-    totals = valued.groupBy(*keys).agg(F.sum("_value").alias("_total"))
-    carries = totals.select(*keys, _sum_of_earlier_slices("_total", within).alias("_carry"))
-    earlier = Window.partitionBy(*keys).orderBy(ROW).rowsBetween(Window.unboundedPreceding, -1)
+    """Add the sum of a whole number over the earlier rows of the same group."""
+    value = value.cast("long")
+    if spreads_evenly(rows, within):
+        return rows.withColumn(name, _sum_before(value, within, order))
+    sliced = _small_slices(rows, [*within, *order]).withColumn("_group", F.struct(*within))
+    keys = ["_group", SLICE]
+    totals = sliced.groupBy(*keys).agg(F.sum(value).alias("_total"))
+    carries = totals.select(*keys, _sum_before("_total", ["_group"], [SLICE]).alias("_carry"))
     return (
-        valued.withColumn(name, F.coalesce(F.sum("_value").over(earlier), F.lit(0)))
+        sliced.withColumn("_in_slice", _sum_before(value, keys, [ROW]))
         .join(carries, keys)
-        .withColumn(name, F.col(name) + F.col("_carry"))
-        .drop("_value", "_carry")
+        .select(*rows.columns, (F.col("_carry") + F.col("_in_slice")).alias(name))
     )
 
 
 def with_previous(
     rows: DataFrame, within: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add the struct ``previous``: the ``columns`` of the row before, or null for a group's first.
-
-    The result equals ``lag`` over a window partitioned by ``within`` and ordered by ``order``.
-    """
-    sliced = sorted_slices(rows, [*within, *order])
+    """Add the struct ``previous``: the ``columns`` of the row before, or null for a group's first."""
+    values = F.struct(*columns)
+    if spreads_evenly(rows, within):
+        in_group = Window.partitionBy(*within).orderBy(*order)
+        return rows.withColumn("previous", F.lag(values).over(in_group))
+    sliced = _small_slices(rows, [*within, *order])
     group = F.struct(*within)
-    entry = F.struct(group.alias("group"), F.struct(*columns).alias("values"))
+    entry = F.struct(group.alias("group"), values.alias("values"))
     handovers = (
         sliced.groupBy(SLICE)
         .agg(F.max_by(entry, ROW).alias("_last"))
         .select(SLICE, F.lag("_last").over(Window.orderBy(SLICE)).alias("_handover"))
     )
-    before = F.coalesce("_before", "_handover")
+    before = F.coalesce("_in_slice", "_handover")
     return (
-        sliced.withColumn("_before", F.lag(entry).over(Window.partitionBy(SLICE).orderBy(ROW)))
+        sliced.withColumn("_in_slice", F.lag(entry).over(Window.partitionBy(SLICE).orderBy(ROW)))
         .join(handovers, SLICE)
-        .withColumn("previous", F.when(before["group"] == group, before["values"]))
-        .drop(SLICE, ROW, "_before", "_handover")
+        .select(*rows.columns, F.when(before["group"] == group, before["values"]).alias("previous"))
     )

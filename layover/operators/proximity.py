@@ -6,175 +6,198 @@
    parallel kNN joins for large data in MapReduce", 2012).
 3. Each point looks up the blocks that reach into its radius, in a grid whose cells are about that
    wide, and is joined to those blocks. Dense and sparse regions thus use different grids.
+
+Inside this module a point's features are the columns ``x0``, ``x1`` and so on.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layover.functions.numeric import quotient, squared_distance, total
-from layover.operators.ordering import ROW, SLICE, SLICE_BITS, sorted_slices
+from layover.functions.numeric import total
+from layover.operators.ordering import range_sorted
 from layover.operators.relational import top_per_group
 from layover.workspace import checkpointed
 
 RANK_DECIMALS = 8
 # Squared distances this close may round to the same rank.
 TIE_MARGIN = 2 * 10**-RANK_DECIMALS
-BLOCK_POINTS = 32
-CURVE_NEIGHBORS = 12
-# The grid spans the four widest features with 45 bits each, which fills three 60-bit words.
-GRID_AXES, WORD_BITS, CURVE_WORDS = 4, 15, 3
-GRID_BITS = WORD_BITS * CURVE_WORDS
+BLOCK_SAMPLES = 16
+CURVE_NEIGHBORS = 128
+# The most rows of the curve that a task holds while it waits for samples among the probes.
+LONGEST_STRETCH = 1 << 17
+# The grid spans the four widest features with 45 bits each.
+GRID_AXES, GRID_BITS = 4, 45
 
 
 @dataclass(frozen=True)
 class _Grid:
     """Integer coordinates for points. A cell of level n is 2**n units wide."""
 
-    origins: dict[int, float]
+    origins: dict[str, float]
     scale: float
 
     @classmethod
-    def around(cls, points: DataFrame, dimensions: int) -> _Grid:
-        values = [F.col("features")[axis] for axis in range(dimensions)]
+    def around(cls, points: DataFrame, axes: Sequence[str]) -> _Grid:
         lows, highs = points.agg(
-            F.array(*[F.coalesce(F.min(value), F.lit(0.0)) for value in values]),
-            F.array(*[F.coalesce(F.max(value), F.lit(0.0)) for value in values]),
+            F.struct(*[F.coalesce(F.min(axis), F.lit(0.0)).alias(axis) for axis in axes]),
+            F.struct(*[F.coalesce(F.max(axis), F.lit(0.0)).alias(axis) for axis in axes]),
         ).first()
-        widths = [high - low for low, high in zip(lows, highs)]
-        widest = sorted(range(dimensions), key=widths.__getitem__, reverse=True)[:GRID_AXES]
-        return cls({axis: lows[axis] for axis in widest}, 2**GRID_BITS / max(*widths, TIE_MARGIN))
-
-    def coordinates(self, point: str, offset: Column | float = 0.0) -> list[Column]:
-        scaled = [
-            (F.col(point)[axis] + offset - origin) * self.scale
-            for axis, origin in self.origins.items()
-        ]
-        low, high = F.lit(0.0), F.lit(2.0**GRID_BITS - 1)
-        return [F.floor(F.least(F.greatest(value, low), high)) for value in scaled]
+        widths = {axis: highs[axis] - lows[axis] for axis in axes}
+        widest = sorted(axes, key=widths.get, reverse=True)[:GRID_AXES]
+        scale = (2**GRID_BITS - 1) / max(*widths.values(), TIE_MARGIN)
+        return cls({axis: lows[axis] for axis in widest}, scale)
 
-    def cell(self, point: str, offset: Column | float = 0.0) -> list[Column]:
-        """The cell that holds a point, in the grid given by the column ``level``."""
-        level = F.col("level")
-        return [F.call_function("shiftright", c, level) for c in self.coordinates(point, offset)]
+    def cell(self, offset: Column | float = 0.0) -> list[Column]:
+        """The cell that holds a point moved by an offset, in the grid of the column ``level``."""
+        low, high = F.lit(0.0), F.lit(2.0**GRID_BITS - 1)
+        scaled = [(F.col(axis) + offset - at) * self.scale for axis, at in self.origins.items()]
+        units = [F.floor(F.least(F.greatest(value, low), high)) for value in scaled]
+        return [F.call_function("shiftright", unit, F.col("level")) for unit in units]
 
     def level_for(self, radius: Column) -> Column:
-        """The finest level at which a ball meets at most two cells along each axis."""
+        """The finest level at which a ball meets about two cells along each axis."""
         bits = F.log2(F.greatest(2 * radius * self.scale, F.lit(1.0)))
         return F.ceil(F.least(bits, F.lit(float(GRID_BITS)))).cast("int")
 
-    def curve_position(self, point: str) -> Column:
-        """The bits of the coordinates, interleaved. Reading binary digits as hexadecimal ones
-        spreads them four apart."""
-        coordinates = self.coordinates(point)
+    def curve_position(self) -> Column:
+        """The bits of a point's coordinates, interleaved from the highest down."""
 
-        def word(shift: int) -> Column:
-            parts = [F.shiftright(c, shift) % 2**WORD_BITS for c in coordinates]
-            spread = [F.conv(F.bin(part), 16, 10).cast("long") for part in parts]
-            return total(F.shiftleft(bits, lane) for lane, bits in enumerate(spread))
+        @F.arrow_udf("binary")
+        def interleaved(*columns: pa.Array) -> pa.Array:
+            units = (np.column_stack(columns) - list(self.origins.values())) * self.scale
+            bits = np.unpackbits(units.astype(">u8")[:, :, None].view(np.uint8), axis=2)
+            keys = np.packbits(bits[:, :, -GRID_BITS:].swapaxes(1, 2).reshape(len(bits), -1), axis=1)
+            return pa.array(map(bytes, keys), pa.binary())
 
-        return F.array(*[word(WORD_BITS * n) for n in reversed(range(CURVE_WORDS))])
+        return interleaved(*self.origins)
 
 
-def _distinct_points(samples: DataFrame, probes: DataFrame | None, count: int) -> DataFrame:
-    """Each location once, with its first samples as ``copies`` and whether it ``is_asked`` for."""
-    firsts = top_per_group(samples, ["features"], ["line_id"], count)
-    points = firsts.groupBy("features").agg(
-        F.collect_list(F.struct("line_id", "label")).alias("copies")
-    )
+def _points(samples: DataFrame, probes: DataFrame | None, axes: list[str], count: int) -> DataFrame:
+    """The first copies of each sample, and one row that ``is_asked`` for each probed location."""
+    # Adding zero turns -0.0 into 0.0.
+    values = [(F.col("features")[index] + 0.0).alias(axis) for index, axis in enumerate(axes)]
+    firsts = top_per_group(samples.select(*values, "line_id", "label"), axes, ["line_id"], count)
     if probes is None:
-        return points.withColumn("is_asked", F.lit(True))
-    asked = probes.select("features").distinct().withColumn("is_asked", F.lit(True))
-    return points.join(asked, "features", "full")
-
-
-def _along_curve(points: DataFrame, grid: _Grid, dimensions: int, count: int) -> DataFrame:
-    """Add each point's ``block``, the ``own_blocks`` around it, and the squared ``reach`` within
-    which those hold ``count`` samples."""
-    placed = points.withColumn("position", grid.curve_position("features"))
-    in_slice = Window.partitionBy(SLICE)
-    ranked = sorted_slices(placed, ["position", "features"]).withColumn(
-        "rank", F.count("copies").over(in_slice.orderBy(ROW))
+        return firsts.withColumn("is_asked", F.col("place") == 1).drop("place")
+    asked = probes.select(*values).distinct().withColumn("is_asked", F.lit(True))
+    return firsts.drop("place").unionByName(asked, allowMissingColumns=True)
+
+
+def _stretches(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive batches, joined where one alone has fewer than ``count`` samples."""
+    held, held_samples = [], 0
+    for batch in batches:
+        samples = len(batch) - batch["line_id"].null_count
+        if min(held_samples, samples) >= count or sum(map(len, held)) >= LONGEST_STRETCH:
+            yield pa.concat_batches(held)
+            held, held_samples = [], 0
+        held.append(batch)
+        held_samples += samples
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _measure_stretch(stretch: pa.RecordBatch, axes: Sequence[str], count: int) -> pa.RecordBatch:
+    """Add each point's ``block``, the squared ``reach`` to the nearest ``count`` of the samples
+    around it on the curve, and the ``own_blocks`` of those. Too few samples give no limit."""
+    is_sample = stretch["line_id"].is_valid().to_numpy(zero_copy_only=False)
+    ranks, first_block = np.cumsum(is_sample) - is_sample, stretch["point"][0].as_py()
+    width = min(max(CURVE_NEIGHBORS, count), is_sample.sum())
+    own_blocks, reach = [[]] * len(stretch), np.full(len(stretch), np.inf)
+    if width >= count:
+        starts = np.clip(ranks - width // 2, 0, is_sample.sum() - width)
+        squared = np.zeros((len(stretch), width))
+        for values in (stretch[axis].to_numpy() for axis in axes):
+            around = np.lib.stride_tricks.sliding_window_view(values[is_sample], width)[starts]
+            squared += (around - values[:, None]) ** 2
+        nearest = np.argpartition(squared, count - 1)[:, :count]
+        reach = np.take_along_axis(squared, nearest, axis=1).max(axis=1) + TIE_MARGIN
+        own_blocks = (first_block + (starts[:, None] + nearest) // BLOCK_SAMPLES).tolist()
+    return (
+        stretch.append_column("block", pa.array(first_block + ranks // BLOCK_SAMPLES))
+        .append_column("own_blocks", pa.array(own_blocks, pa.list_(pa.int64())))
+        .append_column("reach", pa.array(reach))
     )
-    span, rank = max(CURVE_NEIGHBORS, count), F.col("rank")
-    sample = F.when(F.col("copies").isNotNull(), F.col("features"))
-    around = F.collect_list(sample).over(in_slice.orderBy(rank).rangeBetween(-span, span))
-    squares = F.transform("around", lambda x: squared_distance(x, F.col("features"), dimensions))
-    reach = F.coalesce(F.get(F.sort_array(squares), count - 1), F.lit(math.inf)) + TIE_MARGIN
-
-    def block_of(place: Column) -> Column:
-        return F.shiftleft(SLICE, SLICE_BITS) + quotient(F.greatest(place, F.lit(0)), BLOCK_POINTS)
-
-    return ranked.withColumn("around", around).select(
-        *points.columns,
-        block_of(rank).alias("block"),
-        F.sequence(block_of(rank - span), block_of(rank + span)).alias("own_blocks"),
-        reach.alias("reach"),
+
+
+def _along_curve(points: DataFrame, grid: _Grid, axes: Sequence[str], count: int) -> DataFrame:
+    placed = points.withColumn("position", grid.curve_position())
+    ordered = range_sorted(placed, ["position", *axes]).drop("position")
+    numbered = ordered.withColumn("point", F.monotonically_increasing_id())
+    return numbered.mapInArrow(
+        lambda batches: (_measure_stretch(part, axes, count) for part in _stretches(batches, count)),
+        f"{numbered.schema.toNullable().toDDL()}, block long, own_blocks array<long>, reach double",
     )
 
 
 def _block_directory(located: DataFrame, grid: _Grid, levels: list[int]) -> DataFrame:
     """For every cell of the given levels, the blocks with samples in it and their bounding boxes."""
-    level = F.explode(F.lit(levels).cast("array<int>")).alias("level")
-    cell = F.xxhash64("level", *grid.cell("sample")).alias("cell")
-    lows = [F.min(F.col("sample")[axis]).alias(f"low_{axis}") for axis in grid.origins]
-    highs = [F.max(F.col("sample")[axis]).alias(f"high_{axis}") for axis in grid.origins]
-    return located.select("block", "sample", level).groupBy(cell, "block").agg(*lows, *highs)
+    levelled = located.withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
+    return levelled.groupBy(F.xxhash64("level", *grid.cell()).alias("cell"), "block").agg(
+        *[F.min(axis).alias(f"low_{axis}") for axis in grid.origins],
+        *[F.max(axis).alias(f"high_{axis}") for axis in grid.origins],
+    )
 
 
 def _visits(asked: DataFrame, located: DataFrame, grid: _Grid, slack: float) -> DataFrame:
     """The blocks that each point must look into: its own, and by ``cell`` those within its radius."""
+    kept = [name for name in asked.columns if name != "own_blocks"]
     # The small factor keeps rounding errors from shrinking the ball.
     radius = F.sqrt("reach") * (1 + 1e-9) / slack
     balls = asked.withColumns({"radius": radius, "level": grid.level_for(radius)})
     levels = balls.agg(F.collect_set("level")).first()[0]
 
-    radius, steps = F.col("radius"), []
-    for low, high in zip(grid.cell("features", -radius), grid.cell("features", radius)):
-        steps.append(f"step_{len(steps)}")
-        balls = balls.withColumn(steps[-1], F.explode(F.sequence(low, high)))
+    radius = F.col("radius")
+    cell = [f"cell_{axis}" for axis in grid.origins]
+    for name, low, high in zip(cell, grid.cell(-radius), grid.cell(radius)):
+        balls = balls.withColumn(name, F.explode(F.sequence(low, high, F.lit(1).cast("long"))))
     gaps = [
-        F.greatest(F.col(f"low_{axis}") - value, value - F.col(f"high_{axis}"), F.lit(0.0))
-        for axis, value in ((axis, F.col("features")[axis]) for axis in grid.origins)
+        F.greatest(F.col(f"low_{x}") - F.col(x), F.col(x) - F.col(f"high_{x}"), F.lit(0.0))
+        for x in grid.origins
     ]
     elsewhere = (
-        balls.withColumn("cell", F.xxhash64("level", *steps))
+        balls.withColumn("cell", F.xxhash64("level", *cell))
         .join(_block_directory(located, grid, levels), "cell")
         .where(total(gap * gap for gap in gaps) <= radius * radius)
         .where(~F.array_contains("own_blocks", F.col("block")))
-        .select("features", "reach", "block", "level", "cell")
+        .select(*kept, "block", "level", "cell")
     )
-    own = asked.select("features", "reach", F.explode("own_blocks").alias("block"))
+    own = asked.select(*kept, F.explode(F.array_distinct("own_blocks")).alias("block"))
     return elsewhere.unionByName(own, allowMissingColumns=True)
 
 
 def nearby_samples(
     samples: DataFrame, probes: DataFrame | None, dimensions: int, count: int, slack: float = 1.0
 ) -> DataFrame:
-    """For the distinct ``features`` of the probes, or of the samples themselves, rows of
-    ``line_id``, ``label`` and ``squared`` distance that include the ``count`` nearest samples.
+    """Candidates that include the ``count`` nearest samples of each distinct probe, or of each
+    distinct sample if there are no probes.
 
-    With a ``slack`` above 1, blocks are skipped that cannot improve a distance by that factor.
+    A row has the probed ``features``, a number ``point`` that stands for them, and a sample's
+    ``line_id``, ``label`` and ``squared`` distance. With a ``slack`` above 1, blocks are skipped
+    that cannot improve a distance by that factor.
     """
     if slack < 1:
         raise ValueError("the slack must be at least 1")
-    points = checkpointed(_distinct_points(samples, probes, count))
-    grid = _Grid.around(points, dimensions)
-    points = checkpointed(_along_curve(points, grid, dimensions, count))
-    asked = points.where("is_asked").select("features", "own_blocks", "reach")
-    located = points.where(F.col("copies").isNotNull()).select(
-        "block", F.col("features").alias("sample"), "copies"
-    )
-    squared = squared_distance(F.col("sample"), F.col("features"), dimensions)
+    axes = [f"x{index}" for index in range(dimensions)]
+    points = checkpointed(_points(samples, probes, axes, count))
+    grid = _Grid.around(points, axes)
+    points = checkpointed(_along_curve(points, grid, axes, count))
+    asked = points.where("is_asked").select("point", *axes, "own_blocks", "reach")
+    located = points.dropna(subset="line_id").select("block", *axes, "line_id", "label")
+
+    probed = {axis: f"probed_{axis}" for axis in axes}
+    differences = [F.col(axis) - F.col(probed[axis]) for axis in axes]
+    squared = total(difference * difference for difference in differences)
     # A block is visited once for each of its cells, so each visit takes only that cell's samples.
-    in_cell = F.col("cell").isNull() | (F.col("cell") == F.xxhash64("level", *grid.cell("sample")))
-    return (
-        _visits(asked, located, grid, slack)
-        .join(located, "block")
-        .where((squared <= F.col("reach")) & in_cell)
-        .select("features", squared.alias("squared"), F.inline("copies"))
-    )
+    in_cell = F.col("cell").isNull() | (F.col("cell") == F.xxhash64("level", *grid.cell()))
+    visits = _visits(asked, located, grid, slack).withColumnsRenamed(probed)
+    found = visits.join(located, "block").where((squared <= F.col("reach")) & in_cell)
+    features = F.array(*probed.values()).alias("features")
+    return found.select("point", features, "line_id", "label", squared.alias("squared"))

@@ -12,6 +12,8 @@ SETTINGS = {
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Keep one sketch per airport or course in memory, instead of sorting all rows beyond 128 keys.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Streaming totals may outgrow the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

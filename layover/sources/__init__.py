@@ -1,6 +1,6 @@
 """Readers and writers.
 
-A reader takes either raw files (a file, a folder or a glob) or, if the path ends in ``.parquet``,
-a table that holds the same content. A writer refuses a path that exists; outputs that are meant
-to be replaced are kept as numbered versions.
+A reader takes either raw files (a file, a folder or a glob) or a Parquet table that holds the
+same content. A writer refuses a path that exists; outputs that are meant to be replaced are kept
+as numbered versions.
 """

@@ -41,7 +41,7 @@ ARCHIVE_ERRORS = (
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``line_id``, ``archive`` and ``zip_bytes``. A file is named by its path and has no line_id."""
-    if is_table(path):
+    if is_table(spark, path):
         downloads = read_table(spark, path, DOWNLOAD_TABLE).withColumnRenamed("url", "archive")
         return downloads.where(F.col("zip_bytes").isNotNull())
     files = spark.read.format("binaryFile").load(path)

@@ -38,7 +38,7 @@ def read_delimited(
 
 def read_relation(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
     """A Parquet table as it is, or comma-separated files with a declared layout."""
-    if is_table(path):
+    if is_table(spark, path):
         return spark.read.parquet(path)
     if not layout:
         raise ValueError(f"{path} is not a Parquet table, so it needs a declared layout")

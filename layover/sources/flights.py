@@ -19,7 +19,7 @@ from layover.schemas import (
     FLIGHT_TABLE,
     ROUTE_COLUMNS,
 )
-from layover.sources.headers import is_header
+from layover.sources.headers import drop_headers, is_header
 from layover.sources.text import is_table, read_lines, read_numbered_lines, read_table
 
 # A line belongs to the first of these classes that fits it.
@@ -77,10 +77,15 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return classify_lines(lines).where(F.col("line_class") == VALID)
 
 
+def rejection_reason() -> Column:
+    """The class of a classified line, or null if it is valid."""
+    return F.nullif(F.col("line_class"), F.lit(VALID))
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither valid nor a header, each with the ``reason``."""
-    rejected = classify_lines(lines).where(~F.col("line_class").isin(VALID, HEADER))
-    return rejected.select(*lines.columns, F.col("line_class").alias("reason"))
+    classified = classify_lines(drop_headers(lines, "flights"))
+    return classified.select(*lines.columns, rejection_reason().alias("reason")).dropna(subset="reason")
 
 
 def parse_flights(
@@ -102,7 +107,7 @@ def parse_delay_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 
 def read_flights(spark: SparkSession, path: str) -> DataFrame:
     """``record_id`` and the 29 fields. For CSV files the id is unique but implies no order."""
-    if is_table(path):
+    if is_table(spark, path):
         return read_table(spark, path, FLIGHT_TABLE)
     lines = read_lines(spark, path).withColumn("record_id", F.monotonically_increasing_id())
     return parse_flights(lines, keep=["record_id"])
@@ -110,7 +115,7 @@ def read_flights(spark: SparkSession, path: str) -> DataFrame:
 
 def read_flights_in_order(spark: SparkSession, path: str) -> DataFrame:
     """Flights whose ``record_id`` follows the source's order, each with its full ``line``."""
-    if is_table(path):
+    if is_table(spark, path):
         return read_flights(spark, path).withColumn("line", joined(FLIGHT))
     lines = read_numbered_lines(spark, path).withColumnRenamed("line_id", "record_id")
     return parse_flights(lines, keep=["record_id", "line"])

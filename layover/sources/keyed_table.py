@@ -32,7 +32,7 @@ class KeyedTable:
         live = []
         for number, path in reversed(self._versions.complete().items()):
             live.insert(0, (number, path))
-            if Folder(self._spark, path).find(FULL):
+            if Folder(self._spark, path).holds(FULL):
                 break
         return live
 

@@ -11,7 +11,7 @@ from layover.sources.text import is_table, read_numbered_lines, read_table
 
 
 def _read_master(spark: SparkSession, path: str, kind: str, layout: Layout) -> DataFrame:
-    if is_table(path):
+    if is_table(spark, path):
         return read_table(spark, path, {"line_id": "bigint", **layout})
     lines = drop_headers(read_numbered_lines(spark, path), kind).where(F.col("line") != "")
     entry = F.from_csv("line", ddl(layout), {"escape": '"'})

@@ -37,14 +37,14 @@ def latest_vectors(lines: DataFrame, length: int) -> DataFrame:
     return latest_per_key(vectors, keys, ["line_id"]).drop("line_id")
 
 
-def cells_of(vectors: DataFrame) -> DataFrame:
-    """One row per value of each checked line, with its ``row_index`` and ``col_index``."""
-    values = vectors.select("*", F.posexplode("values").alias("position", "cell_value"))
+def with_cells(vectors: DataFrame) -> DataFrame:
+    """One row per value of each valid line, with ``row_index``, ``col_index`` and ``cell_value``.
+    An invalid line stays one row."""
+    values = F.posexplode_outer(F.when(F.col("is_valid"), F.col("values")))
     is_row, index, position = F.col("matrix_name") == LEFT, F.col("index"), F.col("position")
-    return values.select(
-        "line_id",
-        "matrix_name",
-        F.when(is_row, index).otherwise(position).alias("row_index"),
-        F.when(is_row, position).otherwise(index).alias("col_index"),
-        "cell_value",
+    return vectors.select("*", values.alias("position", "cell_value")).withColumns(
+        {
+            "row_index": F.when(is_row, index).otherwise(position),
+            "col_index": F.when(is_row, position).otherwise(index),
+        }
     )

@@ -1,4 +1,4 @@
-"""UTF-8 text files as lines, with line numbers or byte offsets where a job needs them."""
+"""UTF-8 text files as lines, with line numbers where a job needs them."""
 
 from __future__ import annotations
 
@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from layover.filesystem import Folder
 from layover.functions.strings import base_name
-from layover.operators.ordering import ROW, SLICE, sorted_slices, with_position, with_running_sum
+from layover.operators.ordering import ROW, SLICE, with_position
 from layover.schemas import LINE_TABLE, Layout, ddl
 from layover.workspace import checkpointed, stored
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-MARK_BYTES = len(BYTE_ORDER_MARK.encode())
 
 
-def is_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path names Parquet data, by its own ending or by that of the files in it."""
+    return path.rstrip("/").endswith(".parquet") or Folder(spark, path).holds("*.parquet")
 
 
 def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -36,9 +36,9 @@ def row_in_task() -> Column:
     return F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
 
 
-def scan_blocks(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+def scan_blocks(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files, sliced by the blocks that Spark reads in parallel."""
-    return spark.read.text(path, lineSep=separator).select(
+    return spark.read.text(path).select(
         "_metadata.file_path",
         "_metadata.file_size",
         file_name_of(F.col("_metadata.file_name")).alias("file_name"),
@@ -51,7 +51,7 @@ def scan_blocks(spark: SparkSession, path: str, separator: str | None = None) ->
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line`` for every line, in one pass."""
-    lines = read_table(spark, path, LINE_TABLE) if is_table(path) else scan_blocks(spark, path)
+    lines = read_table(spark, path, LINE_TABLE) if is_table(spark, path) else scan_blocks(spark, path)
     return lines.select("file_name", "line")
 
 
@@ -61,54 +61,13 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Files are numbered through in name order, however they are divided for reading. A file was
     received when it was last modified.
     """
-    if is_table(path):
+    if is_table(spark, path):
         return read_table(spark, path, LINE_TABLE)
     blocks = scan_blocks(spark, path).withColumn(SLICE, F.struct("file_path", SLICE))
     blocks = checkpointed(blocks.drop("file_path", "file_size"))
     return with_position(blocks, "line_id").select(*LINE_TABLE)
 
 
-def read_pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Files cut at a separator, as from ``scan_blocks``, with no byte unaccounted for.
-
-    Spark's reader drops a byte order mark and does not tell whether a file ends in the separator.
-    Both follow from the file's size. The mark is put back, and ``is_closed`` is false for a last
-    piece that no separator follows.
-    """
-    pieces = checkpointed(scan_blocks(spark, path, separator).drop("received_at"))
-    place = F.struct(SLICE, ROW)
-    bytes_read = F.sum(F.octet_length("line") + len(separator.encode()))
-    files = pieces.groupBy("file_path").agg(
-        (F.max("file_size") - bytes_read).alias("_unread"),
-        F.min(place).alias("_first"),
-        F.max(place).alias("_last"),
-    )
-    has_mark = F.col("_unread").isin(MARK_BYTES, MARK_BYTES - len(separator.encode()))
-    mark = F.when(has_mark & (place == F.col("_first")), BYTE_ORDER_MARK).otherwise("")
-    is_closed = F.col("_unread").isin(0, MARK_BYTES) | (place != F.col("_last"))
-    return (
-        pieces.join(stored(files), "file_path")
-        .withColumns({"line": F.concat(mark, "line"), "is_closed": is_closed})
-        .drop("file_size", "_unread", "_first", "_last")
-    )
-
-
-def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``byte_offset`` and ``line``, for files whose lines end in LF or CR LF.
-
-    The lines of a table are taken in ``line_id`` order, each ended by one LF.
-    """
-    line = F.col("line")
-    if is_table(path):
-        lines = read_table(spark, path, LINE_TABLE).drop("received_at")
-        sliced, file_key, text = sorted_slices(lines, ["file_name", "line_id"]), "file_name", line
-    else:
-        sliced, file_key = read_pieces(spark, path, "\n"), "file_path"
-        text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    placed = with_running_sum(sliced, "byte_offset", F.octet_length(line) + 1, [file_key])
-    return placed.select("file_name", "byte_offset", text.alias("line"))
-
-
 def write_lines(rows: DataFrame, line: Column, path: str) -> None:
     """Write one line per row and one file per partition, keeping the order of the rows."""
     text = F.col("line")

@@ -31,7 +31,7 @@ class Versions:
         return {int(name[1:].split("-")[0]): f"{self._root.path}/{name}" for name in names}
 
     def has(self, number: int) -> bool:
-        return bool(self._root.find(f"v{number:010d}-*/{COMPLETE}"))
+        return self._root.holds(f"v{number:010d}-*/{COMPLETE}")
 
     def latest(self) -> str:
         """The path of the newest complete version."""

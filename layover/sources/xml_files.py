@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from layover.filesystem import Folder
 from layover.functions.parsing import to_int, with_columns_once
 from layover.functions.strings import trimmed, zero_padded
-from layover.operators.ordering import ROW, SLICE
 from layover.schemas import DELAY_RECORD, ROUTE_COLUMNS, Layout, ddl
-from layover.sources.text import file_name_of, is_table, read_pieces, read_table
+from layover.sources.offsets import read_pieces
+from layover.sources.text import file_name_of, is_table, read_table
 
 ROOT_TAG, RECORD_TAG = "recs", "rec"
 # The children of a record that follow its key, in written order, and the columns they hold.
@@ -30,8 +30,6 @@ CHILDREN = {
 # Characters that XML 1.0 does not allow, even when escaped.
 FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 DOCUMENT_TABLE = {"file_name": "string", "xml_text": "string"}
-# The records of a document in a table are parsed in slices of 2**8.
-DOCUMENT_SLICE_BITS = 8
 
 
 def write_delay_xml(records: DataFrame, key: str, path: str) -> None:
@@ -67,17 +65,15 @@ def read_delay_xml(spark: SparkSession, path: str, types: Layout = DELAY_RECORD)
 
 def _pieces(spark: SparkSession, path: str, end_tag: str) -> DataFrame:
     """Documents cut at every end tag of a record, so that a large one is parsed by many tasks."""
-    if not is_table(path):
-        return read_pieces(spark, path, end_tag).drop("file_path")
+    if not is_table(spark, path):
+        return read_pieces(spark, path, end_tag).withColumnRenamed("byte_offset", "position")
     cut = F.split("xml_text", re.escape(end_tag)).alias("pieces")
     documents = read_table(spark, path, DOCUMENT_TABLE).select("file_name", cut)
-    counted = documents.withColumn("piece_count", F.size("pieces"))
-    pieces = counted.select("file_name", "piece_count", F.posexplode_outer("pieces").alias(ROW, "line"))
-    marks = {
-        SLICE: F.shiftright(ROW, DOCUMENT_SLICE_BITS),
-        "is_closed": F.col(ROW) < F.col("piece_count") - 1,
-    }
-    return pieces.withColumns(marks).drop("piece_count").repartition("file_name", SLICE)
+    pieces = with_columns_once(documents, last=F.size("pieces") - 1).select(
+        "file_name", "last", F.posexplode_outer("pieces").alias("position", "line")
+    )
+    closed = pieces.withColumn("is_closed", F.col("position") < F.col("last")).drop("last")
+    return closed.repartition("file_name", "position")
 
 
 def _children(element: Column) -> Column:
@@ -98,9 +94,9 @@ def salvage_delay_xml(
     A record runs from a start tag to the next end tag. It is good if it is well-formed and has the
     nine children, with integers where they belong; of a repeated child the first counts.
 
-    There is one sliced row per record, with ``file_name``, the raw ``element``, ``is_good`` and the
-    delay record. What follows a file's last record gives a row whose ``is_good`` is null and whose
-    ``closes_root`` tells whether the file ends as it should.
+    There is one row per record, with ``file_name``, a ``position`` that rises through the file, the
+    raw ``element``, ``is_good`` and the delay record. What follows a file's last record gives a row
+    whose ``is_good`` is null and whose ``closes_root`` tells whether the file ends as it should.
     """
     start_tag, end_tag = f"<{record_tag}>", f"</{record_tag}>"
     text, is_closed = F.col("line"), F.col("is_closed")
@@ -108,7 +104,7 @@ def salvage_delay_xml(
     element = F.when(is_closed & (start > 0), F.concat(F.substr(text, start), F.lit(end_tag)))
     closes_root = ~is_closed & trimmed(text).endswith(f"</{root_tag}>")
     elements = _pieces(spark, path, end_tag).select(
-        "file_name", SLICE, ROW, element.alias("element"), closes_root.alias("closes_root")
+        "file_name", "position", element.alias("element"), closes_root.alias("closes_root")
     )
     firsts = {name: F.get(f"children.{tag}", 0) for tag, name in CHILDREN.items()}
     record = {
@@ -126,7 +122,7 @@ def salvage_delay_xml(
 
 def list_documents(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` of every document, including empty files, which no scan shows."""
-    if is_table(path):
+    if is_table(spark, path):
         return read_table(spark, path, DOCUMENT_TABLE).select("file_name")
     uris = spark.createDataFrame(spark.read.text(path).inputFiles(), "string")
     return uris.select(file_name_of(F.col("value")).alias("file_name"))

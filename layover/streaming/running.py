@@ -36,7 +36,7 @@ def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
 
 def stream_lines(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """``file_name``, ``received_at`` and ``line`` of the text or Parquet files in a folder."""
-    if is_table(path):
+    if is_table(spark, path):
         return _reader(spark, pace).schema(ddl(LINE_TABLE)).parquet(path)
     return _reader(spark, pace).text(path).select(
         file_name_of(F.col("_metadata.file_name")).alias("file_name"),
@@ -56,7 +56,7 @@ def with_line_ids(batch: DataFrame) -> DataFrame:
 
 def stream_flights(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """``record_id`` and the 29 fields. For CSV files the id is a hash of the file name and line."""
-    if is_table(path):
+    if is_table(spark, path):
         return _reader(spark, pace).schema(ddl(FLIGHT_TABLE)).parquet(path)
     lines = stream_lines(spark, path, pace).withColumn("record_id", F.xxhash64("file_name", "line"))
     return parse_flights(lines, keep=["record_id"])
