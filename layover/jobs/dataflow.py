@@ -8,10 +8,12 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layover.filesystem import Folder
 from layover.functions.strings import joined
 from layover.operators import relational
 from layover.operators.user_functions import register_predicate, udf_filter
@@ -110,6 +112,11 @@ def split_by_predicates(
     split = relational.split_by_predicates(rows, conditions, otherwise)
     split = split.select(*(columns or rows.columns), "branch")
     split.write.partitionBy("branch").parquet(output_path)
+    filled = {unquote(name) for name in Folder(spark, output_path).find("branch=*")}
+    # Spark writes nothing for a branch without rows, but its readers still expect a table.
+    for name in {*conditions, otherwise}:
+        if f"branch={name}" not in filled:
+            split.drop("branch").limit(0).write.parquet(f"{output_path}/branch={quote(name, '')}")
     return spark.read.schema(split.schema).parquet(output_path)
 
 

@@ -78,7 +78,7 @@ def flight_corrections_merge(
         rejected_lines(lines).write.parquet(version)
     latest = corrections.latest_versions(corrections.delivered_versions(lines))
     delivered = stored(latest.withColumn("in_history", F.lit(False)))
-    table = KeyedTable(spark, table_path, FLIGHT_KEY)
+    table = KeyedTable(spark, table_path, FLIGHT_KEY, delivered.schema)
     rivals = table.with_stored_rows(delivered)
     table.upsert(corrections.latest_versions(rivals, in_history=F.bool_or("in_history")))
     return table.read().withColumn("outcome", corrections.merge_outcome())

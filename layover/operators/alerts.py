@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from layover.functions.dates import flight_date
 from layover.functions.numeric import quotient
 from layover.functions.strings import joined
-from layover.schemas import FLIGHT_KEY
+from layover.schemas import CALENDAR_COLUMNS, FLIGHT_KEY, ROUTE_COLUMNS
 
+# The fields of a flight that alerts depend on.
+FIELDS = (*CALENDAR_COLUMNS, *ROUTE_COLUMNS, "flight_num", "dep_time", "arr_time", "arr_delay")
 # Minutes count from 1970 on the airport's own clock.
 MINUTE_KEY = ("minute", "airport")
 ALERT_SCHEMA = (

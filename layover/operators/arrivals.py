@@ -12,7 +12,10 @@ from layover.functions.delays import arrived_late, left_late, minutes
 from layover.functions.strings import code_point_sum
 from layover.operators.ordering import with_previous, with_sum_before
 from layover.operators.relational import top_per_group
+from layover.schemas import CALENDAR_COLUMNS
 
+# The columns of a flight that describe its arrival.
+ARRIVAL_COLUMNS = ("record_id", *CALENDAR_COLUMNS, "dest", "arr_time", "arr_delay")
 # Arrivals keep their flight date after midnight. An unknown time comes first in its day.
 ARRIVAL_ORDER = ("day_key", "arr_time", "record_id")
 # Tail numbers that stand for "aircraft unknown".

@@ -60,6 +60,11 @@ def approx_course_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrolments.approx_course_learners(_enrolments(spark, data_dir))
 
 
+EXACT_COURSE_LEARNERS_SQL = f"""
+SELECT course_id, count(*), count(DISTINCT uid) FROM {VALID_ENROLMENTS}
+WHERE uid <> '' AND course_id <> '' GROUP BY ROLLUP (course_id)"""
+
+
 def complete_enrolment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines that have exactly nine fields."""
     return filter_field_count(lines_of(spark, data_dir, "enrolment_lines")).drop("fields")

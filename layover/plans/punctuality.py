@@ -120,6 +120,9 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.delay_percentiles(flights_of(spark, data_dir))
 
 
+SORTED_DELAYS_SQL = "SELECT dest, list_sort(list(coalesce(arr_delay, 0))) FROM flights GROUP BY 1"
+
+
 def delay_cause_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each origin, the share of its flights that lost time to each cause of delay."""
     affected = punctuality.count_columns({cause: F.col(cause) > 0 for cause in DELAY_CAUSES})

@@ -11,7 +11,7 @@ from layover.functions.strings import WORD_BREAKS
 from layover.jobs import text as jobs
 from layover.operators import counting
 from layover.operators.user_functions import flat_map
-from layover.plans.tables import lines_of, table_path
+from layover.plans.tables import TEXT_WORDS, lines_of, table_path
 from layover.sources.delimited import read_key_values
 from layover.sources.text import read_numbered_lines
 from layover.workspace import scratch_path
@@ -80,6 +80,9 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return counting.frequent_words(lines_of(spark, data_dir, "text_lines"), share=0.002)
 
 
+EXACT_WORD_COUNTS_SQL = f"SELECT word, count(*) AS occurrences FROM {TEXT_WORDS} GROUP BY 1"
+
+
 def _placed_words(line: str) -> Iterator[tuple[int, str]]:
     return ((word.start(), word[0]) for word in re.finditer(f"[^{WORD_BREAKS}]+", line))
 

@@ -25,6 +25,7 @@ ENTRY = {
 }
 # About as many unpacked bytes as a task holds at a time.
 BATCH_BYTES = 32 << 20
+ENTRY_SIGNATURE = b"PK\x03\x04"
 UTF8_NAME_FLAG = 0x800
 # What reading a damaged, encrypted or unsupported archive can raise.
 ARCHIVE_ERRORS = (
@@ -65,6 +66,10 @@ def _stored_name(entry: zipfile.ZipInfo) -> str:
 def _files(zip_bytes: bytes, batch_bytes: int) -> Iterable[tuple[str, bytes]]:
     """The files of an archive. It raises before giving any, if one of them cannot be read."""
     archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
+    # If an archive is cut off, zipfile may find the directory of another one stored inside it.
+    first_offset = min((entry.header_offset for entry in archive.infolist()), default=None)
+    if zip_bytes.startswith(ENTRY_SIGNATURE) and first_offset != 0:
+        raise zipfile.BadZipFile("the directory does not list the first entry")
     entries = [entry for entry in archive.infolist() if not entry.orig_filename.endswith("/")]
     files = ((_stored_name(entry), archive.read(entry)) for entry in entries)
     if sum(entry.file_size for entry in entries) <= batch_bytes:

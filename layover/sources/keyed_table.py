@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from layover.filesystem import Folder
 from layover.operators.relational import latest_per_key
@@ -21,10 +22,18 @@ class KeyedTable:
     the next one writes a full copy again, which keeps reading cheap. Null keys equal one another.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], fold_after: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: StructType | None = None,
+        fold_after: int = 32,
+    ):
         self._spark = spark
         self._versions = Versions(spark, path)
         self._key = list(key)
+        self._schema = schema
         self._fold_after = fold_after
 
     def _live_versions(self) -> list[tuple[int, str]]:
@@ -50,10 +59,11 @@ class KeyedTable:
         return self._versions.has(number)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        paths = [path for _, path in self._live_versions()] or [self._versions.latest()]
-        full = self._spark.read.parquet(f"{paths[0]}/{FULL}")
-        if len(paths) == 1:
+        """The current row of every key. A table without a version needs a declared schema."""
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        paths = [path for _, path in self._live_versions()]
+        full = reader.parquet(*[f"{path}/{FULL}" for path in paths[:1]])
+        if len(paths) <= 1:
             return full
         changes = self._spark.read.schema(full.schema).parquet(
             *[f"{path}/{CHANGES}" for path in paths[1:]]

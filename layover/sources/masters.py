@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from layover.schemas import AIRPORT, CARRIER, Layout, ddl
 from layover.sources.headers import drop_headers
 from layover.sources.text import is_table, read_numbered_lines, read_table
+from layover.workspace import stored
 
 
 def _read_master(spark: SparkSession, path: str, kind: str, layout: Layout) -> DataFrame:
@@ -15,7 +16,8 @@ def _read_master(spark: SparkSession, path: str, kind: str, layout: Layout) -> D
         return read_table(spark, path, {"line_id": "bigint", **layout})
     lines = drop_headers(read_numbered_lines(spark, path), kind).where(F.col("line") != "")
     entry = F.from_csv("line", ddl(layout), {"escape": '"'})
-    return lines.select("line_id", entry.alias("entry")).select("line_id", "entry.*")
+    # Spark cannot estimate the size of numbered lines, and would not broadcast them.
+    return stored(lines.select("line_id", entry.alias("entry")).select("line_id", "entry.*"))
 
 
 def read_airports(spark: SparkSession, path: str) -> DataFrame:

@@ -15,6 +15,7 @@ from layover.sources.text import BYTE_ORDER_MARK, is_table, read_table
 from layover.workspace import stored
 
 MARK_BYTES = len(BYTE_ORDER_MARK.encode())
+COMPRESSED_NAME = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
 
 
 def _with_next_offset(records: Iterable[tuple[int, str]]) -> Iterator[tuple[int, str, int | None]]:
@@ -49,7 +50,8 @@ def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
         lines = with_sum_before(lines, ["file_name"], ["line_id"], "byte_offset", length)
         return lines.select("file_name", "byte_offset", "line")
     # The reader drops a byte order mark, but counts it. It is put back so that lengths add up.
-    unseen_bytes = F.coalesce("next_offset", F.input_file_block_length()) - F.octet_length(line)
+    only_line_end = F.when(~F.col("path").rlike(COMPRESSED_NAME), F.input_file_block_length())
+    unseen_bytes = F.coalesce("next_offset", only_line_end) - F.octet_length(line)
     has_mark = (F.col("byte_offset") == 0) & (unseen_bytes >= MARK_BYTES)
     text = F.when(has_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
     return _scan(spark, path, {}).select("file_name", "byte_offset", text.alias("line"))

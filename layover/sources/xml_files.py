@@ -77,12 +77,16 @@ def _pieces(spark: SparkSession, path: str, end_tag: str) -> DataFrame:
 
 
 def _children(element: Column) -> Column:
-    """The texts of a record's children by tag. All are null if it is not well-formed."""
+    """The texts of a record's children by tag, and its ``_corrupt_record`` if it is not well-formed."""
     # from_xml ignores the case of names and XML does not, so <Year> is renamed out of the way.
     known = rf"(?:{'|'.join(CHILDREN)})[\s/>]"
     exact = F.regexp_replace(element, rf"<(/?+)(?!{known})(?=(?i){known})", "<$1other-")
-    layout = {tag: "array<string>" for tag in CHILDREN}
-    options = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
+    layout = dict.fromkeys(CHILDREN, "array<string>") | {"_corrupt_record": "string"}
+    options = {
+        "ignoreSurroundingSpaces": "false",
+        "excludeAttribute": "true",
+        "columnNameOfCorruptRecord": "_corrupt_record",
+    }
     return F.from_xml(exact, ddl(layout), options)
 
 
@@ -112,10 +116,11 @@ def salvage_delay_xml(
         for name, kind in DELAY_RECORD.items()
     }
     has_all = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in DELAY_RECORD))
+    is_good = F.col("children._corrupt_record").isNull() & has_all
     return (
         with_columns_once(elements, children=_children(F.col("element")))
         .withColumns(record)
-        .withColumn("is_good", F.when(F.col("element").isNotNull(), has_all))
+        .withColumn("is_good", F.when(F.col("element").isNotNull(), is_good))
         .drop("children")
     )
 

@@ -45,6 +45,6 @@ def stream_enrolment_counts(
     No line is too late, so the job remembers every enrolment that it has seen.
     """
     counts = daily_course_counts(parse_enrolments(running.stream_lines(spark, input_path, pace)))
-    table = KeyedTable(spark, output_path, ["select_date", "course_id"])
+    table = KeyedTable(spark, output_path, ["select_date", "course_id"], counts.schema)
     running.run_aggregation(counts, "update", table.upsert, output_path, pace)
     return table.read().select(*counts.columns)

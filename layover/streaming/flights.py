@@ -53,20 +53,25 @@ def stream_flight_upsert(
 
     An older version that is read later is counted, but never replaces a newer one.
     """
-    table = KeyedTable(spark, f"{output_path}/flights", FLIGHT_KEY)
-    quarantine = Versions(spark, f"{output_path}/rejected")
 
     def latest(versions: DataFrame) -> DataFrame:
         return corrections.latest_versions(versions, version_count=F.sum("version_count"))
 
+    def latest_of(batch: DataFrame) -> DataFrame:
+        versions = corrections.delivered_versions(running.with_line_ids(batch))
+        return latest(versions.withColumn("version_count", F.lit(1)))
+
+    lines = running.stream_lines(spark, input_path, pace)
+    schema = latest_of(running.empty_batch(lines)).schema
+    table = KeyedTable(spark, f"{output_path}/flights", FLIGHT_KEY, schema)
+    quarantine = Versions(spark, f"{output_path}/rejected")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = running.with_line_ids(batch)
-        running.write_once(rejected_lines(lines), quarantine, batch_id)
-        versions = corrections.delivered_versions(lines).withColumn("version_count", F.lit(1))
-        with cached(latest(versions)) as arrived:
+        running.write_once(rejected_lines(running.with_line_ids(batch)), quarantine, batch_id)
+        with cached(latest_of(batch)) as arrived:
             table.upsert(latest(table.with_stored_rows(arrived)), batch_id)
 
-    running.run_batches(running.stream_lines(spark, input_path, pace), handle, output_path, pace)
+    running.run_batches(lines, handle, output_path, pace)
     return table.read()
 
 
@@ -77,13 +82,16 @@ def stream_latest_delayed_arrivals(
 
     Every batch publishes the airports that it changed as a version of the output.
     """
-    table = KeyedTable(spark, output_path, ["dest"])
+    flights = running.stream_flights(spark, input_path, pace)
+    delayed = flights.where(F.col("arr_delay") > 0).select(*arrivals.ARRIVAL_COLUMNS)
+    schema = arrivals.latest_delayed_arrivals(running.empty_batch(delayed)).schema
+    table = KeyedTable(spark, output_path, ["dest"], schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(arrivals.latest_delayed_arrivals(batch)) as arrived:
             table.upsert(arrivals.merge_latest_arrivals(table.with_stored_rows(arrived)), batch_id)
 
-    running.run_batches(running.stream_flights(spark, input_path, pace), handle, output_path, pace)
+    running.run_batches(delayed, handle, output_path, pace)
     return table.read().select(
         "dest",
         "delayed_count",
@@ -111,7 +119,7 @@ def stream_delay_alerts(
     raised, too_late = (Versions(spark, f"{output_path}/{name}") for name in ("alerts", "too_late"))
     seen = KeyedTable(spark, f"{output_path}/arrivals", alerts.MINUTE_KEY)
     lines = running.stream_lines(spark, input_path, pace)
-    flights = parse_flights(lines, keep=["file_name", "received_at", "line"])
+    flights = parse_flights(lines, alerts.FIELDS, keep=["file_name", "received_at", "line"])
     is_stale = alerts.reported_too_late(lateness_days)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

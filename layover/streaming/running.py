@@ -54,6 +54,11 @@ def with_line_ids(batch: DataFrame) -> DataFrame:
     return batch.withColumn("line_id", F.col("block_start") + row_in_task()).select(*LINE_TABLE)
 
 
+def empty_batch(stream: DataFrame) -> DataFrame:
+    """A batch without rows, from which the columns of a stream's output can be worked out."""
+    return stream.sparkSession.createDataFrame([], stream.schema)
+
+
 def stream_flights(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """``record_id`` and the 29 fields. For CSV files the id is a hash of the file name and line."""
     if is_table(spark, path):

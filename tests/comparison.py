@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame
 DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
+    "timestamp_ntz": "TIMESTAMP",
     "array<string>": "VARCHAR[]",
     "array<bigint>": "BIGINT[]",
     "array<double>": "DOUBLE[]",
@@ -55,3 +58,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         columns = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
         assert columns == list(zip(expected.columns, map(str, expected.types))), columns
         assert_rows(result, expected.fetchall())
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as database:
+        return database.sql(sql).fetchall()
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
