@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,22 @@ class Folder:
         paths = [item.getPath().toString() for item in self._glob(pattern)]
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def first_data_file(self) -> str:
+        """The name of one file that Spark would read at this path, which may be a glob; else ""."""
+
+        def names_under(status) -> Iterator[str]:
+            if not status.isDirectory():
+                yield status.getPath().getName()
+                return
+            children = self._system.listStatusIterator(status.getPath())
+            while children.hasNext():
+                child = children.next()
+                if not child.getPath().getName().startswith(("_", ".")):
+                    yield from names_under(child)
+
+        matches = self._system.globStatus(self._at("")) or []
+        return next((name for status in matches for name in names_under(status)), "")
+
     def size(self, name: str) -> int:
         return self._system.getFileStatus(self._at(name)).getLen()
 

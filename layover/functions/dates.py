@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from layover.functions.numeric import quotient
 from layover.functions.strings import zero_padded
 
 FIRST_YEAR, LAST_YEAR = 1900, 2099
@@ -38,6 +39,11 @@ def clock_text(time: Column) -> Column:
     return zero_padded(time, 4)
 
 
+def clock_minutes(time: Column) -> Column:
+    """A clock time as minutes since the start of its day."""
+    return quotient(time, 100) * 60 + time % 100
+
+
 def time_key(time: Column) -> Column:
     """A sortable yyyyMMddHHmm key. It keeps the flight date even for a time after midnight."""
     return F.concat(zero_padded(day_key(), 8), clock_text(time))

@@ -56,6 +56,11 @@ def split_by_month(spark: SparkSession, input_path: str, output_path: str) -> Da
     return read_split_lines(spark, output_path, "flight_month", "int")
 
 
+def feed_quality_report(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Write a table of how many lines of each file are usable, and why the others are not."""
+    return stored(feeds.feed_quality(read_lines(spark, input_path)), output_path)
+
+
 def store_flight_history(spark: SparkSession, flights_path: str, table_path: str) -> None:
     """Start the table that deliveries are merged into, with the last record of each flight."""
     table = KeyedTable(spark, table_path, FLIGHT_KEY)

@@ -29,7 +29,7 @@ def bfs_fewest_hops(
     adjacency = parse_adjacency(read_lines(spark, input_path))
     paths = stored(graph.with_unreached(_search(adjacency, state_path), nodes_of(adjacency)))
     write_lines(searched_lines(paths, adjacency), F.col("line"), output_path)
-    return paths
+    return paths.select("node", "hops", "path")
 
 
 def bfs_advance(

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layover.functions.dates import flight_date
-from layover.functions.numeric import quotient
+from layover.functions.dates import clock_minutes, flight_date
 from layover.functions.strings import joined
 from layover.schemas import CALENDAR_COLUMNS, FLIGHT_KEY, ROUTE_COLUMNS
 
@@ -55,7 +54,7 @@ def delayed_minutes(flights: DataFrame) -> DataFrame:
     """
     time = F.col("arr_time").cast("long")
     next_day = F.when(F.col("dep_time") - time > 1200, DAY_MINUTES).otherwise(0)
-    minute = _day_start() + next_day + quotient(time, 100) * 60 + time % 100
+    minute = _day_start() + next_day + clock_minutes(time)
     name = joined(FLIGHT_KEY, " ")
     delayed = flights.where((F.col("arr_delay") > 0) & time.isNotNull())
     return _per_minute(

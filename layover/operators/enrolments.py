@@ -16,12 +16,6 @@ def user_course_count(enrolments: DataFrame) -> DataFrame:
     return enrolments.groupBy("uid").agg(F.count("*").alias("enrolment_count"))
 
 
-def daily_course_counts(enrolments: DataFrame) -> DataFrame:
-    """The enrolments per course and day, each counted once however often it was sent."""
-    distinct = enrolments.select("uid", "term_id", "course_id", "select_date").dropDuplicates()
-    return distinct.groupBy("course_id", "select_date").agg(F.count("*").alias("enrolment_count"))
-
-
 def _identified(enrolments: DataFrame) -> DataFrame:
     return enrolments.where((F.col("uid") != "") & (F.col("course_id") != ""))
 

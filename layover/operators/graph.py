@@ -98,7 +98,7 @@ def breadth_first_search(
 
 def with_unreached(reached: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every node, with null ``hops`` and ``path`` if the search did not reach it."""
-    return nodes.join(reached, "node", "left").select("node", "hops", "path")
+    return nodes.join(reached, "node", "left")
 
 
 def search_progress(reached: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from layover.operators.flights import delay_records
 UNKNOWN_CARRIER = "UNKNOWN"
 
 
-def carrier_key(code: Column) -> Column:
-    """A carrier code without regard to case and padding."""
+def loose_code(code: Column) -> Column:
+    """A code without regard to case and padding."""
     return F.lower(trimmed(code))
 
 
@@ -34,8 +34,8 @@ def _with_name(
 
 def with_carrier_name(rows: DataFrame, carriers: DataFrame, code: str = "carrier") -> DataFrame:
     """Add the upper-cased ``carrier_name``, matching codes regardless of case and padding."""
-    names = _names(carriers, carrier_key(F.col("code")), F.upper(trimmed(F.col("description"))))
-    return _with_name(rows, names, carrier_key(F.col(code)), "carrier_name", UNKNOWN_CARRIER)
+    names = _names(carriers, loose_code(F.col("code")), F.upper(trimmed(F.col("description"))))
+    return _with_name(rows, names, loose_code(F.col(code)), "carrier_name", UNKNOWN_CARRIER)
 
 
 def with_airport_names(rows: DataFrame, airports: DataFrame) -> DataFrame:
@@ -59,3 +59,20 @@ def join_dimensions(flights: DataFrame, airports: DataFrame, carriers: DataFrame
     records = with_airport_names(delay_records(flights), airports)
     names = _names(carriers, F.col("code"), without_commas(F.col("description")))
     return _with_name(records, names, F.col("carrier"), "carrier_name", "")
+
+
+def unlisted_codes(flights: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
+    """The codes of flights that no master line has exactly, and so get no name.
+
+    A row gives the ``master``, the ``code``, its ``uses``, and as ``suggestion`` a listed code that
+    differs only in case or padding, if there is one.
+    """
+    airport, carrier = F.lit("airports"), F.lit("carriers")
+    codes = F.stack(F.lit(3), airport, "origin", airport, "dest", carrier, "carrier")
+    used = flights.select(codes.alias("master", "code")).groupBy("master", "code")
+    listed = airports.select(airport, "iata").union(carriers.select(carrier, "code")).toDF("master", "code")
+    loose = loose_code(F.col("code"))
+    similar = listed.groupBy("master", loose.alias("loose")).agg(F.min("code").alias("suggestion"))
+    unlisted = used.agg(F.count("*").alias("uses")).join(listed, ["master", "code"], "left_anti")
+    suggested = unlisted.withColumn("loose", loose).join(similar, ["master", "loose"], "left")
+    return suggested.select("master", "code", "uses", "suggestion")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from layover.functions.delays import STATUSES, arrived_late, left_late, minutes, status
 from layover.functions.strings import zero_padded
 from layover.operators.columns import rounded_ratios
-from layover.operators.lookups import carrier_key, with_airport_names, with_carrier_name
+from layover.operators.lookups import loose_code, with_airport_names, with_carrier_name
 from layover.operators.relational import top_per_group
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -47,7 +47,7 @@ def carrier_punctuality(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     """Per airline and year, the shares of delayed and cancelled flights, under the airline's name."""
     outcomes = _outcomes()
     reported = {name: outcomes[name] for name in ("arr_delayed", "dep_delayed", "cancelled")}
-    keyed = flights.withColumn("carrier_key", carrier_key(F.col("carrier")))
+    keyed = flights.withColumn("carrier_key", loose_code(F.col("carrier")))
     keys = ["carrier_key", "flight_year"]
     named = with_carrier_name(_shares(keyed, keys, reported), carriers, "carrier_key")
     return named.select(

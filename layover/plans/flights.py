@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from layover.jobs import flights as jobs
-from layover.operators import flights
+from layover.operators import flights, lookups
 from layover.operators.ordering import partition_slices, with_position
 from layover.plans.punctuality import AIRPORT_NAMES, CARRIER_NAMES
 from layover.plans.tables import (
@@ -19,6 +19,7 @@ from layover.plans.tables import (
 )
 from layover.schemas import CLOCK_COLUMNS
 from layover.sources.flights import delay_line
+from layover.sources.masters import read_airports, read_carriers
 from layover.sources.text import write_lines
 from layover.workspace import scratch_path
 
@@ -130,3 +131,23 @@ LEFT JOIN {AIRPORT_NAMES} d ON d.iata = dest
 LEFT JOIN (SELECT * FROM carriers
            QUALIFY row_number() OVER (PARTITION BY code ORDER BY line_id DESC) = 1)
     ON code = carrier"""
+
+
+def unlisted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport and airline codes that flights use but the master files lack."""
+    return lookups.unlisted_codes(
+        flights_of(spark, data_dir),
+        read_airports(spark, table_path(data_dir, "airports")),
+        read_carriers(spark, table_path(data_dir, "carriers")),
+    )
+
+
+UNLISTED_CODES_SQL = f"""
+WITH listed AS (
+    SELECT 'airports' AS master, iata AS code FROM airports UNION SELECT 'carriers', code FROM carriers),
+used AS (
+    SELECT unnest(['airports', 'airports', 'carriers']) AS master, unnest([origin, dest, carrier]) AS code
+    FROM flights)
+SELECT *, (SELECT min(l.code) FROM listed l WHERE l.master = u.master
+           AND lower({trimmed_sql("l.code")}) = lower({trimmed_sql("u.code")})) AS suggestion
+FROM (SELECT master, code, count(*) AS uses FROM used ANTI JOIN listed USING (master, code) GROUP BY 1, 2) u"""

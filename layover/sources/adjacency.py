@@ -50,9 +50,9 @@ def edges_of(adjacency: DataFrame) -> DataFrame:
 
 
 def nodes_of(adjacency: DataFrame) -> DataFrame:
-    """Every ``node`` that heads a line or is a neighbor in one."""
-    named = F.array_prepend("neighbors", F.col("node"))
-    return adjacency.select(F.explode(named).alias("node")).distinct()
+    """Every ``node`` that a line names, and whether it ``has_line`` of its own."""
+    named = F.posexplode(F.array_prepend("neighbors", F.col("node"))).alias("position", "node")
+    return adjacency.select(named).groupBy("node").agg((F.min("position") == 0).alias("has_line"))
 
 
 def sources_of(adjacency: DataFrame) -> DataFrame:
@@ -65,12 +65,15 @@ def _list_text(names: str) -> Column:
 
 
 def searched_lines(paths: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """The graph's lines with the hops and paths that a search found.
+    """The graph's lines with the hops and paths that a search found for ``nodes_of`` it.
 
     A node keeps as many lines as it had, so a hub's neighbors are never gathered in one place.
     """
     status = F.when(F.col("hops").isNull(), UNSEEN).otherwise(REACHED)
     hops = F.coalesce("hops", F.lit(UNKNOWN_HOPS))
     state = joined([hops, _list_text("neighbors"), _list_text("path"), status], ":", missing="")
-    listed = paths.join(adjacency.select("node", "neighbors"), "node", "left")
+    # Not one outer join, because Spark could not split a node that has very many lines there.
+    with_lines = paths.join(adjacency.select("node", "neighbors"), "node")
+    without_lines = paths.where(~F.col("has_line"))
+    listed = with_lines.unionByName(without_lines, allowMissingColumns=True)
     return listed.select(joined(["node", state], "\t").alias("line"))

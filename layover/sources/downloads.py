@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from layover.filesystem import Folder
 from layover.functions.strings import base_name, trimmed
-from layover.workspace import checkpointed
+from layover.workspace import checkpointed, shuffle_partitions
 
 CHUNK_BYTES = 1 << 20
 TIMEOUT_SECONDS = 60
@@ -82,8 +82,8 @@ def _is_usable(name: Column) -> Column:
 
 
 def _spread(lines: DataFrame) -> DataFrame:
-    """Use every core. The list is small beside its transfers, so Spark would use few tasks."""
-    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "line_id")
+    """The list is small beside its transfers, so left to itself Spark would use very few tasks."""
+    return lines.repartition(shuffle_partitions(lines.sparkSession), "line_id")
 
 
 def _first_per_target(lines: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def table_rows(lines: DataFrame) -> DataFrame:
     return parse_delimited(lines.where(trimmed(F.col("line")) != ""), ENROLMENT)
 
 
-def with_extract_day(lines: DataFrame) -> DataFrame:
+def _with_extract_day(lines: DataFrame) -> DataFrame:
     """Add the ``day`` whose extract a line belongs to, or else the ``reason`` why there is none."""
     written = _field("select_date")
     year, month, day = (F.get(F.split(written, "-"), part).try_cast("int") for part in range(3))
@@ -61,24 +61,28 @@ def with_extract_day(lines: DataFrame) -> DataFrame:
 
 
 def write_daily_extracts(lines: DataFrame, path: str) -> None:
-    """Add a version with one CSV folder for each day among the lines, and the rejected lines."""
-    dated = with_extract_day(lines)
+    """Add a version with one CSV folder ``day=<date>`` for each day among the lines.
+
+    The other lines go to ``day=rejected``, as file name, reason and line, separated by tabs.
+    """
     texts = [quoted(_field(name)) for name in EXTRACT if name in ENROLMENT]
-    line = joined([*texts, F.year("day"), F.month("day"), F.dayofmonth("day")])
-    extracts = dated.where(F.col("day").isNotNull()).select("day", line.alias("line"))
-    rejected = dated.where(F.col("day").isNull()).select(*lines.columns, "reason")
+    extract = joined([*texts, F.year("day"), F.month("day"), F.dayofmonth("day")])
+    rejection = joined(["file_name", "reason", "line"], "\t")
+    routed = _with_extract_day(lines).select(
+        F.coalesce(F.col("day").cast("string"), F.lit("rejected")).alias("day"),
+        F.when(F.col("day").isNotNull(), extract).otherwise(rejection),
+    )
     with Versions(lines.sparkSession, path).writing() as version:
         # Rebalancing gathers a quiet day into one file and spreads a busy one over several tasks.
-        extracts.hint("rebalance", "day").write.partitionBy("day").text(f"{version}/days")
-        rejected.write.parquet(f"{version}/rejected.parquet")
+        routed.hint("rebalance", "day").write.partitionBy("day").text(version)
 
 
 def daily_extract_folders(spark: SparkSession, path: str) -> dict[str, str]:
     """The current folder of each day: that of the newest version which has the day."""
     return {
-        day.rpartition("=")[2]: f"{version}/{day}"
+        day.removeprefix("day="): f"{version}/{day}"
         for version in Versions(spark, path).complete().values()
-        for day in Folder(spark, version).find("days/day=*")
+        for day in Folder(spark, version).find("day=[0-9]*")
     }
 
 

@@ -19,6 +19,7 @@ from layover.schemas import (
     FLIGHT_TABLE,
     ROUTE_COLUMNS,
 )
+from layover.sources.delimited import read_key_values
 from layover.sources.headers import drop_headers, is_header
 from layover.sources.text import is_table, read_lines, read_numbered_lines, read_table
 
@@ -121,6 +122,13 @@ def read_flights_in_order(spark: SparkSession, path: str) -> DataFrame:
     return parse_flights(lines, keep=["record_id", "line"])
 
 
+def read_keyed_flights(spark: SparkSession, path: str) -> DataFrame:
+    """``line_key``, a unique ``record_id`` and the 29 fields, from lines of key, tab and flight."""
+    pairs = read_key_values(spark, path).withColumnRenamed("line_value", "line")
+    lines = pairs.withColumn("record_id", F.monotonically_increasing_id())
+    return parse_flights(lines, keep=["line_key", "record_id"])
+
+
 def delay_line() -> Column:
     """A delay record as a text line."""
     return joined(DELAY_LINE)

@@ -18,7 +18,9 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 def is_table(spark: SparkSession, path: str) -> bool:
     """Whether a path names Parquet data, by its own ending or by that of the files in it."""
-    return path.rstrip("/").endswith(".parquet") or Folder(spark, path).holds("*.parquet")
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    return Folder(spark, path).first_data_file().endswith(".parquet")
 
 
 def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

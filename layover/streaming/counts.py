@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.operators.counting import word_count
-from layover.operators.enrolments import daily_course_counts
 from layover.operators.relational import top
 from layover.sources.enrolments import parse_enrolments
 from layover.sources.keyed_table import KeyedTable
@@ -44,7 +43,25 @@ def stream_enrolment_counts(
 
     No line is too late, so the job remembers every enrolment that it has seen.
     """
-    counts = daily_course_counts(parse_enrolments(running.stream_lines(spark, input_path, pace)))
-    table = KeyedTable(spark, output_path, ["select_date", "course_id"], counts.schema)
-    running.run_aggregation(counts, "update", table.upsert, output_path, pace)
-    return table.read().select(*counts.columns)
+    day = ["select_date", "course_id"]
+    enrolments = parse_enrolments(running.stream_lines(spark, input_path, pace))
+    # Unlike dropDuplicates, an aggregation merges copies inside each task before the shuffle. All
+    # rows of a batch share one current time, so an enrolment with a single time is new.
+    is_new = F.min("batch_time") == F.max("batch_time")
+    sightings = (
+        enrolments.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*day, "uid", "term_id")
+        .agg(is_new.cast("long").alias("enrolment_count"))
+    )
+
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*day).agg(F.sum("enrolment_count").alias("enrolment_count"))
+
+    additions = sightings.where(F.col("enrolment_count") > 0).select(*day, "enrolment_count")
+    table = KeyedTable(spark, output_path, day, additions.schema)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(summed(table.with_stored_rows(summed(batch))), batch_id)
+
+    running.run_aggregation(additions, "update", handle, output_path, pace)
+    return table.read().select("course_id", "select_date", "enrolment_count")

@@ -20,6 +20,11 @@ def test_every_job_is_a_documented_command(name, capsys):
     assert "usage:" in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(cli.__file__).parents[1] / "README.md").read_text()
+    assert [name for name in cli.all_jobs() if name.replace("_", "-") not in readme] == []
+
+
 def test_options_reach_the_job_and_its_result_can_be_shown(spark, tmp_path, out, capsys):
     folder = write_files(tmp_path / "in", {"a.csv": [flight_line(arr_delay=n) for n in (5, 15)]})
     cli.main(["--show", "5", "delayed-flights", folder, out, "--threshold", "10"], spark)

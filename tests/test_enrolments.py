@@ -64,8 +64,8 @@ def test_a_load_does_not_take_over_another_table(spark, tmp_path, out, table):
 def test_rewriting_a_day_replaces_it_and_leaves_the_others(spark, tmp_path, out):
     first = [enrolment("1"), enrolment('2"', "2017-10-02"), enrolment("3", "2017-02-30"), "short"]
     jobs.enrolment_daily_extract(spark, write_files(tmp_path / "first", {"a.csv": first}), out)
-    rejected = spark.read.parquet(f"{Versions(spark, out).latest()}/rejected.parquet")
-    assert_rows(rejected.select("reason"), [("bad_date",), ("wrong_width",)])
+    rejected = sorted(lines_in(f"{Versions(spark, out).latest()}/day=rejected"))
+    assert rejected == [f"a.csv\tbad_date\t{first[2]}", "a.csv\twrong_width\tshort"]
     before = daily_extract_folders(spark, out)
 
     second = write_files(tmp_path / "second", {"a.csv": [enrolment("")]})

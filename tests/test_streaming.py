@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -181,3 +183,18 @@ def test_alerts_equal_a_comparison_of_all_pairs(spark, inbox, out):
 )
 def test_an_empty_inbox_gives_an_empty_result(spark, inbox, out, job):
     assert job(spark, inbox, out).collect() == []
+
+
+def test_a_following_stream_picks_up_files_that_come_later(spark, inbox, tmp_path, out):
+    with ThreadPoolExecutor() as pool:
+        ranking = pool.submit(counts.stream_top_words, spark, inbox, out, Pace(follow=True))
+        while not (spark.streams.active or ranking.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            Path(write_files(tmp_path, {"late.txt": ["word"]}), "late.txt").rename(f"{inbox}/late.txt")
+            while not Versions(spark, out).has(0):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(ranking.result(), [(1, "word", 1)])

@@ -47,8 +47,9 @@ def test_lines_are_numbered_through_the_files_in_name_order(spark, tmp_path, tin
 
 
 def test_a_folder_of_parquet_files_is_a_table_whatever_its_name(spark, out):
-    spark.sql("SELECT 'a.txt' AS file_name, 'text' AS line").write.parquet(out)
-    assert_rows(text.read_lines(spark, out), [("a.txt", "text")])
+    spark.sql("SELECT 'a.txt' AS file_name, 'text' AS line, 1 AS n").write.parquet(out, partitionBy="n")
+    for path in (out, f"{out}/n=*"):
+        assert_rows(text.read_lines(spark, path), [("a.txt", "text")])
 
 
 def test_an_existing_output_is_never_overwritten(spark, tmp_path):
