@@ -59,15 +59,15 @@ def xml_to_sequence(
 ) -> DataFrame:
     """Convert XML delay records to SequenceFiles, keyed by source file and record number.
 
-    Bad records are set aside. A strict run fails on one instead, before it writes anything.
+    Bad records are set aside, along with the names of files that do not close their root. A strict
+    run fails on a bad record instead, before it writes anything.
     """
     salvaged = xml_files.salvage_delay_xml(spark, input_path, root_tag, record_tag)
     is_good = F.col("is_good")
     records = checkpointed(salvaged.withColumn("element", F.when(~is_good, F.col("element"))))
-    bad = records.where(~is_good).select("file_name", "element")
-    if strict and (example := bad.first()):
-        raise BadRecordError(f"{example.file_name} holds a bad record: {example.element}")
-    bad.write.parquet(quarantine_path)
+    if strict and (bad := records.where(~is_good).first()):
+        raise BadRecordError(f"{bad.file_name} holds a bad record: {bad.element}")
+    audits.xml_faults(records).write.parquet(quarantine_path)
 
     good = records.where(is_good).drop("element")
     numbered = with_sum_before(good, ["file_name"], ["position"], "record_number", F.lit(1))

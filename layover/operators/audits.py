@@ -33,6 +33,14 @@ def xml_file_validation(salvaged: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def xml_faults(salvaged: DataFrame) -> DataFrame:
+    """``file_name``, ``reason`` and ``element`` of each bad record, and a row for each cut-off file."""
+    bad = salvaged.where(~F.col("is_good")).select("file_name", F.lit("bad_record"), "element")
+    files = salvaged.groupBy("file_name").agg(F.bool_or("closes_root").alias("is_complete"))
+    cut_off = files.where(~F.col("is_complete")).select("file_name", F.lit("cut_off"), F.lit(None))
+    return bad.union(cut_off).toDF("file_name", "reason", "element")
+
+
 def monthly_counts(records: DataFrame) -> DataFrame:
     """The number of delay records of each month, years pooled."""
     return records.groupBy("flight_month").agg(F.count("*").alias("record_count"))

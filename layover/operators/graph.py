@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import functools
+import itertools
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from layover.sources.bucketed import read_bucketed, write_bucketed
@@ -15,6 +17,8 @@ from layover.workspace import scratch_path, shuffle_partitions, stored
 MOST_MOVABLE_EDGES = 1 << 20
 # A node with more edges than this has them dealt into bands of about this size.
 BAND_EDGES = 1 << 16
+# The search from all origins goes this many hops between two writes of its state.
+LEGS_PER_PASS = 6
 
 
 def _edge_join(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -39,40 +43,6 @@ def _edge_join(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: banded(rows, F.explode(every_band)).join(bucketed, key)
 
 
-def _search_levels(
-    start: DataFrame,
-    advance: Callable[[DataFrame], DataFrame],
-    key: Sequence[str],
-    state_path: str | None,
-    last_level: int | None = None,
-) -> DataFrame:
-    """Advance a frontier until it finds no new key, and return all it found with its ``hops``.
-
-    Each level is written once, as a version under ``state_path``. That cuts the lineage, lets
-    Spark see whether the frontier is small enough to broadcast, and lets a later call resume.
-    """
-    spark = start.sparkSession
-    state = Versions(spark, state_path or scratch_path(spark, "search"))
-    first = start.withColumn("hops", F.lit(0))
-    read = spark.read.schema(first.schema).parquet
-    levels = list(state.complete().values())
-
-    def save(level: DataFrame) -> None:
-        with state.writing(len(levels)) as path:
-            level.select(*first.columns).write.parquet(path)
-        levels.append(path)
-
-    if not levels:
-        save(first)
-    while last_level is None or len(levels) <= last_level:
-        frontier = read(levels[-1])
-        if frontier.isEmpty():
-            break
-        unseen = advance(frontier).join(read(*levels), list(key), "left_anti")
-        save(unseen.withColumn("hops", F.lit(len(levels))))
-    return read(*levels)
-
-
 def breadth_first_search(
     edges: DataFrame,
     sources: DataFrame,
@@ -81,19 +51,37 @@ def breadth_first_search(
 ) -> DataFrame:
     """Each reachable ``node`` with its fewest ``hops`` from any source, and one shortest ``path``.
 
-    A path runs from its source up to, but without, the node; the smallest by name is chosen. With
-    ``stop_after`` the search pauses at that many hops, and a call with the same ``state_path``
-    goes on from there.
+    A path runs from its source up to, but without, the node; the smallest by name is chosen.
+
+    Each level is written once, as a version under ``state_path``. That cuts the lineage, and lets
+    Spark see whether the frontier is small enough to broadcast. The search ends at the first empty
+    level, or pauses at ``stop_after`` hops; a call with the same ``state_path`` goes on from there.
     """
+    spark = edges.sparkSession
+    start = sources.select("node", F.lit(0).alias("hops"), F.array().cast("array<string>").alias("path"))
+    state = Versions(spark, state_path or scratch_path(spark, "search"))
+    levels, read = list(state.complete().values()), spark.read.schema(start.schema).parquet
     follow = _edge_join(edges)
 
-    def advance(frontier: DataFrame) -> DataFrame:
-        steps = follow(frontier.withColumnRenamed("node", "from_node"))
-        longer = F.array_append("path", F.col("from_node"))
-        return steps.groupBy("to_node").agg(F.min(longer).alias("path")).toDF("node", "path")
+    def next_level() -> DataFrame:
+        steps = follow(read(levels[-1]).withColumnRenamed("node", "from_node"))
+        reached = steps.groupBy(F.col("to_node").alias("node")).agg(
+            (F.min("hops") + 1).alias("hops"),
+            F.min(F.array_append("path", F.col("from_node"))).alias("path"),
+        )
+        return reached.join(read(*levels), "node", "left_anti")
 
-    start = sources.select("node", F.array().cast("array<string>").alias("path"))
-    return _search_levels(start, advance, ["node"], state_path, stop_after)
+    def save(level: DataFrame) -> int:
+        size = Observation()
+        with state.writing(len(levels)) as path:
+            level.observe(size, F.count("*").alias("nodes")).write.parquet(path)
+        levels.append(path)
+        return size.get["nodes"]
+
+    frontier_size = read(levels[-1]).count() if levels else save(start)
+    while frontier_size and (stop_after is None or len(levels) <= stop_after):
+        frontier_size = save(next_level())
+    return read(*levels)
 
 
 def with_unreached(reached: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -134,32 +122,56 @@ def route_report(paths: DataFrame, destinations: DataFrame) -> DataFrame:
     return report.select("destination", verdict.alias("verdict"), "way.hops", "way.route")
 
 
-def _without_loops(edges: DataFrame) -> DataFrame:
-    return edges.where(F.col("from_node") != F.col("to_node"))
-
-
 def flown_edges(flights: DataFrame) -> DataFrame:
     """The routes on which at least one flight was neither cancelled nor diverted."""
     flown = flights.where(~F.col("cancelled").eqNullSafe(1) & ~F.col("diverted").eqNullSafe(1))
     return flown.select("origin", "dest").distinct().toDF("from_node", "to_node")
 
 
+def _spread_origins(state: DataFrame, links: DataFrame) -> DataFrame:
+    """From ``within_0``, the bits of the origins that have reached each node, work out ``within_1``
+    and so on for one pass of further hops. The links include one from every node to itself."""
+    stays = F.col("from_node") == F.col("to_node")
+    for hop in range(LEGS_PER_PASS):
+        earlier = [f"within_{number}" for number in range(hop + 1)]
+        state = (
+            state.join(links, F.col("node") == F.col("from_node"))
+            .groupBy(F.col("to_node").alias("node"), "word")
+            .agg(
+                *[F.bit_or(F.when(stays, F.col(name)).otherwise(0)).alias(name) for name in earlier],
+                F.bit_or(earlier[-1]).alias(f"within_{hop + 1}"),
+            )
+        )
+    return state
+
+
 def hop_table(edges: DataFrame) -> DataFrame:
     """The fewest ``hops`` from each ``origin`` to every other ``dest`` that it can reach.
 
-    All origins are searched at once. The result grows with the square of the number of nodes, so
-    this is for networks such as that of the airports, which does not grow with the flights.
+    All origins are searched at once, 64 to a word of bits, so pairs exist only in the result. That
+    still grows with the square of the number of nodes, so this is for networks such as that of the
+    airports, which does not grow with the flights.
     """
-    table = stored(_without_loops(edges))
-
-    def advance(frontier: DataFrame) -> DataFrame:
-        onward = (F.col("dest") == F.col("from_node")) & (F.col("origin") != F.col("to_node"))
-        reached = frontier.join(table, onward).select("origin", F.col("to_node").alias("dest"))
-        return reached.distinct()
-
-    key = ["origin", "dest"]
-    beyond_first_leg = _search_levels(table.toDF(*key), advance, key, state_path=None)
-    return beyond_first_leg.withColumn("hops", F.col("hops") + 1)
+    ends = F.stack(F.lit(3), "from_node", "to_node", "from_node", "from_node", "to_node", "to_node")
+    links = stored(edges.select(ends.alias("from_node", "to_node")).distinct())
+    number = F.monotonically_increasing_id()
+    nodes = links.where(F.col("from_node") == F.col("to_node")).select("from_node", number.alias("number"))
+    origins = stored(nodes).selectExpr(
+        "from_node AS origin", "number DIV 64 AS word", "shiftleft(1L, int(number % 64)) AS bit"
+    )
+    within = [F.col(f"within_{hop}") for hop in range(LEGS_PER_PASS + 1)]
+    gains = [after.bitwiseXOR(before) for before, after in itertools.pairwise(within)]
+    state, passes = origins, []
+    while True:
+        spread = stored(_spread_origins(state.toDF("node", "word", "within_0"), links))
+        gained = spread.select("node", "word", F.posexplode(F.array(*gains)).alias("hop", "gain"))
+        passes.append(gained.withColumn("hops", F.col("hop") + 1 + LEGS_PER_PASS * len(passes)))
+        if spread.where(gains[-1] != 0).isEmpty():
+            break
+        state = spread.select("node", "word", within[-1])
+    gained = functools.reduce(DataFrame.union, passes).where(F.col("gain") != 0)
+    trips = gained.join(origins, "word").where(F.col("gain").bitwiseAND(F.col("bit")) != 0)
+    return trips.select("origin", F.col("node").alias("dest"), "hops")
 
 
 def one_stop_alternatives(edges: DataFrame) -> DataFrame:
@@ -170,10 +182,11 @@ def one_stop_alternatives(edges: DataFrame) -> DataFrame:
     candidates.
     """
     ends = ["from_node", "to_node"]
-    table = stored(_without_loops(edges))
+    table = stored(edges.where(F.col("from_node") != F.col("to_node")))
     leaving = table.groupBy("from_node").agg(F.count("*").alias("leaving"))
     entering = table.groupBy("to_node").agg(F.count("*").alias("entering"))
     from_start = (F.col("leaving") <= F.col("entering")).alias("from_start")
+    # Spark splits a hub in a join only if neither side comes straight from an aggregation.
     routes = stored(
         table.join(stored(leaving), "from_node")
         .join(stored(entering), "to_node")

@@ -150,4 +150,5 @@ used AS (
     FROM flights)
 SELECT *, (SELECT min(l.code) FROM listed l WHERE l.master = u.master
            AND lower({trimmed_sql("l.code")}) = lower({trimmed_sql("u.code")})) AS suggestion
-FROM (SELECT master, code, count(*) AS uses FROM used ANTI JOIN listed USING (master, code) GROUP BY 1, 2) u"""
+FROM (SELECT master, code, count(*) AS uses
+      FROM used ANTI JOIN listed USING (master, code) GROUP BY 1, 2) u"""

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from layover.filesystem import Folder
 from layover.operators.relational import latest_per_key
 from layover.sources.versions import Versions
+from layover.workspace import stored
 
 FULL, CHANGES = "full", "changes"
 
@@ -19,7 +20,7 @@ class KeyedTable:
     """A full copy, followed by versions that hold only the rows that changed.
 
     An upsert costs as much as its own rows, not as much as the table. After ``fold_after`` of them
-    the next one writes a full copy again, which keeps reading cheap. Null keys equal one another.
+    the next one also writes a full copy, which keeps reading cheap. Null keys equal one another.
     """
 
     def __init__(
@@ -52,12 +53,12 @@ class KeyedTable:
     def _replace(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return self._join_keys(rows, changes, "left_anti").unionByName(changes)
 
+    def _write(self, rows: DataFrame, path: str) -> DataFrame:
+        return stored(rows.sortWithinPartitions(*self._key), path)
+
     def exists(self) -> bool:
         return bool(self._versions.complete())
 
-    def has_version(self, number: int) -> bool:
-        return self._versions.has(number)
-
     def read(self) -> DataFrame:
         """The current row of every key. A table without a version needs a declared schema."""
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
@@ -95,14 +96,14 @@ class KeyedTable:
 
         A stream passes its batch number as ``version``, so that a repeated batch is ignored.
         """
-        if version is not None and self.has_version(version):
+        if version is not None and self._versions.has(version):
             return
         live = self._live_versions()
         folds = len(live) > self._fold_after
-        rows = self._replace(self.read(), changes) if folds else changes
         with self._versions.writing(version) as path:
-            kind = FULL if folds or not live else CHANGES
-            rows.sortWithinPartitions(*self._key).write.parquet(f"{path}/{kind}")
+            written = self._write(changes, f"{path}/{CHANGES if live else FULL}")
+            if folds:
+                self._write(self._replace(self.read(), written), f"{path}/{FULL}")
         if folds:
             # The copy that was just folded stays, as readers may still be using it.
             self._versions.release_before(live[0][0])

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from layover.functions.strings import base_name
 from layover.operators.ordering import with_sum_before
-from layover.schemas import LINE_TABLE
-from layover.sources.text import BYTE_ORDER_MARK, is_table, read_table
+from layover.sources.text import BYTE_ORDER_MARK, is_table, read_numbered_lines
 from layover.workspace import stored
 
 MARK_BYTES = len(BYTE_ORDER_MARK.encode())
@@ -45,7 +44,7 @@ def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
     """
     line = F.col("line")
     if is_table(spark, path):
-        lines = read_table(spark, path, LINE_TABLE).drop("received_at")
+        lines = read_numbered_lines(spark, path).drop("received_at")
         length = F.octet_length(line) + 1
         lines = with_sum_before(lines, ["file_name"], ["line_id"], "byte_offset", length)
         return lines.select("file_name", "byte_offset", "line")

@@ -18,9 +18,9 @@ def write_checked(
 ) -> DataFrame:
     """Write the ``columns`` of the lines whose ``reason`` is null to ``VALID_FOLDER``, and the other
     lines to ``REJECTED_FOLDER``. Returns the valid rows as written."""
-    judged = lines.withColumn("reason", reason)
+    checked = lines.withColumn("reason", reason)
     is_valid = F.col("reason").isNull()
-    rows = judged.select(
+    rows = checked.select(
         *[column.alias(name) for name, column in columns.items()],
         F.when(~is_valid, F.struct(*REJECTED_LINE)).alias("rejected"),
         F.when(is_valid, "valid").otherwise("rejected").alias("rows"),

@@ -62,7 +62,7 @@ def read_sample_lines(
     Numbering the lines of files costs a further pass, so it is done only on request.
     """
     if is_table(spark, path):
-        lines = read_table(spark, path, SAMPLE_TABLE)
+        lines = read_table(spark, path, SAMPLE_TABLE, optional=["file_name"])
         return lines.where(F.col("data_set") == data_set) if data_set else lines
     if data_set is None:
         raise ValueError(f"say which data set {path} holds: {', '.join(FORMATS)}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from layover.filesystem import Folder
 from layover.functions.strings import base_name
 from layover.operators.ordering import ROW, SLICE, with_position
 from layover.schemas import LINE_TABLE, Layout, ddl
-from layover.workspace import checkpointed, stored
+from layover.workspace import checkpointed
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -23,9 +23,15 @@ def is_table(spark: SparkSession, path: str) -> bool:
     return Folder(spark, path).first_data_file().endswith(".parquet")
 
 
-def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The declared columns of a Parquet table."""
-    return spark.read.schema(ddl(layout)).parquet(path)
+def read_table(
+    spark: SparkSession, path: str, layout: Layout, optional: Collection[str] = ()
+) -> DataFrame:
+    """The declared columns of a Parquet table. Only ``optional`` ones may be absent; they are null."""
+    table = spark.read.parquet(path)
+    absent = {name: F.lit(None) for name in optional if name not in table.columns}
+    return table.withColumns(absent).selectExpr(
+        *[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.items()]
+    )
 
 
 def file_name_of(uri: Column) -> Column:
@@ -42,7 +48,6 @@ def scan_blocks(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files, sliced by the blocks that Spark reads in parallel."""
     return spark.read.text(path).select(
         "_metadata.file_path",
-        "_metadata.file_size",
         file_name_of(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("_metadata.file_block_start").alias(SLICE),
@@ -53,8 +58,9 @@ def scan_blocks(spark: SparkSession, path: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line`` for every line, in one pass."""
-    lines = read_table(spark, path, LINE_TABLE) if is_table(spark, path) else scan_blocks(spark, path)
-    return lines.select("file_name", "line")
+    if is_table(spark, path):
+        return read_table(spark, path, {"file_name": "string", "line": "string"}, ["file_name"])
+    return scan_blocks(spark, path).select("file_name", "line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -64,9 +70,9 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     received when it was last modified.
     """
     if is_table(spark, path):
-        return read_table(spark, path, LINE_TABLE)
+        return read_table(spark, path, LINE_TABLE, optional=["file_name", "received_at"])
     blocks = scan_blocks(spark, path).withColumn(SLICE, F.struct("file_path", SLICE))
-    blocks = checkpointed(blocks.drop("file_path", "file_size"))
+    blocks = checkpointed(blocks.drop("file_path"))
     return with_position(blocks, "line_id").select(*LINE_TABLE)
 
 

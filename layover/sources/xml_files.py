@@ -93,7 +93,7 @@ def _children(element: Column) -> Column:
 def salvage_delay_xml(
     spark: SparkSession, path: str, root_tag: str = ROOT_TAG, record_tag: str = RECORD_TAG
 ) -> DataFrame:
-    """Read files that may be damaged, judging each record by itself.
+    """Read files that may be damaged, checking each record by itself.
 
     A record runs from a start tag to the next end tag. It is good if it is well-formed and has the
     nine children, with integers where they belong; of a repeated child the first counts.

@@ -110,3 +110,12 @@ def test_a_source_that_breaks_midway_leaves_nothing_and_the_next_is_tried(
     statuses = [row.status for row in report.orderBy("line_id").collect()]
     assert statuses == ["failed", "failed", "copied", "skipped", "failed"]
     assert files_in(out) == {"a": b"sound/a"}
+
+
+def test_a_copy_that_is_run_again_keeps_the_file_of_its_lost_attempt(tmp_path):
+    source = Path(write_files(tmp_path / "served", {"a": b"first"}), "a")
+    write_files(tmp_path / "target" / "incoming", {})
+    target = downloads._Target((tmp_path / "target").as_uri(), "incoming")
+    assert target.copy(source.as_uri(), "a") == 5
+    source.unlink()
+    assert target.copy(source.as_uri(), "a") == 5

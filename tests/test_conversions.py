@@ -61,7 +61,7 @@ def documents(request, tmp_path):
     return write_files(tmp_path / "in", DOCUMENTS)
 
 
-def test_each_record_of_a_damaged_file_is_judged_by_itself(spark, documents, out):
+def test_each_record_of_a_damaged_file_is_checked_by_itself(spark, documents, out):
     good, bad = len(GOOD_ORIGINS), len(RECORDS) - len(GOOD_ORIGINS)
     assert_rows(
         jobs.xml_file_validation(spark, documents, out),
@@ -80,8 +80,9 @@ def test_good_records_are_numbered_per_file_and_bad_ones_set_aside(spark, docume
     expected = [("mixed é+%.xml", number, origin) for number, origin in enumerate(GOOD_ORIGINS)]
     expected += [("cut.xml", 0, "AAA"), ("rootless.xml", 0, "AAA")]
     assert_rows(converted.select("file_name", "record_number", "origin"), expected)
-    bad = [(text,) for text, origin in RECORDS if origin is None]
-    assert_rows(spark.read.parquet(quarantine).select("element"), bad)
+    faults = [("mixed é+%.xml", "bad_record", text) for text, origin in RECORDS if origin is None]
+    faults += [("cut.xml", "cut_off", None), ("rootless.xml", "cut_off", None)]
+    assert_rows(spark.read.parquet(quarantine).where("file_name <> 'empty.xml'"), faults)
 
 
 def test_a_strict_conversion_fails_before_it_writes(spark, tmp_path, out):

@@ -78,7 +78,13 @@ def test_a_bucketed_graph_with_a_banded_hub_gives_the_same_paths(spark, monkeypa
     sources = frame(spark, {"node": "string"}, [("start",)])
     reached = graph.breadth_first_search(frame(spark, EDGE, edges), sources)
     paths = shortest_paths(edges, "start")
-    assert_rows(reached, [(node, path, len(path)) for node, path in paths.items()])
+    assert_rows(reached, [(node, len(path), path) for node, path in paths.items()])
+
+
+def test_hops_around_a_long_ring_have_no_depth_limit(spark):
+    ring = frame(spark, EDGE, [(str(number), str((number + 1) % 70)) for number in range(70)])
+    expected = [(str(a), str(b), (b - a) % 70) for a in range(70) for b in range(70) if a != b]
+    assert_rows(graph.hop_table(ring), expected)
 
 
 def test_detours_through_a_hub_are_found_without_pairing_its_edges(spark):

@@ -52,6 +52,12 @@ def test_a_folder_of_parquet_files_is_a_table_whatever_its_name(spark, out):
         assert_rows(text.read_lines(spark, path), [("a.txt", "text")])
 
 
+def test_a_table_without_the_expected_columns_is_refused(spark, out):
+    spark.range(1).write.parquet(out)
+    with pytest.raises(AnalysisException, match="`line` cannot be resolved"):
+        text.read_lines(spark, out)
+
+
 def test_an_existing_output_is_never_overwritten(spark, tmp_path):
     folder = write_files(tmp_path, {"a.txt": ["kept"]})
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
