@@ -70,9 +70,8 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small file; fails if it exists."""
-        stream = self._system.create(self._at(name), False)
+    def write_text(self, name: str, text: str, exists_ok: bool = False) -> None:
+        stream = self._system.create(self._at(name), exists_ok)
         try:
             stream.write(text.encode())
         finally:

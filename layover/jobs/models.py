@@ -83,7 +83,7 @@ def naive_bayes_classify(
 ) -> DataFrame:
     """Train a naive Bayes model and label rows of categorical values with it."""
     probes = read_probes(spark, probes_path, replace(TRAITS, feature_count=feature_count))
-    model = _train_bayes(spark, training_path, feature_count)
+    model = checkpointed(_train_bayes(spark, training_path, feature_count))
     return _label_by_bayes(probes, model, feature_count, output_path)
 
 
@@ -94,7 +94,7 @@ def naive_bayes_ask(
     feature_count = len(probe.split(TRAITS.separator))
     line = spark.createDataFrame([(1, probe)], "line_id long, line string")
     probes = parse_probes(line, replace(TRAITS, feature_count=feature_count))
-    model = _train_bayes(spark, training_path, feature_count)
+    model = checkpointed(_train_bayes(spark, training_path, feature_count))
     return _label_by_bayes(probes, model, feature_count, output_path)
 
 

@@ -9,91 +9,112 @@ underflow. Ties go to the smallest label.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layover.workspace import checkpointed, stored
+from layover.workspace import stored
 
 # Scores within this relative distance of the best one tie with it.
 LOG_TIE_TOLERANCE = math.log1p(-1e-9)
-# A model lists every class for every value, so labels must be classes and not, say, ids.
-MOST_CLASSES = 10_000
+# Up to this many classes are scored side by side in a probe's row. More are scored by a join.
+MOST_LISTED_CLASSES = 256
 # Every row is given one more feature with a single value, whose counts are those of the classes.
 CLASS_INDEX = -1
 
 
-def _feature_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    values = F.posexplode(F.array_prepend("features", "")).alias("position", "feature_value")
-    index = (F.col("position") + CLASS_INDEX).alias("feature_index")
-    return rows.select(*keep, values).select(*keep, index, "feature_value")
+def _value(index: Column | int, text: Column) -> Column:
+    """A feature's position and value as one join key, in which null equals null."""
+    return F.struct(F.lit(index).alias("feature_index"), text.alias("feature_value")).alias("value")
 
 
-def _class_list(classes: DataFrame) -> list:
-    listed = classes.take(MOST_CLASSES + 1)
-    if len(listed) > MOST_CLASSES:
-        raise ValueError(f"the samples have more than {MOST_CLASSES} different labels")
-    return sorted(listed)
+def _feature_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    texts = F.posexplode(F.array_prepend("features", "")).alias("position", "text")
+    return rows.select(*keep, texts).select(*keep, _value(F.col("position") + CLASS_INDEX, F.col("text")))
 
 
-def _array_of(values: list, kind: str) -> Column:
-    return F.lit(values).cast(f"array<{kind}>")
+def _value_counts(samples: DataFrame, model_key: Sequence[str] = ()) -> DataFrame:
+    return _feature_values(samples, [*model_key, "label"]).groupBy(*model_key, "label", "value").count()
 
 
 def train(samples: DataFrame) -> DataFrame:
     """The model, from one pass: the counts and probabilities of every class for every seen value."""
-    value = ["feature_index", "feature_value"]
-    counts = checkpointed(_feature_values(samples, ["label"]).groupBy("label", *value).count())
-    is_class = F.col("feature_index") == CLASS_INDEX
-    sizes = dict(_class_list(counts.where(is_class).select("label", "count")))
-    classes = F.map_from_arrays(
-        _array_of(list(sizes), dict(samples.dtypes)["label"]),
-        _array_of(list(sizes.values()), "bigint"),
-    )
-    by_label = F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("by_label")
-    value_count = F.coalesce(F.try_element_at("by_label", "label"), F.lit(0))
+    counts = stored(_value_counts(samples))
+    is_class = F.col("value.feature_index") == CLASS_INDEX
+    sample_count = counts.where(is_class).agg(F.sum("count")).scalar()
+    seen = counts.where(~is_class).select("*", "value.feature_index")
+    classes = seen.groupBy("feature_index", "label").agg(F.sum("count").alias("class_count"))
+    value_count = F.coalesce("count", F.lit(0))
     return (
-        counts.where(~is_class)
-        .groupBy(*value)
-        .agg(by_label)
-        .select("*", F.explode(classes).alias("label", "class_count"))
+        seen.select("feature_index", "value")
+        .distinct()
+        .join(classes, "feature_index")
+        .join(counts, ["label", "value"], "left")
         .select(
             "label",
-            *value,
+            "value.*",
             value_count.alias("value_count"),
             "class_count",
-            F.try_divide("class_count", F.lit(sum(sizes.values()))).alias("prior"),
+            (F.col("class_count") / sample_count).alias("prior"),
             (value_count / F.col("class_count")).alias("likelihood"),
         )
     )
 
 
-def classify(probes: DataFrame, model: DataFrame, feature_count: int) -> DataFrame:
-    """Add the best ``label`` and its unnormalized ``score``; both null if the model is empty.
+def _winners(counts: DataFrame, probes: DataFrame, probe_key: str, model_key: Sequence[str]) -> DataFrame:
+    """For each probe and model, the best ``label`` and the ``log`` of its score times the model's size."""
+    keys = [probe_key, *model_key]
+    is_class = F.col("value.feature_index") == CLASS_INDEX
+    evidence = (
+        counts.join(_feature_values(probes, [probe_key]), "value")
+        .groupBy(*keys, "label")
+        .agg(
+            F.sum(F.log("count")).alias("log_counts"),
+            F.max(F.when(is_class, F.log("count"))).alias("log_size"),
+            F.collect_list(F.when(~is_class, F.col("value.feature_index"))).alias("matches"),
+        )
+    )
+    # A class stays above 0 only if it has every value of the probe that any class of its model has.
+    rivals = Window.partitionBy(*keys)
+    seen = F.size(F.array_distinct(F.flatten(F.collect_set("matches").over(rivals))))
+    log_score = F.col("log_counts") - F.size("matches") * F.col("log_size")
+    return (
+        evidence.withColumn("log", F.when(F.size("matches") == seen, log_score).otherwise(-math.inf))
+        .withColumn("best", F.max("log").over(rivals))
+        .where(F.col("log") >= F.col("best") + LOG_TIE_TOLERANCE)
+        .groupBy(*keys)
+        .agg(F.min("label").alias("label"), F.min_by("log", "label").alias("log"))
+    )
 
-    Each feature is one lookup of the classes' likelihoods. The lookup table is written first, so
-    Spark broadcasts it if it is small and the probes are then not shuffled at all.
-    """
-    priors = dict(_class_list(model.select("label", "prior").distinct()))
+
+def _classify_by_join(probes: DataFrame, model: DataFrame) -> DataFrame:
+    classes = model.select("label", _value(CLASS_INDEX, F.lit("")), "class_count").distinct()
+    values = model.select("label", _value(F.col("feature_index"), F.col("feature_value")), "value_count")
+    counts = classes.union(values).toDF("label", "value", "count").where(F.col("count") > 0)
+    winners = _winners(counts, probes.select("features").distinct(), "features", [])
+    score = F.exp("log") / classes.agg(F.sum("class_count")).scalar()
+    return probes.join(winners, "features", "left").select(*probes.columns, "label", score.alias("score"))
+
+
+def _classify_by_lookup(
+    probes: DataFrame, model: DataFrame, priors: Mapping[object, float], feature_count: int
+) -> DataFrame:
     log_likelihood = F.coalesce(F.log("likelihood"), F.lit(-math.inf)).alias("log")
-    by_class = F.sort_array(F.collect_list(F.struct("label", log_likelihood)))["log"]
-    value = F.struct("feature_index", "feature_value")
-    lookup = stored(model.groupBy(value.alias("_value")).agg(by_class.alias("_logs")))
+    by_class = F.sort_array(F.collect_list(F.struct("label", log_likelihood)))["log"].alias("logs")
+    lookup = stored(model.groupBy(_value(F.col("feature_index"), F.col("feature_value"))).agg(by_class))
 
-    scored, logs = probes, _array_of([math.log(prior) for prior in priors.values()], "double")
+    scored, logs = probes, F.lit([math.log(prior) for prior in priors.values()]).cast("array<double>")
     for index in range(feature_count):
-        wanted = F.struct(
-            F.lit(index).alias("feature_index"), F.col("features")[index].alias("feature_value")
-        )
         key, found = f"_value_{index}", f"_logs_{index}"
+        wanted = _value(index, F.col("features")[index])
         scored = scored.join(lookup.toDF(key, found), wanted == F.col(key), "left")
         seen = F.coalesce(found, F.array())
         logs = F.zip_with(logs, seen, lambda sum_, log: sum_ + F.coalesce(log, F.lit(0.0)))
 
     ties = F.transform("_logs", lambda log: log >= F.array_max("_logs") + LOG_TIE_TOLERANCE)
     winner = (F.array_position(ties, True) - 1).cast("int")
-    labels = _array_of(list(priors), dict(model.dtypes)["label"])
+    labels = F.lit(list(priors)).cast(f"array<{dict(model.dtypes)['label']}>")
     return scored.withColumn("_logs", logs).select(
         *probes.columns,
         F.get(labels, winner).alias("label"),
@@ -101,37 +122,27 @@ def classify(probes: DataFrame, model: DataFrame, feature_count: int) -> DataFra
     )
 
 
+def classify(
+    probes: DataFrame, model: DataFrame, feature_count: int, most_listed: int = MOST_LISTED_CLASSES
+) -> DataFrame:
+    """Add the best ``label`` and its unnormalized ``score``; both null if the model is empty.
+
+    With few classes, each feature is one lookup of their likelihoods. The lookup table is written
+    first, so Spark broadcasts it if it is small and the probes are then not shuffled at all.
+    """
+    priors = model.select("label", "prior").distinct().take(most_listed + 1)
+    if len(priors) > most_listed:
+        return _classify_by_join(probes, model)
+    return _classify_by_lookup(probes, model, dict(sorted(priors)), feature_count)
+
+
 def classify_by_file_vote(samples: DataFrame, probes: DataFrame) -> DataFrame:
     """Train one model per ``file_name`` and give each probe's ``line_id`` the label with most votes.
 
     All models come from one aggregation and are applied by one join on the values, so no file is
     handled as a whole anywhere.
     """
-    value = ["feature_index", "feature_value"]
-    counts = _feature_values(samples, ["file_name", "label"])
-    counts = counts.groupBy("file_name", "label", *value).count()
-    is_class = F.col("feature_index") == CLASS_INDEX
-    evidence = (
-        counts.join(_feature_values(probes, ["line_id"]), value)
-        .groupBy("line_id", "file_name", "label")
-        .agg(
-            F.count_if(~is_class).alias("matches"),
-            F.sum(F.log("count")).alias("log_counts"),
-            F.max(F.when(is_class, F.log("count"))).alias("log_size"),
-            F.collect_list("feature_index").alias("indexes"),
-        )
-    )
-    # A class stays above 0 only if it has every value of the probe that any class of its file has.
-    ballot = Window.partitionBy("line_id", "file_name")
-    seen = F.size(F.array_distinct(F.flatten(F.collect_list("indexes").over(ballot))))
-    log_score = F.col("log_counts") - F.col("matches") * F.col("log_size")
-    votes = (
-        evidence.withColumn("log", F.when(F.size("indexes") == seen, log_score).otherwise(-math.inf))
-        .withColumn("best", F.max("log").over(ballot))
-        .where(F.col("log") >= F.col("best") + LOG_TIE_TOLERANCE)
-        .groupBy("line_id", "file_name")
-        .agg(F.min("label").alias("label"))
-    )
+    votes = _winners(_value_counts(samples, ["file_name"]), probes, "line_id", ["file_name"])
     tallies = votes.groupBy("line_id", "label").count()
     return tallies.groupBy("line_id").agg(
         F.min_by("label", F.struct(-F.col("count"), "label")).alias("label"),

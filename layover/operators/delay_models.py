@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from layover.functions.delays import arrived_late
 from layover.functions.numeric import quotient
 from layover.operators import bayes, regression
+from layover.workspace import checkpointed
 
 CATEGORIES = ("carrier", "origin", "dest", "flight_month", "day_of_week")
 PREDICTORS = ("dep_delay", "distance", "taxi_out")
@@ -21,7 +22,7 @@ def predict_latest_year(flights: DataFrame) -> DataFrame:
     values = [*map(F.col, CATEGORIES), quotient(F.col("sched_dep_time"), 100)]
     described = flights.withColumn("features", F.array(*[value.cast("string") for value in values]))
     year, (latest,) = F.col("flight_year"), flights.agg(F.max("flight_year")).first()
-    model = bayes.train(described.where(year < latest).withColumn("label", arrived_late()))
+    model = checkpointed(bayes.train(described.where(year < latest).withColumn("label", arrived_late())))
     return bayes.classify(described.where(year == latest), model, len(values)).select(
         "record_id",
         F.coalesce("label", F.lit(False)).alias("predicted_delayed"),

@@ -133,8 +133,10 @@ def leave_one_out(samples: DataFrame, dimensions: int, count: int = 3) -> DataFr
 
 def neighbor_graph(samples: DataFrame, dimensions: int, count: int, slack: float) -> DataFrame:
     """One row for each sample and each of its near neighbors, by ``place`` from 1."""
+    # Neighbors that tie after rounding are put in the order of their unrounded distances.
+    by_distance = F.sort_array(F.arrays_zip(F.col("neighbors.distance"), F.col("neighbors.line_id")))
     listed = nearest_others(samples, dimensions, count, slack)
-    return listed.select("line_id", F.posexplode("neighbors").alias("position", "neighbor")).select(
+    return listed.select("line_id", F.posexplode(by_distance).alias("position", "neighbor")).select(
         "line_id",
         (F.col("position") + 1).alias("place"),
         F.col("neighbor.line_id").alias("neighbor_id"),

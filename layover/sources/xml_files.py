@@ -45,8 +45,7 @@ def write_delay_xml(records: DataFrame, key: str, path: str) -> None:
     folder = Folder(records.sparkSession, path)
     for name in folder.find("part-00000-*"):
         if folder.size(name) == 0:
-            folder.discard(name)
-            folder.write_text(name, f"<{ROOT_TAG}></{ROOT_TAG}>\n")
+            folder.write_text(name, f"<{ROOT_TAG}></{ROOT_TAG}>\n", exists_ok=True)
 
 
 def scan_xml(spark: SparkSession, path: str, layout: Layout, record_tag: str) -> DataFrame:

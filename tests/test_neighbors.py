@@ -87,6 +87,13 @@ def test_approximate_neighbors_all_keep_their_promise(spark, data_dir):
         assert (np.array(distances) <= 1.2 * true_distances + 1e-9).all()
 
 
+def test_distances_never_fall_with_the_place_even_in_their_last_digit(spark):
+    points = np.array([[0.3], [0.4], [0.2]])
+    assert points[1] - points[0] > points[0] - points[2]
+    listed = neighbors.neighbor_graph(as_frame(spark, points), 1, count=2, slack=1.2)
+    assert_rows(listed.where("line_id = 0").select("place", "neighbor_id"), [(1, 2), (2, 1)])
+
+
 def test_votes_use_numeric_distances_and_break_ties_by_label(spark, tmp_path, out):
     training = ['2 "fern2"', "3 fern2", '10 "moss"', "11 moss", "100 b", "101 a", "102 c"]
     training = write_files(tmp_path / "training", {"a.txt": training[::2], "b.txt": training[1::2]})
