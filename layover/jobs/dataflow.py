@@ -19,7 +19,8 @@ from layover.operators import relational
 from layover.operators.user_functions import register_predicate, udf_filter
 from layover.schemas import parse_layout
 from layover.sources.delimited import read_item_values, read_relation, write_delimited
-from layover.sources.text import is_table, write_report
+from layover.sources.tables import is_table, open_table
+from layover.sources.text import write_report
 from layover.workspace import checkpointed
 
 
@@ -130,7 +131,7 @@ def top_n_by_sum(
 ) -> DataFrame:
     """Write the items with the largest summed value, from item,value lines or a table's columns."""
     if is_table(spark, input_path):
-        rows = spark.read.parquet(input_path)
+        rows = open_table(spark, input_path)
     else:
         rows = read_item_values(spark, input_path).toDF(item, value)
     winners = relational.top_n_by_sum(rows, item, value, count)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from layover.operators import graph
 from layover.sources.adjacency import edges_of, nodes_of, parse_adjacency, searched_lines, sources_of
 from layover.sources.masters import read_airports
-from layover.sources.text import is_table, read_lines, write_lines
+from layover.sources.tables import is_table
+from layover.sources.text import read_lines, write_lines
 from layover.workspace import stored
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.schemas import ddl
-from layover.sources.text import is_table, read_table
+from layover.sources.tables import is_table, read_table
 
 DOWNLOAD_TABLE = {"line_id": "bigint", "url": "string", "zip_bytes": "binary"}
 ENTRY = {

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from layover.functions.parsing import INTEGER_TYPES, MISSING, integer_fields, to_int, to_text
 from layover.functions.strings import cut_at_last, joined, split_fields
 from layover.schemas import Layout
-from layover.sources.text import is_table, read_lines, write_lines
+from layover.sources.tables import is_table, open_table
+from layover.sources.text import read_lines, write_lines
 
 
 def parse_delimited(
@@ -39,7 +40,7 @@ def read_delimited(
 def read_relation(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
     """A Parquet table as it is, or comma-separated files with a declared layout."""
     if is_table(spark, path):
-        return spark.read.parquet(path)
+        return open_table(spark, path)
     if not layout:
         raise ValueError(f"{path} is not a Parquet table, so it needs a declared layout")
     return read_delimited(spark, path, layout)

@@ -16,12 +16,15 @@ from layover.schemas import (
     DELAY_COLUMNS,
     DELAY_RECORD,
     FLIGHT,
+    FLIGHT_KEY,
     FLIGHT_TABLE,
     ROUTE_COLUMNS,
 )
 from layover.sources.delimited import read_key_values
 from layover.sources.headers import drop_headers, is_header
-from layover.sources.text import is_table, read_lines, read_numbered_lines, read_table
+from layover.sources.keyed_table import KeyedTable
+from layover.sources.tables import is_table, read_table
+from layover.sources.text import read_lines, read_numbered_lines
 
 # A line belongs to the first of these classes that fits it.
 LINE_CLASSES = ("empty", "header", "wrong_width", "bad_date", "valid")
@@ -107,8 +110,14 @@ def parse_delay_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 
 
 def read_flights(spark: SparkSession, path: str) -> DataFrame:
-    """``record_id`` and the 29 fields. For CSV files the id is unique but implies no order."""
+    """``record_id`` and the 29 fields, from CSV files, a table or a merged flight history.
+
+    Only a table's ids say something about the order of the flights.
+    """
     if is_table(spark, path):
+        history = KeyedTable(spark, path, FLIGHT_KEY)
+        if history.exists():
+            return history.read().select(F.xxhash64(joined(FLIGHT_KEY)).alias("record_id"), *FLIGHT)
         return read_table(spark, path, FLIGHT_TABLE)
     lines = read_lines(spark, path).withColumn("record_id", F.monotonically_increasing_id())
     return parse_flights(lines, keep=["record_id"])

@@ -57,7 +57,7 @@ class KeyedTable:
         return stored(rows.sortWithinPartitions(*self._key), path)
 
     def exists(self) -> bool:
-        return bool(self._versions.complete())
+        return any(Folder(self._spark, path).holds(FULL) for _, path in self._live_versions()[:1])
 
     def read(self) -> DataFrame:
         """The current row of every key. A table without a version needs a declared schema."""
@@ -99,6 +99,8 @@ class KeyedTable:
         if version is not None and self._versions.has(version):
             return
         live = self._live_versions()
+        if live and not Folder(self._spark, live[0][1]).holds(FULL):
+            raise ValueError(f"{live[0][1]} is not a version of a keyed table")
         folds = len(live) > self._fold_after
         with self._versions.writing(version) as path:
             written = self._write(changes, f"{path}/{CHANGES if live else FULL}")

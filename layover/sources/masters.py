@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from layover.schemas import AIRPORT, CARRIER, Layout, ddl
 from layover.sources.headers import drop_headers
-from layover.sources.text import is_table, read_numbered_lines, read_table
+from layover.sources.tables import is_table, read_table
+from layover.sources.text import read_numbered_lines
 from layover.workspace import stored
 
 

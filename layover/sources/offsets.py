@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from layover.functions.strings import base_name
 from layover.operators.ordering import with_sum_before
-from layover.sources.text import BYTE_ORDER_MARK, is_table, read_numbered_lines
+from layover.sources.tables import is_table
+from layover.sources.text import BYTE_ORDER_MARK, read_numbered_lines
 from layover.workspace import stored
 
 MARK_BYTES = len(BYTE_ORDER_MARK.encode())

@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from layover.schemas import ddl
 
-VALID_FOLDER, REJECTED_FOLDER = "rows=valid", "rows=rejected"
 REJECTED_LINE = {"file_name": "string", "line": "string", "reason": "string"}
 
 
 def write_checked(
     lines: DataFrame, columns: Mapping[str, Column], reason: Column, path: str
 ) -> DataFrame:
-    """Write the ``columns`` of the lines whose ``reason`` is null to ``VALID_FOLDER``, and the other
-    lines to ``REJECTED_FOLDER``. Returns the valid rows as written."""
+    """Write the ``columns`` of the lines whose ``reason`` is null to the subfolder ``rows=valid``,
+    and the other lines to ``rows=rejected``. Returns the valid rows as written."""
     checked = lines.withColumn("reason", reason)
     is_valid = F.col("reason").isNull()
     rows = checked.select(
@@ -26,8 +25,14 @@ def write_checked(
         F.when(is_valid, "valid").otherwise("rejected").alias("rows"),
     )
     rows.write.partitionBy("rows").parquet(path)
-    written = lines.sparkSession.read.schema(rows.schema).parquet(path)
-    return written.where(F.col("rows") == "valid").select(*columns)
+    return only_valid(lines.sparkSession.read.schema(rows.schema).parquet(path))
+
+
+def only_valid(table: DataFrame) -> DataFrame:
+    """The valid rows of a table from ``write_checked``. Any other table is returned as it is."""
+    if table.columns[-2:] != ["rejected", "rows"]:
+        return table
+    return table.where(F.col("rows") == "valid").drop("rejected", "rows")
 
 
 def read_rejected(spark: SparkSession, path: str) -> DataFrame:

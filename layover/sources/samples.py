@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from layover.functions.parsing import DECIMAL, matches
 from layover.functions.strings import split_fields, without_quotes
-from layover.sources.text import is_table, read_numbered_lines, read_table, scan_blocks
+from layover.sources.tables import is_table, read_table
+from layover.sources.text import read_numbered_lines, scan_blocks
 
 SAMPLE_TABLE = {"line_id": "bigint", "data_set": "string", "file_name": "string", "line": "string"}
 

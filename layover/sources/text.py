@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,30 +10,13 @@ from pyspark.sql import functions as F
 from layover.filesystem import Folder
 from layover.functions.strings import base_name
 from layover.operators.ordering import ROW, SLICE, with_position
-from layover.schemas import LINE_TABLE, Layout, ddl
+from layover.schemas import LINE_TABLE, ddl
+from layover.sources.tables import is_table, read_table
 from layover.workspace import checkpointed
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def is_table(spark: SparkSession, path: str) -> bool:
-    """Whether a path names Parquet data, by its own ending or by that of the files in it."""
-    if path.rstrip("/").endswith(".parquet"):
-        return True
-    return Folder(spark, path).first_data_file().endswith(".parquet")
-
-
-def read_table(
-    spark: SparkSession, path: str, layout: Layout, optional: Collection[str] = ()
-) -> DataFrame:
-    """The declared columns of a Parquet table. Only ``optional`` ones may be absent; they are null."""
-    table = spark.read.parquet(path)
-    absent = {name: F.lit(None) for name in optional if name not in table.columns}
-    return table.withColumns(absent).selectExpr(
-        *[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.items()]
-    )
-
-
 def file_name_of(uri: Column) -> Column:
     """The plain name of a file, given the percent-encoded URI by which Spark knows it."""
     return F.url_decode(F.replace(base_name(uri), F.lit("+"), F.lit("%2B")))

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from layover.filesystem import Folder
 
+ANY_VERSION = f"v{'[0-9]' * 10}-*"
 COMPLETE = "_COMPLETE"
 
 
@@ -25,9 +26,13 @@ class Versions:
         self._root = Folder(spark, path)
         self._written_here: dict[int, str] = {}
 
+    def in_use(self) -> bool:
+        """Whether a version was ever begun here."""
+        return self._root.holds(ANY_VERSION)
+
     def complete(self) -> dict[int, str]:
         """The path of every complete version, by ascending number."""
-        names = [marker.split("/")[0] for marker in self._root.find(f"v[0-9]*-*/{COMPLETE}")]
+        names = [marker.split("/")[0] for marker in self._root.find(f"{ANY_VERSION}/{COMPLETE}")]
         return {int(name[1:].split("-")[0]): f"{self._root.path}/{name}" for name in names}
 
     def has(self, number: int) -> bool:

@@ -12,7 +12,8 @@ from layover.functions.parsing import to_int, with_columns_once
 from layover.functions.strings import trimmed, zero_padded
 from layover.schemas import DELAY_RECORD, ROUTE_COLUMNS, Layout, ddl
 from layover.sources.offsets import read_pieces
-from layover.sources.text import file_name_of, is_table, read_table
+from layover.sources.tables import is_table, read_table
+from layover.sources.text import file_name_of
 
 ROOT_TAG, RECORD_TAG = "recs", "rec"
 # The children of a record that follow its key, in written order, and the columns they hold.

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from layover.schemas import FLIGHT_TABLE, LINE_TABLE, ddl
 from layover.sources.flights import parse_flights
-from layover.sources.text import file_name_of, is_table, row_in_task
+from layover.sources.tables import is_table
+from layover.sources.text import file_name_of, row_in_task
 from layover.sources.versions import Versions
 from layover.workspace import cached
 

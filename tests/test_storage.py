@@ -87,6 +87,13 @@ def test_a_keyed_table_acts_like_a_dictionary_across_folds(spark, out):
     assert list(Versions(spark, out).complete()) == [3, 4, 5, 6, 7]
 
 
+def test_other_versioned_outputs_take_no_upserts(spark, out):
+    with Versions(spark, out).writing():
+        pass
+    with pytest.raises(ValueError, match="not a version of a keyed table"):
+        KeyedTable(spark, out, ["id"]).upsert(spark.range(1))
+
+
 def cluster_session(folder):
     spark = mock.Mock()
     spark.conf.get.return_value = folder
