@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from layover import jobs, plans
+from layover.plans import sql, tables
 from layover.session import build_session
 from layover.streaming import counts, flights
 from layover.workspace import stored
@@ -39,7 +40,7 @@ def _public_functions(modules: Sequence[types.ModuleType]) -> dict[str, Callable
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made queries of ``layover.plans`` by name."""
-    return _public_functions([module for module in _modules(plans) if module is not plans.tables])
+    return _public_functions([module for module in _modules(plans) if module not in (sql, tables)])
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output_path: str) -> DataFrame:

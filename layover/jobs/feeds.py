@@ -22,6 +22,7 @@ from layover.sources.quarantine import write_checked
 from layover.sources.text import (
     read_lines,
     read_numbered_lines,
+    read_ordered_lines,
     read_split_lines,
     write_split_lines,
 )
@@ -35,9 +36,8 @@ def flight_csv_ingest(spark: SparkSession, input_path: str, output_path: str) ->
     Each run adds a version with the subfolders rows=valid and rows=rejected. It takes the place of
     the one before, so a rerun loads no line twice.
     """
-    lines = classify_lines(drop_headers(read_lines(spark, input_path), "flights"))
-    columns = {"record_id": F.monotonically_increasing_id()}
-    columns |= {name: typed_field(name) for name in FLIGHT}
+    lines = classify_lines(drop_headers(read_ordered_lines(spark, input_path), "flights"))
+    columns = {"record_id": F.col("line_id")} | {name: typed_field(name) for name in FLIGHT}
     with Versions(spark, output_path).writing() as version:
         return write_checked(lines, columns, rejection_reason(), version)
 

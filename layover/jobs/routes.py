@@ -13,6 +13,11 @@ from layover.sources.text import read_lines, write_lines
 from layover.workspace import stored
 
 
+def _read_graph(spark: SparkSession, path: str) -> DataFrame:
+    """Parse the lines once, as edges, sources and nodes are all taken from them."""
+    return stored(parse_adjacency(read_lines(spark, path)).select("node", "neighbors", "status"))
+
+
 def _search(
     adjacency: DataFrame, state_path: str | None, stop_after: int | None = None
 ) -> DataFrame:
@@ -27,7 +32,7 @@ def bfs_fewest_hops(
 
     With a state path, a search of the same graph that was stopped goes on where it was.
     """
-    adjacency = parse_adjacency(read_lines(spark, input_path))
+    adjacency = _read_graph(spark, input_path)
     paths = stored(graph.with_unreached(_search(adjacency, state_path), nodes_of(adjacency)))
     write_lines(searched_lines(paths, adjacency), F.col("line"), output_path)
     return paths.select("node", "hops", "path")
@@ -40,7 +45,7 @@ def bfs_advance(
 
     It returns the progress of each level so far.
     """
-    adjacency = parse_adjacency(read_lines(spark, input_path))
+    adjacency = _read_graph(spark, input_path)
     return graph.search_progress(_search(adjacency, state_path, stop_after), nodes_of(adjacency))
 
 
@@ -59,6 +64,6 @@ def route_report(
         codes = read_airports(spark, destinations_path).select("iata")
     else:
         codes = read_lines(spark, destinations_path).select("line")
-    adjacency = parse_adjacency(read_lines(spark, input_path))
+    adjacency = _read_graph(spark, input_path)
     paths = graph.with_unreached(_search(adjacency, state_path), nodes_of(adjacency))
     return stored(graph.route_report(paths, codes.toDF("destination")), output_path)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 
 def register_predicate(
@@ -18,10 +19,11 @@ def register_predicate(
     Null arrives as ``None``. The test is called once for each distinct value of a batch.
     """
 
-    @F.pandas_udf("boolean")
-    def accepts(values: pd.Series) -> pd.Series:
-        verdict = functools.cache(predicate)
-        return pd.Series([bool(verdict(value)) for value in values], dtype=bool)
+    @F.arrow_udf("boolean")
+    def accepts(values: pa.Array) -> pa.Array:
+        encoded = values.dictionary_encode(null_encoding="encode")
+        verdicts = [bool(predicate(value)) for value in encoded.dictionary.to_pylist()]
+        return pa.array(verdicts, pa.bool_()).take(encoded.indices)
 
     spark.udf.register(name, accepts)
 
@@ -35,10 +37,12 @@ def emitting(
     function: Callable[[str], Iterable[object]], element_type: str = "string"
 ) -> Callable[[Column], Column]:
     """Turn a function from one text to zero or more values into an array expression."""
+    result_type = DataType.fromDDL(f"array<{element_type}>")
 
-    @F.pandas_udf(f"array<{element_type}>")
-    def emitted(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: [] if text is None else list(function(text)))
+    @F.arrow_udf(result_type)
+    def emitted(texts: pa.Array) -> pa.Array:
+        values = [[] if text is None else list(function(text)) for text in texts.to_pylist()]
+        return pa.array(values, to_arrow_type(result_type))
 
     return emitted
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from layover.jobs import loads
 from layover.jobs import models as jobs
 from layover.operators import bayes, columns, delay_models, neighbors
-from layover.plans.tables import decimals_sql, flights_of, table_path
+from layover.plans.sql import decimals_sql
+from layover.plans.tables import flights_of, table_path
 from layover.sources.samples import MEASURES, TRAITS, read_probes, read_samples
 from layover.workspace import scratch_path, stored
 

@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layover.jobs import conversions as jobs
 from layover.operators import audits
-from layover.plans.tables import (
-    CLASSIFIED_FLIGHT_LINES,
-    VALID_FLIGHT_LINES,
-    int_sql,
-    padded_sql,
-    table_path,
-    trimmed_sql,
-)
+from layover.plans.sql import CLASSIFIED_FLIGHT_LINES, VALID_FLIGHT_LINES, int_sql, padded_sql, trimmed_sql
+from layover.plans.tables import table_path
 from layover.schemas import DELAY_RECORD
 from layover.sources.xml_files import CHILDREN, salvage_delay_xml
 from layover.workspace import scratch_path

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from layover.jobs import dataflow as jobs
 from layover.operators import columns, relational
-from layover.plans.tables import flights_of, table_path, trimmed_sql, upper_sql
+from layover.plans.sql import trimmed_sql, upper_sql
+from layover.plans.tables import flights_of, table_path
 from layover.sources.masters import read_airports
 from layover.workspace import scratch_path
 

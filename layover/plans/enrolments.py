@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layover.jobs import enrolments as jobs
 from layover.operators import enrolments
-from layover.plans.tables import VALID_ENROLMENTS, int_sql, lines_of, table_path
+from layover.plans.sql import VALID_ENROLMENTS, int_sql
+from layover.plans.tables import lines_of, table_path
 from layover.schemas import ENROLMENT
 from layover.sources.delimited import read_delimited
 from layover.sources.enrolments import filter_field_count, parse_enrolments

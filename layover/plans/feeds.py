@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layover.jobs import feeds as jobs
 from layover.operators import columns, feeds
-from layover.plans.tables import (
-    CLASSIFIED_FLIGHT_LINES,
-    FLIGHT_DATE,
-    VALID_FLIGHT_LINES,
-    lines_of,
-    padded_sql,
-    table_path,
-)
+from layover.plans.sql import CLASSIFIED_FLIGHT_LINES, FLIGHT_DATE, VALID_FLIGHT_LINES, padded_sql
+from layover.plans.tables import lines_of, table_path
 from layover.schemas import FLIGHT, FLIGHT_KEY
 from layover.sources.flights import raw_field, valid_lines
 from layover.sources.headers import drop_headers

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from layover.jobs import flights as jobs
 from layover.operators import flights, lookups
 from layover.operators.ordering import partition_slices, with_position
-from layover.plans.punctuality import AIRPORT_NAMES, CARRIER_NAMES
-from layover.plans.tables import (
+from layover.plans.sql import (
+    AIRPORT_NAMES,
+    CARRIER_NAMES,
     DELAY_RECORD_COLUMNS,
     FLIGHT_DATE,
     STATUS,
-    flights_of,
     padded_sql,
-    table_path,
     trimmed_sql,
 )
+from layover.plans.tables import flights_of, table_path
 from layover.schemas import CLOCK_COLUMNS
 from layover.sources.flights import delay_line
 from layover.sources.masters import read_airports, read_carriers

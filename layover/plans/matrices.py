@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from layover.jobs import loads
 from layover.jobs import models as jobs
 from layover.operators import matrices
-from layover.plans.tables import decimals_sql, int_sql, table_path
+from layover.plans.sql import decimals_sql, int_sql
+from layover.plans.tables import table_path
 from layover.sources.matrices import LEFT, latest_vectors
 from layover.sources.text import read_numbered_lines
 from layover.workspace import scratch_path

@@ -7,15 +7,8 @@ from pyspark.sql import functions as F
 
 from layover.jobs import flights as jobs
 from layover.operators import columns, punctuality
-from layover.plans.tables import (
-    STATUS,
-    flights_of,
-    padded_sql,
-    share_sql,
-    table_path,
-    trimmed_sql,
-    upper_sql,
-)
+from layover.plans.sql import AIRPORT_NAMES, CARRIER_NAMES, STATUS, padded_sql, share_sql, trimmed_sql
+from layover.plans.tables import flights_of, table_path
 from layover.sources.masters import read_airports, read_carriers
 from layover.workspace import scratch_path
 
@@ -27,15 +20,6 @@ DELAY_CAUSES = (
     "late_aircraft_delay",
 )
 
-AIRPORT_NAMES = """(
-SELECT iata, replace(airport, ',', '') AS name FROM airports
-QUALIFY row_number() OVER (PARTITION BY iata ORDER BY line_id DESC) = 1)"""
-
-CARRIER_NAMES = f"""(
-SELECT lower({trimmed_sql("code")}) AS carrier_key,
-    last({upper_sql(trimmed_sql("description"))} ORDER BY line_id) AS name
-FROM carriers GROUP BY 1)"""
-
 MONTHLY_SHARES = f"""{padded_sql("flight_month", 2)} AS flight_month, count(*) AS flight_count,
     {share_sql("coalesce(arr_delay, 0) <= 0")} AS arr_on_time_share,
     {share_sql("arr_delay > 0")} AS arr_delayed_share,

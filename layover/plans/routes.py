@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from layover.jobs import loads
 from layover.jobs import routes as jobs
 from layover.operators import graph
-from layover.plans.tables import flights_of, int_sql, lines_of, table_path, upper_sql
+from layover.plans.sql import int_sql, upper_sql
+from layover.plans.tables import flights_of, lines_of, table_path
 from layover.sources.adjacency import edges_of, parse_adjacency
 from layover.workspace import scratch_path
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layover.functions.dates import day_key, flight_date
 from layover.jobs import storage as jobs
-from layover.plans.tables import FLIGHT_DATE, VALID_FLIGHT_LINES, flights_of, lines_of, table_path
+from layover.plans.sql import FLIGHT_DATE, VALID_FLIGHT_LINES
+from layover.plans.tables import flights_of, lines_of, table_path
 from layover.sources import sorted_table
 from layover.sources.flights import parse_flights
 from layover.workspace import scratch_path

@@ -1,11 +1,9 @@
-"""The standard tables of a data folder, and SQL for the valid rows of those that hold raw lines."""
+"""The standard tables of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layover.functions.parsing import DECIMAL
-from layover.schemas import ENROLMENT, FLIGHT
 from layover.sources.flights import read_flights
 from layover.sources.text import read_lines
 
@@ -20,73 +18,3 @@ def flights_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_lines(spark, table_path(data_dir, name))
-
-
-def int_sql(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INT) END"
-
-
-def text_sql(text: str) -> str:
-    return f"nullif(nullif({text}, ''), 'NA')"
-
-
-def trimmed_sql(text: str) -> str:
-    return rf"regexp_replace({text}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
-
-
-def upper_sql(text: str) -> str:
-    """Upper case by Unicode's full rules, which differ from DuckDB's for the sharp s."""
-    return f"upper(replace({text}, 'ß', 'ss'))"
-
-
-def padded_sql(value: str, width: int) -> str:
-    return f"lpad({value}::VARCHAR, greatest({width}, length({value}::VARCHAR))::INT, '0')"
-
-
-def share_sql(condition: str) -> str:
-    """The share of a group's rows that meet a condition, to four decimals with halves to even."""
-    scaled = f"(count(*) FILTER ({condition}) * 10000)"
-    units, twice_rest = f"({scaled} // count(*))", f"(2 * ({scaled} % count(*)))"
-    goes_up = f"{twice_rest} > count(*) OR ({twice_rest} = count(*) AND {units} % 2 = 1)"
-    return f"({units} + ({goes_up})::INT)::DOUBLE / 10000"
-
-
-def decimals_sql(count: int, separator: str) -> str:
-    """A pattern for a fixed number of separated decimals."""
-    return f"({DECIMAL}{separator}){{{count - 1}}}{DECIMAL}"
-
-
-FLIGHT_DATE = "make_date(flight_year, flight_month, day_of_month)"
-
-DELAY_RECORD_COLUMNS = """flight_year, flight_month, day_of_month, day_of_week,
-    coalesce(arr_delay, 0) AS arr_delay, coalesce(dep_delay, 0) AS dep_delay, origin, dest, carrier"""
-
-STATUS = """CASE WHEN dep_delay > 0 THEN 'DelayedDep' ELSE 'OnTimeDep' END
-    || CASE WHEN arr_delay > 0 THEN 'DelayedArr' ELSE 'OnTimeArr' END"""
-
-_TYPED_FLIGHT_FIELDS = ",\n".join(
-    f"{(int_sql if kind == 'int' else text_sql)(f'f[{position}]')} AS {name}"
-    for position, (name, kind) in enumerate(FLIGHT.items(), start=1)
-)
-
-# Every flight line with its raw fields f, its typed fields and its class.
-CLASSIFIED_FLIGHT_LINES = f"""(
-SELECT *, CASE
-    WHEN line = '' THEN 'empty'
-    WHEN lower(f[1]) = 'year' THEN 'header'
-    WHEN len(f) <> 29 THEN 'wrong_width'
-    WHEN flight_year BETWEEN 1900 AND 2099 AND day_of_week BETWEEN 1 AND 7
-        AND TRY({FLIGHT_DATE}) IS NOT NULL THEN 'valid'
-    ELSE 'bad_date' END AS line_class
-FROM (SELECT *, {_TYPED_FLIGHT_FIELDS}
-      FROM (SELECT *, string_split(line, ',') AS f FROM flight_lines)))"""
-
-VALID_FLIGHT_LINES = f"(SELECT * FROM {CLASSIFIED_FLIGHT_LINES} WHERE line_class = 'valid')"
-
-_ENROLMENT_FIELDS = ", ".join(f"f[{n}] AS {name}" for n, name in enumerate(ENROLMENT, start=1))
-
-VALID_ENROLMENTS = f"""(
-SELECT {_ENROLMENT_FIELDS}
-FROM (SELECT string_split(rtrim(line, ','), ',') AS f FROM enrolment_lines) WHERE len(f) = 9)"""
-
-TEXT_WORDS = r"(SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines)"

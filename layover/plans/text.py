@@ -11,7 +11,8 @@ from layover.functions.strings import WORD_BREAKS
 from layover.jobs import text as jobs
 from layover.operators import counting
 from layover.operators.user_functions import flat_map
-from layover.plans.tables import TEXT_WORDS, lines_of, table_path
+from layover.plans.sql import TEXT_WORDS
+from layover.plans.tables import lines_of, table_path
 from layover.sources.delimited import read_key_values
 from layover.sources.text import read_numbered_lines
 from layover.workspace import scratch_path

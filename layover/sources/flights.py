@@ -24,7 +24,7 @@ from layover.sources.delimited import read_key_values
 from layover.sources.headers import drop_headers, is_header
 from layover.sources.keyed_table import KeyedTable
 from layover.sources.tables import is_table, read_table
-from layover.sources.text import read_lines, read_numbered_lines
+from layover.sources.text import read_lines, read_ordered_lines
 
 # A line belongs to the first of these classes that fits it.
 LINE_CLASSES = ("empty", "header", "wrong_width", "bad_date", "valid")
@@ -127,7 +127,7 @@ def read_flights_in_order(spark: SparkSession, path: str) -> DataFrame:
     """Flights whose ``record_id`` follows the source's order, each with its full ``line``."""
     if is_table(spark, path):
         return read_flights(spark, path).withColumn("line", joined(FLIGHT))
-    lines = read_numbered_lines(spark, path).withColumnRenamed("line_id", "record_id")
+    lines = read_ordered_lines(spark, path).withColumnRenamed("line_id", "record_id")
     return parse_flights(lines, keep=["record_id", "line"])
 
 

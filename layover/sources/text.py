@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layover.filesystem import Folder
@@ -12,9 +12,11 @@ from layover.functions.strings import base_name
 from layover.operators.ordering import ROW, SLICE, with_position
 from layover.schemas import LINE_TABLE, ddl
 from layover.sources.tables import is_table, read_table
-from layover.workspace import checkpointed
+from layover.workspace import checkpointed, stored
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# The low bits of monotonically_increasing_id count the rows of a task.
+TASK_ROW_BITS = 33
 
 
 def file_name_of(uri: Column) -> Column:
@@ -22,9 +24,14 @@ def file_name_of(uri: Column) -> Column:
     return F.url_decode(F.replace(base_name(uri), F.lit("+"), F.lit("%2B")))
 
 
-def row_in_task() -> Column:
-    """The number of rows that the current task has seen before this one."""
-    return F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+def _row_in_task() -> Column:
+    task = F.spark_partition_id().cast("long")
+    return F.monotonically_increasing_id() - F.shiftleft(task, TASK_ROW_BITS)
+
+
+def place_in_file(block_start: Column) -> Column:
+    """A number that rises through a scanned file, as a block has no more lines than bytes."""
+    return block_start + _row_in_task()
 
 
 def scan_blocks(spark: SparkSession, path: str) -> DataFrame:
@@ -46,11 +53,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return scan_blocks(spark, path).select("file_name", "line")
 
 
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with a ``line_id`` that rises through the files in name order, in one pass.
+
+    The ids have gaps and may differ from one scan to the next; only their order is fixed.
+    """
+    if is_table(spark, path):
+        return read_numbered_lines(spark, path).drop("received_at")
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "length")
+    room = F.col("length") + 2**TASK_ROW_BITS
+    start = F.sum(room).over(Window.orderBy("file_path")) - room
+    starts = stored(files.select("file_path", start.alias("start")))
+    lines = scan_blocks(spark, path).withColumn("place", place_in_file(F.col(SLICE)))
+    line_id = (F.col("start") + F.col("place")).alias("line_id")
+    return lines.join(starts, "file_path").select(line_id, "file_name", "line")
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with ``line_id`` and ``received_at``, for jobs in which a later line wins.
+    """Lines with ``line_id`` and ``received_at``, for jobs whose results name their lines.
 
-    Files are numbered through in name order, however they are divided for reading. A file was
-    received when it was last modified.
+    Files are numbered through from 1 in name order, however they are divided for reading, which
+    costs a checkpoint of the text. A file was received when it was last modified.
     """
     if is_table(spark, path):
         return read_table(spark, path, LINE_TABLE, optional=["file_name", "received_at"])
@@ -63,7 +86,7 @@ def write_lines(rows: DataFrame, line: Column, path: str) -> None:
     """Write one line per row and one file per partition, keeping the order of the rows."""
     text = F.col("line")
     # Readers drop a byte order mark at the start of a file, so text that starts with one needs two.
-    needs_mark = (row_in_task() == 0) & text.startswith(BYTE_ORDER_MARK)
+    needs_mark = (_row_in_task() == 0) & text.startswith(BYTE_ORDER_MARK)
     guarded = F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
     rows.select(line.alias("line")).select(guarded).write.text(path)
 

@@ -14,6 +14,7 @@ from layover.schemas import DELAY_RECORD, ROUTE_COLUMNS, Layout, ddl
 from layover.sources.offsets import read_pieces
 from layover.sources.tables import is_table, read_table
 from layover.sources.text import file_name_of
+from layover.workspace import on_all_cores
 
 ROOT_TAG, RECORD_TAG = "recs", "rec"
 # The children of a record that follow its key, in written order, and the columns they hold.
@@ -31,6 +32,8 @@ CHILDREN = {
 # Characters that XML 1.0 does not allow, even when escaped.
 FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 DOCUMENT_TABLE = {"file_name": "string", "xml_text": "string"}
+# In a table, the records of a longer document are shuffled before they are parsed.
+LARGE_DOCUMENT_BYTES = 1 << 20
 
 
 def write_delay_xml(records: DataFrame, key: str, path: str) -> None:
@@ -67,13 +70,18 @@ def _pieces(spark: SparkSession, path: str, end_tag: str) -> DataFrame:
     """Documents cut at every end tag of a record, so that a large one is parsed by many tasks."""
     if not is_table(spark, path):
         return read_pieces(spark, path, end_tag).withColumnRenamed("byte_offset", "position")
-    cut = F.split("xml_text", re.escape(end_tag)).alias("pieces")
-    documents = read_table(spark, path, DOCUMENT_TABLE).select("file_name", cut)
-    pieces = with_columns_once(documents, last=F.size("pieces") - 1).select(
-        "file_name", "last", F.posexplode_outer("pieces").alias("position", "line")
-    )
-    closed = pieces.withColumn("is_closed", F.col("position") < F.col("last")).drop("last")
-    return closed.repartition("file_name", "position")
+
+    def cut(documents: DataFrame) -> DataFrame:
+        split = documents.select("file_name", F.split("xml_text", re.escape(end_tag)).alias("pieces"))
+        pieces = with_columns_once(split, last=F.size("pieces") - 1).select(
+            "file_name", "last", F.posexplode_outer("pieces").alias("position", "line")
+        )
+        return pieces.withColumn("is_closed", F.col("position") < F.col("last")).drop("last")
+
+    documents = read_table(spark, path, DOCUMENT_TABLE)
+    is_large = F.octet_length("xml_text") > LARGE_DOCUMENT_BYTES
+    dealt_out = cut(documents.where(is_large)).repartition("file_name", "position")
+    return cut(on_all_cores(documents.where(~is_large))).union(dealt_out)
 
 
 def _children(element: Column) -> Column:

@@ -51,7 +51,8 @@ def stream_flight_upsert(
 ) -> DataFrame:
     """Keep a table of each flight's latest version while files arrive, setting bad lines aside.
 
-    An older version that is read later is counted, but never replaces a newer one.
+    An older version that is read later is counted, but never replaces a newer one. A text file
+    counts as received when it was last modified; of two with the same time, either may win.
     """
 
     def latest(versions: DataFrame) -> DataFrame:

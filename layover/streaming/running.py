@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from layover.schemas import FLIGHT_TABLE, LINE_TABLE, ddl
 from layover.sources.flights import parse_flights
 from layover.sources.tables import is_table
-from layover.sources.text import file_name_of, row_in_task
+from layover.sources.text import file_name_of, place_in_file
 from layover.sources.versions import Versions
 from layover.workspace import cached
 
@@ -24,10 +24,11 @@ PROGRESS_FOLDER = "_progress"
 
 @dataclass(frozen=True)
 class Pace:
-    """How many files make a batch, and whether to wait for more once all are read."""
+    """How many files make a batch, and whether, and how often, to look for more once all are read."""
 
     files_per_batch: int = 1000
     follow: bool = False
+    poll_seconds: int = 10
 
 
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
@@ -51,8 +52,7 @@ def with_line_ids(batch: DataFrame) -> DataFrame:
     """A batch from ``stream_lines`` with a ``line_id`` that rises through each file."""
     if "line_id" in batch.columns:
         return batch
-    # A block has no more lines than bytes, so its ids stay below those of the next block.
-    return batch.withColumn("line_id", F.col("block_start") + row_in_task()).select(*LINE_TABLE)
+    return batch.withColumn("line_id", place_in_file(F.col("block_start"))).select(*LINE_TABLE)
 
 
 def empty_batch(stream: DataFrame) -> DataFrame:
@@ -70,7 +70,9 @@ def stream_flights(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
 
 def run(writer: DataStreamWriter, output_path: str, pace: Pace) -> None:
     """Process the files that are there, and when following also those that come later."""
-    if not pace.follow:
+    if pace.follow:
+        writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
+    else:
         writer = writer.trigger(availableNow=True)
     writer.start(checkpointLocation=f"{output_path}/{PROGRESS_FOLDER}").awaitTermination()
 

@@ -54,8 +54,9 @@ GOOD_ORIGINS = [origin for _, origin in RECORDS if origin is not None]
 
 
 @pytest.fixture(params=["files", "table"])
-def documents(request, tmp_path):
+def documents(request, tmp_path, monkeypatch):
     if request.param == "table":
+        monkeypatch.setattr(xml_files, "LARGE_DOCUMENT_BYTES", 1000)
         return write_table(tmp_path, "documents", xml_files.DOCUMENT_TABLE, DOCUMENTS.items())
     request.getfixturevalue("tiny_splits")
     return write_files(tmp_path / "in", DOCUMENTS)

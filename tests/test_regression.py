@@ -11,7 +11,7 @@ from layover.jobs import models as jobs
 from layover.operators import delay_models, regression
 from layover.plans import regressions as plans
 from layover.plans.classifiers import YIELD_SAMPLES
-from layover.plans.tables import decimals_sql
+from layover.plans.sql import decimals_sql
 from layover.sources.coefficients import CoefficientStore
 from layover.sources.versions import Versions
 from tests.builders import flight, flights_frame, lines_in, write_files

@@ -187,7 +187,7 @@ def test_an_empty_inbox_gives_an_empty_result(spark, inbox, out, job):
 
 def test_a_following_stream_picks_up_files_that_come_later(spark, inbox, tmp_path, out):
     with ThreadPoolExecutor() as pool:
-        ranking = pool.submit(counts.stream_top_words, spark, inbox, out, Pace(follow=True))
+        ranking = pool.submit(counts.stream_top_words, spark, inbox, out, Pace(follow=True, poll_seconds=1))
         while not (spark.streams.active or ranking.done()):
             time.sleep(0.1)
         (query,) = spark.streams.active

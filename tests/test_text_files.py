@@ -44,6 +44,9 @@ def test_lines_are_numbered_through_the_files_in_name_order(spark, tmp_path, tin
     named += [("c.txt", "two"), ("c.txt", "three")]
     numbered = text.read_numbered_lines(spark, folder).drop("received_at")
     assert_rows(numbered, [(number, *row) for number, row in enumerate(named, start=1)])
+    ordered = text.read_ordered_lines(spark, folder).collect()
+    assert [row[1:] for row in sorted(ordered)] == named
+    assert len({row.line_id for row in ordered}) == len(named)
 
 
 def test_a_folder_of_parquet_files_is_a_table_whatever_its_name(spark, out):
