@@ -22,11 +22,15 @@ SLICE, ROW = "_slice", "_row"
 SLICE_BITS = 16
 # A plain window is good enough while its largest task gets at most this multiple of an even share.
 TOLERATED_SKEW = 2
+# Part files are numbered with five digits. With more of them, name order would not be sort order.
+MOST_RANGES = 100_000
 
 
 def range_sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort into partitions that follow one another. End the order with a unique column, so that
     a hot key spreads over as many partitions as it needs."""
+    if shuffle_partitions(rows.sparkSession) > MOST_RANGES:
+        return rows.repartitionByRange(MOST_RANGES, *order).sortWithinPartitions(*order)
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 

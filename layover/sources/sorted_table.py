@@ -21,14 +21,8 @@ def scan_from(spark: SparkSession, path: str, key: str, start: object = None) ->
 
     The numbers come from each row's place in its file, so nothing is sorted again.
     """
-    file_name = F.col("_metadata.file_name")
-    entries = spark.read.parquet(path).withColumns(
-        {
-            # Part numbers outgrow their five digits, so a longer name comes later.
-            SLICE: F.struct(F.length(file_name).alias("length"), file_name),
-            ROW: F.col("_metadata.row_index"),
-        }
-    )
+    marks = {SLICE: F.col("_metadata.file_name"), ROW: F.col("_metadata.row_index")}
+    entries = spark.read.parquet(path).withColumns(marks)
     if start is not None:
         entries = entries.where(F.col(key) >= start)
     return with_position(entries, "entry_number")

@@ -64,6 +64,13 @@ def test_a_hot_key_is_sorted_by_many_tasks_and_numbered_without_gaps(spark, alwa
     assert_rows(ordering.with_position(sliced, "place"), expected)
 
 
+def test_a_sort_makes_no_more_files_than_their_names_can_order(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MOST_RANGES", 3)
+    ordered = ordering.range_sorted(spark.range(100), [F.desc("id")])
+    assert ordered.rdd.getNumPartitions() == 3
+    assert [row.id for row in ordered.collect()] == list(range(99, -1, -1))
+
+
 def test_a_key_with_a_third_of_the_rows_is_noticed(spark):
     rows = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
     assert ordering.spreads_evenly(rows, ["id"])
