@@ -4,8 +4,9 @@
 2. Points are sorted along a Z-order curve and cut into small blocks. A point's neighbors on the
    curve give a radius that is sure to hold its nearest samples (Zhang, Li and Jestes, "Efficient
    parallel kNN joins for large data in MapReduce", 2012).
-3. Each point looks up the blocks that reach into its radius, in a grid whose cells are about that
-   wide, and is joined to those blocks. Dense and sparse regions thus use different grids.
+3. Each point is joined to the blocks that reach into its radius. A sample looks them up in a grid
+   whose cells are about that wide, so dense and sparse regions use different grids. A probe may lie
+   far from all samples, and first narrows its radius as ``block_search`` describes.
 
 Inside this module a point's features are the columns ``x0``, ``x1`` and so on.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layover.functions.numeric import total
+from layover.operators.block_search import blocks_in_reach
 from layover.operators.ordering import range_sorted
 from layover.operators.relational import top_per_group
 from layover.workspace import checkpointed
@@ -180,8 +182,8 @@ def nearby_samples(
     distinct sample if there are no probes.
 
     A row has the probed ``features``, a number ``point`` that stands for them, and a sample's
-    ``line_id``, ``label`` and ``squared`` distance. With a ``slack`` above 1, blocks are skipped
-    that cannot improve a distance by that factor.
+    ``line_id``, ``label`` and ``squared`` distance. With a ``slack`` above 1, a sample skips the
+    blocks that cannot improve a distance by that factor.
     """
     if slack < 1:
         raise ValueError("the slack must be at least 1")
@@ -195,9 +197,13 @@ def nearby_samples(
     probed = {axis: f"probed_{axis}" for axis in axes}
     differences = [F.col(axis) - F.col(probed[axis]) for axis in axes]
     squared = total(difference * difference for difference in differences)
-    # A block is visited once for each of its cells, so each visit takes only that cell's samples.
-    in_cell = F.col("cell").isNull() | (F.col("cell") == F.xxhash64("level", *grid.cell()))
-    visits = _visits(asked, located, grid, slack).withColumnsRenamed(probed)
-    found = visits.join(located, "block").where((squared <= F.col("reach")) & in_cell)
+    is_candidate = squared <= F.col("reach")
+    if probes is None:
+        visits = _visits(asked, located, grid, slack)
+        # A block is visited once for each of its cells, so each visit takes only that cell's samples.
+        is_candidate &= F.col("cell").isNull() | (F.col("cell") == F.xxhash64("level", *grid.cell()))
+    else:
+        visits = blocks_in_reach(asked, located, axes, count, TIE_MARGIN)
+    found = visits.withColumnsRenamed(probed).join(located, "block").where(is_candidate)
     features = F.array(*probed.values()).alias("features")
     return found.select("point", features, "line_id", "label", squared.alias("squared"))

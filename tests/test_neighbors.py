@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from layover.jobs import models as jobs
-from layover.operators import neighbors, proximity
+from layover.operators import block_search, neighbors, proximity
 from layover.plans import classifiers
 from tests.builders import frame, lines_in, write_files
 from tests.comparison import assert_rows, sql_rows
@@ -68,6 +68,22 @@ def test_candidates_grow_with_the_samples_and_not_with_their_pairs(spark):
     assert candidates.count() < 10 * len(points)
 
 
+def test_probes_in_partitions_without_samples_find_more_than_a_block_of_neighbors(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    chance, count = np.random.default_rng(8), proximity.BLOCK_SAMPLES + 4
+    points, probes = chance.normal(0, 1, (1500, 2)).round(1), chance.normal(60, 10, (1500, 2))
+    found = neighbors.nearest_samples(as_frame(spark, points), as_frame(spark, probes), 2, count)
+    expected = [(number, ranked(points, probe)[:count]) for number, probe in enumerate(probes)]
+    assert_rows(found.select("line_id", "neighbors.line_id"), expected)
+
+
+def test_a_probe_without_a_radius_opens_only_the_blocks_nearest_to_it(spark):
+    located = spark.range(65_536).selectExpr("id DIV 16 AS block", "double(id) AS x")
+    probes = spark.range(5000).selectExpr("id AS point", "1e6 + id AS x", "double('inf') AS reach")
+    visits = block_search.blocks_in_reach(probes, located, ["x"], count=3, margin=0.0)
+    assert_rows(visits.groupBy("block").count(), [(4095, 5000)])
+
+
 def test_a_lone_sample_has_no_prediction(spark):
     assert neighbors.leave_one_out(as_frame(spark, np.ones((1, 2))), 2).isEmpty()
 
