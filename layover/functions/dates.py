@@ -9,6 +9,7 @@ from layover.functions.numeric import quotient
 from layover.functions.strings import zero_padded
 
 FIRST_YEAR, LAST_YEAR = 1900, 2099
+DAY_MINUTES = 24 * 60
 
 
 def real_date(year: Column, month: Column, day: Column) -> Column:
@@ -44,6 +45,22 @@ def clock_minutes(time: Column) -> Column:
     return quotient(time, 100) * 60 + time % 100
 
 
+def midnight_shift(earlier: str, later: str) -> Column:
+    """A day's minutes if the clock fell back by more than twelve hours between two events, else 0."""
+    return F.when(F.col(earlier).cast("long") - F.col(later) > 1200, DAY_MINUTES).otherwise(0)
+
+
+def departure_minutes() -> Column:
+    """When a flight left, in minutes since its date began. A delay may carry it past midnight."""
+    return clock_minutes(F.col("dep_time").cast("long")) + midnight_shift("sched_dep_time", "dep_time")
+
+
+def arrival_minutes() -> Column:
+    """When a flight landed, in minutes since its date began."""
+    shift = midnight_shift("sched_dep_time", "dep_time") + midnight_shift("dep_time", "arr_time")
+    return clock_minutes(F.col("arr_time").cast("long")) + shift
+
+
 def time_key(time: Column) -> Column:
     """A sortable yyyyMMddHHmm key. It keeps the flight date even for a time after midnight."""
     return F.concat(zero_padded(day_key(), 8), clock_text(time))

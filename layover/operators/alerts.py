@@ -11,18 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layover.functions.dates import clock_minutes, flight_date
+from layover.functions.dates import DAY_MINUTES, arrival_minutes, flight_date
 from layover.functions.strings import joined
-from layover.schemas import CALENDAR_COLUMNS, FLIGHT_KEY, ROUTE_COLUMNS
+from layover.schemas import CALENDAR_COLUMNS, CLOCK_COLUMNS, FLIGHT_KEY, ROUTE_COLUMNS
 
 # The fields of a flight that alerts depend on.
-FIELDS = (*CALENDAR_COLUMNS, *ROUTE_COLUMNS, "flight_num", "dep_time", "arr_time", "arr_delay")
+FIELDS = (*CALENDAR_COLUMNS, *CLOCK_COLUMNS, *ROUTE_COLUMNS, "flight_num", "arr_delay")
 # Minutes count from 1970 on the airport's own clock.
 MINUTE_KEY = ("minute", "airport")
 ALERT_SCHEMA = (
     "airport string, arrived_at timestamp_ntz, flight string, other_flight string, worst_delay int"
 )
-DAY_MINUTES = 24 * 60
 
 
 def _day_start() -> Column:
@@ -48,15 +47,10 @@ def _per_minute(arrivals: DataFrame, *extra: Column) -> DataFrame:
 
 
 def delayed_minutes(flights: DataFrame) -> DataFrame:
-    """One row per airport and minute with a delayed arrival.
-
-    A flight that lands more than twelve hours before it left, by the clock, landed the next day.
-    """
-    time = F.col("arr_time").cast("long")
-    next_day = F.when(F.col("dep_time") - time > 1200, DAY_MINUTES).otherwise(0)
-    minute = _day_start() + next_day + clock_minutes(time)
+    """One row per airport and minute with a delayed arrival, which may fall after the flight's date."""
+    minute = _day_start() + arrival_minutes()
     name = joined(FLIGHT_KEY, " ")
-    delayed = flights.where((F.col("arr_delay") > 0) & time.isNotNull())
+    delayed = flights.where((F.col("arr_delay") > 0) & F.col("arr_time").isNotNull())
     return _per_minute(
         delayed.withColumn("flight_date", flight_date()).select(
             minute.alias("minute"),

@@ -147,6 +147,16 @@ def test_an_alert_is_raised_once_in_the_batch_that_completes_it(spark, inbox, ou
     assert_rows(flights.stream_delay_alerts(*run), [alert])
 
 
+def test_a_flight_put_off_past_midnight_arrives_on_the_next_day(spark, inbox, out):
+    put_off = flight_line(flight_num="1", sched_dep_time=2330, dep_time=20, arr_time=130, arr_delay=50)
+    overnight = flight_line(flight_num="2", sched_dep_time=2300, dep_time=2310, arr_time=110, arr_delay=9)
+    night_before = flight_line(flight_num="3", sched_dep_time=5, dep_time=15, arr_time=120, arr_delay=9)
+    deliver(inbox, "a.csv", [put_off, overnight, night_before])
+    landed = FLIGHT_DAY + datetime.timedelta(days=1, minutes=90)
+    alert = ("BBB", landed, "2005-03-07 QQ 1 AAA", "2005-03-07 QQ 2 AAA", 50)
+    assert_rows(flights.stream_delay_alerts(spark, inbox, out), [alert])
+
+
 def test_alerts_equal_a_comparison_of_all_pairs(spark, inbox, out):
     chance = random.Random(8)
     arrivals = [
