@@ -70,6 +70,19 @@ def store_flight_history(spark: SparkSession, flights_path: str, table_path: str
     table.upsert(corrections.latest_versions(versions).withColumn("in_history", F.lit(True)))
 
 
+def correction_preview(
+    spark: SparkSession, delivery_path: str, history_path: str, output_path: str
+) -> DataFrame:
+    """Count per field how a delivery differs from the flights already known, before it is merged.
+
+    A merge takes every field from the delivered line, so a feed that has lost a column would wipe
+    it. This shows such a feed as a field with many cleared values.
+    """
+    history = corrections.history_versions(read_flights_in_order(spark, history_path).drop("line"))
+    delivered = corrections.delivered_versions(read_numbered_lines(spark, delivery_path))
+    return stored(corrections.field_corrections(history, delivered), output_path)
+
+
 def flight_corrections_merge(
     spark: SparkSession, delivery_path: str, table_path: str, quarantine_path: str
 ) -> DataFrame:

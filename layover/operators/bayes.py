@@ -62,18 +62,19 @@ def train(samples: DataFrame) -> DataFrame:
     )
 
 
-def _winners(counts: DataFrame, probes: DataFrame, probe_key: str, model_key: Sequence[str]) -> DataFrame:
-    """For each probe and model, the best ``label`` and the ``log`` of its score times the model's size."""
-    keys = [probe_key, *model_key]
+def _matched(counts: DataFrame, probes: DataFrame, probe_key: Sequence[str]) -> DataFrame:
+    """Each probe with the counts of its own values."""
+    return counts.join(_feature_values(probes, probe_key), "value")
+
+
+def _winners(matched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each probe and model, as named by the keys, the best ``label`` and the ``log`` of its score
+    times the model's size."""
     is_class = F.col("value.feature_index") == CLASS_INDEX
-    evidence = (
-        counts.join(_feature_values(probes, [probe_key]), "value")
-        .groupBy(*keys, "label")
-        .agg(
-            F.sum(F.log("count")).alias("log_counts"),
-            F.max(F.when(is_class, F.log("count"))).alias("log_size"),
-            F.collect_list(F.when(~is_class, F.col("value.feature_index"))).alias("matches"),
-        )
+    evidence = matched.groupBy(*keys, "label").agg(
+        F.sum(F.log("count")).alias("log_counts"),
+        F.max(F.when(is_class, F.log("count"))).alias("log_size"),
+        F.collect_list(F.when(~is_class, F.col("value.feature_index"))).alias("matches"),
     )
     # A class stays above 0 only if it has every value of the probe that any class of its model has.
     rivals = Window.partitionBy(*keys)
@@ -92,7 +93,7 @@ def _classify_by_join(probes: DataFrame, model: DataFrame) -> DataFrame:
     classes = model.select("label", _value(CLASS_INDEX, F.lit("")), "class_count").distinct()
     values = model.select("label", _value(F.col("feature_index"), F.col("feature_value")), "value_count")
     counts = classes.union(values).toDF("label", "value", "count").where(F.col("count") > 0)
-    winners = _winners(counts, probes.select("features").distinct(), "features", [])
+    winners = _winners(_matched(counts, probes.select("features").distinct(), ["features"]), ["features"])
     score = F.exp("log") / classes.agg(F.sum("class_count")).scalar()
     return probes.join(winners, "features", "left").select(*probes.columns, "label", score.alias("score"))
 
@@ -142,10 +143,31 @@ def classify_by_file_vote(samples: DataFrame, probes: DataFrame) -> DataFrame:
     All models come from one aggregation and are applied by one join on the values, so no file is
     handled as a whole anywhere.
     """
-    votes = _winners(_value_counts(samples, ["file_name"]), probes, "line_id", ["file_name"])
+    matched = _matched(_value_counts(samples, ["file_name"]), probes, ["line_id"])
+    votes = _winners(matched, ["line_id", "file_name"])
     tallies = votes.groupBy("line_id", "label").count()
     return tallies.groupBy("line_id").agg(
         F.min_by("label", F.struct(-F.col("count"), "label")).alias("label"),
         F.max("count").alias("votes"),
         F.sum("count").alias("voters"),
     )
+
+
+def leave_one_out(samples: DataFrame) -> DataFrame:
+    """The confusion matrix from predicting every sample by a model of all the others.
+
+    That model is the full one less the sample's own counts, so nothing is trained twice. Equal
+    samples are predicted once.
+    """
+    case = ["features", "actual_label", "copies"]
+    cases = stored(samples.groupBy("features", "label").agg(F.count("*").alias("copies")))
+    values = _feature_values(cases, ["label", "copies"])
+    counts = stored(values.groupBy("label", "value").agg(F.sum("copies").alias("count")))
+    matched = _matched(counts, cases.toDF(*case), case)
+    own = (F.col("label") == F.col("actual_label")).cast("long")
+    others = matched.withColumn("count", F.col("count") - own).where(F.col("count") > 0)
+    return (
+        _winners(others, case)
+        .groupBy("actual_label", F.col("label").alias("predicted_label"))
+        .agg(F.sum("copies").alias("sample_count"))
+    )

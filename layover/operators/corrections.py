@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 from layover.functions.dates import flight_date
 from layover.operators.relational import latest_per_key
-from layover.schemas import FLIGHT_KEY
+from layover.schemas import FLIGHT, FLIGHT_KEY
 from layover.sources.flights import parse_flights
+from layover.workspace import stored
 
 PRECEDENCE = ("received_at", "line_id")
+# The fields that can differ between two versions of one flight.
+CORRECTABLE = tuple(
+    name for name in FLIGHT if name not in (*FLIGHT_KEY, "flight_year", "flight_month", "day_of_month")
+)
 
 
 def history_versions(flights: DataFrame) -> DataFrame:
@@ -41,3 +46,27 @@ def merge_outcome() -> Column:
         .when(F.col("in_history"), "updated")
         .otherwise("inserted")
     )
+
+
+def field_corrections(history: DataFrame, delivered: DataFrame) -> DataFrame:
+    """For each ``field``, in how many of the history's flights the delivered versions leave it
+    ``unchanged``, or have it ``changed`` to another value, ``filled`` in or ``cleared``.
+
+    Only the history's versions of delivered flights are reduced to their latest.
+    """
+    key, values = F.struct(*FLIGHT_KEY), F.array(*[F.col(name).cast("string") for name in CORRECTABLE])
+    after = stored(latest_versions(delivered).select(key.alias("key"), values.alias("new")))
+    touched = history.join(after, key == F.col("key"), "left_semi")
+    before = latest_versions(touched).select(key.alias("key"), values.alias("old"))
+    compared = before.join(after, "key").withColumn("field", F.lit(list(CORRECTABLE)))
+    old, new = F.col("old"), F.col("new")
+    return (
+        compared.select(F.inline(F.arrays_zip("field", "old", "new")))
+        .groupBy("field")
+        .agg(
+            F.count_if(old.eqNullSafe(new)).alias("unchanged"),
+            F.count_if(old != new).alias("changed"),
+            F.count_if(old.isNull() & new.isNotNull()).alias("filled"),
+            F.count_if(old.isNotNull() & new.isNull()).alias("cleared"),
+        )
+    )

@@ -122,10 +122,14 @@ def route_report(paths: DataFrame, destinations: DataFrame) -> DataFrame:
     return report.select("destination", verdict.alias("verdict"), "way.hops", "way.route")
 
 
+def was_flown() -> Column:
+    """Whether a flight was neither cancelled nor diverted."""
+    return ~F.col("cancelled").eqNullSafe(1) & ~F.col("diverted").eqNullSafe(1)
+
+
 def flown_edges(flights: DataFrame) -> DataFrame:
-    """The routes on which at least one flight was neither cancelled nor diverted."""
-    flown = flights.where(~F.col("cancelled").eqNullSafe(1) & ~F.col("diverted").eqNullSafe(1))
-    return flown.select("origin", "dest").distinct().toDF("from_node", "to_node")
+    """The routes on which at least one flight was flown."""
+    return flights.where(was_flown()).select("origin", "dest").distinct().toDF("from_node", "to_node")
 
 
 def _spread_origins(state: DataFrame, links: DataFrame) -> DataFrame:

@@ -52,6 +52,13 @@ class Fit:
     rmse: float | None
 
 
+def symmetric(triangle: Sequence[float], size: int) -> np.ndarray:
+    """The symmetric matrix with the given upper triangle, row by row."""
+    matrix, upper = np.zeros((size, size)), np.triu_indices(size)
+    matrix[upper] = matrix.T[upper] = triangle
+    return matrix
+
+
 def moments(samples: DataFrame, feature_count: int) -> Moments:
     """All that least squares needs to know of the samples, from one aggregation."""
     values = [*(F.col("features")[index] for index in range(feature_count)), F.col("label")]
@@ -61,12 +68,9 @@ def moments(samples: DataFrame, feature_count: int) -> Moments:
     count, means, triangle = columns.agg(
         F.count("*"), F.array(*map(F.avg, names)), F.array(*itertools.starmap(F.covar_pop, pairs))
     ).first()
-    covariances = np.zeros((len(names), len(names)))
     if count == 0:
-        return Moments(0, np.zeros(len(names)), covariances)
-    upper = np.triu_indices(len(names))
-    covariances[upper] = covariances.T[upper] = triangle
-    return Moments(count, np.array(means), covariances)
+        return Moments(0, np.zeros(len(names)), np.zeros((len(names), len(names))))
+    return Moments(count, np.array(means), symmetric(triangle, len(names)))
 
 
 def least_squares(samples: DataFrame, feature_count: int) -> Fit:

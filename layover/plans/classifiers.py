@@ -173,6 +173,11 @@ FROM winners GROUP BY 1, 2
 QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY count(*) DESC, label) = 1"""
 
 
+def naive_bayes_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confusion matrix from predicting each categorical sample by a model of all the others."""
+    return bayes.leave_one_out(read_samples(spark, table_path(data_dir, "sample_lines"), TRAITS))
+
+
 def flight_delay_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which flights of the latest year are predicted to arrive late, beside which did."""
     return delay_models.predict_latest_year(flights_of(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layover.jobs import feeds as jobs
 from layover.operators import columns, feeds
+from layover.operators.corrections import CORRECTABLE
 from layover.plans.sql import CLASSIFIED_FLIGHT_LINES, FLIGHT_DATE, VALID_FLIGHT_LINES, padded_sql
 from layover.plans.tables import lines_of, table_path
 from layover.schemas import FLIGHT, FLIGHT_KEY
@@ -76,6 +77,32 @@ QUALIFY row_number() OVER (
     flight ORDER BY received_at DESC NULLS LAST, line_id DESC, record_id DESC) = 1"""
 
 
+def correction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field, in how many known flights the deliveries keep, change, fill in or clear it."""
+    delivery, history = table_path(data_dir, "flight_lines"), table_path(data_dir, "flights")
+    return jobs.correction_preview(spark, delivery, history, scratch_path(spark, "preview"))
+
+
+_COMPARED_FIELDS = ", ".join(
+    f"{{'field': '{name}', 'was': h.{name}::VARCHAR, 'becomes': d.{name}::VARCHAR}}" for name in CORRECTABLE
+)
+
+CORRECTION_PREVIEW_SQL = f"""
+WITH history AS (
+    SELECT *, (flight_year, flight_month, day_of_month, carrier, flight_num, origin) AS flight
+    FROM flights QUALIFY row_number() OVER (PARTITION BY flight ORDER BY record_id DESC) = 1),
+delivered AS (
+    SELECT *, (flight_year, flight_month, day_of_month, carrier, flight_num, origin) AS flight
+    FROM {VALID_FLIGHT_LINES}
+    QUALIFY row_number() OVER (PARTITION BY flight ORDER BY received_at DESC, line_id DESC) = 1)
+SELECT field, count(*) FILTER (was IS NOT DISTINCT FROM becomes) AS unchanged,
+    count(*) FILTER (was <> becomes) AS changed, count(becomes) FILTER (was IS NULL) AS filled,
+    count(was) FILTER (becomes IS NULL) AS cleared
+FROM (SELECT unnest([{_COMPARED_FIELDS}], recursive := true)
+      FROM history h JOIN delivered d ON h.flight IS NOT DISTINCT FROM d.flight)
+GROUP BY 1"""
+
+
 def headerless_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines without their headers, wherever those stand."""
     return drop_headers(lines_of(spark, data_dir, "flight_lines"), "flights")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from layover.jobs import models as jobs
-from layover.operators import delay_models
+from layover.operators import delay_models, holdout
 from layover.plans.tables import flights_of, table_path
-from layover.sources.samples import YIELDS
+from layover.sources.samples import YIELDS, read_samples
 from layover.workspace import scratch_path
 
 
@@ -43,6 +43,12 @@ def linreg_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.linreg_predict(spark, YIELDS.feature_count, probes, model, output)
 
 
+def linreg_file_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training file's error under the least-squares model of all the other files."""
+    samples = read_samples(spark, table_path(data_dir, "sample_lines"), YIELDS)
+    return holdout.errors_by_file(samples, YIELDS.feature_count)
+
+
 def arrival_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares model of arrival delay on departure delay, distance and taxi-out time."""
     return delay_models.arrival_delay_regression(flights_of(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layover.jobs import loads
 from layover.jobs import routes as jobs
-from layover.operators import graph
+from layover.operators import graph, itineraries
 from layover.plans.sql import int_sql, upper_sql
 from layover.plans.tables import flights_of, lines_of, table_path
 from layover.sources.adjacency import edges_of, parse_adjacency
@@ -117,3 +117,10 @@ trips(origin, dest, hops) USING KEY (origin, dest) AS (
         FROM trips JOIN legs ON trips.dest = legs.origin)
     ANTI JOIN recurring.trips USING (origin, dest))
 SELECT * FROM trips WHERE origin <> dest"""
+
+
+def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each date, how early every airport could be reached from the busiest one, with at least
+    half an hour for each transfer."""
+    flights = flights_of(spark, data_dir)
+    return itineraries.earliest_arrivals(flights, itineraries.busiest_origin(flights), transfer_minutes=30)
