@@ -74,7 +74,7 @@ def joined(columns: Iterable[Column | str], separator: str = ",", missing: str =
 
 def words(text: Column) -> Column:
     """The non-empty words of a text, with case and punctuation kept."""
-    return F.array_remove(F.split(text, f"[{WORD_BREAKS}]+"), "")
+    return F.regexp_extract_all(text, F.lit(f"[^{WORD_BREAKS}]+"), 0)
 
 
 def whitespace_tokens(line: Column) -> Column:

@@ -15,6 +15,10 @@ from layover.workspace import scratch_path, shuffle_partitions, stored
 
 # Up to this many edges are cheap to move again for every level of a search.
 MOST_MOVABLE_EDGES = 1 << 20
+# Likewise for the nodes that a search has visited.
+MOST_MOVABLE_NODES = 1 << 20
+# A frontier is narrow if it holds at most this share of the visited nodes.
+NARROW_SHARE = 1 / 16
 # A node with more edges than this has them dealt into bands of about this size.
 BAND_EDGES = 1 << 16
 # The search from all origins goes this many hops between two writes of its state.
@@ -43,6 +47,18 @@ def _edge_join(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: banded(rows, F.explode(every_band)).join(bucketed, key)
 
 
+def _unvisited(reached: DataFrame, visited: DataFrame, are_few: bool) -> DataFrame:
+    """The reached nodes that were not visited before.
+
+    Spark cannot broadcast the left side of an anti join, so the last, narrow levels of a large
+    search would each shuffle all visited nodes. Few nodes are therefore looked up by a semi join.
+    """
+    if are_few:
+        reached = stored(reached)
+        visited = visited.join(reached, "node", "left_semi")
+    return reached.join(visited, "node", "left_anti")
+
+
 def breadth_first_search(
     edges: DataFrame,
     sources: DataFrame,
@@ -63,13 +79,13 @@ def breadth_first_search(
     levels, read = list(state.complete().values()), spark.read.schema(start.schema).parquet
     follow = _edge_join(edges)
 
-    def next_level() -> DataFrame:
+    def next_level(is_narrow: bool) -> DataFrame:
         steps = follow(read(levels[-1]).withColumnRenamed("node", "from_node"))
         reached = steps.groupBy(F.col("to_node").alias("node")).agg(
             (F.min("hops") + 1).alias("hops"),
             F.min(F.array_append("path", F.col("from_node"))).alias("path"),
         )
-        return reached.join(read(*levels), "node", "left_anti")
+        return _unvisited(reached, read(*levels), is_narrow)
 
     def save(level: DataFrame) -> int:
         size = Observation()
@@ -78,9 +94,14 @@ def breadth_first_search(
         levels.append(path)
         return size.get["nodes"]
 
-    frontier_size = read(levels[-1]).count() if levels else save(start)
+    if levels:
+        frontier_size, visited_size = read(levels[-1]).count(), read(*levels).count()
+    else:
+        frontier_size = visited_size = save(start)
     while frontier_size and (stop_after is None or len(levels) <= stop_after):
-        frontier_size = save(next_level())
+        is_narrow = visited_size > MOST_MOVABLE_NODES and frontier_size <= NARROW_SHARE * visited_size
+        frontier_size = save(next_level(is_narrow))
+        visited_size += frontier_size
     return read(*levels)
 
 

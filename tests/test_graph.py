@@ -81,6 +81,16 @@ def test_a_bucketed_graph_with_a_banded_hub_gives_the_same_paths(spark, monkeypa
     assert_rows(reached, [(node, len(path), path) for node, path in paths.items()])
 
 
+def test_the_narrow_end_of_a_resumed_search_never_returns_to_a_visited_node(spark, monkeypatch, out):
+    monkeypatch.setattr(graph, "MOST_MOVABLE_NODES", 0)
+    edges = {("start", f"n{number}") for number in range(50)}
+    edges |= {("n7", "a"), ("a", "b"), ("a", "n3"), ("b", "b"), ("b", "start"), ("b", "c"), ("c", "a")}
+    search = (frame(spark, EDGE, edges), frame(spark, {"node": "string"}, [("start",)]), out)
+    graph.breadth_first_search(*search, stop_after=3)
+    expected = [(node, len(path), path) for node, path in shortest_paths(edges, "start").items()]
+    assert_rows(graph.breadth_first_search(*search), expected)
+
+
 def test_hops_around_a_long_ring_have_no_depth_limit(spark):
     ring = frame(spark, EDGE, [(str(number), str((number + 1) % 70)) for number in range(70)])
     expected = [(str(a), str(b), (b - a) % 70) for a in range(70) for b in range(70) if a != b]
