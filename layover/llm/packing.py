@@ -7,9 +7,10 @@ holds tokens of two documents.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -19,13 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from layover.llm.batches import flat_bytes, offsets_of, places_within, slices_of_size
+from layover.llm.batches import flat_bytes, offsets_of, slices_of_size
 from layover.llm.tables import settled
 from layover.operators.ordering import partition_slices, range_sorted, with_position
 
 TOKEN = np.dtype("<u4")
-BYTES_AT_ONCE = 1 << 15
-WORDS_AT_ONCE = 1 << 17
+BYTES_AT_ONCE = 1 << 21
+# The tokenizer needs about a hundred times the memory of the text that it is given.
+BYTES_PER_CALL = 1 << 15
+KNOWN_WORD_BYTES = 1 << 25
 PIECES = "start long, length long, doc_tokens long, ids binary"
 # If a tokenizer gives this the ids of its words in turn, it is taken to ignore white space.
 SPACING_PROBE = " It's  a\tprobe,\r\nof 12\v3\fwords . "
@@ -33,7 +36,7 @@ SPACING_PROBE = " It's  a\tprobe,\r\nof 12\v3\fwords . "
 
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
     sizes, ids = [], [np.empty(0, TOKEN)]
-    for part in slices_of_size(flat_bytes(texts)[1], BYTES_AT_ONCE):
+    for part in slices_of_size(flat_bytes(texts)[1], BYTES_PER_CALL):
         encodings = tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
         lists = [encoding.ids for encoding in encodings]
         sizes.extend(map(len, lists))
@@ -46,23 +49,44 @@ def _ignores_spacing(tokenizer: Tokenizer) -> bool:
     return _encode_each(tokenizer, whole).values == _encode_each(tokenizer, by_word).values
 
 
-def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Runs of the texts, each with its ids end to end and their offsets.
-
-    Where the tokenizer ignores white space, every distinct word is encoded only once.
-    """
-    if not _ignores_spacing(tokenizer):
-        for part in slices_of_size(flat_bytes(texts)[1], 8 * WORDS_AT_ONCE):
-            lists = _encode_each(tokenizer, texts[part])
-            yield part, lists.values.to_numpy(), lists.offsets.to_numpy()
-        return
-    words = pc.ascii_split_whitespace(texts)
-    bounds, words = words.offsets.to_numpy(), words.values.dictionary_encode()
-    vocabulary = _encode_each(tokenizer, words.dictionary)
-    for part in slices_of_size(bounds, WORDS_AT_ONCE):
-        inner = bounds[part.start : part.stop + 1]
-        lists = vocabulary.take(words.indices[inner[0] : inner[-1]])
-        yield part, lists.values.to_numpy(), lists.offsets.to_numpy()[inner - inner[0]]
+class _WordEncoder:
+    """Gives what ``_encode_each`` gives, several times faster, by encoding each word only once."""
+
+    def __init__(self, tokenizer: Tokenizer, text_type: pa.DataType):
+        self._tokenizer = tokenizer
+        self._words = pa.array([], text_type)
+        self._ids = _encode_each(tokenizer, self._words)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """The places of some distinct words among the known ones, to which the new ones are added."""
+        if self._words.nbytes + self._ids.nbytes > KNOWN_WORD_BYTES:
+            # The words that were met first are the common ones.
+            self._words, self._ids = (known[: len(known) // 2] for known in (self._words, self._ids))
+        found, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, _encode_each(self._tokenizer, words.take(new))])
+        return places
+
+    def __call__(self, texts: pa.Array) -> pa.LargeListArray:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        places = self._learn(words.dictionary)[words.indices.to_numpy()]
+        lists = self._ids.take(places)
+        return pa.LargeListArray.from_arrays(lists.offsets.take(split.offsets), lists.values)
+
+
+def _encoder(definition: str, text_type: pa.DataType) -> Callable[[pa.Array], pa.LargeListArray]:
+    # Spark already runs one task per core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if _ignores_spacing(tokenizer):
+        return _WordEncoder(tokenizer, text_type)
+    return functools.partial(_encode_each, tokenizer)
 
 
 def binary_lengths(sizes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,15 +111,13 @@ def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int =
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = None
+        encode = None
         for batch in batches:
-            tokenizer = tokenizer or Tokenizer.from_str(definition)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            for part, ids, offsets in _encoded(tokenizer, batch["text"]):
-                ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+            encode = encode or _encoder(definition, batch["text"].type)
+            for part in slices_of_size(flat_bytes(batch["text"])[1], BYTES_AT_ONCE):
+                lists = encode(batch["text"][part])
+                offsets = lists.offsets.to_numpy()
+                ids, sizes = np.insert(lists.values.to_numpy(), offsets[1:], end_id), np.diff(offsets) + 1
                 rows, lengths = binary_lengths(sizes, longest)
                 bounds = offsets_of(lengths)
                 buffers = [None, pa.py_buffer(bounds * TOKEN.itemsize), pa.py_buffer(ids)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,12 @@ from layover.filesystem import Folder
 from layover.plans.tables import table_path
 from layover.workspace import scratch_path, stored
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WHILE_WRITING = {
+    # The shuffle files that led to a written table are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches of long texts are held several times over, outside the executors' heaps.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # A file below this size is usually one row group, which only one task can read.
 SMALL_FILE_BYTES = 64 << 20
 
@@ -31,17 +36,13 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def settled(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write rows to the shared folder and return that table, which no lost executor can harm.
-
-    The shuffle files that led to it are of no further use, so they are released at once.
-    """
+    """Write rows to the shared folder and return that table, which no lost executor can harm."""
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as afterwards:
+        for name, value in WHILE_WRITING.items():
+            afterwards.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return stored(rows, path)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
 
 
 @contextmanager
