@@ -13,7 +13,7 @@ import inspect
 import pkgutil
 import types
 import typing
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +29,7 @@ def _modules(package: types.ModuleType) -> list[types.ModuleType]:
     return [importlib.import_module(module.name) for module in found]
 
 
-def _public_functions(modules: Sequence[types.ModuleType]) -> dict[str, Callable]:
+def public_functions(modules: Sequence[types.ModuleType]) -> dict[str, Callable]:
     return {
         name: function
         for module in modules
@@ -40,7 +40,7 @@ def _public_functions(modules: Sequence[types.ModuleType]) -> dict[str, Callable
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made queries of ``layover.plans`` by name."""
-    return _public_functions([module for module in _modules(plans) if module not in (sql, tables)])
+    return public_functions([module for module in _modules(plans) if module not in (sql, tables)])
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output_path: str) -> DataFrame:
@@ -52,7 +52,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output_path: str) -> Da
 
 
 def all_jobs() -> dict[str, Callable]:
-    return _public_functions([*_modules(jobs), counts, flights]) | {"query": query}
+    return public_functions([*_modules(jobs), counts, flights]) | {"query": query}
 
 
 def _parameters(target: Callable) -> Iterator[tuple[str, type, object]]:
@@ -90,11 +90,11 @@ def _arguments(target: Callable, given: argparse.Namespace) -> dict[str, object]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="layover", description="Run a Layover job on Spark.")
     parser.add_argument("--show", type=int, metavar="ROWS", help="print the first rows of the result")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((offered or all_jobs()).items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name.replace("_", "-"), help=about.splitlines()[0], description=about
@@ -104,8 +104,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    given = build_parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    offered: Mapping[str, Callable] | None = None,
+) -> None:
+    given = build_parser(offered).parse_args(argv)
     spark = spark or build_session(f"layover {given.job.__name__}")
     result = given.job(spark, **_arguments(given.job, given))
     if given.show and result is not None:
