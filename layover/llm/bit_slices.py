@@ -122,7 +122,9 @@ def _block_number(rows: DataFrame, rows_per_block: int) -> tuple[Column, int]:
     return F.pmod(F.xxhash64(F.monotonically_increasing_id()), blocks), blocks
 
 
-def build_index(vectors: DataFrame, scale: float, block_rows: int = 16_384) -> DataFrame:
+def build_index(
+    vectors: DataFrame, scale: float, block_rows: int = 16_384, path: str | None = None
+) -> DataFrame:
     """The index of all usable vectors (see ``quantised``), as a table with one row per block."""
 
     def slice_block(block: pa.Table) -> pa.Table:
@@ -137,7 +139,8 @@ def build_index(vectors: DataFrame, scale: float, block_rows: int = 16_384) -> D
 
     rows = settled(quantised(vectors, scale))
     number, _ = _block_number(rows, block_rows)
-    return settled(rows.withColumn("block", number).groupBy("block").applyInArrow(slice_block, BLOCKS))
+    blocks = rows.withColumn("block", number).groupBy("block").applyInArrow(slice_block, BLOCKS)
+    return settled(blocks.withColumn("scale", F.lit(float(scale))), path)
 
 
 def _best_in_block(block: dict, query_ids: np.ndarray, levels: pa.Array, k: int) -> pa.Table:
@@ -156,7 +159,7 @@ def _best_in_block(block: dict, query_ids: np.ndarray, levels: pa.Array, k: int)
 
 
 def search(
-    index: DataFrame, queries: DataFrame, scale: float, k: int, skip_own: bool = True, block_queries: int = 1024
+    index: DataFrame, queries: DataFrame, k: int, skip_own: bool = True, block_queries: int = 1024
 ) -> DataFrame:
     """The k rows of the index with the highest integer inner product for each query vector.
 
@@ -168,9 +171,9 @@ def search(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    blocks, scale = index.agg(F.zeroifnull(F.max("block")) + 1, F.zeroifnull(F.max("scale"))).first()
     asked = settled(quantised(queries, scale).distinct())
     number, query_blocks = _block_number(asked, block_queries)
-    blocks = (index.agg(F.max("block")).first()[0] or 0) + 1
 
     def all_of(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))

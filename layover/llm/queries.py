@@ -44,7 +44,7 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest quantised inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
     index = bit_slices.build_index(vectors, QUANTISATION_SCALE)
-    return bit_slices.search(index, vectors.where(F.col("vec_id") % 20 == 0), QUANTISATION_SCALE, k=20)
+    return bit_slices.search(index, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
 TOP_INNER_PRODUCTS_SQL = """

@@ -11,12 +11,10 @@ from layover.filesystem import Folder
 from layover.plans.tables import table_path
 from layover.workspace import scratch_path, stored
 
-WHILE_WRITING = {
-    # The shuffle files that led to a written table are of no further use.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Batches of long texts are held several times over, outside the executors' heaps.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+# Batches of long texts are held several times over, outside the executors' heaps.
+BATCH_SETTING, SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+# The shuffle files that led to a written table are of no further use.
+WHILE_WRITING = {BATCH_SETTING: SMALL_BATCH, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # A file below this size is usually one row group, which only one task can read.
 SMALL_FILE_BYTES = 64 << 20
 
@@ -35,6 +33,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if size <= SMALL_FILE_BYTES else scan
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches from now on, unless the session has chosen a size."""
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, SMALL_BATCH))
+
+
 def settled(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to the shared folder and return that table, which no lost executor can harm."""
     settings = rows.sparkSession.conf

@@ -33,7 +33,7 @@ def best_by_brute_force(rows, asked, scale, k):
 def test_the_best_rows_match_brute_force_across_blocks(spark, scale, dimensions):
     rows = list(enumerate(np.random.default_rng(1).standard_normal((400, dimensions)).tolist(), -20))
     index = build_index(table(spark, rows, VECTORS), scale, block_rows=150)
-    found = search(index, table(spark, rows[::20], VECTORS), scale, k=7, block_queries=8)
+    found = search(index, table(spark, rows[::20], VECTORS), k=7, block_queries=8)
     assert unordered(found) == unordered(best_by_brute_force(rows, rows[::20], scale, 7))
 
 
@@ -41,14 +41,14 @@ def test_odd_vectors_are_searched_or_left_out(spark):
     rows = [(1, [0.0, 0.0, 0.0]), (2, [1.0, -1.0, 0.5]), (2, [1.0, -1.0, 0.5]), (3, [-0.01]), (4, []), (5, [2.0] * 4)]
     left_out = [*enumerate([*UNUSABLE, [1e30, 0.0, 0.0]], 10), (None, [1.0, 1.0, 1.0])]
     vectors = with_clashes(table(spark, rows + left_out, VECTORS))
-    found = search(build_index(vectors, 64, block_rows=2), vectors, 64, k=20)
+    found = search(build_index(vectors, 64, block_rows=2), vectors, k=20)
     assert unordered(found) == unordered(best_by_brute_force(rows, dict(rows).items(), 64, 20))
 
 
 def test_an_empty_side_gives_no_rows(spark):
     none, one = table(spark, [], VECTORS), table(spark, [(1, [1.0])], VECTORS)
-    assert search(build_index(none, 64), one, 64, k=3).collect() == []
-    assert search(build_index(one, 64), none, 64, k=3).collect() == []
+    assert search(build_index(none, 64), one, k=3).collect() == []
+    assert search(build_index(one, 64), none, k=3).collect() == []
 
 
 def test_the_top_inner_products_match_their_sql(spark, standard_tables):
