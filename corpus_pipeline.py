@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.llm import language, mixing, queries, repeats, simhash
-from layover.llm.tables import read_table, settled, spread
+from layover.llm.tables import prefer_small_batches, read_table, settled, spread
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,6 +19,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null, empty and letterless texts go. A row without ``lang`` is judged like any other.
     """
+    prefer_small_batches(spark)
     return language.keep_identified(spread(docs), language.train_language_model(docs))
 
 
@@ -31,9 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the passages that occur twice, drop the texts that had nothing else, and count
     ``n_chars`` anew. Null and empty texts stay."""
-    return repeats.remove_repeats(spread(docs), queries.REPEAT_BYTES).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+    prefer_small_batches(spark)
+    shortened = repeats.remove_repeats(spread(docs), queries.REPEAT_BYTES)
+    return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
