@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -44,21 +45,25 @@ class Folder:
         paths = [item.getPath().toString() for item in self._glob(pattern)]
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def first_data_file(self) -> str:
-        """The name of one file that Spark would read at this path, which may be a glob; else ""."""
+    def first_data_bytes(self, count: int) -> bytes:
+        """How one file that Spark would read at this path begins. The path may be a glob."""
 
-        def names_under(status) -> Iterator[str]:
+        def files_under(status) -> Iterator:
             if not status.isDirectory():
-                yield status.getPath().getName()
+                yield status
                 return
             children = self._system.listStatusIterator(status.getPath())
             while children.hasNext():
                 child = children.next()
                 if not child.getPath().getName().startswith(("_", ".")):
-                    yield from names_under(child)
+                    yield from files_under(child)
 
         matches = self._system.globStatus(self._at("")) or []
-        return next((name for status in matches for name in names_under(status)), "")
+        first = next((file for status in matches for file in files_under(status) if file.getLen()), None)
+        if first is None:
+            return b""
+        with closing(self._system.open(first.getPath())) as stream:
+            return bytes(stream.readNBytes(count))
 
     def size(self, name: str) -> int:
         return self._system.getFileStatus(self._at(name)).getLen()

@@ -38,11 +38,11 @@ def integer_fields(
 ) -> Column:
     """A struct with a line's integer fields, each as ``to_int`` reads it, but several times faster.
 
-    Spark's CSV parser differs only in taking digits of other scripts, and NUL as a quote, so those
-    are spoiled first. The struct's text fields are therefore not for use.
+    Spark's CSV parser differs only in taking digits of other scripts, NUL as a quote and U+FEFF as
+    a byte order mark, so those are spoiled first. The struct's text fields are therefore not for use.
     """
     is_plain = (F.length(line) == F.octet_length(line)) & ~line.contains("\0")
-    plain = F.when(is_plain, line).otherwise(F.regexp_replace(line, r"[\x00\p{Nd}&&[^0-9]]", "x"))
+    plain = F.when(is_plain, line).otherwise(F.regexp_replace(line, r"[\x00﻿\p{Nd}&&[^0-9]]", "x"))
     types = {name: kind if kind in INTEGER_TYPES else "string" for name, kind in layout.items()}
     return F.from_csv(plain, ddl(types), {"sep": separator, "quote": "", "nullValue": missing})
 

@@ -26,7 +26,7 @@ class BadRecordError(Exception):
 
 def text_to_xml(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Convert flight CSV files to XML delay records, each keyed by its line's byte offset."""
-    lines = read_lines_with_offsets(spark, input_path)
+    lines = read_lines_with_offsets(spark, input_path, keep_mark=False)
     records = parse_delay_records(lines, keep=["byte_offset"])
     xml_files.write_delay_xml(records, "byte_offset", output_path)
     as_written = {**DELAY_RECORD, "flight_month": "string", "day_of_month": "string"}

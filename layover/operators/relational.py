@@ -64,10 +64,17 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def any_match(rows: DataFrame, keys: Sequence[str], predicate: Column) -> DataFrame:
-    """Whether any row of each group passes. A null result does not pass."""
+def any_match(rows: DataFrame, keys: Sequence[str], predicate: Column, **totals: Column) -> DataFrame:
+    """Whether any row of each group passes, after any named aggregates. A null result does not pass."""
     passes = F.coalesce(predicate, F.lit(False))
-    return rows.groupBy(*keys).agg(F.bool_or(passes).alias("has_match"))
+    named_totals = [column.alias(name) for name, column in totals.items()]
+    return rows.groupBy(*keys).agg(*named_totals, F.bool_or(passes).alias("has_match"))
+
+
+def digest(rows: DataFrame) -> str:
+    """A short text that tells whether rows are the same as before, in whatever order."""
+    count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38)"))).first()
+    return f"{count}:{checksum}"
 
 
 def latest_per_key(

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# How the header of each kind of file begins, as a regular expression.
-HEADER_STARTS = {
+# The header of each kind of file, as a regular expression. Of flights only the first field is fixed.
+HEADERS = {
     "flights": r"(?i)year(,|\z)",
-    "airports": '"iata","airport"',
-    "carriers": "Code,Description",
+    "airports": r'"iata","airport","city","state","country","lat","long"\s*\z',
+    "carriers": r"Code,Description\s*\z",
 }
 
 
 def is_header(line: Column, kind: str) -> Column:
-    return line.rlike(rf"\A{HEADER_STARTS[kind]}")
+    return line.rlike(rf"\A{HEADERS[kind]}")
 
 
 def drop_headers(lines: DataFrame, kind: str) -> DataFrame:

@@ -1,47 +1,48 @@
-"""Text with the byte offset of every record. Only Hadoop's reader, an RDD, reports those."""
+"""Text with the byte offset of every record. In a compressed file, the unpacked bytes count."""
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterable, Iterator
+import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.functions.strings import base_name
 from layover.operators.ordering import with_sum_before
+from layover.sources.hadoop_files import read_text_records
 from layover.sources.tables import is_table
-from layover.sources.text import BYTE_ORDER_MARK, read_numbered_lines
+from layover.sources.text import BYTE_ORDER_MARK, name_below, read_numbered_lines, unless_parquet
 from layover.workspace import stored
 
 MARK_BYTES = len(BYTE_ORDER_MARK.encode())
 COMPRESSED_NAME = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
+# Hadoop can split a bzip2 file, but then cannot tell where in the unpacked text a part begins.
+UNSPLIT = {"mapreduce.input.fileinputformat.split.minsize": str(2**62)}
 
 
-def _with_next_offset(records: Iterable[tuple[int, str]]) -> Iterator[tuple[int, str, int | None]]:
-    for (offset, text), (following, _) in itertools.pairwise(itertools.chain(records, [(None, "")])):
-        yield offset, text, following
+def _compressions(spark: SparkSession, path: str) -> set[str]:
+    return {ending for uri in spark.read.text(path).inputFiles() for ending in re.findall(COMPRESSED_NAME, uri)}
 
 
-def _scan(spark: SparkSession, path: str, settings: dict[str, str]) -> DataFrame:
-    """The records of text files, in one pass and without a shuffle."""
-    records = spark.sparkContext.newAPIHadoopFile(
-        path,
-        "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
-        "org.apache.hadoop.io.LongWritable",
-        "org.apache.hadoop.io.Text",
-        conf=settings,
-    )
-    schema = "byte_offset long, line string, next_offset long"
-    rows = spark.createDataFrame(records.mapPartitions(_with_next_offset), schema, verifySchema=False)
-    located = rows.withColumn("path", F.input_file_name())
-    return located.withColumn("file_name", base_name(F.col("path")))
+def _scan(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """The records of text files with their ``path``, in one pass and without a shuffle."""
+    settings = {"textinputformat.record.delimiter": separator} if separator else {}
+    if "bz2" in _compressions(spark, path):
+        settings |= UNSPLIT
+    records = read_text_records(spark, path, settings).withColumn("path", F.input_file_name())
+    return records.withColumn("line", unless_parquet(F.col("line")))
 
 
-def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
+def _following(offsets: pa.Array) -> pa.Array:
+    return pa.concat_arrays([offsets[1:], pa.nulls(1, offsets.type)])
+
+
+def read_lines_with_offsets(spark: SparkSession, path: str, keep_mark: bool = True) -> DataFrame:
     """``file_name``, ``byte_offset`` and ``line`` for every line.
 
-    The lines of a table are taken in ``line_id`` order, each ended by one LF.
+    The lines of a table are taken in ``line_id`` order, each ended by one LF. With ``keep_mark``,
+    a file's byte order mark is part of its first line, so that the lengths add up to the offsets.
     """
     line = F.col("line")
     if is_table(spark, path):
@@ -49,22 +50,34 @@ def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
         length = F.octet_length(line) + 1
         lines = with_sum_before(lines, ["file_name"], ["line_id"], "byte_offset", length)
         return lines.select("file_name", "byte_offset", "line")
-    # The reader drops a byte order mark, but counts it. It is put back so that lengths add up.
-    only_line_end = F.when(~F.col("path").rlike(COMPRESSED_NAME), F.input_file_block_length())
-    unseen_bytes = F.coalesce("next_offset", only_line_end) - F.octet_length(line)
-    has_mark = (F.col("byte_offset") == 0) & (unseen_bytes >= MARK_BYTES)
-    text = F.when(has_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
-    return _scan(spark, path, {}).select("file_name", "byte_offset", text.alias("line"))
+    lines = _scan(spark, path)
+    if keep_mark:
+        # The reader drops the mark but counts it, so it shows in the offset of the second line.
+        # Only the offsets go to Python for that.
+        block_end = F.when(~F.col("path").rlike(COMPRESSED_NAME), F.input_file_block_length())
+        lines = lines.withColumn("block_end", F.when(F.col("byte_offset") == 0, block_end))
+        end = F.coalesce(F.arrow_udf(_following, "long")("byte_offset"), "block_end")
+        has_mark = (F.col("byte_offset") == 0) & (end - F.octet_length(line) >= MARK_BYTES)
+        line = F.when(has_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+    return lines.select(base_name(F.col("path")).alias("file_name"), "byte_offset", line.alias("line"))
+
+
+def _text_lengths(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """For each ``path``, a ``length`` that is at most that of its text, and includes its last separator."""
+    if not _compressions(spark, path):
+        return spark.read.format("binaryFile").load(path).select("path", "length")
+    # Only unpacking tells. A reader hides a separator at the very end, so this one cuts elsewhere.
+    end = F.col("byte_offset") + F.octet_length("line")
+    return _scan(spark, path, separator[:-1]).groupBy("path").agg(F.max(end).alias("length"))
 
 
 def read_pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Files cut at a separator, so that even one file is read by many tasks.
+    """Files cut at a separator of several characters, so that even one file is read by many tasks.
 
-    A row has ``file_name``, ``byte_offset``, the piece as ``line``, and whether it ``is_closed``
-    by a separator, which only a file's last piece may not be.
+    A row has ``file_name`` (see ``name_below``), ``byte_offset``, the piece as ``line``, and whether
+    it ``is_closed`` by a separator, which only a file's last piece may not be.
     """
-    pieces = _scan(spark, path, {"textinputformat.record.delimiter": separator})
-    sizes = stored(spark.read.format("binaryFile").load(path).select("path", "length"))
     end = F.col("byte_offset") + F.octet_length("line") + len(separator.encode())
-    is_closed = (end <= F.col("length")).alias("is_closed")
-    return pieces.join(sizes, "path").select("file_name", "byte_offset", "line", is_closed)
+    pieces = _scan(spark, path, separator).join(stored(_text_lengths(spark, path, separator)), "path")
+    name = name_below(spark, path, F.col("path")).alias("file_name")
+    return pieces.select(name, "byte_offset", "line", (end <= F.col("length")).alias("is_closed"))

@@ -1,4 +1,4 @@
-"""Delay records as Hadoop SequenceFiles, which Spark reaches only through RDDs.
+"""Delay records as Hadoop SequenceFiles.
 
 Keys and values are ``Text``, so no custom class is needed to read them. A value is a JSON array of
 the record's nine fields as strings; unlike comma-separated text it can hold any code.
@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.schemas import DELAY_RECORD
+from layover.sources.hadoop_files import read_sequence, write_sequence
 
-OUTPUT_FORMAT = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
-TEXT = "org.apache.hadoop.io.Text"
 CODECS = {
     "deflate": "org.apache.hadoop.io.compress.DefaultCodec",
     "gzip": "org.apache.hadoop.io.compress.GzipCodec",
@@ -28,18 +27,12 @@ def write_delay_sequence(
     if compression and compression not in CODECS:
         raise ValueError(f"compression must be one of {', '.join(CODECS)}, not {compression}")
     value = F.to_json(F.array(*[F.col(name).cast("string") for name in DELAY_RECORD]))
-    entries = records.select(key.cast("string").alias("key"), value.alias("value"))
-    # The classes are named because Spark cannot infer them where there are no records.
-    entries.rdd.map(tuple).saveAsHadoopFile(
-        path, OUTPUT_FORMAT, TEXT, TEXT, compressionCodecClass=CODECS.get(compression)
-    )
+    write_sequence(records.select(key.cast("string"), value), path, CODECS.get(compression))
 
 
 def read_delay_sequence(spark: SparkSession, path: str) -> DataFrame:
     """The ``key`` and the delay record of every entry."""
-    pairs = spark.sparkContext.sequenceFile(path, minSplits=spark.sparkContext.defaultParallelism)
-    entries = spark.createDataFrame(pairs, "key string, value string", verifySchema=False)
-    decoded = entries.select("key", F.from_json("value", "array<string>").alias("fields"))
+    decoded = read_sequence(spark, path).select("key", F.from_json("value", "array<string>").alias("fields"))
     record = [
         F.col("fields")[position].cast(kind).alias(name)
         for position, (name, kind) in enumerate(DELAY_RECORD.items())

@@ -8,16 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.filesystem import Folder
+from layover.operators.relational import digest
 from layover.schemas import Layout
 from layover.sources.quarantine import only_valid
 from layover.sources.versions import Versions
 
+# How every Parquet file begins: its magic number, and the first byte of a header.
+PARQUET_START = "PAR1\x15"
+
 
 def is_table(spark: SparkSession, path: str) -> bool:
-    """Whether a path names Parquet data, by its own ending or by that of the files in it."""
+    """Whether a path names Parquet data, by its own ending or by the content of a file in it."""
     if path.rstrip("/").endswith(".parquet"):
         return True
-    return Folder(spark, path).first_data_file().endswith(".parquet")
+    return Folder(spark, path).first_data_bytes(len(PARQUET_START)) == PARQUET_START.encode()
+
+
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A value that changes with the name, size or time of any file at a path. No file is read."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return digest(files.select("path", "length", "modificationTime"))
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from layover.filesystem import Folder
 from layover.functions.strings import base_name
 from layover.operators.ordering import ROW, SLICE, with_position
 from layover.schemas import LINE_TABLE, ddl
-from layover.sources.tables import is_table, read_table
+from layover.sources.tables import PARQUET_START, is_table, read_table
 from layover.workspace import checkpointed, stored
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -19,9 +21,27 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 TASK_ROW_BITS = 33
 
 
+def percent_decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def file_name_of(uri: Column) -> Column:
     """The plain name of a file, given the percent-encoded URI by which Spark knows it."""
-    return F.url_decode(F.replace(base_name(uri), F.lit("+"), F.lit("%2B")))
+    return percent_decoded(base_name(uri))
+
+
+def name_below(spark: SparkSession, path: str, uri: Column) -> Column:
+    """A name that tells a file from all others at an input path: its plain name, and if the path
+    is a glob, before that its folders from the first wildcard on."""
+    fixed = Folder(spark, re.sub(r"[^/]*[*?\[{].*", "", path) or ".")
+    depth = urlsplit(fixed.uri()).path.rstrip("/").count("/")
+    return F.regexp_replace(uri, f"^[^/]*(?://[^/]*)?(?:/[^/]+){{0,{depth}}}/", "")
+
+
+def unless_parquet(line: Column) -> Column:
+    """A line that was read as text. If it is the start of a Parquet file, the job fails."""
+    refusal = F.raise_error("a Parquet file lies among the files that are read as text")
+    return F.when(line.startswith(PARQUET_START), refusal).otherwise(line)
 
 
 def _row_in_task() -> Column:
@@ -42,7 +62,7 @@ def scan_blocks(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("_metadata.file_block_start").alias(SLICE),
         F.monotonically_increasing_id().alias(ROW),
-        F.col("value").alias("line"),
+        unless_parquet(F.col("value")).alias("line"),
     )
 
 

@@ -13,7 +13,7 @@ from layover.functions.strings import trimmed, zero_padded
 from layover.schemas import DELAY_RECORD, ROUTE_COLUMNS, Layout, ddl
 from layover.sources.offsets import read_pieces
 from layover.sources.tables import is_table, read_table
-from layover.sources.text import file_name_of
+from layover.sources.text import name_below, percent_decoded
 from layover.workspace import on_all_cores
 
 ROOT_TAG, RECORD_TAG = "recs", "rec"
@@ -138,4 +138,4 @@ def list_documents(spark: SparkSession, path: str) -> DataFrame:
     if is_table(spark, path):
         return read_table(spark, path, DOCUMENT_TABLE).select("file_name")
     uris = spark.createDataFrame(spark.read.text(path).inputFiles(), "string")
-    return uris.select(file_name_of(F.col("value")).alias("file_name"))
+    return uris.select(percent_decoded(name_below(spark, path, F.col("value"))).alias("file_name"))

@@ -51,6 +51,8 @@ def tiny_splits(spark: SparkSession, configure: Callable[[str, object], None]) -
 
 @pytest.fixture(scope="session")
 def standard_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

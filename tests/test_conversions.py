@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import json
 from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from layover.jobs import conversions as jobs
@@ -86,6 +89,34 @@ def test_good_records_are_numbered_per_file_and_bad_ones_set_aside(spark, docume
     assert_rows(spark.read.parquet(quarantine).where("file_name <> 'empty.xml'"), faults)
 
 
+@pytest.mark.parametrize(("ending", "pack"), [("gz", gzip.compress), ("bz2", bz2.compress)])
+def test_compressed_files_give_all_their_records(spark, tmp_path, out, tiny_splits, ending, pack):
+    records = "<recs>" + "".join(xml_record(key=str(number)) for number in range(200))
+    texts = {"whole": f"{records}</recs>", "rootless": records, "cut": records[:-1]}
+    folder = write_files(tmp_path / "in", {f"{name}.{ending}": pack(text.encode()) for name, text in texts.items()})
+    assert_rows(
+        jobs.xml_file_validation(spark, folder, out).drop("total_arr_delay"),
+        [(f"whole.{ending}", 200, 0, True), (f"rootless.{ending}", 200, 0, False), (f"cut.{ending}", 199, 0, False)],
+    )
+
+
+def test_a_file_that_cannot_be_unpacked_fails_the_job(spark, tmp_path, out):
+    folder = write_files(tmp_path / "in", {"a.xml.gz": gzip.compress(xml_record().encode())[:-30]})
+    with pytest.raises(Py4JJavaError, match="EOFException"):
+        jobs.xml_file_validation(spark, folder, out)
+
+
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path, out):
+    write_files(tmp_path / "in put" / "d1", {"a.xml": f"<recs>{xml_record() * 2}</recs>"})
+    write_files(tmp_path / "in put" / "d2", {"a.xml": f"<recs>{xml_record()}<rec>"})
+    pattern = f"{tmp_path}/in put/d*"
+    checked = jobs.xml_file_validation(spark, pattern, out)
+    assert_rows(checked, [("d1/a.xml", 2, 0, True, -4), ("d2/a.xml", 1, 0, False, -2)])
+    converted = jobs.xml_to_sequence(spark, pattern, f"{out}-sequence", f"{out}-bad")
+    assert_rows(converted.select("file_name", "record_number"), [("d1/a.xml", 0), ("d1/a.xml", 1), ("d2/a.xml", 0)])
+    assert_rows(xml_files.list_documents(spark, f"{tmp_path}/in put/d1/a.xml"), [("a.xml",)])
+
+
 def test_a_strict_conversion_fails_before_it_writes(spark, tmp_path, out):
     folder = write_files(tmp_path / "in", DOCUMENTS)
     with pytest.raises(jobs.BadRecordError, match="mixed"):

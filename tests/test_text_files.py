@@ -2,13 +2,16 @@ from __future__ import annotations
 
 import gzip
 import itertools
+from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from layover.jobs import text as jobs
 from layover.sources import delimited, masters, offsets, text
-from tests.builders import lines_in, write_files
+from layover.sources.flights import classify_lines
+from layover.sources.tables import is_table
+from tests.builders import flight_line, frame, lines_in, write_files, write_table
 from tests.comparison import assert_rows
 
 MARK = text.BYTE_ORDER_MARK
@@ -55,6 +58,14 @@ def test_a_folder_of_parquet_files_is_a_table_whatever_its_name(spark, out):
         assert_rows(text.read_lines(spark, path), [("a.txt", "text")])
 
 
+def test_parquet_is_told_by_its_content_and_never_read_as_text(spark, tmp_path):
+    table = write_table(tmp_path, "lines", {"line": "string"}, [("text",)])
+    folder = write_files(tmp_path / "bare", {"000000_0": Path(table).read_bytes(), "empty": ""})
+    assert is_table(spark, folder)
+    with pytest.raises(SparkRuntimeException, match="Parquet file lies among"):
+        text.scan_blocks(spark, folder).collect()
+
+
 def test_a_table_without_the_expected_columns_is_refused(spark, out):
     spark.range(1).write.parquet(out)
     with pytest.raises(AnalysisException, match="`line` cannot be resolved"):
@@ -123,3 +134,13 @@ def test_master_headers_are_dropped_wherever_they_stand(spark, tmp_path):
         masters.read_carriers(spark, write_files(tmp_path / "c", {"c.csv": carriers})),
         [(1, "QQ", "Quick, Inc."), (3, "Code", "Description"), (4, None, None)],
     )
+
+
+def test_a_row_that_only_begins_like_the_header_is_data(spark, tmp_path):
+    airports = masters.read_airports(spark, write_files(tmp_path, {"a.csv": ['"iata","airport","Town",,,1,2']}))
+    assert_rows(airports.select("iata", "airport", "city"), [("iata", "airport", "Town")])
+
+
+def test_a_year_behind_a_byte_order_mark_is_no_integer_in_any_row(spark):
+    lines = frame(spark, {"line": "string"}, [(MARK + flight_line(),)] * 2).coalesce(1)
+    assert_rows(classify_lines(lines).select("line_class"), [("bad_date",)] * 2)
