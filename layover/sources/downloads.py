@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layover.filesystem import Folder
@@ -20,7 +20,8 @@ from layover.workspace import checkpointed, shuffle_partitions
 
 CHUNK_BYTES = 1 << 20
 TIMEOUT_SECONDS = 60
-LONGEST_NAME_BYTES = 255
+# What PyArrow raises for a name that the target's store cannot hold.
+REFUSALS = (OSError, ValueError)
 
 
 class SourceError(Exception):
@@ -47,6 +48,15 @@ def _responds(source: str) -> bool:
     return True
 
 
+def _is_there(system: fs.FileSystem, path: str) -> bool:
+    try:
+        return system.get_file_info(path).type != fs.FileType.NotFound
+    except REFUSALS:
+        # This fails the task if the trouble is with the store, and not with the name.
+        system.get_file_info(path.rpartition("/")[0])
+        return False
+
+
 @dataclass(frozen=True)
 class _Target:
     """The target folder as executors see it, with this run's subfolder for unfinished copies."""
@@ -56,15 +66,17 @@ class _Target:
 
     def holds(self, names: pd.Series) -> pd.Series:
         system, folder = fs.FileSystem.from_uri(self.uri)
-        found = system.get_file_info([f"{folder}/{name}" for name in names])
-        return pd.Series([info.type != fs.FileType.NotFound for info in found], dtype=bool)
+        return pd.Series([_is_there(system, f"{folder}/{name}") for name in names], dtype=bool)
 
     def copy(self, source: str, name: str) -> int | None:
-        """Copy one source and return its size, or None if it fails. The target appears whole."""
+        """Copy one source and return its size, or None if it fails or the store refuses the name.
+
+        The target appears whole or not at all.
+        """
         system, folder = fs.FileSystem.from_uri(self.uri)
         target, partial = f"{folder}/{name}", f"{folder}/{self.incoming}/{uuid.uuid4().hex}"
         # The name was free when the run began, so a file there is from a lost attempt at this task.
-        if system.get_file_info(target).type == fs.FileType.NotFound:
+        if not _is_there(system, target):
             try:
                 with system.open_output_stream(partial, compression=None) as output:
                     for chunk in _chunks(source):
@@ -72,15 +84,14 @@ class _Target:
             except SourceError:
                 system.delete_file(partial)
                 return None
-            system.move(partial, target)
+            try:
+                system.move(partial, target)
+            except REFUSALS:
+                system.delete_file(partial)
+                return None
         return system.get_file_info(target).size
 
 
-def _is_usable(name: Column) -> Column:
-    fits = (F.octet_length(name) <= LONGEST_NAME_BYTES) & ~name.contains("\0")
-    return ~name.isin("", ".", "..") & fits
-
-
 def _spread(lines: DataFrame) -> DataFrame:
     """The list is small beside its transfers, so left to itself Spark would use very few tasks."""
     return lines.repartition(shuffle_partitions(lines.sparkSession), "line_id")
@@ -141,7 +152,7 @@ def fetch_all(manifest: DataFrame, target_path: str) -> DataFrame:
     lines = manifest.where(url != "").select(
         "line_id", url.alias("url"), base_name(url).alias("target_name"), source.alias("source")
     )
-    is_usable = _is_usable(F.col("target_name"))
+    is_usable = ~F.col("target_name").isin("", ".", "..")
 
     folder = Folder(manifest.sparkSession, target_path)
     incoming = f"_incoming-{uuid.uuid4().hex}"
