@@ -10,6 +10,8 @@ from layover.functions.strings import zero_padded
 
 FIRST_YEAR, LAST_YEAR = 1900, 2099
 DAY_MINUTES = 24 * 60
+# A flight of unknown length lands from 4 hours before to 20 hours after it left, by the two clocks.
+ASSUMED_FLIGHT_MINUTES = 8 * 60
 
 
 def real_date(year: Column, month: Column, day: Column) -> Column:
@@ -41,24 +43,40 @@ def clock_text(time: Column) -> Column:
 
 
 def clock_minutes(time: Column) -> Column:
-    """A clock time as minutes since the start of its day."""
-    return quotient(time, 100) * 60 + time % 100
+    """A clock time as minutes since the start of its day; null if there is no such time."""
+    return F.when(time.between(0, 2400) & (time % 100 < 60), quotient(time, 100) * 60 + time % 100)
 
 
-def midnight_shift(earlier: str, later: str) -> Column:
-    """A day's minutes if the clock fell back by more than twelve hours between two events, else 0."""
-    return F.when(F.col(earlier).cast("long") - F.col(later) > 1200, DAY_MINUTES).otherwise(0)
+def day_start() -> Column:
+    """When the flight date began, in minutes since 1970."""
+    return F.unix_date(flight_date()).cast("long") * DAY_MINUTES
+
+
+def _on_nearest_day(clock: Column, expected: Column) -> Column:
+    """The minute at which a clock showed this time, on the day that brings it nearest to another."""
+    return clock + DAY_MINUTES * F.zeroifnull(F.floor((expected - clock) / DAY_MINUTES + 0.5))
 
 
 def departure_minutes() -> Column:
-    """When a flight left, in minutes since its date began. A delay may carry it past midnight."""
-    return clock_minutes(F.col("dep_time").cast("long")) + midnight_shift("sched_dep_time", "dep_time")
+    """When a flight left, in minutes since its date began; negative if it left the evening before.
+
+    The schedule and ``dep_delay`` give the day, and the minute too if ``dep_time`` does not. Only
+    without a delay is the flight taken to have left within twelve hours of its schedule.
+    """
+    scheduled, delay = clock_minutes(F.col("sched_dep_time")), F.col("dep_delay")
+    clock = clock_minutes(F.col("dep_time"))
+    return F.coalesce(_on_nearest_day(clock, scheduled + F.zeroifnull(delay)), scheduled + delay)
 
 
 def arrival_minutes() -> Column:
-    """When a flight landed, in minutes since its date began."""
-    shift = midnight_shift("sched_dep_time", "dep_time") + midnight_shift("dep_time", "arr_time")
-    return clock_minutes(F.col("arr_time").cast("long")) + shift
+    """When a flight landed, in minutes since its date began on the destination's clock.
+
+    The departure and the time under way give the day. They cannot give the minute, as the two
+    airports may lie in different time zones.
+    """
+    left = F.coalesce(departure_minutes(), clock_minutes(F.col("sched_dep_time")))
+    under_way = F.coalesce("elapsed", "sched_elapsed", F.lit(ASSUMED_FLIGHT_MINUTES))
+    return _on_nearest_day(clock_minutes(F.col("arr_time")), left + under_way)
 
 
 def time_key(time: Column) -> Column:

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layover.functions.dates import DAY_MINUTES, arrival_minutes, flight_date
+from layover.functions.dates import DAY_MINUTES, arrival_minutes, day_start, flight_date
 from layover.functions.strings import joined
-from layover.schemas import CALENDAR_COLUMNS, CLOCK_COLUMNS, FLIGHT_KEY, ROUTE_COLUMNS
+from layover.schemas import CLOCK_COLUMNS, DELAY_RECORD, FLIGHT_KEY
 
 # The fields of a flight that alerts depend on.
-FIELDS = (*CALENDAR_COLUMNS, *CLOCK_COLUMNS, *ROUTE_COLUMNS, "flight_num", "arr_delay")
+FIELDS = (*DELAY_RECORD, *CLOCK_COLUMNS, "flight_num", "elapsed", "sched_elapsed")
 # Minutes count from 1970 on the airport's own clock.
 MINUTE_KEY = ("minute", "airport")
 ALERT_SCHEMA = (
@@ -24,8 +24,8 @@ ALERT_SCHEMA = (
 )
 
 
-def _day_start() -> Column:
-    return F.unix_date(flight_date()).cast("long") * DAY_MINUTES
+def landing_minute() -> Column:
+    return day_start() + arrival_minutes()
 
 
 def reported_too_late(lateness_days: int) -> Column:
@@ -33,7 +33,7 @@ def reported_too_late(lateness_days: int) -> Column:
 
     It depends on the row alone, so a replay sets aside the same flights as the live run.
     """
-    deadline = _day_start() + (1 + lateness_days) * DAY_MINUTES
+    deadline = day_start() + (1 + lateness_days) * DAY_MINUTES
     return F.unix_seconds("received_at") > deadline * 60
 
 
@@ -48,18 +48,17 @@ def _per_minute(arrivals: DataFrame, *extra: Column) -> DataFrame:
 
 def delayed_minutes(flights: DataFrame) -> DataFrame:
     """One row per airport and minute with a delayed arrival, which may fall after the flight's date."""
-    minute = _day_start() + arrival_minutes()
     name = joined(FLIGHT_KEY, " ")
-    delayed = flights.where((F.col("arr_delay") > 0) & F.col("arr_time").isNotNull())
+    delayed = flights.where(F.col("arr_delay") > 0)
     return _per_minute(
         delayed.withColumn("flight_date", flight_date()).select(
-            minute.alias("minute"),
+            landing_minute().alias("minute"),
             F.col("dest").alias("airport"),
             name.alias("least"),
             name.alias("greatest"),
             F.col("arr_delay").alias("worst_delay"),
         )
-    ).dropna(subset="airport")
+    ).dropna(subset=MINUTE_KEY)
 
 
 def _combined(known: DataFrame, arrived: DataFrame) -> DataFrame:

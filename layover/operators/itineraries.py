@@ -22,13 +22,14 @@ def busiest_origin(flights: DataFrame) -> str | None:
 
 def _departures(flights: DataFrame) -> DataFrame:
     """One row per date, route and minute in which a flight ``leaves``, with when the first ``lands``."""
-    timed = flights.where(was_flown()).dropna(subset=["origin", "dest", "dep_time", "arr_time"])
-    return timed.groupBy(
+    timed = flights.where(was_flown()).select(
         flight_date().alias("flight_date"),
         F.col("origin").alias("airport"),
         "dest",
         departure_minutes().alias("leaves"),
-    ).agg(F.min(arrival_minutes()).alias("lands"))
+        arrival_minutes().alias("lands"),
+    )
+    return timed.groupBy(*STOP, "dest", "leaves").agg(F.min("lands").alias("lands")).dropna()
 
 
 def _after_landing(boarded: DataFrame) -> DataFrame:

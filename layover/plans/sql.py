@@ -42,6 +42,25 @@ def decimals_sql(count: int, separator: str) -> str:
 
 FLIGHT_DATE = "make_date(flight_year, flight_month, day_of_month)"
 
+
+def timed_sql(flights: str) -> str:
+    """Flights with their ``flight_date``, and the times ``left_at`` and ``landed_at``."""
+
+    def clock(name: str) -> str:
+        return f"CASE WHEN {name} BETWEEN 0 AND 2400 AND {name} % 100 < 60 THEN {name}::BIGINT // 100 * 60 + {name} % 100 END"
+
+    def nearest(minute: str, expected: str) -> str:
+        return f"coalesce({expected} + 720 - (({expected} + 720 - {minute}) % 1440 + 1440) % 1440, {minute})"
+
+    return f"""(
+SELECT *, TRY({FLIGHT_DATE}) AS flight_date, {clock("sched_dep_time")} AS planned,
+    coalesce({nearest(clock("dep_time"), "planned + coalesce(dep_delay, 0)")}, planned + dep_delay) AS leaves,
+    coalesce(leaves, planned) + coalesce(elapsed, sched_elapsed, 480) AS due,
+    flight_date + to_minutes(leaves) AS left_at,
+    flight_date + to_minutes({nearest(clock("arr_time"), "due")}) AS landed_at
+FROM {flights})"""
+
+
 DELAY_RECORD_COLUMNS = """flight_year, flight_month, day_of_month, day_of_week,
     coalesce(arr_delay, 0) AS arr_delay, coalesce(dep_delay, 0) AS dep_delay, origin, dest, carrier"""
 

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 from layover.jobs import reports
 from layover.plans import routes
-from layover.plans.sql import FLIGHT_DATE
+from layover.plans.sql import timed_sql
 from tests.builders import flight_line, write_files
 from tests.comparison import assert_rows, sql_rows
 
@@ -20,21 +20,14 @@ def leg(origin, dest, dep_time, arr_time, **changes):
     return flight_line(origin=origin, dest=dest, **(times | changes))
 
 
-def minutes(time):
-    hours = int(time / 100)
-    return hours * 60 + time - hours * 100
-
-
 def timetables(data_dir):
     sql = f"""
-    SELECT {FLIGHT_DATE}, origin, dest, coalesce(sched_dep_time, dep_time), dep_time, arr_time
-    FROM flights WHERE cancelled IS DISTINCT FROM 1 AND diverted IS DISTINCT FROM 1
-        AND dep_time IS NOT NULL AND arr_time IS NOT NULL"""
+    SELECT flight_date, origin, dest, leaves, date_diff('minute', flight_date, landed_at)
+    FROM {timed_sql("flights")} WHERE cancelled IS DISTINCT FROM 1 AND diverted IS DISTINCT FROM 1
+        AND left_at IS NOT NULL AND landed_at IS NOT NULL"""
     days = defaultdict(lambda: defaultdict(list))
-    for day, origin, dest, planned, left, landed in sql_rows(sql, data_dir):
-        put_off, overnight = planned - left > 1200, left - landed > 1200
-        times = minutes(left) + 1440 * put_off, minutes(landed) + 1440 * (put_off + overnight)
-        days[day][origin].append((dest, *times))
+    for day, origin, *departure in sql_rows(sql, data_dir):
+        days[day][origin].append(departure)
     return days
 
 
