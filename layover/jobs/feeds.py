@@ -63,7 +63,7 @@ def feed_quality_report(spark: SparkSession, input_path: str, output_path: str)
 
 def store_flight_history(spark: SparkSession, flights_path: str, table_path: str) -> None:
     """Start the table that deliveries are merged into, with the last record of each flight."""
-    table = KeyedTable(spark, table_path, FLIGHT_KEY)
+    table = KeyedTable(spark, table_path, FLIGHT_KEY, partition=corrections.history_partition())
     if table.exists():
         raise FileExistsError(f"{table_path} already holds a flight history")
     versions = corrections.history_versions(read_flights_in_order(spark, flights_path).drop("line"))
@@ -96,7 +96,7 @@ def flight_corrections_merge(
         rejected_lines(lines).write.parquet(version)
     latest = corrections.latest_versions(corrections.delivered_versions(lines))
     delivered = stored(latest.withColumn("in_history", F.lit(False)))
-    table = KeyedTable(spark, table_path, FLIGHT_KEY, delivered.schema)
+    table = KeyedTable(spark, table_path, FLIGHT_KEY, delivered.schema, corrections.history_partition())
     rivals = table.with_stored_rows(delivered)
     table.upsert(corrections.latest_versions(rivals, in_history=F.bool_or("in_history")))
     return table.read().withColumn("outcome", corrections.merge_outcome())

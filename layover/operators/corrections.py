@@ -22,6 +22,11 @@ CORRECTABLE = tuple(
 )
 
 
+def history_partition() -> Column:
+    """The month of a version's flight, as the number yyyyMM, by which stored flights are divided."""
+    return F.year("flight_date") * 100 + F.month("flight_date")
+
+
 def history_versions(flights: DataFrame) -> DataFrame:
     """Stored flights as versions, ranked among themselves by ``record_id``."""
     return flights.withColumnRenamed("record_id", "line_id").withColumns(

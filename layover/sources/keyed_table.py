@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from layover.filesystem import Folder
 from layover.operators.relational import latest_per_key
 from layover.sources.versions import Versions
-from layover.workspace import stored
 
-FULL, CHANGES = "full", "changes"
+FULL, CHANGES, PART = "full", "changes", "part"
+HORIZON = "_HORIZON"
 
 
 class KeyedTable:
-    """A full copy, followed by versions that hold only the rows that changed.
+    """Partitions that each have a full copy, followed by versions with only the rows that changed.
 
-    An upsert costs as much as its own rows, not as much as the table. After ``fold_after`` of them
-    the next one also writes a full copy, which keeps reading cheap. Null keys equal one another.
+    ``partition`` is a whole number that the key decides, such as its month. An upsert reads only
+    the partitions that it touches and writes only its own rows. A partition that has had
+    ``fold_after`` changes gets a new full copy with the next. Null keys equal one another.
     """
 
     def __init__(
@@ -29,83 +31,96 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         schema: StructType | None = None,
+        partition: Column | None = None,
         fold_after: int = 32,
     ):
         self._spark = spark
         self._versions = Versions(spark, path)
         self._key = list(key)
         self._schema = schema
+        self._partition = F.lit(0) if partition is None else F.zeroifnull(partition)
         self._fold_after = fold_after
 
-    def _live_versions(self) -> list[tuple[int, str]]:
-        """The newest full copy and the changes after it, oldest first."""
-        live = []
-        for number, path in reversed(self._versions.complete().items()):
-            live.insert(0, (number, path))
-            if Folder(self._spark, path).holds(FULL):
-                break
-        return live
+    def _folders(self, version: str, kind: str) -> dict[int, str]:
+        found = Folder(self._spark, version).find(f"{kind}/{PART}=*")
+        return {int(name.rpartition("=")[2]): f"{version}/{name}" for name in found}
+
+    def _live(self) -> dict[int, list[str]]:
+        """For each partition, the folder that holds its base and then those of its later changes."""
+        live, horizon = defaultdict(list), self.horizon()
+        for version in self._versions.complete().values():
+            for number, folder in self._folders(version, CHANGES).items():
+                live[number].append(folder)
+            live |= {number: [folder] for number, folder in self._folders(version, FULL).items()}
+        return {number: folders for number, folders in live.items() if horizon is None or number >= horizon}
 
     def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         keys = others.select(F.struct(*self._key).alias("_key"))
         return rows.join(keys, F.struct(*self._key) == F.col("_key"), how)
 
-    def _replace(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._join_keys(rows, changes, "left_anti").unionByName(changes)
+    def _current(self, histories: Collection[list[str]], schema: StructType | None) -> DataFrame:
+        reader = self._spark.read.schema(schema) if schema else self._spark.read
+        bases = reader.parquet(*[folders[0] for folders in histories])
+        depth = max(map(len, histories), default=0)
+        if depth <= 1:
+            return bases
+        later = [folder for folders in histories for folder in folders[1:]]
+        changes = self._spark.read.schema(bases.schema).parquet(*later)
+        if depth > 2:
+            # Paths sort by version number.
+            sourced = changes.select("*", "_metadata.file_path")
+            changes = latest_per_key(sourced, self._key, ["file_path"]).drop("file_path")
+        return self._join_keys(bases, changes, "left_anti").unionByName(changes)
 
-    def _write(self, rows: DataFrame, path: str) -> DataFrame:
-        return stored(rows.sortWithinPartitions(*self._key), path)
+    def _write(self, rows: DataFrame, path: str) -> None:
+        # Rebalancing gathers a quiet partition into one file and spreads a busy one over many tasks.
+        dealt = rows.withColumn(PART, self._partition).hint("rebalance", PART)
+        dealt.sortWithinPartitions(PART, *self._key).write.partitionBy(PART).parquet(path)
 
     def exists(self) -> bool:
-        return any(Folder(self._spark, path).holds(FULL) for _, path in self._live_versions()[:1])
+        newest = list(self._versions.complete().values())[-1:]
+        return any(Folder(self._spark, path).holds(kind) for path in newest for kind in (FULL, CHANGES))
 
-    def read(self) -> DataFrame:
-        """The current row of every key. A table without a version needs a declared schema."""
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        paths = [path for _, path in self._live_versions()]
-        full = reader.parquet(*[f"{path}/{FULL}" for path in paths[:1]])
-        if len(paths) <= 1:
-            return full
-        changes = self._spark.read.schema(full.schema).parquet(
-            *[f"{path}/{CHANGES}" for path in paths[1:]]
-        )
-        if len(paths) > 2:
-            # Paths sort by version number.
-            sourced = changes.select("*", "_metadata.file_path")
-            changes = latest_per_key(sourced, self._key, ["file_path"]).drop("file_path")
-        return self._replace(full, changes)
+    def horizon(self) -> int | None:
+        """The first partition that is still kept, if older ones were ever given up."""
+        newest = [Folder(self._spark, path) for path in list(self._versions.complete().values())[-1:]]
+        return next((int(folder.read_text(HORIZON)) for folder in newest if folder.holds(HORIZON)), None)
 
-    def stored_near(self, rows: DataFrame, margin: int | None = None) -> DataFrame:
-        """The current rows whose first key column lies within the range that the given rows span.
+    def read(self) -> DataFrame:
+        """The current row of every key. A table without rows needs a declared schema."""
+        return self._current(self._live().values(), self._schema)
 
-        Files are sorted by key, so those outside the range are skipped.
-        """
-        if not self.exists():
-            return rows.limit(0)
-        lead = F.col(self._key[0])
-        span = (lead - margin, lead + margin) if margin else (lead, lead)
-        low, high = rows.agg(F.min(span[0]), F.max(span[1])).first()
-        return self.read().where(lead.between(low, high) | lead.isNull())
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions that the given rows fall into. No others are opened."""
+        live = self._live()
+        touched = rows.agg(F.collect_set(self._partition)).first()[0] if len(live) > 1 else live
+        return self._current([live[number] for number in touched if number in live], rows.schema)
 
     def with_stored_rows(self, rows: DataFrame) -> DataFrame:
         """The given rows together with the current rows that have the same keys."""
-        return rows.unionByName(self._join_keys(self.stored_near(rows), rows, "left_semi"))
+        return rows.unionByName(self._join_keys(self.read_beside(rows), rows, "left_semi"))
 
-    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
+    def upsert(self, changes: DataFrame, version: int | None = None, horizon: int | None = None) -> None:
         """Insert or replace rows, given at most one per key. Either all take effect or none.
 
-        A stream passes its batch number as ``version``, so that a repeated batch is ignored.
+        A stream passes its batch number as ``version``, so that a repeated batch is ignored. The
+        partitions before a ``horizon`` are given up for good.
         """
         if version is not None and self._versions.has(version):
             return
-        live = self._live_versions()
-        if live and not Folder(self._spark, live[0][1]).holds(FULL):
-            raise ValueError(f"{live[0][1]} is not a version of a keyed table")
-        folds = len(live) > self._fold_after
+        exists, live = self.exists(), self._live()
+        if self._versions.complete() and not exists:
+            raise ValueError(f"{self._versions.latest()} is not a version of a keyed table")
+        before = self.horizon()
+        horizon = max((number for number in (horizon, before) if number is not None), default=None)
         with self._versions.writing(version) as path:
-            written = self._write(changes, f"{path}/{CHANGES if live else FULL}")
-            if folds:
-                self._write(self._replace(self.read(), written), f"{path}/{FULL}")
-        if folds:
-            # The copy that was just folded stays, as readers may still be using it.
-            self._versions.release_before(live[0][0])
+            self._write(changes, f"{path}/{CHANGES if exists else FULL}")
+            changed = [[*live.get(number, []), new] for number, new in self._folders(path, CHANGES).items()]
+            if folded := [folders for folders in changed if len(folders) > self._fold_after + 1]:
+                self._write(self._current(folded, changes.schema), f"{path}/{FULL}")
+            if horizon is not None:
+                Folder(self._spark, path).write_text(HORIZON, str(horizon))
+        if folded or horizon != before:
+            # What was current until now stays, as readers may still be using it.
+            in_use = {folder.rsplit("/", 2)[0] for folders in live.values() for folder in folders}
+            self._versions.release_except({path, *in_use})

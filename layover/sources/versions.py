@@ -7,8 +7,9 @@ meets its own half-written files.
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -16,7 +17,11 @@ from pyspark.sql import SparkSession
 from layover.filesystem import Folder
 
 ANY_VERSION = f"v{'[0-9]' * 10}-*"
-COMPLETE = "_COMPLETE"
+COMPLETE, SETTINGS = "_COMPLETE", "_SETTINGS"
+
+
+class StaleStateError(Exception):
+    """Saved progress belongs to another input or other parameters."""
 
 
 class Versions:
@@ -55,7 +60,23 @@ class Versions:
         self._root.write_text(f"{name}/{COMPLETE}", "")
         self._written_here[number] = name
 
+    def claim(self, **settings: object) -> None:
+        """Record what the versions here are made from, or refuse to go on from others' versions."""
+        wanted = json.dumps(settings, sort_keys=True)
+        if not self.complete():
+            self._root.write_text(SETTINGS, wanted, exists_ok=True)
+            return
+        saved = self._root.read_text(SETTINGS) if self._root.holds(SETTINGS) else "something else"
+        if saved != wanted:
+            raise StaleStateError(f"{self._root.path} was made from {saved}, not from {wanted}")
+
+    def release_except(self, paths: Collection[str]) -> None:
+        """Remove the other versions that this object wrote. Those of other runs are left alone."""
+        for number, name in list(self._written_here.items()):
+            if f"{self._root.path}/{name}" not in paths:
+                self._root.discard(self._written_here.pop(number))
+
     def release_before(self, number: int) -> None:
-        """Remove the older versions that this object wrote. Those of other runs are left alone."""
+        """Remove the older versions that this object wrote."""
         for older in [written for written in self._written_here if written < number]:
             self._root.discard(self._written_here.pop(older))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layover.functions.dates import DAY_MINUTES
 from layover.operators import alerts, arrivals, corrections
 from layover.operators.flights import delay_records, with_status
 from layover.operators.punctuality import monthly_punctuality
@@ -64,11 +65,11 @@ def stream_flight_upsert(
 
     lines = running.stream_lines(spark, input_path, pace)
     schema = latest_of(running.empty_batch(lines)).schema
-    table = KeyedTable(spark, f"{output_path}/flights", FLIGHT_KEY, schema)
+    table = KeyedTable(spark, f"{output_path}/flights", FLIGHT_KEY, schema, corrections.history_partition())
     quarantine = Versions(spark, f"{output_path}/rejected")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        running.write_once(rejected_lines(running.with_line_ids(batch)), quarantine, batch_id)
+        running.write_if_any(rejected_lines(running.with_line_ids(batch)), quarantine, batch_id)
         with cached(latest_of(batch)) as arrived:
             table.upsert(latest(table.with_stored_rows(arrived)), batch_id)
 
@@ -115,22 +116,37 @@ def stream_delay_alerts(
     """Raise an alert as soon as two flights are known to have arrived late in quick succession.
 
     Each batch adds its alerts to the subfolder alerts. Flights that were reported more than the
-    allowed days after their date go to too_late instead of raising a stale alert.
+    allowed days after their date go to too_late instead of raising a stale alert. A file may be
+    overtaken by newer ones for as many days again. Older arrivals are forgotten, which keeps the
+    state flat, and a flight that landed among them goes to too_late as well.
     """
     raised, too_late = (Versions(spark, f"{output_path}/{name}") for name in ("alerts", "too_late"))
-    seen = KeyedTable(spark, f"{output_path}/arrivals", alerts.MINUTE_KEY)
+    progress = Versions(spark, f"{output_path}/arrivals")
+    progress.claim(gap_minutes=gap_minutes, lateness_days=lateness_days)
+    period = max(lateness_days * DAY_MINUTES, gap_minutes, DAY_MINUTES)
+    remembered = (2 * lateness_days + 2) * DAY_MINUTES + gap_minutes
+    minute = F.col("minute")
+    seen = KeyedTable(spark, f"{output_path}/arrivals", alerts.MINUTE_KEY, partition=F.floor(minute / period))
     lines = running.stream_lines(spark, input_path, pace)
     flights = parse_flights(lines, alerts.FIELDS, keep=["file_name", "received_at", "line"])
-    is_stale = alerts.reported_too_late(lateness_days)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stale = batch.where(is_stale).select("file_name", "received_at", "line")
-        running.write_once(stale, too_late, batch_id)
-        with cached(alerts.delayed_minutes(batch.where(~is_stale))) as arrived:
-            known = seen.stored_near(arrived, gap_minutes)
-            running.write_once(alerts.new_alerts(known, arrived, gap_minutes), raised, batch_id)
+        if progress.has(batch_id):
+            return
+        is_stale = alerts.reported_too_late(lateness_days)
+        if (horizon := seen.horizon()) is not None:
+            is_stale |= alerts.landing_minute() - gap_minutes < horizon * period
+        is_stale = F.coalesce(is_stale, F.lit(False))
+        with cached(batch), cached(alerts.delayed_minutes(batch.where(~is_stale))) as arrived:
+            stale = batch.where(is_stale).select("file_name", "received_at", "line")
+            running.write_if_any(stale, too_late, batch_id)
+            around = F.explode(F.array(minute - gap_minutes, minute, minute + gap_minutes))
+            known = seen.read_beside(arrived.withColumn("minute", around))
+            running.write_if_any(alerts.new_alerts(known, arrived, gap_minutes), raised, batch_id)
+            now = F.min(F.unix_seconds("received_at")) / 60
+            horizon = batch.agg(F.floor((now - remembered) / period)).first()[0]
             # This comes last, so that a batch which is run again finds the same known arrivals.
-            seen.upsert(alerts.updated_minutes(known, arrived), batch_id)
+            seen.upsert(alerts.updated_minutes(known, arrived), batch_id, horizon)
 
     running.run_batches(flights, handle, output_path, pace)
     return spark.read.schema(alerts.ALERT_SCHEMA).parquet(*raised.complete().values())

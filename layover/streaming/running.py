@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -13,7 +17,7 @@ from pyspark.sql.types import StructType
 from layover.schemas import FLIGHT_TABLE, LINE_TABLE, ddl
 from layover.sources.flights import parse_flights
 from layover.sources.tables import is_table
-from layover.sources.text import file_name_of, place_in_file
+from layover.sources.text import file_name_of, place_in_file, unless_parquet
 from layover.sources.versions import Versions
 from layover.workspace import cached
 
@@ -24,11 +28,16 @@ PROGRESS_FOLDER = "_progress"
 
 @dataclass(frozen=True)
 class Pace:
-    """How many files make a batch, and whether, and how often, to look for more once all are read."""
+    """How many files make a batch, and whether, and how often, to look for more once all are read.
+
+    A stream tells Parquet from text by the files that it finds at its start. Set ``parquet`` to
+    follow an inbox that is still empty; a stream of text fails on a Parquet file.
+    """
 
     files_per_batch: int = 1000
     follow: bool = False
     poll_seconds: int = 10
+    parquet: bool = False
 
 
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
@@ -38,13 +47,13 @@ def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
 
 def stream_lines(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """``file_name``, ``received_at`` and ``line`` of the text or Parquet files in a folder."""
-    if is_table(spark, path):
+    if pace.parquet or is_table(spark, path):
         return _reader(spark, pace).schema(ddl(LINE_TABLE)).parquet(path)
     return _reader(spark, pace).text(path).select(
         file_name_of(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line"),
+        unless_parquet(F.col("value")).alias("line"),
     )
 
 
@@ -60,12 +69,24 @@ def empty_batch(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema)
 
 
+def _counted_on(starts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Number each run of equal values from that value on. Spark has no row counter for streams."""
+    counted = Counter()
+    for batch in starts:
+        runs, numbers = pc.run_end_encode(batch), []
+        for start, size in zip(runs.values.to_pylist(), np.diff(runs.run_ends, prepend=0).tolist()):
+            numbers.append(start + counted[start] + np.arange(size))
+            counted[start] += size
+        yield pa.array(np.concatenate(numbers))
+
+
 def stream_flights(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
-    """``record_id`` and the 29 fields. For CSV files the id is a hash of the file name and line."""
-    if is_table(spark, path):
+    """``record_id`` and the 29 fields. A CSV file's ids start at a hash of its name and rise from there."""
+    if pace.parquet or is_table(spark, path):
         return _reader(spark, pace).schema(ddl(FLIGHT_TABLE)).parquet(path)
-    lines = stream_lines(spark, path, pace).withColumn("record_id", F.xxhash64("file_name", "line"))
-    return parse_flights(lines, keep=["record_id"])
+    start = F.shiftrightunsigned(F.xxhash64("file_name", "received_at"), 2) + F.col("block_start")
+    record_id = F.arrow_udf(_counted_on, "long").asNondeterministic()(start)
+    return parse_flights(stream_lines(spark, path, pace).withColumn("record_id", record_id), keep=["record_id"])
 
 
 def run(writer: DataStreamWriter, output_path: str, pace: Pace) -> None:
@@ -103,6 +124,13 @@ def write_once(rows: DataFrame, versions: Versions, batch_id: int) -> None:
             rows.write.parquet(path)
 
 
+def write_if_any(rows: DataFrame, versions: Versions, batch_id: int) -> None:
+    """As ``write_once``, but a batch without such rows leaves no folder behind."""
+    with cached(rows):
+        if rows.count():
+            write_once(rows, versions, batch_id)
+
+
 def read_newest(spark: SparkSession, versions: Versions, schema: StructType | str) -> DataFrame:
     """The rows of the newest version; none if there is no version yet."""
     return spark.read.schema(schema).parquet(*list(versions.complete().values())[-1:])

@@ -13,12 +13,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from layover.operators.punctuality import monthly_punctuality
+from layover.schemas import FLIGHT_TABLE
 from layover.sources.flights import read_flights
 from layover.sources.keyed_table import CHANGES
 from layover.sources.versions import Versions
-from layover.streaming import counts, flights
+from layover.streaming import counts, flights, running
 from layover.streaming.running import PROGRESS_FOLDER, Pace
-from tests.builders import flight_line, write_files
+from tests.builders import flight, flight_line, numbered_flights, write_files, write_table
 from tests.comparison import assert_rows
 from tests.failures import stopping_before_commit
 
@@ -74,6 +75,23 @@ def test_each_flight_is_routed_exactly_once(spark, inbox, out):
     assert_rows(flights.stream_route_by_status(*run).select("status", "arr_delay"), expected)
 
 
+def test_equal_lines_get_ids_of_their_own_in_the_order_of_their_file(spark, inbox, out, tiny_splits):
+    for name in ("a.csv", "b.csv"):
+        deliver(inbox, name, [flight_line(origin=name, arr_delay=number // 2) for number in range(20)])
+    records = sorted(flights.stream_route_by_status(spark, inbox, out).select("record_id", "arr_delay").collect())
+    assert len(dict(records)) == 40
+    assert [delay for _, delay in records] == [number // 2 for number in range(20)] * 2
+
+
+def test_a_stream_begun_on_an_empty_inbox_never_takes_parquet_for_text(spark, inbox, out):
+    guessed, declared = (running.stream_flights(spark, inbox, Pace(parquet=known)) for known in (False, True))
+    write_table(Path(inbox), "late", FLIGHT_TABLE, numbered_flights([flight()]))
+    with pytest.raises(StreamingQueryException, match="Parquet file lies among"):
+        running.run(guessed.writeStream.format("noop"), f"{out}/guessed", Pace())
+    running.run(declared.writeStream.option("path", f"{out}/rows"), f"{out}/declared", Pace())
+    assert spark.read.parquet(f"{out}/rows").count() == 1
+
+
 def test_an_older_version_read_later_is_counted_but_does_not_win(spark, inbox, out):
     run = (spark, inbox, out, ONE_BY_ONE)
     deliver(inbox, "new.csv", [flight_line(arr_delay=1), flight_line(arr_delay=2), "junk", "Year"], 5)
@@ -130,9 +148,9 @@ def test_an_enrolment_counts_once_however_often_it_is_sent(spark, inbox, out):
 
 def test_an_alert_is_raised_once_in_the_batch_that_completes_it(spark, inbox, out):
     run = (spark, inbox, out, ONE_BY_ONE)
-    evening = flight_line(flight_num="1", dep_time=2200, arr_time=2340, arr_delay=10)
-    overnight = flight_line(flight_num="2", dep_time=2230, arr_time=15, arr_delay=40)
-    stale = flight_line(flight_num="3", dep_time=2200, arr_time=2345, arr_delay=5)
+    evening = flight_line(flight_num="1", dep_time=2200, dep_delay=780, arr_time=2340, arr_delay=10)
+    overnight = flight_line(flight_num="2", dep_time=2230, dep_delay=810, arr_time=15, arr_delay=40)
+    stale = flight_line(flight_num="3", dep_time=2200, dep_delay=780, arr_time=2345, arr_delay=5)
     deliver(inbox, "a.csv", [overnight, overnight, flight_line(arr_time=2350)])
     deliver(inbox, "b.csv", [stale], days_later=3.5)
     assert flights.stream_delay_alerts(*run).isEmpty()
@@ -140,7 +158,7 @@ def test_an_alert_is_raised_once_in_the_batch_that_completes_it(spark, inbox, ou
     assert_rows(set_aside.select("line"), [(stale,)])
 
     deliver(inbox, "c.csv", [evening], days_later=2.5)
-    stop_inside_a_batch(flights.stream_delay_alerts, *run, after=2)
+    stop_inside_a_batch(flights.stream_delay_alerts, *run, after=1)
     deliver(inbox, "d.csv", [evening, overnight], days_later=2.6)
     landed = FLIGHT_DAY + datetime.timedelta(days=1, minutes=15)
     alert = ("BBB", landed, "2005-03-07 QQ 2 AAA", "2005-03-07 QQ 1 AAA", 40)
@@ -157,6 +175,18 @@ def test_a_flight_put_off_past_midnight_arrives_on_the_next_day(spark, inbox, ou
     assert_rows(flights.stream_delay_alerts(spark, inbox, out), [alert])
 
 
+def test_the_alert_state_stays_flat_and_a_long_overtaken_file_is_set_aside(spark, inbox, out):
+    for day in range(0, 20, 2):
+        deliver(inbox, f"{day}.csv", [flight_line(day_of_month=7 + day, arr_delay=5)], day + 0.6)
+    assert flights.stream_delay_alerts(spark, inbox, out, ONE_BY_ONE, lateness_days=1).isEmpty()
+    assert list(Versions(spark, f"{out}/arrivals").complete()) == [6, 7, 8, 9]
+    assert not Path(out, "alerts").exists() and not Path(out, "too_late").exists()
+
+    deliver(inbox, "held-up.csv", [flight_line(flight_num="2", arr_delay=5)], 0.6)
+    assert flights.stream_delay_alerts(spark, inbox, out, ONE_BY_ONE, lateness_days=1).isEmpty()
+    assert_rows(spark.read.parquet(Versions(spark, f"{out}/too_late").latest()).select("file_name"), [("held-up.csv",)])
+
+
 def test_alerts_equal_a_comparison_of_all_pairs(spark, inbox, out):
     chance = random.Random(8)
     arrivals = [
@@ -164,16 +194,18 @@ def test_alerts_equal_a_comparison_of_all_pairs(spark, inbox, out):
         for _ in range(90)
     ]
     lines = [
-        flight_line(dest=airport, arr_time=minute // 60 * 100 + minute % 60, flight_num=n, arr_delay=1)
+        flight_line(
+            dest=airport, arr_time=minute // 60 * 100 + minute % 60, elapsed=minute - 545, flight_num=n, arr_delay=1
+        )
         for airport, minute, n in arrivals
     ]
     for number in range(3):
         deliver(inbox, f"{number}.csv", lines[number::3])
     expected = {
         (airport, FLIGHT_DAY + datetime.timedelta(minutes=minute))
-        for airport, minute, flight in arrivals
+        for airport, minute, name in arrivals
         for other_airport, earlier, other in arrivals
-        if airport == other_airport and flight != other and 0 <= minute - earlier <= 15
+        if airport == other_airport and name != other and 0 <= minute - earlier <= 15
     }
     alerts = flights.stream_delay_alerts(spark, inbox, out, ONE_BY_ONE, gap_minutes=15)
     assert_rows(alerts.select("airport", "arrived_at"), list(expected))
