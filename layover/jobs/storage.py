@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,11 +34,12 @@ def key_lookup(
     output_path: str,
     key: str,
     tie_break: str = "record_id",
+    columns: Sequence[str] = (),
 ) -> DataFrame:
     """Write the first stored record for each key in a text file of one key per line."""
     kind = spark.read.parquet(table_path).schema[key].dataType
     keys = read_lines(spark, keys_path).select(F.col("line").try_cast(kind).alias(key))
-    return stored(sorted_table.look_up(spark, table_path, keys, tie_break), output_path)
+    return stored(sorted_table.look_up(spark, table_path, keys, tie_break, columns), output_path)
 
 
 def key_range_scan(

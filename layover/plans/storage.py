@@ -35,7 +35,8 @@ def key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first stored flight of each aircraft that the delivered lines name."""
     requested = parse_flights(lines_of(spark, data_dir, "flight_lines"), ["tail_num"])
     table = _store_by_aircraft(spark, data_dir)
-    found = sorted_table.look_up(spark, table, requested, order="record_id")
+    columns = ["record_id", "flight_year", "flight_month", "day_of_month", "origin", "dest"]
+    found = sorted_table.look_up(spark, table, requested, "record_id", columns)
     date = flight_date().alias("flight_date")
     return found.select("tail_num", "record_id", date, "origin", "dest")
 

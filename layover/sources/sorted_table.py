@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.operators.ordering import ROW, SLICE, range_sorted, with_position
 from layover.workspace import stored
 
+MOST_KEY_RANGES = 32
+
 
 def write_sorted(rows: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write sorted files that follow one another in key order. Repeated keys are all kept."""
@@ -28,16 +32,23 @@ def scan_from(spark: SparkSession, path: str, key: str, start: object = None) ->
     return with_position(entries, "entry_number")
 
 
-def look_up(spark: SparkSession, path: str, keys: DataFrame, order: str) -> DataFrame:
+def _near_any(wanted: DataFrame, key: str) -> Column:
+    """A condition that the scan can use: a bounded number of narrow ranges that hold all the keys."""
+    runs = wanted.repartitionByRange(MOST_KEY_RANGES, key).groupBy(F.spark_partition_id())
+    ranges = [F.col(key).between(low, high) for _, low, high in runs.agg(F.min(key), F.max(key)).collect()]
+    return functools.reduce(operator.or_, ranges, F.lit(False))
+
+
+def look_up(
+    spark: SparkSession, path: str, keys: DataFrame, order: str, columns: Sequence[str] = ()
+) -> DataFrame:
     """The first entry by ``order`` of each requested key that the table holds.
 
-    ``keys`` has one column, named like the table's key.
+    ``keys`` has one column, named like the table's key. The result has the key and the given
+    ``columns``, by default all. Other columns, and row groups between the keys, are not read.
     """
     (key,) = keys.columns
-    wanted = stored(keys.distinct())
-    low, high = wanted.agg(F.min(key), F.max(key)).first()
-    entries = spark.read.parquet(path).where(F.col(key).between(low, high))
-    others = [name for name in entries.columns if name != key]
-    firsts = entries.groupBy(key).agg(F.min_by(F.struct(*others), order).alias("entry"))
-    # Spark moves this join below the aggregation if the keys are few enough to broadcast.
-    return firsts.join(wanted, key, "left_semi").select(key, "entry.*")
+    wanted = stored(keys.dropna().distinct())
+    entries = spark.read.parquet(path).where(_near_any(wanted, key)).join(wanted, key, "left_semi")
+    others = [name for name in columns or entries.columns if name != key]
+    return entries.groupBy(key).agg(F.min_by(F.struct(*others), order).alias("entry")).select(key, "entry.*")

@@ -12,6 +12,7 @@ from layover.plans.tables import flights_of, lines_of, table_path
 from layover.sources.flights import read_flights
 from layover.sources.masters import read_airports, read_carriers
 from layover.sources.offsets import read_lines_with_offsets
+from layover.sources.sequence_files import read_delay_sequence, write_delay_sequence
 from tests.builders import flight_line, write_files
 from tests.comparison import plan_of
 
@@ -72,6 +73,20 @@ def test_offsets_of_files_need_no_shuffle(spark, tmp_path):
     assert shuffles(read_lines_with_offsets(spark, write_files(tmp_path, {"a.txt": ["a"]}))) == 0
 
 
+def test_hadoop_formats_are_read_and_written_in_the_jvm(spark, history, tmp_path, out, monkeypatch):
+    monkeypatch.delattr("pyspark.core.rdd._wrap_function")
+    write_delay_sequence(history, history.record_id, out)
+    lines = read_lines_with_offsets(spark, write_files(tmp_path / "in", {"a.txt": ["a"]}), keep_mark=False)
+    for rows in (read_delay_sequence(spark, out), lines):
+        assert "PythonRDD" not in rows._jdf.queryExecution().toRdd().toDebugString()
+        assert "EvalPython" not in plan_of(rows)
+
+
+def test_a_lookup_reads_only_the_columns_that_it_needs(spark, standard_tables):
+    [columns] = re.findall(r"ReadSchema: struct<(record_id.*)>", plan_of(storage.key_lookup(spark, standard_tables)))
+    assert len(columns.split(",")) == 7
+
+
 def test_codes_are_filtered_before_they_are_counted(spark, standard_tables):
     counts = counting.line_count(lines_of(spark, standard_tables, "text_lines"))
     plan = plan_of(counting.filter_alnum_keys(counts))

@@ -7,6 +7,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from layover import workspace
 from layover.jobs import storage as jobs
@@ -51,6 +52,23 @@ def test_a_lookup_gives_the_first_entry_of_each_key_once(spark, sorted_table, tm
     assert_rows(jobs.key_lookup(spark, sorted_table, keys, out, "key", "number"), expected)
 
 
+def spoil_data(file):
+    """Deliberately corrupt a Parquet file's pages but not its footer, so that reading its rows fails."""
+    content = file.read_bytes()
+    file.write_bytes(content[:4] + bytes(40) + content[44:])
+    file.with_name(f".{file.name}.crc").unlink()
+
+
+def test_a_lookup_of_distant_keys_skips_the_data_between_them(spark, sorted_table, tmp_path, out, entries):
+    between = [part for part in Path(sorted_table).glob("part-*") if not {0, 38} & set(pq.read_table(part)[0].to_pylist())]
+    assert between
+    for part in between:
+        spoil_data(part)
+    keys = write_files(tmp_path / "keys", {"keys.txt": ["0", "38"]})
+    expected = [min(entry for entry in entries if entry[0] == key) for key in (0, 38)]
+    assert_rows(jobs.key_lookup(spark, sorted_table, keys, out, "key", "number"), expected)
+
+
 def test_an_unfinished_version_is_ignored(spark, tmp_path):
     versions = Versions(spark, str(tmp_path / "odd [name]"))
     with versions.writing() as finished:
@@ -87,6 +105,22 @@ def test_a_keyed_table_acts_like_a_dictionary_across_folds(spark, out):
     assert list(Versions(spark, out).complete()) == [3, 4, 5, 6, 7]
 
 
+def test_upserts_and_folds_leave_other_partitions_alone(spark, out):
+    layout = {"year": "int", "code": "string", "value": "int"}
+    table = KeyedTable(spark, out, ["year", "code"], partition=F.col("year"), fold_after=1)
+    table.upsert(frame(spark, layout, [(year, code, 0) for year in range(2003, 2009) for code in "ab"]))
+    untouched = {file for file in table.read().inputFiles() if "=2003/" not in file and "=2008/" not in file}
+    for value in (1, 2):
+        batch = frame(spark, layout, [(2003, "a", value), (2008, "a", value), (2009, "a", value)])
+        assert not untouched & set(table.with_stored_rows(batch).inputFiles())
+        table.upsert(batch)
+    assert len(untouched) == 4 and untouched < set(table.read().inputFiles())
+    folded = Path(Versions(spark, out).latest(), "full")
+    assert sorted(folder.name for folder in folded.glob("part=*")) == ["part=2003", "part=2008"]
+    assert_rows(table.read().where("value > 0"), [(year, "a", 2) for year in (2003, 2008, 2009)])
+    assert table.read().count() == 13
+
+
 def test_other_versioned_outputs_take_no_upserts(spark, out):
     with Versions(spark, out).writing():
         pass
