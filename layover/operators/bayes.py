@@ -14,14 +14,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layover.workspace import stored
+from layover.workspace import shuffle_partitions, stored
 
 # Scores within this relative distance of the best one tie with it.
 LOG_TIE_TOLERANCE = math.log1p(-1e-9)
 # Up to this many classes are scored side by side in a probe's row. More are scored by a join.
 MOST_LISTED_CLASSES = 256
-# Every row is given one more feature with a single value, whose counts are those of the classes.
-CLASS_INDEX = -1
 
 
 def _value(index: Column | int, text: Column) -> Column:
@@ -30,26 +28,32 @@ def _value(index: Column | int, text: Column) -> Column:
 
 
 def _feature_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    texts = F.posexplode(F.array_prepend("features", "")).alias("position", "text")
-    return rows.select(*keep, texts).select(*keep, _value(F.col("position") + CLASS_INDEX, F.col("text")))
+    texts = F.posexplode("features").alias("position", "text")
+    return rows.select(*keep, texts).select(*keep, _value(F.col("position"), F.col("text")))
 
 
 def _value_counts(samples: DataFrame, model_key: Sequence[str] = ()) -> DataFrame:
-    return _feature_values(samples, [*model_key, "label"]).groupBy(*model_key, "label", "value").count()
+    return stored(_feature_values(samples, [*model_key, "label"]).groupBy(*model_key, "label", "value").count())
+
+
+def _class_counts(counts: DataFrame, model_key: Sequence[str] = ()) -> DataFrame:
+    firsts = counts.where(F.col("value.feature_index") == 0)
+    return stored(firsts.groupBy(*model_key, "label").agg(F.sum("count").alias("class_count")))
 
 
 def train(samples: DataFrame) -> DataFrame:
     """The model, from one pass: the counts and probabilities of every class for every seen value."""
-    counts = stored(_value_counts(samples))
-    is_class = F.col("value.feature_index") == CLASS_INDEX
-    sample_count = counts.where(is_class).agg(F.sum("count")).scalar()
-    seen = counts.where(~is_class).select("*", "value.feature_index")
+    counts = _value_counts(samples)
+    seen = counts.select("*", "value.feature_index")
+    sample_count = seen.where(F.col("feature_index") == 0).agg(F.sum("count")).scalar()
     classes = seen.groupBy("feature_index", "label").agg(F.sum("count").alias("class_count"))
+    # The classes are repeated for every lane, so that one feature's values meet them in many tasks.
+    lanes = shuffle_partitions(samples.sparkSession)
     value_count = F.coalesce("count", F.lit(0))
     return (
-        seen.select("feature_index", "value")
+        seen.select("feature_index", "value", F.pmod(F.hash("value"), lanes).alias("lane"))
         .distinct()
-        .join(classes, "feature_index")
+        .join(classes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), ["feature_index", "lane"])
         .join(counts, ["label", "value"], "left")
         .select(
             "label",
@@ -63,39 +67,53 @@ def train(samples: DataFrame) -> DataFrame:
 
 
 def _matched(counts: DataFrame, probes: DataFrame, probe_key: Sequence[str]) -> DataFrame:
-    """Each probe with the counts of its own values."""
-    return counts.join(_feature_values(probes, probe_key), "value")
+    """Each probe with the ``count`` and ``class_count`` of the classes that have one of its values."""
+    return stored(counts).join(_feature_values(probes, probe_key), "value")
 
 
 def _winners(matched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each probe and model, as named by the keys, the best ``label`` and the ``log`` of its score
-    times the model's size."""
-    is_class = F.col("value.feature_index") == CLASS_INDEX
+    """For each probe and model that share a value, as named by the keys, the ``winner`` among the
+    matched classes and the ``log`` of its score times the model's size."""
     evidence = matched.groupBy(*keys, "label").agg(
         F.sum(F.log("count")).alias("log_counts"),
-        F.max(F.when(is_class, F.log("count"))).alias("log_size"),
-        F.collect_list(F.when(~is_class, F.col("value.feature_index"))).alias("matches"),
+        F.log(F.max("class_count")).alias("log_size"),
+        F.collect_list("value.feature_index").alias("matches"),
     )
     # A class stays above 0 only if it has every value of the probe that any class of its model has.
     rivals = Window.partitionBy(*keys)
     seen = F.size(F.array_distinct(F.flatten(F.collect_set("matches").over(rivals))))
-    log_score = F.col("log_counts") - F.size("matches") * F.col("log_size")
+    log_score = F.col("log_counts") + (1 - F.size("matches")) * F.col("log_size")
     return (
         evidence.withColumn("log", F.when(F.size("matches") == seen, log_score).otherwise(-math.inf))
         .withColumn("best", F.max("log").over(rivals))
         .where(F.col("log") >= F.col("best") + LOG_TIE_TOLERANCE)
         .groupBy(*keys)
-        .agg(F.min("label").alias("label"), F.min_by("log", "label").alias("log"))
+        .agg(F.min("label").alias("winner"), F.min_by("log", "label").alias("log"))
     )
 
 
+def _decision(first: Column, largest: Column) -> Column:
+    """The predicted label. A class that matches nothing matters in two cases only: if no class
+    matches, the largest wins, and if all score 0, the first by name."""
+    log = F.col("log")
+    return F.when(log.isNull(), largest).when(log == -math.inf, first).otherwise(F.col("winner"))
+
+
+def _largest_label() -> Column:
+    return F.min_by("label", F.struct(-F.col("class_count"), "label"))
+
+
 def _classify_by_join(probes: DataFrame, model: DataFrame) -> DataFrame:
-    classes = model.select("label", _value(CLASS_INDEX, F.lit("")), "class_count").distinct()
-    values = model.select("label", _value(F.col("feature_index"), F.col("feature_value")), "value_count")
-    counts = classes.union(values).toDF("label", "value", "count").where(F.col("count") > 0)
+    classes = model.select("label", "class_count").distinct()
+    totals = classes.agg(F.min("label"), _largest_label(), F.max("class_count"), F.sum("class_count"))
+    first, largest, largest_count, sample_count = map(F.lit, totals.first())
+    value = _value(F.col("feature_index"), F.col("feature_value"))
+    counts = model.select("label", value, F.col("value_count").alias("count"), "class_count").where("count > 0")
     winners = _winners(_matched(counts, probes.select("features").distinct(), ["features"]), ["features"])
-    score = F.exp("log") / classes.agg(F.sum("class_count")).scalar()
-    return probes.join(winners, "features", "left").select(*probes.columns, "label", score.alias("score"))
+    score = F.coalesce(F.exp("log"), largest_count) / sample_count
+    return probes.join(winners, "features", "left").select(
+        *probes.columns, _decision(first, largest).alias("label"), score.alias("score")
+    )
 
 
 def _classify_by_lookup(
@@ -143,9 +161,16 @@ def classify_by_file_vote(samples: DataFrame, probes: DataFrame) -> DataFrame:
     All models come from one aggregation and are applied by one join on the values, so no file is
     handled as a whole anywhere.
     """
-    matched = _matched(_value_counts(samples, ["file_name"]), probes, ["line_id"])
-    votes = _winners(matched, ["line_id", "file_name"])
-    tallies = votes.groupBy("line_id", "label").count()
+    counts = _value_counts(samples, ["file_name"])
+    classes = _class_counts(counts, ["file_name"])
+    files = classes.groupBy("file_name").agg(F.min("label").alias("first"), _largest_label().alias("largest"))
+    matched = _matched(counts.join(classes, ["file_name", "label"]), probes, ["line_id"])
+    # Every file votes for its largest class, and takes that back where it knows a value of the probe.
+    blind = files.groupBy("largest").count().agg(F.collect_list(F.struct("largest", "count"))).scalar()
+    changes = F.stack(F.lit(2), _decision(F.col("first"), F.col("largest")), F.lit(1), "largest", F.lit(-1))
+    informed = _winners(matched, ["line_id", "file_name"]).join(files, "file_name").select("line_id", changes)
+    votes = probes.select("line_id", blind.alias("blind")).select("line_id", F.inline("blind")).union(informed)
+    tallies = votes.groupBy("line_id", F.col("largest").alias("label")).agg(F.sum("count").alias("count"))
     return tallies.groupBy("line_id").agg(
         F.min_by("label", F.struct(-F.col("count"), "label")).alias("label"),
         F.max("count").alias("votes"),
@@ -163,11 +188,25 @@ def leave_one_out(samples: DataFrame) -> DataFrame:
     cases = stored(samples.groupBy("features", "label").agg(F.count("*").alias("copies")))
     values = _feature_values(cases, ["label", "copies"])
     counts = stored(values.groupBy("label", "value").agg(F.sum("copies").alias("count")))
-    matched = _matched(counts, cases.toDF(*case), case)
+    classes, cases = _class_counts(counts), cases.toDF(*case)
     own = (F.col("label") == F.col("actual_label")).cast("long")
-    others = matched.withColumn("count", F.col("count") - own).where(F.col("count") > 0)
+    matched = _matched(counts.join(classes, "label"), cases, case)
+    others = matched.withColumns({name: F.col(name) - own for name in ("count", "class_count")})
+
+    def leading(*order: Column | str) -> Column:
+        """The first two classes less the sample's own count, which can unseat only the first."""
+        entries = []
+        for label, size in classes.orderBy(*order).take(2) or [(None, 0)]:
+            left = size - (F.col("actual_label") == label).cast("long")
+            label = F.lit(label).cast(classes.schema["label"].dataType)
+            entries.append(F.when(left > 0, F.struct((-left).alias("rank"), label.alias("label"))))
+        return F.array(*entries)
+
+    first, largest = F.array_min(leading("label").label), F.array_min(leading(F.desc("class_count"), "label")).label
     return (
-        _winners(others, case)
-        .groupBy("actual_label", F.col("label").alias("predicted_label"))
+        cases.join(_winners(others.where(F.col("count") > 0), case), case, "left")
+        .withColumn("predicted_label", _decision(first, largest))
+        .groupBy("actual_label", "predicted_label")
         .agg(F.sum("copies").alias("sample_count"))
+        .dropna(subset="predicted_label")
     )

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layover.operators.proximity import RANK_DECIMALS, TIE_MARGIN, nearby_samples
+from layover.operators.proximity import RANK_DECIMALS, TIE_MARGIN, curve_neighbors, nearby_samples
 from layover.operators.relational import top_per_group
 
 # Up to this many probes are sent to every task. More are joined to the samples by location.
@@ -33,7 +33,9 @@ def _best_in_batch(
         if len(near) >= count:
             limits[owner] = np.partition(squared[near], count - 1)[count - 1] + TIE_MARGIN
             near = near[squared[near] <= limits[owner]]
-            near = near[np.lexsort((ids[near], squared[near].round(RANK_DECIMALS)))[:count]]
+            # Only Spark rounds, so the first few of every exact distance go on.
+            near = near[np.lexsort((ids[near], squared[near]))]
+            near = near[np.arange(len(near)) - np.searchsorted(squared[near], squared[near]) < count]
         owners += [owner] * len(near)
         rows += near.tolist()
         squares += squared[near].tolist()
@@ -131,14 +133,25 @@ def leave_one_out(samples: DataFrame, dimensions: int, count: int = 3) -> DataFr
     return outcomes.groupBy(*outcomes.columns).agg(F.count("*").alias("sample_count"))
 
 
-def neighbor_graph(samples: DataFrame, dimensions: int, count: int, slack: float) -> DataFrame:
-    """One row for each sample and each of its near neighbors, by ``place`` from 1."""
-    # Neighbors that tie after rounding are put in the order of their unrounded distances.
-    by_distance = F.sort_array(F.arrays_zip(F.col("neighbors.distance"), F.col("neighbors.line_id")))
-    listed = nearest_others(samples, dimensions, count, slack)
-    return listed.select("line_id", F.posexplode(by_distance).alias("position", "neighbor")).select(
+def _places(lists: DataFrame, by_distance: Column) -> DataFrame:
+    return lists.select("line_id", F.posexplode(by_distance).alias("position", "neighbor")).select(
         "line_id",
         (F.col("position") + 1).alias("place"),
         F.col("neighbor.line_id").alias("neighbor_id"),
         "neighbor.distance",
     )
+
+
+def neighbor_graph(samples: DataFrame, dimensions: int, count: int, slack: float) -> DataFrame:
+    """One row for each sample and each of its near neighbors, by ``place`` from 1."""
+    # Neighbors that tie after rounding are put in the order of their unrounded distances.
+    by_distance = F.sort_array(F.arrays_zip(F.col("neighbors.distance"), F.col("neighbors.line_id")))
+    return _places(nearest_others(samples, dimensions, count, slack), by_distance)
+
+
+def quick_neighbor_graph(samples: DataFrame, dimensions: int, count: int, curves: int = 3) -> DataFrame:
+    """As ``neighbor_graph``, from a few sorts and no join. Nearly all neighbors are the true ones,
+    but no single one is guaranteed. More ``curves``, best an odd number, miss fewer."""
+    offers = curve_neighbors(samples, dimensions, count, curves)
+    pooled = offers.groupBy("line_id").agg(F.flatten(F.collect_list("neighbors")).alias("neighbors"))
+    return _places(pooled, F.slice(F.sort_array(F.array_distinct("neighbors")), 1, count))

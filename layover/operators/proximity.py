@@ -5,14 +5,16 @@
    curve give a radius that is sure to hold its nearest samples (Zhang, Li and Jestes, "Efficient
    parallel kNN joins for large data in MapReduce", 2012).
 3. Each point is joined to the blocks that reach into its radius. A sample looks them up in a grid
-   whose cells are about that wide, so dense and sparse regions use different grids. A probe may lie
-   far from all samples, and first narrows its radius as ``block_search`` describes.
+   whose cells are about that wide; there are grids for the few most common widths. Any other
+   sample, and every probe, may lie far from the rest, and narrows its radius as ``block_search``
+   describes.
 
 Inside this module a point's features are the columns ``x0``, ``x1`` and so on.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -25,7 +27,7 @@ from layover.functions.numeric import total
 from layover.operators.block_search import blocks_in_reach
 from layover.operators.ordering import range_sorted
 from layover.operators.relational import top_per_group
-from layover.workspace import checkpointed
+from layover.workspace import checkpointed, shuffle_partitions
 
 RANK_DECIMALS = 8
 # Squared distances this close may round to the same rank.
@@ -36,6 +38,8 @@ CURVE_NEIGHBORS = 128
 LONGEST_STRETCH = 1 << 17
 # The grid spans the four widest features with 45 bits each.
 GRID_AXES, GRID_BITS = 4, 45
+# Every grid lists all samples again. A cell of a coarser level than this may hold most of them.
+MOST_GRIDS, COARSEST_LEVEL = 3, GRID_BITS - 3
 
 
 @dataclass(frozen=True)
@@ -56,6 +60,11 @@ class _Grid:
         scale = (2**GRID_BITS - 1) / max(*widths.values(), TIE_MARGIN)
         return cls({axis: lows[axis] for axis in widest}, scale)
 
+    def shifted(self, share: float) -> _Grid:
+        """A grid twice as wide, whose origin lies this share of the present width further down."""
+        shift = share * 2**GRID_BITS / self.scale
+        return _Grid({axis: at - shift for axis, at in self.origins.items()}, self.scale / 2)
+
     def cell(self, offset: Column | float = 0.0) -> list[Column]:
         """The cell that holds a point moved by an offset, in the grid of the column ``level``."""
         low, high = F.lit(0.0), F.lit(2.0**GRID_BITS - 1)
@@ -148,13 +157,21 @@ def _block_directory(located: DataFrame, grid: _Grid, levels: list[int]) -> Data
     )
 
 
-def _visits(asked: DataFrame, located: DataFrame, grid: _Grid, slack: float) -> DataFrame:
-    """The blocks that each point must look into: its own, and by ``cell`` those within its radius."""
+def _visits(
+    asked: DataFrame, located: DataFrame, grid: _Grid, axes: Sequence[str], count: int, slack: float
+) -> DataFrame:
+    """The blocks that each point must look into. Those found in a grid come with their ``cell``."""
     kept = [name for name in asked.columns if name != "own_blocks"]
     # The small factor keeps rounding errors from shrinking the ball.
     radius = F.sqrt("reach") * (1 + 1e-9) / slack
     balls = asked.withColumns({"radius": radius, "level": grid.level_for(radius)})
-    levels = balls.agg(F.collect_set("level")).first()[0]
+    demand = dict(balls.groupBy("level").count().collect())
+    by_demand = sorted(demand, key=lambda level: (-demand[level], level))
+    levels = [level for level in by_demand if level <= COARSEST_LEVEL][:MOST_GRIDS]
+    balls, others = balls.where(F.col("level").isin(levels)), balls.where(~F.col("level").isin(levels))
+    visits = balls.select(*kept, F.explode(F.array_distinct("own_blocks")).alias("block"))
+    if len(levels) < len(demand):
+        visits = visits.unionByName(blocks_in_reach(others, located, axes, count, TIE_MARGIN))
 
     radius = F.col("radius")
     cell = [f"cell_{axis}" for axis in grid.origins]
@@ -171,8 +188,7 @@ def _visits(asked: DataFrame, located: DataFrame, grid: _Grid, slack: float) ->
         .where(~F.array_contains("own_blocks", F.col("block")))
         .select(*kept, "block", "level", "cell")
     )
-    own = asked.select(*kept, F.explode(F.array_distinct("own_blocks")).alias("block"))
-    return elsewhere.unionByName(own, allowMissingColumns=True)
+    return elsewhere.unionByName(visits, allowMissingColumns=True)
 
 
 def nearby_samples(
@@ -199,7 +215,7 @@ def nearby_samples(
     squared = total(difference * difference for difference in differences)
     is_candidate = squared <= F.col("reach")
     if probes is None:
-        visits = _visits(asked, located, grid, slack)
+        visits = _visits(asked, located, grid, axes, count, slack)
         # A block is visited once for each of its cells, so each visit takes only that cell's samples.
         is_candidate &= F.col("cell").isNull() | (F.col("cell") == F.xxhash64("level", *grid.cell()))
     else:
@@ -207,3 +223,45 @@ def nearby_samples(
     found = visits.withColumnsRenamed(probed).join(located, "block").where(is_candidate)
     features = F.array(*probed.values()).alias("features")
     return found.select("point", features, "line_id", "label", squared.alias("squared"))
+
+
+def _nearest_around(stretch: pa.RecordBatch, axes: Sequence[str], count: int) -> pa.RecordBatch:
+    """Each sample of a stretch of the curve with the nearest few of the others around it."""
+    ids, rows = stretch["line_id"].to_numpy(), np.arange(len(stretch))
+    width = min(max(CURVE_NEIGHBORS // 2, count + 1), len(stretch))
+    starts = np.clip(rows - width // 2, 0, len(stretch) - width)
+    squared = np.zeros((len(stretch), width))
+    for values in (stretch[axis].to_numpy() for axis in axes):
+        squared += (np.lib.stride_tricks.sliding_window_view(values, width)[starts] - values[:, None]) ** 2
+    squared[rows, rows - starts] = np.inf
+    count = min(count, width - 1)
+    nearest = np.argpartition(squared, count)[:, :count]
+    fields = [np.sqrt(np.take_along_axis(squared, nearest, axis=1)), ids[starts[:, None] + nearest]]
+    found = pa.StructArray.from_arrays([field.ravel() for field in fields], ["distance", "line_id"])
+    lists = pa.ListArray.from_arrays(count * np.arange(len(stretch) + 1), found)
+    return pa.record_batch({"line_id": ids, "neighbors": lists})
+
+
+def curve_neighbors(samples: DataFrame, dimensions: int, count: int, curves: int) -> DataFrame:
+    """Each sample's ``line_id`` once per curve, with the nearest ``neighbors`` around it there.
+
+    The curves run through shifted grids, so points that one of them tears apart are together on
+    another (Liao, Lopez and Leutenegger, 2001).
+    """
+    axes = [f"x{index}" for index in range(dimensions)]
+    values = [F.col("features")[index].alias(axis) for index, axis in enumerate(axes)]
+    points = checkpointed(samples.select("line_id", *values))
+    grid = _Grid.around(points, axes)
+    # No range may be so short that a sample lacks neighbors in it.
+    ranges = max(1, min(shuffle_partitions(samples.sparkSession), points.count() // (1000 * count)))
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_nearest_around(stretch, axes, count) for stretch in _stretches(batches, count + 1))
+
+    def along(curve: int) -> DataFrame:
+        placed = points.withColumn("position", grid.shifted(curve / curves).curve_position())
+        order = ["position", *axes, "line_id"]
+        ordered = placed.repartitionByRange(ranges, *order).sortWithinPartitions(*order).drop("position")
+        return ordered.mapInArrow(search, "line_id long, neighbors array<struct<distance double, line_id long>>")
+
+    return functools.reduce(DataFrame.union, map(along, range(curves)))

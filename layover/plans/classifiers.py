@@ -89,9 +89,9 @@ JOIN {MEASURE_SAMPLES} USING (line_id) GROUP BY 1, 2"""
 
 
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three near neighbors of every sample, each at most 1.2 times as far as the true one."""
+    """Three near neighbors of every sample, nearly all of them the true ones."""
     samples = _measures(spark, data_dir)
-    return neighbors.neighbor_graph(samples, MEASURES.feature_count, count=3, slack=1.2)
+    return neighbors.quick_neighbor_graph(samples, MEASURES.feature_count, count=3)
 
 
 def class_center_distances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pytest
 
 from layover.jobs import models as jobs
 from layover.operators import block_search, neighbors, proximity
 from layover.plans import classifiers
+from layover.plans.tables import table_path
+from layover.sources.samples import MEASURES, read_samples
 from tests.builders import frame, lines_in, write_files
-from tests.comparison import assert_rows, sql_rows
+from tests.comparison import assert_rows, plan_of, sql_rows
 
 SAMPLE = {"line_id": "bigint", "features": "array<double>", "label": "string"}
 
@@ -88,10 +92,10 @@ def test_a_lone_sample_has_no_prediction(spark):
     assert neighbors.leave_one_out(as_frame(spark, np.ones((1, 2))), 2).isEmpty()
 
 
-def test_approximate_neighbors_all_keep_their_promise(spark, data_dir):
+def share_within_a_fifth(listed, data_dir):
+    """Check a list of three neighbors per sample, and give the share that is nearly as near as can be."""
     samples = dict(sql_rows(f"SELECT line_id, x FROM {classifiers.MEASURE_SAMPLES}", data_dir))
-    points = np.array(list(samples.values()))
-    rows = sorted(classifiers.approx_nearest_neighbors(spark, data_dir).collect())
+    points, rows, near_enough = np.array(list(samples.values())), sorted(listed.collect()), []
     assert [row[:2] for row in rows] == [(n, place) for n in sorted(samples) for place in (1, 2, 3)]
     for first in range(0, len(rows), 3):
         (line_id, *_), _, others, distances = zip(*rows[first : first + 3])
@@ -100,7 +104,35 @@ def test_approximate_neighbors_all_keep_their_promise(spark, data_dir):
         assert np.allclose(distances, [np.linalg.norm(point - samples[other]) for other in others])
         assert list(distances) == sorted(distances)
         true_distances = np.sort(np.linalg.norm(points - point, axis=1))[1:4]
-        assert (np.array(distances) <= 1.2 * true_distances + 1e-9).all()
+        near_enough.extend(np.array(distances) <= 1.2 * true_distances + 1e-9)
+    return np.mean(near_enough)
+
+
+def test_neighbors_with_slack_all_keep_their_promise(spark, data_dir):
+    samples = read_samples(spark, table_path(data_dir, "sample_lines"), MEASURES)
+    assert share_within_a_fifth(neighbors.neighbor_graph(samples, 4, count=3, slack=1.2), data_dir) == 1
+
+
+def test_neighbors_from_shifted_curves_are_nearly_all_near(spark, configure, data_dir):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 300)
+    listed = classifiers.approx_nearest_neighbors(spark, data_dir)
+    assert share_within_a_fifth(listed, data_dir) > 0.97
+    assert "Join" not in plan_of(listed)
+
+
+@pytest.mark.parametrize("size", [0, 1, 3])
+def test_few_samples_list_all_the_others(spark, size):
+    listed = neighbors.quick_neighbor_graph(as_frame(spark, np.zeros((size, 2))), 2, count=3)
+    assert_rows(listed.select("line_id", "neighbor_id"), list(itertools.permutations(range(size), 2)))
+
+
+@pytest.mark.parametrize("most_shipped", [0, 10], ids=["joined", "shipped"])
+def test_a_distance_halfway_between_two_ranks_is_rounded_once(spark, most_shipped):
+    origin = [0.0] * 4
+    rows = [(1, [0.00005, 0.00005, 0.0, 0.0], "a"), (2, origin, "a"), (3, origin, "b"), (4, origin, "b")]
+    samples, probes = frame(spark, SAMPLE, rows).coalesce(1), frame(spark, SAMPLE, rows[1:2]).select("features")
+    found = neighbors.nearest_samples(samples, probes, 4, 3, most_shipped)
+    assert_rows(found.select("neighbors.line_id", neighbors.majority_label()), [([2, 3, 4], "b")])
 
 
 def test_distances_never_fall_with_the_place_even_in_their_last_digit(spark):
