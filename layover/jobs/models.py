@@ -13,7 +13,9 @@ from layover.sources.coefficients import CoefficientStore
 from layover.sources.delimited import write_delimited
 from layover.sources.matrices import LEFT, RIGHT, latest_vectors
 from layover.sources.samples import MEASURES, TRAITS, YIELDS, parse_probes, read_probes, read_samples
+from layover.sources.tables import files_digest
 from layover.sources.text import read_numbered_lines, write_lines
+from layover.sources.versions import StaleStateError
 from layover.workspace import checkpointed, stored
 
 
@@ -112,11 +114,15 @@ def linreg_averaged_sgd(
 ) -> DataFrame:
     """Fit a linear model by row-by-row passes over each training file, averaged over the files.
 
-    The coefficients are saved after every iteration, and a restart goes on from the last one.
+    The coefficients are saved after every iteration, and a restart goes on from the last one. It
+    refuses to if the input files or the parameters have changed.
     """
     store = CoefficientStore(spark, output_path)
+    store.claim(files=files_digest(spark, input_path), feature_count=feature_count, alpha=float(alpha))
     if store.last_step() is None:
         store.save([0.0] * (feature_count + 1), step=0)
+    if store.last_step() > iterations:
+        raise StaleStateError(f"{output_path} is already past iteration {iterations}")
     remaining = range(store.last_step() + 1, iterations + 1)
     if remaining:
         samples = _read_yields(spark, input_path, feature_count, numbered=True)

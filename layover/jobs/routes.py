@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.operators import graph
-from layover.sources.adjacency import edges_of, nodes_of, parse_adjacency, searched_lines, sources_of
+from layover.operators import graph, round_trips
+from layover.sources.adjacency import (
+    edges_of,
+    nodes_of,
+    parse_adjacency,
+    saved_paths,
+    searched_lines,
+    sources_of,
+)
 from layover.sources.masters import read_airports
 from layover.sources.tables import is_table
 from layover.sources.text import read_lines, write_lines
@@ -18,6 +25,12 @@ def _read_graph(spark: SparkSession, path: str) -> DataFrame:
     return stored(parse_adjacency(read_lines(spark, path)).select("node", "neighbors", "status"))
 
 
+def _read_destinations(spark: SparkSession, path: str) -> DataFrame:
+    if is_table(spark, path):
+        return read_airports(spark, path).select(F.col("iata").alias("destination"))
+    return read_lines(spark, path).select(F.col("line").alias("destination"))
+
+
 def _search(
     adjacency: DataFrame, state_path: str | None, stop_after: int | None = None
 ) -> DataFrame:
@@ -60,10 +73,23 @@ def route_report(
 
     The destinations are a text file of one code per line, or the airports table.
     """
-    if is_table(spark, destinations_path):
-        codes = read_airports(spark, destinations_path).select("iata")
-    else:
-        codes = read_lines(spark, destinations_path).select("line")
     adjacency = _read_graph(spark, input_path)
     paths = graph.with_unreached(_search(adjacency, state_path), nodes_of(adjacency))
-    return stored(graph.route_report(paths, codes.toDF("destination")), output_path)
+    return stored(graph.route_report(paths, _read_destinations(spark, destinations_path)), output_path)
+
+
+def saved_route_report(
+    spark: SparkSession, search_path: str, destinations_path: str, output_path: str
+) -> DataFrame:
+    """Write a table of the routes to some destinations from the output of bfs-fewest-hops.
+
+    Nothing is searched again. A destination has a row for each node that it matches, whatever the case.
+    """
+    paths = saved_paths(parse_adjacency(read_lines(spark, search_path)))
+    return stored(graph.routes_by_node(paths, _read_destinations(spark, destinations_path)), output_path)
+
+
+def round_trip_groups(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Write a table of the groups of nodes between which one can travel there and back."""
+    adjacency = _read_graph(spark, input_path)
+    return stored(round_trips.round_trip_groups(nodes_of(adjacency), edges_of(adjacency)), output_path)

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from layover.operators.relational import digest
 from layover.sources.bucketed import read_bucketed, write_bucketed
 from layover.sources.versions import Versions
 from layover.workspace import scratch_path, shuffle_partitions, stored
@@ -25,13 +26,13 @@ BAND_EDGES = 1 << 16
 LEGS_PER_PASS = 6
 
 
-def _edge_join(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Store the edges, and return a function that joins rows to the edges leaving their ``from_node``.
+def _edge_join(table: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins rows to the stored edges that leave their ``from_node``.
 
     A large graph is bucketed, so that a join shuffles only those rows. A hub's bands fall into
     different buckets, and its row is repeated for each of them.
     """
-    spark, table = edges.sparkSession, stored(edges)
+    spark = table.sparkSession
     if table.count() <= MOST_MOVABLE_EDGES:
         return lambda rows: rows.join(table, "from_node")
     sizes = table.groupBy("from_node").agg(F.ceil(F.count("*") / BAND_EDGES).alias("bands"))
@@ -71,11 +72,14 @@ def breadth_first_search(
 
     Each level is written once, as a version under ``state_path``. That cuts the lineage, and lets
     Spark see whether the frontier is small enough to broadcast. The search ends at the first empty
-    level, or pauses at ``stop_after`` hops; a call with the same ``state_path`` goes on from there.
+    level, or pauses at ``stop_after`` hops; a call with the same ``state_path`` goes on from there,
+    provided that the edges and sources are the same.
     """
-    spark = edges.sparkSession
+    spark, edges = edges.sparkSession, stored(edges)
     start = sources.select("node", F.lit(0).alias("hops"), F.array().cast("array<string>").alias("path"))
     state = Versions(spark, state_path or scratch_path(spark, "search"))
+    if state_path:
+        state.claim(edges=digest(edges), sources=digest(sources.select("node")))
     levels, read = list(state.complete().values()), spark.read.schema(start.schema).parquet
     follow = _edge_join(edges)
 
@@ -121,6 +125,17 @@ def search_progress(reached: DataFrame, nodes: DataFrame) -> DataFrame:
     return counted.withColumn("unreached", node_count - F.col("total_reached"))
 
 
+def _verdict(match: Column, hops: Column) -> Column:
+    return (
+        F.when(match.isNull(), "unknown")
+        .when(hops.isNull(), "unreachable")
+        .when(hops == 0, "same_airport")
+        .when(hops == 1, "direct")
+        .otherwise("multi_hop")
+        .alias("verdict")
+    )
+
+
 def route_report(paths: DataFrame, destinations: DataFrame) -> DataFrame:
     """For each distinct ``destination``, matched to nodes regardless of case: a ``verdict``, the
     fewest ``hops`` and the full ``route``."""
@@ -131,16 +146,17 @@ def route_report(paths: DataFrame, destinations: DataFrame) -> DataFrame:
         .groupBy("destination")
         .agg(F.min(F.when(F.col("hops").isNotNull(), way)).alias("way"), F.lit(True).alias("known"))
     )
-    hops = F.col("way.hops")
-    verdict = (
-        F.when(F.col("known").isNull(), "unknown")
-        .when(hops.isNull(), "unreachable")
-        .when(hops == 0, "same_airport")
-        .when(hops == 1, "direct")
-        .otherwise("multi_hop")
-    )
     report = wanted.join(best, "destination", "left")
-    return report.select("destination", verdict.alias("verdict"), "way.hops", "way.route")
+    return report.select("destination", _verdict(F.col("known"), F.col("way.hops")), "way.hops", "way.route")
+
+
+def routes_by_node(paths: DataFrame, destinations: DataFrame) -> DataFrame:
+    """As ``route_report``, but with a row for every ``node`` that a destination matches."""
+    wanted = stored(destinations.select("destination").dropna().distinct())
+    way = F.when(F.col("hops").isNotNull(), F.struct("hops", F.array_append("path", F.col("node")).alias("route")))
+    matched = paths.join(wanted, F.upper("node") == F.upper("destination"))
+    report = wanted.join(matched.groupBy("destination", "node").agg(F.min(way).alias("way")), "destination", "left")
+    return report.select("destination", "node", _verdict(F.col("node"), F.col("way.hops")), "way.hops", "way.route")
 
 
 def was_flown() -> Column:

@@ -82,6 +82,11 @@ FROM airports LEFT JOIN paths ON {upper_sql("iata")} = {upper_sql("node")}
 WHERE iata IS NOT NULL GROUP BY 1"""
 
 
+def round_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node with the group of those to which one can travel and come back."""
+    return jobs.round_trip_groups(spark, table_path(data_dir, "route_lines"), scratch_path(spark, "groups"))
+
+
 def one_stop_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each direct route, the number of one-stop alternatives and the first stop by name."""
     adjacency = parse_adjacency(lines_of(spark, data_dir, "route_lines"))

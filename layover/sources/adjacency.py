@@ -59,6 +59,12 @@ def sources_of(adjacency: DataFrame) -> DataFrame:
     return adjacency.where(F.col("status") == SOURCE).select("node").distinct()
 
 
+def saved_paths(adjacency: DataFrame) -> DataFrame:
+    """The ``node``, ``hops`` and ``path`` of each line of a finished search; null hops if unreached."""
+    hops = F.when(F.col("status") == REACHED, F.col("hops"))
+    return adjacency.select("node", hops.alias("hops"), F.col("parents").alias("path"))
+
+
 def _list_text(names: str) -> Column:
     """Every name followed by a comma."""
     return F.array_join(F.array_append(names, ""), ",")

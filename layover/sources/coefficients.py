@@ -20,6 +20,9 @@ class CoefficientStore:
         self._spark = spark
         self._versions = Versions(spark, path)
 
+    def claim(self, **settings: object) -> None:
+        self._versions.claim(**settings)
+
     def last_step(self) -> int | None:
         return max(self._versions.complete(), default=None)
 

@@ -1,15 +1,18 @@
 from __future__ import annotations
 
+import itertools
 import random
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
 from layover.jobs import routes as jobs
 from layover.operators import graph
-from layover.sources.versions import Versions
+from layover.plans import routes as plans
+from layover.sources.versions import StaleStateError, Versions
 from tests.builders import frame, lines_in, write_files
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, sql_rows
 from tests.failures import Stop, stopping_before_commit
 
 EDGE = {"from_node": "string", "to_node": "string"}
@@ -61,11 +64,67 @@ def test_a_restart_ignores_a_half_written_level_and_repeats_no_finished_one(spar
     with stopping_before_commit(after=1), pytest.raises(Stop):
         jobs.bfs_advance(spark, routes, out)
     finished = Versions(spark, out).complete()
-    assert list(finished) == [0, 1, 2] and len(list(Path(out).iterdir())) == 4
+    assert list(finished) == [0, 1, 2] and len(list(Path(out).glob("v*"))) == 4
 
     assert_rows(jobs.bfs_advance(spark, routes, out), [(n, 1, n + 1, 5 - n) for n in range(5)])
     assert finished.items() <= Versions(spark, out).complete().items()
-    assert len(list(Path(out).iterdir())) == 7
+    assert len(list(Path(out).glob("v*"))) == 7
+
+
+@pytest.mark.parametrize("changed", [["S\t0:B,::1"], ["S\t0:A,::0", "A\t0:::1"]], ids=["edge", "source"])
+def test_a_restart_refuses_another_graph(spark, tmp_path, out, changed):
+    jobs.bfs_advance(spark, write_files(tmp_path / "old", {"g.txt": ["S\t0:A,::1"]}), out, stop_after=1)
+    with pytest.raises(StaleStateError):
+        jobs.bfs_advance(spark, write_files(tmp_path / "new", {"g.txt": changed}), out)
+
+
+def test_routes_are_answered_from_a_saved_search(spark, tmp_path, out):
+    saved = ["S\t0:B,::3", "B\t1:C,:S,:3", "B\t1:S,:S,:3", "C\t2::S,B,:3", "c\t2000000000:::0"]
+    search, wanted = write_files(tmp_path / "in", {"g.txt": saved}), write_files(tmp_path, {"w.txt": "s\nB\nC\nC\nX"})
+    assert_rows(
+        jobs.saved_route_report(spark, search, f"{wanted}/w.txt", out),
+        [
+            ("s", "S", "same_airport", 0, ["S"]),
+            ("B", "B", "direct", 1, ["S", "B"]),
+            ("C", "C", "multi_hop", 2, ["S", "B", "C"]),
+            ("C", "c", "unreachable", None, None),
+            ("X", None, "unknown", None, None),
+        ],
+    )
+
+
+def groups_by_search(nodes, edges):
+    onward, back = defaultdict(set), defaultdict(set)
+    for tail, head in edges:
+        onward[tail].add(head)
+        back[head].add(tail)
+
+    def reach(start, steps, among):
+        reached = frontier = {start}
+        while frontier := {head for tail in frontier for head in steps[tail] if head in among} - reached:
+            reached = reached | frontier
+        return reached
+
+    left = set(nodes) | set(back)
+    while left:
+        group = reach(min(left), back, reach(min(left), onward, left))
+        left -= group
+        yield from itertools.product(group, [min(group)], [len(group)])
+
+
+def test_round_trip_groups_match_a_search_from_every_group(spark, data_dir):
+    lines = sql_rows(f"SELECT node, neighbors FROM ({plans.ADJACENCY_LOAD_SQL})", data_dir)
+    expected = groups_by_search(dict(lines), [(node, other) for node, others in lines for other in others])
+    assert_rows(plans.round_trip_groups(spark, data_dir), list(expected))
+
+
+def test_rings_that_lead_into_one_another_stay_separate_groups(spark, tmp_path, out):
+    sizes = {"a": 300, "b": 2, "c": 5, "d": 1}
+    edges = [(f"{ring}{n}", f"{ring}{(n + 1) % size}") for ring, size in sizes.items() for n in range(size)]
+    edges += [("b0", "a7"), ("a9", "d0"), ("d0", "c1")]
+    routes = write_files(tmp_path / "in", {"g.txt": [f"{tail}\t0:{head},::0" for tail, head in edges]})
+    expected = [(f"{ring}{n}", f"{ring}0", size) for ring, size in sizes.items() for n in range(size)]
+    assert_rows(jobs.round_trip_groups(spark, routes, out), expected)
 
 
 def test_a_bucketed_graph_with_a_banded_hub_gives_the_same_paths(spark, monkeypatch, configure):

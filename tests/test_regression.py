@@ -13,7 +13,7 @@ from layover.plans import regressions as plans
 from layover.plans.classifiers import YIELD_SAMPLES
 from layover.plans.sql import decimals_sql
 from layover.sources.coefficients import CoefficientStore
-from layover.sources.versions import Versions
+from layover.sources.versions import StaleStateError, Versions
 from tests.builders import flight, flights_frame, lines_in, write_files
 from tests.comparison import assert_rows, sql_rows
 from tests.failures import Stop, stopping_before_commit
@@ -115,6 +115,14 @@ def test_a_restart_goes_on_from_the_last_saved_iteration(spark, line, tmp_path,
         assert_rows(jobs.linreg_averaged_sgd(spark, 1, 0.1, 6, line, out), straight.collect())
 
 
+def test_a_restart_refuses_other_data_or_parameters(spark, line, tmp_path, out):
+    jobs.linreg_averaged_sgd(spark, 1, 0.1, 3, line, out)
+    other = write_files(tmp_path / "other", {"a.txt": ["1,5"]})
+    for alpha, iterations, samples in [(0.2, 3, line), (0.1, 2, line), (0.1, 3, other)]:
+        with pytest.raises(StaleStateError):
+            jobs.linreg_averaged_sgd(spark, 1, alpha, iterations, samples, out)
+
+
 @pytest.mark.parametrize("job", [jobs.linreg_averaged_sgd, jobs.linreg_batch_gd])
 def test_divergence_fails_instead_of_saving_nonsense(spark, line, out, job):
     with pytest.raises(regression.DivergenceError):
