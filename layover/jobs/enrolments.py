@@ -15,6 +15,7 @@ from layover.sources.enrolments import (
     write_daily_extracts,
 )
 from layover.sources.text import read_lines
+from layover.workspace import stored
 
 
 def user_course_count(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -23,6 +24,12 @@ def user_course_count(spark: SparkSession, input_path: str, output_path: str) ->
     return write_counts(enrolments.user_course_count(records), output_path)
 
 
+def related_courses(spark: SparkSession, input_path: str, output_path: str, count: int = 5) -> DataFrame:
+    """Write a table of the other courses with which each course shares the most learners."""
+    records = parse_enrolments(read_lines(spark, input_path))
+    return stored(enrolments.related_courses(records, count), output_path)
+
+
 def enrolment_external_table(spark: SparkSession, table: str, input_path: str) -> DataFrame:
     """Register a folder of enrolment files as a table of nine text columns, in place."""
     return register_csv_table(spark, table, ENROLMENT, input_path)
@@ -35,10 +42,12 @@ def enrolment_load_overwrite(
     return replace_table(table_rows(read_lines(spark, delivery_path)), table, table_path)
 
 
-def enrolment_daily_extract(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def enrolment_daily_extract(
+    spark: SparkSession, input_path: str, output_path: str, quarantine_path: str
+) -> DataFrame:
     """Write one extract per day with only the date and the learner, term and course ids.
 
     A day in the input replaces its earlier extract. Other days stay as they are.
     """
-    write_daily_extracts(read_lines(spark, input_path), output_path)
+    write_daily_extracts(read_lines(spark, input_path), output_path, quarantine_path)
     return read_daily_extracts(spark, output_path)

@@ -31,6 +31,28 @@ def top_courses_by_district(enrolments: DataFrame, count: int = 5) -> DataFrame:
     return leading.select("district", "place", "course_id", "learners", "enrolment_count")
 
 
+def related_courses(enrolments: DataFrame, count: int = 5) -> DataFrame:
+    """For each course, the others with which it shares the most distinct learners.
+
+    A learner is reduced to a set of courses, which the catalogue bounds, and equal sets count as
+    one with a weight. Their pairs are added up in the task that holds the sets, so what is shuffled
+    is at most one sum per task and two courses, however many learners there are.
+    """
+    taken = _identified(enrolments).groupBy("uid").agg(F.sort_array(F.collect_set("course_id")).alias("courses"))
+    shared = (
+        taken.where(F.size("courses") > 1)
+        .groupBy("courses")
+        .count()
+        .withColumn("course_id", F.explode("courses"))
+        .withColumn("related_course_id", F.explode("courses"))
+        .where(F.col("course_id") != F.col("related_course_id"))
+        .groupBy("course_id", "related_course_id")
+        .agg(F.sum("count").alias("shared_learners"))
+    )
+    closest = top_per_group(shared, ["course_id"], [F.desc("shared_learners"), "related_course_id"], count)
+    return closest.select("course_id", "place", "related_course_id", "shared_learners")
+
+
 def approx_course_learners(enrolments: DataFrame) -> DataFrame:
     """The estimated distinct ``learners`` of each course, and of all under a null ``course_id``.
 

@@ -29,8 +29,8 @@ USER_COURSE_COUNT_SQL = f"SELECT uid, count(*) AS enrolment_count FROM {VALID_EN
 
 def enrolment_daily_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date and ids of every enrolment, as read back from one extract per day."""
-    output = scratch_path(spark, "extracts")
-    return jobs.enrolment_daily_extract(spark, table_path(data_dir, "enrolment_lines"), output)
+    output, rejected = scratch_path(spark, "extracts"), scratch_path(spark, "quarantine")
+    return jobs.enrolment_daily_extract(spark, table_path(data_dir, "enrolment_lines"), output, rejected)
 
 
 ENROLMENT_DAILY_EXTRACT_SQL = f"""
@@ -56,6 +56,20 @@ FROM (SELECT district, course_id, count(DISTINCT uid) AS learners, count(*) AS e
 QUALIFY place <= 5"""
 
 
+def related_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each course, the five others with which it shares the most learners."""
+    return enrolments.related_courses(_enrolments(spark, data_dir), count=5)
+
+
+RELATED_COURSES_SQL = f"""
+WITH taken AS (SELECT DISTINCT uid, course_id FROM {VALID_ENROLMENTS} WHERE uid <> '' AND course_id <> '')
+SELECT a.course_id,
+    row_number() OVER (PARTITION BY a.course_id ORDER BY count(*) DESC, b.course_id)::INT AS place,
+    b.course_id AS related_course_id, count(*) AS shared_learners
+FROM taken a JOIN taken b ON a.uid = b.uid AND a.course_id <> b.course_id
+GROUP BY a.course_id, b.course_id QUALIFY place <= 5"""
+
+
 def approx_course_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct learners of each course and of all courses together."""
     return enrolments.approx_course_learners(_enrolments(spark, data_dir))

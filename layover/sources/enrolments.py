@@ -11,6 +11,7 @@ from layover.functions.parsing import matches, with_columns_once
 from layover.functions.strings import joined, quoted, split_fields, trimmed
 from layover.schemas import ENROLMENT, ddl
 from layover.sources.delimited import parse_delimited
+from layover.sources.quarantine import REJECTED_LINE
 from layover.sources.versions import Versions
 
 EXTRACT = {
@@ -60,18 +61,17 @@ def _with_extract_day(lines: DataFrame) -> DataFrame:
     return dated.withColumn("reason", reason)
 
 
-def write_daily_extracts(lines: DataFrame, path: str) -> None:
+def write_daily_extracts(lines: DataFrame, path: str, quarantine_path: str) -> None:
     """Add a version with one CSV folder ``day=<date>`` for each day among the lines.
 
-    The other lines go to ``day=rejected``, as file name, reason and line, separated by tabs.
+    The other lines still hold personal data, so they go to a table apart from the extracts.
     """
+    dated = _with_extract_day(lines)
+    with Versions(lines.sparkSession, quarantine_path).writing() as version:
+        dated.where(F.col("day").isNull()).select(*REJECTED_LINE).write.parquet(version)
     texts = [quoted(_field(name)) for name in EXTRACT if name in ENROLMENT]
     extract = joined([*texts, F.year("day"), F.month("day"), F.dayofmonth("day")])
-    rejection = joined(["file_name", "reason", "line"], "\t")
-    routed = _with_extract_day(lines).select(
-        F.coalesce(F.col("day").cast("string"), F.lit("rejected")).alias("day"),
-        F.when(F.col("day").isNotNull(), extract).otherwise(rejection),
-    )
+    routed = dated.dropna(subset="day").select(F.col("day").cast("string"), extract)
     with Versions(lines.sparkSession, path).writing() as version:
         # Rebalancing gathers a quiet day into one file and spreads a busy one over several tasks.
         routed.hint("rebalance", "day").write.partitionBy("day").text(version)
