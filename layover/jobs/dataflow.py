@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.filesystem import Folder
+from layover.functions.parsing import MISSING
 from layover.functions.strings import joined
 from layover.operators import relational
 from layover.operators.user_functions import register_predicate, udf_filter
@@ -121,6 +122,44 @@ def split_by_predicates(
     return spark.read.schema(split.schema).parquet(output_path)
 
 
+def union_distinct(
+    spark: SparkSession,
+    first_path: str,
+    second_path: str,
+    output_path: str,
+    layout: str = "",
+    first_filter: str = "true",
+    second_filter: str = "true",
+) -> None:
+    """Unite two relations, each filtered by a SQL condition, and write every distinct row once.
+
+    The output is comma-separated, with NA for null. In input files an empty field is null too.
+    """
+    first, second = (
+        read_relation(spark, path, parse_layout(layout), MISSING).where(condition)
+        for path, condition in ((first_path, first_filter), (second_path, second_filter))
+    )
+    write_delimited(relational.union_all(first, second).distinct(), output_path)
+
+
+def any_match(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    condition: str,
+    keys: Sequence[str],
+    layout: str = "",
+) -> DataFrame:
+    """Write each group's keys, its number of rows, and whether any of them meets a SQL condition.
+
+    The condition may call a registered predicate. The fields of an output line are separated by tabs.
+    """
+    rows = read_relation(spark, input_path, parse_layout(layout), MISSING)
+    flags = checkpointed(relational.any_match(rows, keys, F.expr(condition), row_count=F.count("*")))
+    write_delimited(flags, output_path, "\t")
+    return flags
+
+
 def top_n_by_sum(
     spark: SparkSession,
     count: int,

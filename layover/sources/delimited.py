@@ -37,13 +37,15 @@ def read_delimited(
     return parse_delimited(read_lines(spark, path), layout, separator, missing)
 
 
-def read_relation(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
+def read_relation(
+    spark: SparkSession, path: str, layout: Layout | None = None, missing: str = ""
+) -> DataFrame:
     """A Parquet table as it is, or comma-separated files with a declared layout."""
     if is_table(spark, path):
         return open_table(spark, path)
     if not layout:
         raise ValueError(f"{path} is not a Parquet table, so it needs a declared layout")
-    return read_delimited(spark, path, layout)
+    return read_delimited(spark, path, layout, missing=missing)
 
 
 def write_delimited(

@@ -84,3 +84,13 @@ def test_flat_map_gives_no_row_for_null_or_for_nothing(spark):
     rows = frame(spark, {"key": "int", "text": "string"}, [(1, "ab"), (2, ""), (3, None)])
     letters = user_functions.flat_map(rows, "text", enumerate, "place int, letter string")
     assert_rows(letters, [(1, 0, "a"), (1, 1, "b")])
+
+
+def test_two_deliveries_are_united_and_their_groups_flagged(spark, tmp_path, out):
+    first = write_files(tmp_path / "first", {"a.txt": ["1,A", "1,A", "02,NA", "3,B", "9,A"]})
+    second = write_files(tmp_path / "second", {"b.txt": ["2,", "1,C", "x,C", "3,B"]})
+    united, layout = str(tmp_path / "united"), "n:int,code"
+    jobs.union_distinct(spark, first, second, united, layout, first_filter="n < 9")
+    assert sorted(lines_in(united)) == ["1,A", "1,C", "2,NA", "3,B", "NA,C"]
+    jobs.any_match(spark, united, out, "code IN ('A', 'B')", ["n"], layout)
+    assert sorted(lines_in(out)) == ["1\t2\ttrue", "2\t1\tfalse", "3\t1\ttrue", "NA\t1\tfalse"]
