@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 
 from layover.jobs import enrolments as jobs
+from layover.sources.catalog import drop_csv_table
 from layover.sources.enrolments import daily_extract_folders
-from layover.sources.versions import Versions
+from layover.sources.tables import open_table
 from tests.builders import lines_in, write_files
 from tests.comparison import assert_rows
 from tests.failures import Stop, stopping_before_commit
@@ -31,13 +32,15 @@ def test_records_are_counted_only_from_lines_of_nine_fields(spark, tmp_path, out
 
 
 def test_an_external_table_reads_in_place_and_leaves_its_files(spark, tmp_path, table):
-    folder = write_files(tmp_path / "in put", {"a.csv": [' 1,"Doe, Jo"', " ", enrolment("#2") + ",x"]})
+    lines = [' 1,"Doe, Jo"', " ", enrolment("#2") + ",x", "\0nul,\0" + "," * 30_000]
+    folder = write_files(tmp_path / "in put", {"a.csv": lines})
     jobs.enrolment_external_table(spark, table, folder)
     assert_rows(
         spark.sql(f"SELECT uid, nickname, birthdate, select_date FROM {table}"),
-        [(" 1", '"Doe', ' Jo"', None), ("#2", "nick", "1990-01-01", "2017-10-01")],
+        [(" 1", '"Doe', ' Jo"', None), ("#2", "nick", "1990-01-01", "2017-10-01"), ("\0nul", "\0", None, None)],
     )
-    spark.sql(f"DROP TABLE {table}")
+    drop_csv_table(spark, table)
+    assert not spark.catalog.listTables(pattern=f"{table}*")
     assert [path.name for path in Path(folder).iterdir()] == ["a.csv"]
 
 
@@ -63,13 +66,14 @@ def test_a_load_does_not_take_over_another_table(spark, tmp_path, out, table):
 
 def test_rewriting_a_day_replaces_it_and_leaves_the_others(spark, tmp_path, out):
     first = [enrolment("1"), enrolment('2"', "2017-10-02"), enrolment("3", "2017-02-30"), "short"]
-    jobs.enrolment_daily_extract(spark, write_files(tmp_path / "first", {"a.csv": first}), out)
-    rejected = sorted(lines_in(f"{Versions(spark, out).latest()}/day=rejected"))
-    assert rejected == [f"a.csv\tbad_date\t{first[2]}", "a.csv\twrong_width\tshort"]
+    quarantine = str(tmp_path / "quarantine")
+    jobs.enrolment_daily_extract(spark, write_files(tmp_path / "first", {"a.csv": first}), out, quarantine)
+    assert_rows(open_table(spark, quarantine), [("a.csv", first[2], "bad_date"), ("a.csv", "short", "wrong_width")])
+    assert not any(b"nick" in part.read_bytes() for part in Path(out).rglob("part-*"))
     before = daily_extract_folders(spark, out)
 
     second = write_files(tmp_path / "second", {"a.csv": [enrolment("")]})
-    assert_rows(jobs.enrolment_daily_extract(spark, second, out).select("uid"), [(None,), ('2"',)])
+    assert_rows(jobs.enrolment_daily_extract(spark, second, out, quarantine).select("uid"), [(None,), ('2"',)])
     after = daily_extract_folders(spark, out)
     assert after["2017-10-02"] == before["2017-10-02"]
     assert {day: lines_in(folder) for day, folder in after.items()} == {
