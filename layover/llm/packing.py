@@ -8,9 +8,8 @@ holds tokens of two documents.
 from __future__ import annotations
 
 import functools
-import itertools
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -25,23 +24,43 @@ from layover.llm.tables import settled
 from layover.operators.ordering import partition_slices, range_sorted, with_position
 
 TOKEN = np.dtype("<u4")
-BYTES_AT_ONCE = 1 << 21
-# The tokenizer needs about a hundred times the memory of the text that it is given.
-BYTES_PER_CALL = 1 << 15
+BYTES_AT_ONCE = 1 << 22
+WORDS_PER_CALL = 256
+DIVIDER = " ^ "
 KNOWN_WORD_BYTES = 1 << 25
 PIECES = "start long, length long, doc_tokens long, ids binary"
 # If a tokenizer gives this the ids of its words in turn, it is taken to ignore white space.
 SPACING_PROBE = " It's  a\tprobe,\r\nof 12\v3\fwords . "
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
+
+
+def _as_lists(sizes: Sequence[int], parts: Sequence[np.ndarray]) -> pa.LargeListArray:
+    return pa.LargeListArray.from_arrays(offsets_of(sizes), np.concatenate([np.empty(0, TOKEN), *parts]))
+
+
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
-    sizes, ids = [], [np.empty(0, TOKEN)]
-    for part in slices_of_size(flat_bytes(texts)[1], BYTES_PER_CALL):
-        encodings = tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
-        sizes.extend(map(len, lists))
-        ids.append(np.fromiter(itertools.chain.from_iterable(lists), TOKEN))
-    return pa.LargeListArray.from_arrays(offsets_of(sizes), np.concatenate(ids))
+    parts = [_ids(tokenizer, text) for text in texts.to_pylist()]
+    return _as_lists([len(part) for part in parts], parts)
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
+    """Encode many words as one text, which halves the cost, and tell them apart by a divider."""
+    divider, sizes, parts = _ids(tokenizer, DIVIDER), [], []
+    for at in range(0, len(words), WORDS_PER_CALL):
+        some = words[at : at + WORDS_PER_CALL]
+        ids = _ids(tokenizer, DIVIDER.join(some.to_numpy(zero_copy_only=False)))
+        cuts = np.flatnonzero(ids == divider) if len(divider) == 1 else []
+        if len(cuts) == len(some) - 1:
+            sizes += (np.diff(cuts, prepend=-1, append=len(ids)) - 1).tolist()
+            parts.append(np.delete(ids, cuts))
+        else:
+            singly = _encode_each(tokenizer, some)
+            sizes += singly.value_lengths().to_pylist()
+            parts.append(singly.values.to_numpy())
+    return _as_lists(sizes, parts)
 
 
 def _ignores_spacing(tokenizer: Tokenizer) -> bool:
@@ -67,7 +86,7 @@ class _WordEncoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = pa.concat_arrays([self._ids, _encode_each(self._tokenizer, words.take(new))])
+        self._ids = pa.concat_arrays([self._ids, _encode_words(self._tokenizer, words.take(new))])
         return places
 
     def __call__(self, texts: pa.Array) -> pa.LargeListArray:

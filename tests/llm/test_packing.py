@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from layover.llm import queries
+from layover.llm import packing, queries
 from layover.llm.packing import binary_lengths, bucket_sequences, decompose, write_buckets
 from tests.llm.corpus import prose, texts, unordered, with_clashes
 
@@ -21,7 +21,7 @@ ROWS = [
     (5, prose(5, 6000, "ör")),
     (6, "the same row"),
     (6, "the same row"),
-    (None, "no id"),
+    (None, "no id, and 2^3 ^ is made up"),
 ]
 
 
@@ -51,6 +51,13 @@ def test_pieces_hold_exactly_the_ids_of_their_text(spark, name):
     assert unordered(pieces) == unordered(plain_pieces(tokenizer_path(name), 256))
 
 
+def test_forgetting_words_changes_no_ids(spark, monkeypatch, configure):
+    monkeypatch.setattr(packing, "KNOWN_WORD_BYTES", 100)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    pieces = decompose(texts(spark, ROWS).coalesce(1), tokenizer_path(), end_id=2)
+    assert unordered(pieces) == unordered(plain_pieces(tokenizer_path(), 4096))
+
+
 def test_sequences_are_numbered_bucket_by_bucket(spark):
     listed = sorted(queries.sequence_manifest(texts(spark, ROWS)).collect(), key=lambda row: row.sequence_id)
     expected = [(*piece[:3], zlib.crc32(piece[4]), piece[3]) for piece in plain_pieces(tokenizer_path(), 4096)]
