@@ -34,10 +34,14 @@ def _memberships(points: DataFrame, filters: CapFilters, tile_vectors: int) -> D
         for batch in batches:
             for at in range(0, len(batch), VECTORS_AT_ONCE):
                 part = batch.slice(at, VECTORS_AT_ONCE)
-                rows, numbers = filters.passed(unit_rows(dense_rows(part["vector"], np.float64, filters.dimensions)))
+                rows, numbers = filters.passed(
+                    unit_rows(dense_rows(part["vector"], np.float64, filters.dimensions))
+                )
                 yield part.select(["node", "scope"]).take(rows).append_column("filter", pa.array(numbers))
 
-    passed = settled(points.select("node", "scope", "vector").mapInArrow(decode, "node long, scope long, filter long"))
+    passed = settled(
+        points.select("node", "scope", "vector").mapInArrow(decode, "node long, scope long, filter long")
+    )
     sizes = passed.groupBy("scope", "filter").count().where(F.col("count") > 1)
     bands = settled(sizes.select("scope", "filter", F.ceil(F.col("count") / tile_vectors).alias("bands")))
     shared = F.collect_list(F.struct("filter", "bands")).alias("shared")
@@ -57,11 +61,14 @@ def _close_pairs(
     left, right = left[left < right], right[left < right]
     if not len(left):
         return left, right
-    rows, places = np.nonzero((filters > 0) & (filters < number))
-    earlier, columns = np.unique(filters[rows, places], return_inverse=True)
-    passes = np.zeros((len(units), len(earlier)), np.float32)
-    passes[rows, columns] = 1
-    fresh = (passes[: split or None] @ passes[split:].T)[left, right - split] == 0
+    paired = np.zeros(len(units), bool)
+    paired[left] = paired[right] = True
+    filters, place = filters[paired], np.cumsum(paired) - 1
+    is_earlier = (filters > 0) & (filters < number)
+    earlier, columns = np.unique(filters[is_earlier], return_inverse=True)
+    passes = np.zeros((len(filters), len(earlier)), np.float32)
+    passes[np.nonzero(is_earlier)[0], columns] = 1
+    fresh = (passes @ passes.T)[place[left], place[right]] == 0
     return left[fresh], right[fresh]
 
 
@@ -71,7 +78,9 @@ def _verified(tiles: DataFrame, min_cosine: float) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, TILE):
             nodes, copies, numbers, band, low_band, high_band = (
-                batch[name].to_numpy() for name in ["node", "copies", "filter", "band", "low_band", "high_band"]
+                batch[name].to_numpy() for name in [
+                    "node", "copies", "filter", "band", "low_band", "high_band"
+                ]
             )
             units = unit_rows(dense_rows(batch["vector"], np.float64))
             filters = dense_rows(batch["filters"], np.int64)
@@ -88,13 +97,19 @@ def _verified(tiles: DataFrame, min_cosine: float) -> DataFrame:
                     np.add.at(links[tile], right, copies[tile][left])
                     roots[tile] = first + smallest_reachable(stop - first, left, right)
             linked = np.flatnonzero(links)
-            counts = pa.table({"node": nodes[linked], "links": links[linked]}).group_by("node", use_threads=False)
+            counts = pa.table({"node": nodes[linked], "links": links[linked]}).group_by(
+                "node", use_threads=False
+            )
             for sums in counts.aggregate([("links", "sum")]).to_batches():
-                yield pa.record_batch({"node": sums["node"], "target": sums["node"], "links": sums["links_sum"]})
+                yield pa.record_batch(
+                    {"node": sums["node"], "target": sums["node"], "links": sums["links_sum"]}
+                )
             reached = stars(nodes[linked], nodes[roots[linked]])
             yield reached.append_column("links", pa.array(np.zeros(len(reached), np.int64)))
 
-    dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), *TILE).sortWithinPartitions(*TILE, "band")
+    dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), *TILE).sortWithinPartitions(
+        *TILE, "band"
+    )
     return dealt.mapInArrow(verify, "node long, target long, links long")
 
 
@@ -122,7 +137,9 @@ def embedding_groups(
         raise ValueError("min_cosine must be above 0 and at most 1, and miss_rate between 0 and 1")
     label = F.col(within) if within else F.lit(0)
     finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    usable = finite & F.exists("embedding", lambda x: x != 0) & label.isNotNull() & F.col("vec_id").isNotNull()
+    usable = finite & F.exists(
+        "embedding", lambda x: x != 0
+    ) & label.isNotNull() & F.col("vec_id").isNotNull()
     # A row that links with nothing is keyed by its id, so that such rows are no hot key.
     content = F.when(usable, F.xxhash64(label, "embedding")).otherwise(F.xxhash64("vec_id"))
     rows = vectors.select(
