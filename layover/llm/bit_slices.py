@@ -35,7 +35,9 @@ def quantised(vectors: DataFrame, scale: float) -> DataFrame:
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
     usable = vectors.where(F.col("vec_id").isNotNull() & (squared_length < LONGEST_VECTOR**2))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("levels"))
+    return usable.select(
+        F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("levels")
+    )
 
 
 def _bitmaps(flags: np.ndarray) -> np.ndarray:
@@ -187,7 +189,9 @@ def search(
     # The tiles are small in bytes and long in work, so Spark must not merge their tasks.
     tile, tasks = ["block", "query_block"], min(blocks * query_blocks, shuffle_partitions(index.sparkSession))
     held = index.withColumn("query_block", all_of(query_blocks)).repartition(tasks, *tile)
-    dealt = asked.withColumn("query_block", number).withColumn("block", all_of(blocks)).repartition(tasks, *tile)
+    dealt = asked.withColumn("query_block", number).withColumn("block", all_of(blocks)).repartition(
+        tasks, *tile
+    )
     best = held.groupBy(*tile).cogroup(dealt.groupBy(*tile))
     best = best.applyInArrow(search_tile, "query_id long, vec_id long, score long")
     if skip_own:

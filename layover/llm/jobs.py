@@ -6,7 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layover.llm import bit_slices, embedding_dedup, language, licenses, mixing, packing, quality, quotations, repeats, simhash
+from layover.llm import (
+    bit_slices,
+    embedding_dedup,
+    language,
+    licenses,
+    mixing,
+    packing,
+    quality,
+    quotations,
+    repeats,
+    simhash,
+)
 from layover.llm.tables import settled, spread
 
 
@@ -24,7 +35,9 @@ def filter_languages(
 ) -> DataFrame:
     """Learn languages from a table of text and lang, and keep the documents that are surely in one."""
     model = language.train_language_model(spark.read.parquet(training_path))
-    return settled(language.keep_identified(_read(spark, docs_path), model, min_score, languages or None), output_path)
+    return settled(
+        language.keep_identified(_read(spark, docs_path), model, min_score, languages or None), output_path
+    )
 
 
 def score_quality(spark: SparkSession, docs_path: str, labels_path: str, output_path: str) -> DataFrame:
@@ -42,7 +55,9 @@ def drop_near_duplicates(
     spark: SparkSession, docs_path: str, output_path: str, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
     """Keep one document of each group that SimHash fingerprints link."""
-    return settled(simhash.drop_near_duplicates(_read(spark, docs_path), shingle_words, max_distance), output_path)
+    return settled(
+        simhash.drop_near_duplicates(_read(spark, docs_path), shingle_words, max_distance), output_path
+    )
 
 
 def remove_repeats(spark: SparkSession, docs_path: str, output_path: str, min_bytes: int = 200) -> DataFrame:
@@ -51,10 +66,16 @@ def remove_repeats(spark: SparkSession, docs_path: str, output_path: str, min_by
 
 
 def group_embeddings(
-    spark: SparkSession, vectors_path: str, output_path: str, min_cosine: float = 0.98, within: str | None = None
+    spark: SparkSession,
+    vectors_path: str,
+    output_path: str,
+    min_cosine: float = 0.98,
+    within: str | None = None,
 ) -> DataFrame:
     """Group the vectors that a high cosine links, and mark one of each group to be kept."""
-    return settled(embedding_dedup.embedding_groups(spark.read.parquet(vectors_path), min_cosine, within), output_path)
+    return settled(
+        embedding_dedup.embedding_groups(spark.read.parquet(vectors_path), min_cosine, within), output_path
+    )
 
 
 def index_vectors(spark: SparkSession, vectors_path: str, index_path: str, scale: float = 64) -> None:
@@ -62,12 +83,18 @@ def index_vectors(spark: SparkSession, vectors_path: str, index_path: str, scale
     bit_slices.build_index(spark.read.parquet(vectors_path), scale, path=index_path)
 
 
-def search_vectors(spark: SparkSession, index_path: str, queries_path: str, output_path: str, k: int = 20) -> DataFrame:
+def search_vectors(
+    spark: SparkSession, index_path: str, queries_path: str, output_path: str, k: int = 20
+) -> DataFrame:
     """Find in a stored index, for each query vector, the others with the highest inner product."""
-    return settled(bit_slices.search(spark.read.parquet(index_path), spark.read.parquet(queries_path), k), output_path)
+    return settled(
+        bit_slices.search(spark.read.parquet(index_path), spark.read.parquet(queries_path), k), output_path
+    )
 
 
-def format_chats(spark: SparkSession, messages_path: str, output_path: str, turns_per_part: int = 64) -> DataFrame:
+def format_chats(
+    spark: SparkSession, messages_path: str, output_path: str, turns_per_part: int = 64
+) -> DataFrame:
     """Link messages by what they quote, and write them as chats without the quotes."""
     turns = quotations.link_conversations(_read(spark, messages_path))
     return settled(quotations.format_chats(turns, turns_per_part), output_path)
@@ -83,11 +110,19 @@ def mix_sources(
 ) -> DataFrame:
     """Leave out or repeat documents until the sources have their weights, given as source=weight."""
     named = {source: float(weight) for source, _, weight in (entry.rpartition("=") for entry in weights)}
-    return settled(mixing.mix(spark.read.parquet(docs_path), mixing.named_weights(named), budget, max_repeats), output_path)
+    mixed = mixing.mix(spark.read.parquet(docs_path), mixing.named_weights(named), budget, max_repeats)
+    return settled(mixed, output_path)
 
 
 def pack_sequences(
-    spark: SparkSession, docs_path: str, tokenizer_path: str, end_id: int, output_path: str, longest: int = 4096
+    spark: SparkSession,
+    docs_path: str,
+    tokenizer_path: str,
+    end_id: int,
+    output_path: str,
+    longest: int = 4096,
 ) -> None:
     """Tokenize documents and write their power-of-two pieces, one folder per length."""
-    packing.write_buckets(packing.decompose(_read(spark, docs_path), tokenizer_path, end_id, longest), output_path)
+    packing.write_buckets(
+        packing.decompose(_read(spark, docs_path), tokenizer_path, end_id, longest), output_path
+    )

@@ -18,10 +18,14 @@ NAMES = {
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC-4.0": [
+        "CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"
+    ],
     "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
     "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-ND-4.0": [
+        "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"
+    ],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "GPL-2.0": ["the GNU General Public License, version 2"],

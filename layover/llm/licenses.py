@@ -42,7 +42,9 @@ def normalised_words(text: Column) -> Column:
 def _with_bigrams(rows: DataFrame, text: str) -> DataFrame:
     """Replace a text by the set of its word bigrams. Generators have Spark compute each array once."""
     words = F.col("words")
-    pairs = F.transform(F.slice(words, 2, F.size(words)), lambda word, at: F.concat(words[at], F.lit(" "), word))
+    pairs = F.transform(
+        F.slice(words, 2, F.size(words)), lambda word, at: F.concat(words[at], F.lit(" "), word)
+    )
     return (
         rows.withColumn("words", F.explode(F.array(normalised_words(F.col(text)))))
         .withColumn("bigrams", F.explode(F.array(F.array_distinct(pairs))))
@@ -79,14 +81,17 @@ def _passages(texts: DataFrame, most_paragraphs: int) -> DataFrame:
     """Each text's sentences, lines and runs of paragraphs, and the text itself."""
     paragraphs = F.col("paragraphs")
 
-    def runs_from(_: Column, at: Column) -> Column:
-        lengths = F.sequence(F.lit(1), F.least(F.size(paragraphs) - at, F.lit(most_paragraphs)))
-        return F.transform(lengths, lambda length: F.concat_ws(" ", F.transform(
-            F.sequence(at, at + length - 1), lambda place: paragraphs[place]
-        )))
+    def run(first: Column, last: Column) -> Column:
+        return F.concat_ws(" ", F.transform(F.sequence(first, last), lambda place: paragraphs[place]))
+
+    def runs_from(_: Column, first: Column) -> Column:
+        lasts = F.sequence(first, F.least(F.size(paragraphs), first + most_paragraphs) - 1)
+        return F.transform(lasts, lambda last: run(first, last))
 
     splits = [F.split("text", pattern) for pattern in (SENTENCE_BREAK, LINE_BREAK)]
-    passages = F.array_distinct(F.concat(*splits, F.flatten(F.transform(paragraphs, runs_from)), F.array("text")))
+    passages = F.array_distinct(
+        F.concat(*splits, F.flatten(F.transform(paragraphs, runs_from)), F.array("text"))
+    )
     divided = texts.withColumn("paragraphs", F.explode(F.array(F.split("text", PARAGRAPH_BREAK))))
     return divided.select("document", passages.alias("passages")).select(
         "document", F.posexplode_outer("passages").alias("place", "passage")

@@ -133,7 +133,9 @@ def _planned(docs: DataFrame, thresholds: DataFrame) -> DataFrame:
     joined = docs.select("doc_id", F.struct("*").alias("row")).join(
         thresholds, F.col("row.source").eqNullSafe(F.col("source"))
     )
-    return joined.withColumn("copies", F.col("passes") + (_draw(F.col("seed")) < F.col("threshold")).cast("long"))
+    return joined.withColumn(
+        "copies", F.col("passes") + (_draw(F.col("seed")) < F.col("threshold")).cast("long")
+    )
 
 
 def with_copies(docs: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -151,11 +153,15 @@ def word_sizes(docs: DataFrame) -> DataFrame:
     return settled(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
 
 
-def mix(docs: DataFrame, weight: Column, budget: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
+def mix(
+    docs: DataFrame, weight: Column, budget: float = 1.0, max_repeats: int = 3, seed: int = 0
+) -> DataFrame:
     """The mixed corpus, measured in words: every row as often as it is taken, its columns unchanged.
 
     Null and empty texts weigh nothing and are drawn like any others; a source without any word is
     left out. See ``mix_thresholds`` for the other cases.
     """
     planned = _planned(docs, mix_thresholds(word_sizes(docs), weight, [budget], max_repeats, seed))
-    return planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+    return planned.select(
+        "row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    ).select("row.*")

@@ -113,7 +113,9 @@ def binary_lengths(sizes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndar
     powers = longest >> np.arange(longest.bit_length())
     counts = sizes[:, None] // powers
     counts[:, 1:] %= 2
-    return np.repeat(np.arange(len(sizes)), counts.sum(1)), np.repeat(np.tile(powers, len(sizes)), counts.ravel())
+    return np.repeat(np.arange(len(sizes)), counts.sum(1)), np.repeat(
+        np.tile(powers, len(sizes)), counts.ravel()
+    )
 
 
 def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int = 4096) -> DataFrame:
@@ -168,5 +170,5 @@ def bucket_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def write_buckets(pieces: DataFrame, path: str) -> None:
-    """Write one folder ``length=<n>`` per bucket, for a trainer that needs no numbers. No ids are shuffled."""
+    """Write one folder ``length=<n>`` per bucket, without numbering or shuffling the pieces."""
     pieces.write.partitionBy("length").parquet(path)

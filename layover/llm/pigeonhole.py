@@ -106,7 +106,9 @@ class CandidateEstimates:
 
     def __init__(self, keyed: DataFrame, widths: Sequence[int], count: int):
         self.widths, self.count = widths, count
-        self.fields = [(at, shift) for at, width in enumerate(widths) for shift in range(0, width, FIELD_BITS)]
+        self.fields = [
+            (at, shift) for at, width in enumerate(widths) for shift in range(0, width, FIELD_BITS)
+        ]
         values = [F.shiftright(F.col("keys")[at], shift) % (1 << FIELD_BITS) for at, shift in self.fields]
         counted = keyed.select(F.posexplode(F.array(*values))).groupBy("pos", "col").count().toArrow()
         field, value, codes = (column.to_numpy() for column in counted.columns)
@@ -152,7 +154,9 @@ def _probes(keyed: DataFrame, estimates: CandidateEstimates, max_distance: int)
                 for (at, radius), masks in flips.items():
                     searching = thresholds[:, at] >= radius
                     buckets = (keys[searching, at, None] ^ masks).ravel() * partitions + at
-                    yield pa.record_batch({"node": np.repeat(codes[searching], len(masks)), "bucket": buckets})
+                    yield pa.record_batch(
+                        {"node": np.repeat(codes[searching], len(masks)), "bucket": buckets}
+                    )
 
     return keyed.mapInArrow(enumerate_values, "node long, bucket long")
 

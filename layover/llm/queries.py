@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.llm import bit_slices, embedding_dedup, language, licenses, mixing, packing, quality, repeats, simhash
+from layover.llm import (
+    bit_slices,
+    embedding_dedup,
+    language,
+    licenses,
+    mixing,
+    packing,
+    quality,
+    repeats,
+    simhash,
+)
 from layover.llm.tables import read_table, spread
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -122,4 +132,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _documents(spark, data_dir), _in_fold(4, 2)
     model = quality.train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
-    return quality.with_quality(spread(docs), model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    return quality.with_quality(spread(docs), model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted
+    )

@@ -40,7 +40,9 @@ def _paragraphs(lines: Column) -> Column:
     def marked(line: Column, at: Column) -> Column:
         before = F.get(lines, at - 1)
         goes_on = (before.level == line.level) & (before.letters != "")
-        return F.when(goes_on, line.letters).otherwise(F.concat(F.lit(";"), line.level, F.lit(":"), line.letters))
+        return F.when(goes_on, line.letters).otherwise(
+            F.concat(F.lit(";"), line.level, F.lit(":"), line.letters)
+        )
 
     def parsed(part: Column) -> Column:
         level = F.substring_index(part, ":", 1).cast("int")
@@ -59,7 +61,9 @@ def parse_quotes(messages: DataFrame, min_letters: int) -> DataFrame:
 
     def is_content(line: Column, at: Column) -> Column:
         following = F.get(lines, at + 1)
-        next_level = F.when(following.raw.rlike(r"^[\s>]*$"), F.get(lines, at + 2).level).otherwise(following.level)
+        next_level = F.when(following.raw.rlike(r"^[\s>]*$"), F.get(lines, at + 2).level).otherwise(
+            following.level
+        )
         return ~(F.coalesce(next_level > line.level, F.lit(False)) & line.raw.rlike(ATTRIBUTION))
 
     def hashed(passage: Column) -> Column:
@@ -70,7 +74,9 @@ def parse_quotes(messages: DataFrame, min_letters: int) -> DataFrame:
     passages = F.filter(F.transform(passages, hashed), lambda passage: passage["size"] >= min_letters)
     own = F.concat_ws("\n", F.filter(lines, lambda line: line.level == 0).raw)
     return (
-        messages.withColumn("lines", _once(F.transform(F.split(F.coalesce("text", F.lit("")), r"\r\n?|\n"), _line)))
+        messages.withColumn(
+            "lines", _once(F.transform(F.split(F.coalesce("text", F.lit("")), r"\r\n?|\n"), _line))
+        )
         .withColumn("lines", _once(F.filter(lines, is_content)))
         .withColumn("text", F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit("\n")))
         .withColumn("passages", F.array_distinct(passages))
@@ -111,10 +117,14 @@ def _chain_places(steps: DataFrame) -> DataFrame:
         known = finished.withColumn("done", F.lit(True)).union(pending.withColumn("done", F.lit(False)))
         ahead = known.toDF("head", "further", "distance", "done")
         moved = pending.join(ahead, "head").select(
-            "message", F.col("further").alias("head"), (F.col("turn") + F.col("distance")).alias("turn"), "done"
+            "message", F.col("further").alias("head"), (
+                F.col("turn") + F.col("distance")
+            ).alias("turn"), "done"
         )
         moved = settled(moved)
-        finished, pending = finished.union(moved.where("done").drop("done")), moved.where("not done").drop("done")
+        finished, pending = finished.union(
+            moved.where("done").drop("done")
+        ), moved.where("not done").drop("done")
     return finished
 
 
@@ -142,7 +152,9 @@ def link_conversations(messages: DataFrame, min_letters: int = 8) -> DataFrame:
     heirs = parents.groupBy("parent").agg(F.min("message").alias("message")).toDF("head", "message")
     links = settled(parsed.select("message").join(parents, "message", "left").join(heirs, "message", "left"))
     back = F.col("head").isNotNull().cast("long")
-    places = _chain_places(links.select("message", F.coalesce("head", "message").alias("head"), back.alias("turn")))
+    places = _chain_places(
+        links.select("message", F.coalesce("head", "message").alias("head"), back.alias("turn"))
+    )
 
     branches = links.where(F.col("head").isNull() & F.col("parent").isNotNull())
     branches = branches.select(F.col("message").alias("head"), F.col("parent").alias("opener"))

@@ -232,7 +232,9 @@ def bytes_outside(text: Column, spans: Column, whole_characters: bool = False) -
 
     def cut(texts: pa.Array, covers: pa.Array) -> pa.Array:
         pairs = zip(texts, covers)
-        kept = [remainder(data.as_py(), covered.as_py()) if data.is_valid else None for data, covered in pairs]
+        kept = [
+            remainder(data.as_py(), covered.as_py()) if data.is_valid else None for data, covered in pairs
+        ]
         return pa.array(kept, pa.binary())
 
     whole = text.cast("binary")

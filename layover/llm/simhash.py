@@ -45,7 +45,9 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
         ones, totals = np.zeros((len(texts), 64), np.int64), np.zeros((len(texts), 1), np.int64)
         for row, data in enumerate(texts):
             for shingles in _shingles(data.as_py() or b"", shingle_words):
-                hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED)), "<u8")
+                hashes = np.fromiter(
+                    map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED)), "<u8"
+                )
                 ones[row] += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, np.uint32)
                 totals[row, 0] += len(hashes)
         return pa.array(np.packbits(2 * ones > totals).view("<i8"))
@@ -82,7 +84,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     text and then by the other columns, so of repeated rows one stays.
     """
     key = [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
-    prints = settled(docs.select("doc_id", *key, fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
+    prints = settled(
+        docs.select("doc_id", *key, fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    )
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "id_hash", "text_hash")
     keepers = _groups(prints, identity, max_distance).where(F.col("first_id") == F.col("component_id"))
     alike = Window.partitionBy("id_hash", "text_hash").orderBy(F.col("row").dropFields("text").cast("string"))

@@ -14,7 +14,9 @@ from layover.workspace import scratch_path, stored
 # Batches of long texts are held several times over, outside the executors' heaps.
 BATCH_SETTING, SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 # The shuffle files that led to a written table are of no further use.
-WHILE_WRITING = {BATCH_SETTING: SMALL_BATCH, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+WHILE_WRITING = {
+    BATCH_SETTING: SMALL_BATCH, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"
+}
 # A file below this size is usually one row group, which only one task can read.
 SMALL_FILE_BYTES = 64 << 20
 

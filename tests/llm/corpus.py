@@ -23,7 +23,9 @@ CLASHING = "row others node bucket copies size draw spans score fingerprint plac
 
 def prose(seed: object, words: int, language: str = "ka") -> str:
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -38,7 +40,9 @@ def texts(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) ->
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("extra") for name in [*CLASHING, "odd.name"] if name not in rows.columns})
+    return rows.withColumns(
+        {name: F.lit("extra") for name in [*CLASHING, "odd.name"] if name not in rows.columns}
+    )
 
 
 def unordered(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:

@@ -30,7 +30,9 @@ def language_model(spark):
 
 
 def test_samples_are_bounded_and_independent_of_the_layout(spark):
-    rows = spark.range(9000).select(F.greatest("id", F.lit(3000)).alias("id"), (F.col("id") > 8990).alias("stratum"))
+    rows = spark.range(9000).select(
+        F.greatest("id", F.lit(3000)).alias("id"), (F.col("id") > 8990).alias("stratum")
+    )
     sample = unordered(bounded_sample(rows, F.xxhash64("id"), 50))
     assert len(set(sample)) == len(sample) == 50 + 9
     assert unordered(bounded_sample(rows.repartition(5), F.xxhash64("id"), 50)) == sample
@@ -71,7 +73,9 @@ def test_every_text_gets_a_language_from_all_of_it(spark, language_model):
 
 def test_unsure_and_unwanted_texts_are_rejected(spark, language_model):
     mixed = f"{prose(3, 300)} {prose(3, 220, 'ör')}"
-    docs = with_clashes(texts(spark, [(1, prose(1, 40)), (2, prose(2, 40, "ör")), (3, mixed), (4, None), (5, "?")]))
+    docs = with_clashes(
+        texts(spark, [(1, prose(1, 40)), (2, prose(2, 40, "ör")), (3, mixed), (4, None), (5, "?")])
+    )
     kept = keep_identified(docs, language_model, min_score=0.8)
     assert kept.dtypes == docs.dtypes
     assert unordered(kept.select("doc_id", "score")) == [(1, "extra"), (2, "extra")]
@@ -95,7 +99,7 @@ def test_held_out_languages_are_recognised(spark, standard_tables):
 def test_features_are_words_pairs_and_grams_inside_words():
     def counts(*some: str) -> list[list[int]]:
         return [
-            [np.count_nonzero(buckets[start:end] != quality.NOTHING) for start, end in zip(bounds, bounds[1:])]
+            [np.count_nonzero(own != quality.NOTHING) for own in np.split(buckets, bounds)[1:-1]]
             for buckets, bounds in quality.features(some)
         ]
 
@@ -105,7 +109,9 @@ def test_features_are_words_pairs_and_grams_inside_words():
 
 
 def test_every_text_gets_a_quality_score_from_all_of_it(spark):
-    docs = texts(spark, [(n, (junk if n % 2 else prose)(n, 40)) for n in range(60)] + [(60, None), (None, "x")])
+    docs = texts(
+        spark, [(n, (junk if n % 2 else prose)(n, 40)) for n in range(60)] + [(60, None), (None, "x")]
+    )
     labels = [(n, 1 - n % 2) for n in range(60)] + [(0, 1), (1, None), (2, 7), (60, 0), (99, 1), (None, 1)]
     model = train_quality_model(with_clashes(docs), with_clashes(table(spark, labels, LABELS)), updates=600)
     rows = [

@@ -57,7 +57,9 @@ def test_the_bounds_lose_no_match(spark, min_dice):
     def best(text: str) -> tuple:
         own = set(itertools.pairwise(text.split()))
         known = [(name, set(itertools.pairwise(wording.split()))) for name, wording in templates]
-        distance, _, name = min((-2 * len(own & it) / (len(own) + len(it)), -len(it), name) for name, it in known)
+        distance, _, name = min(
+            (-2 * len(own & it) / (len(own) + len(it)), -len(it), name) for name, it in known
+        )
         return (name, -distance) if -distance >= min_dice else (None, None)
 
     rows = list(enumerate(altered(wording) for _, wording in templates * 15))

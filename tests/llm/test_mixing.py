@@ -21,7 +21,9 @@ def shared_out(sizes: dict, weights: dict, total: float) -> dict:
     while True:
         sharing = {source: weight for source, weight in weights.items() if source not in full}
         level = (total - sum(full.values())) / sum(sharing.values())
-        over = {source: 3 * sizes[source] for source in sharing if level * weights[source] > 3 * sizes[source]}
+        over = {
+            source: 3 * sizes[source] for source in sharing if level * weights[source] > 3 * sizes[source]
+        }
         if not over:
             return full | {source: level * weight for source, weight in sharing.items()}
         full |= over
@@ -37,8 +39,12 @@ def test_the_excess_of_a_small_source_is_reshared(spark):
 def test_mixes_meet_their_targets_and_are_nested(spark):
     number = F.col("id")
     source = F.when(number % 3 == 0, "hot").when(number % 7 > 0, (number % 7).cast("string"))
-    sized = spark.range(60_000).select(number.alias("doc_id"), source.alias("source"), (number % 11).alias("size"))
-    plans = mix_thresholds(sized, named_weights({"hot": 2, None: 4, "1": 0}, otherwise=1), [0, 0.2, 0.21, 1, 9])
+    sized = spark.range(60_000).select(
+        number.alias("doc_id"), source.alias("source"), (number % 11).alias("size")
+    )
+    plans = mix_thresholds(
+        sized, named_weights({"hot": 2, None: 4, "1": 0}, otherwise=1), [0, 0.2, 0.21, 1, 9]
+    )
     mixed = with_copies(sized, plans).toArrow().to_pandas().fillna({"source": "null"})
     sums = mixed.assign(taken=mixed["size"] * mixed.copies).groupby(["budget", "source"])
     assert (sums.taken.sum() - sums.target.first()).abs().max() <= 5
@@ -49,8 +55,16 @@ def test_mixes_meet_their_targets_and_are_nested(spark):
 
 
 def test_words_are_counted_in_whole_texts(spark):
-    rows = [(1, "s", None), (2, "s", ""), (3, "s", " a\tb\vc\fd\r\n"), (4, "s", "a b\x1fc"), (5, "s", "w " * 10**5)]
-    assert dict(word_sizes(table(spark, rows, TEXTS)).drop("source").collect()) == {1: 0, 2: 0, 3: 4, 4: 1, 5: 10**5}
+    rows = [
+        (1, "s", None),
+        (2, "s", ""),
+        (3, "s", " a\tb\vc\fd\r\n"),
+        (4, "s", "a b\x1fc"),
+        (5, "s", "w " * 10**5),
+    ]
+    assert dict(word_sizes(table(spark, rows, TEXTS)).drop("source").collect()) == {
+        1: 0, 2: 0, 3: 4, 4: 1, 5: 10**5
+    }
 
 
 def test_odd_rows_are_repeated_unchanged(spark):
@@ -58,7 +72,9 @@ def test_odd_rows_are_repeated_unchanged(spark):
     docs = with_clashes(table(spark, [*taken, (4, "unwanted", "v w x y z"), (5, "wordless", " ")], TEXTS))
     mixed = mix(docs, named_weights({None: 1, "wordless": 1}))
     assert mixed.dtypes == docs.dtypes
-    assert unordered(mixed.select("doc_id", "source", "text", "copies")) == unordered((*row, "extra") for row in 2 * taken)
+    assert unordered(mixed.select("doc_id", "source", "text", "copies")) == unordered(
+        (*row, "extra") for row in 2 * taken
+    )
 
 
 def test_no_rows_give_no_rows(spark):
@@ -75,7 +91,9 @@ def test_the_report_follows_the_weights_without_python(spark, standard_tables, w
     sizes = by_source["size"].sum().to_dict()
     weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(sizes))}
     assert by_source.source_size.first().to_dict() == sizes
-    assert by_source.target.first().to_dict() == pytest.approx(shared_out(sizes, weights, sum(sizes.values())))
+    assert by_source.target.first().to_dict() == pytest.approx(
+        shared_out(sizes, weights, sum(sizes.values()))
+    )
     assert ((by_source.taken.sum() - by_source.target.first()).abs() <= by_source["size"].max() / 2).all()
     assert (mixed.taken <= 3 * mixed["size"]).all()
     configure("spark.sql.shuffle.partitions", 3)

@@ -60,15 +60,21 @@ def test_forgetting_words_changes_no_ids(spark, monkeypatch, configure):
 
 def test_sequences_are_numbered_bucket_by_bucket(spark):
     listed = sorted(queries.sequence_manifest(texts(spark, ROWS)).collect(), key=lambda row: row.sequence_id)
-    expected = [(*piece[:3], zlib.crc32(piece[4]), piece[3]) for piece in plain_pieces(tokenizer_path(), 4096)]
+    expected = [
+        (*piece[:3], zlib.crc32(piece[4]), piece[3]) for piece in plain_pieces(tokenizer_path(), 4096)
+    ]
     assert unordered(row[:5] for row in listed) == unordered(expected)
-    assert [(row.sequence_id, row.offset) for row in listed] == [(number, 0) for number in range(len(expected))]
+    assert [(row.sequence_id, row.offset) for row in listed] == [
+        (number, 0) for number in range(len(expected))
+    ]
     assert [row.length for row in listed] == sorted((piece[2] for piece in expected), reverse=True)
 
 
 def test_buckets_are_written_to_folders_of_their_own(spark, out):
     # The last byte is deliberately not UTF-8.
-    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a b c \xff").cast("string").alias("text"))
+    docs = spark.range(1).select(
+        F.col("id").alias("doc_id"), F.lit(b"a b c \xff").cast("string").alias("text")
+    )
     write_buckets(decompose(docs, tokenizer_path(), end_id=2), out)
     assert sorted(folder.name for folder in Path(out).glob("length=*")) == ["length=1", "length=4"]
 

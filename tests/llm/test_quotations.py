@@ -19,10 +19,13 @@ def linked(spark, rows):
 
 
 def test_quote_levels_are_told_apart(spark):
-    text = "Bo wrote:\n\n> Al wrote:\n> > the oldest words\n>>go on here\n>\n> the middle words\n\nmy own words > yours"
+    text = "Bo wrote:\n\n> Al wrote:\n> > the oldest words\n>>go on here\n"
+    text += ">\n> the middle words\n\nmy own words > yours"
     [parsed] = parse_quotes(table(spark, [(text,)], "text string"), min_letters=8).collect()
     assert parsed.text == "my own words > yours"
-    assert sorted((it.level, it["size"]) for it in parsed.passages) == [(0, 15), (1, 14), (2, 8), (2, 14), (2, 22)]
+    assert sorted((it.level, it["size"]) for it in parsed.passages) == [
+        (0, 15), (1, 14), (2, 8), (2, 14), (2, 22)
+    ]
 
 
 def test_a_thread_becomes_chats_without_quotes(spark, written_plans):

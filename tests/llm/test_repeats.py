@@ -48,7 +48,9 @@ def test_suffixes_are_sorted(data):
 @given(st.lists(st.tuples(FEW_SYMBOLS, st.booleans()), min_size=1, max_size=4))
 def test_matching_statistics_are_the_longest_matches_elsewhere(entries):
     strings, repeated = zip(*entries)
-    index = RunIndex(np.frombuffer(b"".join(strings), np.uint8), offsets_of(list(map(len, strings))), np.array(repeated))
+    index = RunIndex(
+        np.frombuffer(b"".join(strings), np.uint8), offsets_of(list(map(len, strings))), np.array(repeated)
+    )
     counts = Counter()
     for data, twice in entries:
         counts.update([data[at:end] for end in range(len(data) + 1) for at in range(end)] * (1 + twice))
@@ -98,7 +100,9 @@ def test_odd_rows_match_brute_force(spark):
 @pytest.mark.parametrize("length", [9, 200])
 def test_crowded_anchors_are_cut_again_without_losing_a_match(spark, written_plans, length):
     line, passage = prose("line", 25), prose("passage", 45)
-    rows = [(n, f"{prose(n, 30)} {line} {prose(n % 25, 8)} {prose(-n, 30)} {passage} {n}") for n in range(1, 40)]
+    rows = [
+        (n, f"{prose(n, 30)} {line} {prose(n % 25, 8)} {prose(-n, 30)} {passage} {n}") for n in range(1, 40)
+    ]
     assert_spans(with_repeated_spans(texts(spark, rows), length, most_anchor_bytes=length), rows, length)
     assert sum("locate(" in plan for plan in written_plans) >= 3
 
@@ -106,7 +110,14 @@ def test_crowded_anchors_are_cut_again_without_losing_a_match(spark, written_pla
 def test_removal_leaves_whole_characters_and_clean_rows(spark):
     shared = prose("shared", 60)
     # The letters on either side of the passage differ in one of their two bytes only.
-    rows = [(1, f"one é{shared}ä end"), (2, f"two ĩ{shared}ö end"), (3, f" {shared}\n"), (4, "clean"), (5, None), (6, "")]
+    rows = [
+        (1, f"one é{shared}ä end"),
+        (2, f"two ĩ{shared}ö end"),
+        (3, f" {shared}\n"),
+        (4, "clean"),
+        (5, None),
+        (6, ""),
+    ]
     docs = with_clashes(texts(spark, rows))
     kept = remove_repeats(docs)
     assert kept.dtypes == docs.dtypes
@@ -127,5 +138,7 @@ def test_the_report_matches_brute_force(spark, standard_tables):
         kept = bytearray(data)
         for start, end in reversed(spans):
             del kept[start:end]
-        expected.append((doc.doc_id, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        expected.append(
+            (doc.doc_id, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        )
     assert unordered(queries.repeated_passages(spark, standard_tables)) == unordered(expected)

@@ -25,7 +25,9 @@ def plain_fingerprint(text: str | None) -> int:
 
 def close_pairs(codes: list[int], distance: int) -> list[tuple[int, int]]:
     pairs = itertools.combinations(range(len(codes)), 2)
-    return [(one, other) for one, other in pairs if ((codes[one] ^ codes[other]) % 2**64).bit_count() <= distance]
+    return [
+        (one, other) for one, other in pairs if ((codes[one] ^ codes[other]) % 2**64).bit_count() <= distance
+    ]
 
 
 def signed(code: int) -> int:
@@ -107,16 +109,21 @@ def test_odd_rows_get_their_fingerprint_and_group(spark):
         (None, "without any id", None),
     ]
     found = simhash_groups(with_clashes(texts(spark, [row[:2] for row in rows])))
-    assert unordered(found) == unordered((key, signed(plain_fingerprint(text)), group) for key, text, group in rows)
+    assert unordered(found) == unordered(
+        (key, signed(plain_fingerprint(text)), group) for key, text, group in rows
+    )
 
 
 def test_one_row_of_each_group_stays(spark):
     body = prose("body", 3000)
-    rows = [(5, body), (3, f"{body} end"), (None, body), (7, "x"), (7, "x"), (7, "y"), (8, None), (9, ""), (None, "z")]
+    rows = [(5, body), (3, f"{body} end"), (None, body)]
+    rows += [(7, "x"), (7, "x"), (7, "y"), (8, None), (9, ""), (None, "z")]
     docs = with_clashes(texts(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert unordered(kept.select("doc_id", "text")) == unordered([rows[1], (7, "x"), (7, "y"), (8, None), (None, "z")])
+    assert unordered(kept.select("doc_id", "text")) == unordered(
+        [rows[1], (7, "x"), (7, "y"), (8, None), (None, "z")]
+    )
 
 
 def test_no_rows_give_no_rows(spark):
@@ -127,5 +134,7 @@ def test_the_report_matches_brute_force(spark, standard_tables):
     docs = sorted(read_table(spark, standard_tables, "documents").collect())
     codes = [plain_fingerprint(doc.text) for doc in docs]
     groups = components(len(docs), close_pairs(codes, 4))
-    expected = [(doc.doc_id, f"{code:016x}", docs[first].doc_id) for doc, code, first in zip(docs, codes, groups)]
+    expected = [
+        (doc.doc_id, f"{code:016x}", docs[first].doc_id) for doc, code, first in zip(docs, codes, groups)
+    ]
     assert unordered(queries.simhash_duplicates(spark, standard_tables)) == unordered(expected)

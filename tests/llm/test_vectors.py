@@ -38,7 +38,14 @@ def test_the_best_rows_match_brute_force_across_blocks(spark, scale, dimensions)
 
 
 def test_odd_vectors_are_searched_or_left_out(spark):
-    rows = [(1, [0.0, 0.0, 0.0]), (2, [1.0, -1.0, 0.5]), (2, [1.0, -1.0, 0.5]), (3, [-0.01]), (4, []), (5, [2.0] * 4)]
+    rows = [
+        (1, [0.0, 0.0, 0.0]),
+        (2, [1.0, -1.0, 0.5]),
+        (2, [1.0, -1.0, 0.5]),
+        (3, [-0.01]),
+        (4, []),
+        (5, [2.0] * 4),
+    ]
     left_out = [*enumerate([*UNUSABLE, [1e30, 0.0, 0.0]], 10), (None, [1.0, 1.0, 1.0])]
     vectors = with_clashes(table(spark, rows + left_out, VECTORS))
     found = search(build_index(vectors, 64, block_rows=2), vectors, k=20)
@@ -73,7 +80,9 @@ def test_pairs_at_the_threshold_meet_in_tables_of_any_size(vectors):
     # Sparse vectors are the hardest for a code that works on blocks of coordinates.
     axes = np.eye(filters.dimensions)
     ones, aside = np.tile(axes, (5, 1)), np.concatenate([np.roll(axes, by, 1) for by in range(1, 6)])
-    passed = [set(zip(*filters.passed(units))) for units in (ones, 0.98 * ones + math.sqrt(1 - 0.98**2) * aside)]
+    passed = [
+        set(zip(*filters.passed(units))) for units in (ones, 0.98 * ones + math.sqrt(1 - 0.98**2) * aside)
+    ]
     assert len({row for row, _ in passed[0] & passed[1]}) >= 0.99 * len(ones)
     assert len(passed[0]) < 100 * len(ones)
 
