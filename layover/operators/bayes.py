@@ -33,7 +33,9 @@ def _feature_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _value_counts(samples: DataFrame, model_key: Sequence[str] = ()) -> DataFrame:
-    return stored(_feature_values(samples, [*model_key, "label"]).groupBy(*model_key, "label", "value").count())
+    return stored(
+        _feature_values(samples, [*model_key, "label"]).groupBy(*model_key, "label", "value").count()
+    )
 
 
 def _class_counts(counts: DataFrame, model_key: Sequence[str] = ()) -> DataFrame:
@@ -49,11 +51,12 @@ def train(samples: DataFrame) -> DataFrame:
     classes = seen.groupBy("feature_index", "label").agg(F.sum("count").alias("class_count"))
     # The classes are repeated for every lane, so that one feature's values meet them in many tasks.
     lanes = shuffle_partitions(samples.sparkSession)
+    classes = classes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     value_count = F.coalesce("count", F.lit(0))
     return (
         seen.select("feature_index", "value", F.pmod(F.hash("value"), lanes).alias("lane"))
         .distinct()
-        .join(classes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), ["feature_index", "lane"])
+        .join(classes, ["feature_index", "lane"])
         .join(counts, ["label", "value"], "left")
         .select(
             "label",
@@ -108,7 +111,9 @@ def _classify_by_join(probes: DataFrame, model: DataFrame) -> DataFrame:
     totals = classes.agg(F.min("label"), _largest_label(), F.max("class_count"), F.sum("class_count"))
     first, largest, largest_count, sample_count = map(F.lit, totals.first())
     value = _value(F.col("feature_index"), F.col("feature_value"))
-    counts = model.select("label", value, F.col("value_count").alias("count"), "class_count").where("count > 0")
+    counts = model.select("label", value, F.col("value_count").alias("count"), "class_count").where(
+        "count > 0"
+    )
     winners = _winners(_matched(counts, probes.select("features").distinct(), ["features"]), ["features"])
     score = F.coalesce(F.exp("log"), largest_count) / sample_count
     return probes.join(winners, "features", "left").select(
@@ -169,7 +174,9 @@ def classify_by_file_vote(samples: DataFrame, probes: DataFrame) -> DataFrame:
     blind = files.groupBy("largest").count().agg(F.collect_list(F.struct("largest", "count"))).scalar()
     changes = F.stack(F.lit(2), _decision(F.col("first"), F.col("largest")), F.lit(1), "largest", F.lit(-1))
     informed = _winners(matched, ["line_id", "file_name"]).join(files, "file_name").select("line_id", changes)
-    votes = probes.select("line_id", blind.alias("blind")).select("line_id", F.inline("blind")).union(informed)
+    votes = probes.select("line_id", blind.alias("blind")).select(
+        "line_id", F.inline("blind")
+    ).union(informed)
     tallies = votes.groupBy("line_id", F.col("largest").alias("label")).agg(F.sum("count").alias("count"))
     return tallies.groupBy("line_id").agg(
         F.min_by("label", F.struct(-F.col("count"), "label")).alias("label"),
@@ -202,7 +209,9 @@ def leave_one_out(samples: DataFrame) -> DataFrame:
             entries.append(F.when(left > 0, F.struct((-left).alias("rank"), label.alias("label"))))
         return F.array(*entries)
 
-    first, largest = F.array_min(leading("label").label), F.array_min(leading(F.desc("class_count"), "label")).label
+    first, largest = F.array_min(leading("label").label), F.array_min(
+        leading(F.desc("class_count"), "label")
+    ).label
     return (
         cases.join(_winners(others.where(F.col("count") > 0), case), case, "left")
         .withColumn("predicted_label", _decision(first, largest))

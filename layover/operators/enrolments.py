@@ -38,7 +38,9 @@ def related_courses(enrolments: DataFrame, count: int = 5) -> DataFrame:
     one with a weight. Their pairs are added up in the task that holds the sets, so what is shuffled
     is at most one sum per task and two courses, however many learners there are.
     """
-    taken = _identified(enrolments).groupBy("uid").agg(F.sort_array(F.collect_set("course_id")).alias("courses"))
+    taken = _identified(enrolments).groupBy("uid").agg(
+        F.sort_array(F.collect_set("course_id")).alias("courses")
+    )
     shared = (
         taken.where(F.size("courses") > 1)
         .groupBy("courses")

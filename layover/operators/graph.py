@@ -153,10 +153,16 @@ def route_report(paths: DataFrame, destinations: DataFrame) -> DataFrame:
 def routes_by_node(paths: DataFrame, destinations: DataFrame) -> DataFrame:
     """As ``route_report``, but with a row for every ``node`` that a destination matches."""
     wanted = stored(destinations.select("destination").dropna().distinct())
-    way = F.when(F.col("hops").isNotNull(), F.struct("hops", F.array_append("path", F.col("node")).alias("route")))
+    way = F.when(
+        F.col("hops").isNotNull(), F.struct("hops", F.array_append("path", F.col("node")).alias("route"))
+    )
     matched = paths.join(wanted, F.upper("node") == F.upper("destination"))
-    report = wanted.join(matched.groupBy("destination", "node").agg(F.min(way).alias("way")), "destination", "left")
-    return report.select("destination", "node", _verdict(F.col("node"), F.col("way.hops")), "way.hops", "way.route")
+    report = wanted.join(
+        matched.groupBy("destination", "node").agg(F.min(way).alias("way")), "destination", "left"
+    )
+    return report.select(
+        "destination", "node", _verdict(F.col("node"), F.col("way.hops")), "way.hops", "way.route"
+    )
 
 
 def was_flown() -> Column:

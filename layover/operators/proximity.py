@@ -262,6 +262,8 @@ def curve_neighbors(samples: DataFrame, dimensions: int, count: int, curves: int
         placed = points.withColumn("position", grid.shifted(curve / curves).curve_position())
         order = ["position", *axes, "line_id"]
         ordered = placed.repartitionByRange(ranges, *order).sortWithinPartitions(*order).drop("position")
-        return ordered.mapInArrow(search, "line_id long, neighbors array<struct<distance double, line_id long>>")
+        return ordered.mapInArrow(
+            search, "line_id long, neighbors array<struct<distance double, line_id long>>"
+        )
 
     return functools.reduce(DataFrame.union, map(along, range(curves)))

@@ -39,7 +39,9 @@ def _trimmed(links: DataFrame) -> DataFrame:
     """Without the links from a node that nothing enters, and to one that nothing leaves."""
     links = stored(links)
     entered, left = links.select(F.col("head").alias("tail")), links.select(F.col("tail").alias("head"))
-    return stored(links.join(entered.distinct(), "tail", "left_semi").join(left.distinct(), "head", "left_semi"))
+    return stored(
+        links.join(entered.distinct(), "tail", "left_semi").join(left.distinct(), "head", "left_semi")
+    )
 
 
 def round_trip_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -48,7 +50,9 @@ def round_trip_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     # The hash of a long is a permutation, so the ids are as good as random and still distinct.
     named = stored(nodes.select("node", F.xxhash64(F.monotonically_increasing_id()).alias("id")))
     links = edges.where(F.col("from_node") != F.col("to_node"))
-    links = links.join(named.toDF("from_node", "tail"), "from_node").join(named.toDF("to_node", "head"), "to_node")
+    links = links.join(named.toDF("from_node", "tail"), "from_node").join(
+        named.toDF("to_node", "head"), "to_node"
+    )
     members = named.select("id", F.col("id").alias("group")).limit(0)
     while not (links := _trimmed(links.select("tail", "head"))).isEmpty():
         labels = _smallest_both_ways(links)
@@ -56,6 +60,8 @@ def round_trip_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         members = members.union(labels.where(is_decided).select("id", "upstream"))
         tails, heads = (labels.where(~is_decided).withColumnRenamed("id", end) for end in ("tail", "head"))
         links = links.join(tails, "tail").join(heads, ["head", "upstream", "downstream"])
-    placed = stored(named.join(members, "id", "left").select("node", F.coalesce("group", "id").alias("group")))
+    placed = stored(
+        named.join(members, "id", "left").select("node", F.coalesce("group", "id").alias("group"))
+    )
     groups = placed.groupBy("group").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
     return placed.join(stored(groups), "group").drop("group")

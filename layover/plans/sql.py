@@ -47,7 +47,8 @@ def timed_sql(flights: str) -> str:
     """Flights with their ``flight_date``, and the times ``left_at`` and ``landed_at``."""
 
     def clock(name: str) -> str:
-        return f"CASE WHEN {name} BETWEEN 0 AND 2400 AND {name} % 100 < 60 THEN {name}::BIGINT // 100 * 60 + {name} % 100 END"
+        exists = f"{name} BETWEEN 0 AND 2400 AND {name} % 100 < 60"
+        return f"CASE WHEN {exists} THEN {name}::BIGINT // 100 * 60 + {name} % 100 END"
 
     def nearest(minute: str, expected: str) -> str:
         return f"coalesce({expected} + 720 - (({expected} + 720 - {minute}) % 1440 + 1440) % 1440, {minute})"

@@ -22,7 +22,9 @@ UNSPLIT = {"mapreduce.input.fileinputformat.split.minsize": str(2**62)}
 
 
 def _compressions(spark: SparkSession, path: str) -> set[str]:
-    return {ending for uri in spark.read.text(path).inputFiles() for ending in re.findall(COMPRESSED_NAME, uri)}
+    return {
+        ending for uri in spark.read.text(path).inputFiles() for ending in re.findall(COMPRESSED_NAME, uri)
+    }
 
 
 def _scan(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:

@@ -86,7 +86,9 @@ def stream_flights(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
         return _reader(spark, pace).schema(ddl(FLIGHT_TABLE)).parquet(path)
     start = F.shiftrightunsigned(F.xxhash64("file_name", "received_at"), 2) + F.col("block_start")
     record_id = F.arrow_udf(_counted_on, "long").asNondeterministic()(start)
-    return parse_flights(stream_lines(spark, path, pace).withColumn("record_id", record_id), keep=["record_id"])
+    return parse_flights(
+        stream_lines(spark, path, pace).withColumn("record_id", record_id), keep=["record_id"]
+    )
 
 
 def run(writer: DataStreamWriter, output_path: str, pace: Pace) -> None:

@@ -114,8 +114,12 @@ def test_a_source_that_breaks_midway_leaves_nothing_and_the_next_is_tried(
 
 def test_a_name_that_the_store_refuses_fails_its_line_only(spark, tmp_path, out):
     served = Path(write_files(tmp_path / "served", {"a": b"data"}), "a").as_uri()
-    lines = [("n" * 256, served), ("n" * 256, served), ("d" * 256, "dead"), ("n\0l", served), ("n" * 255, served)]
-    manifest = spark.createDataFrame([(n, *line) for n, line in enumerate(lines)], ["line_id", "url", "source"])
+    lines = [
+        ("n" * 256, served), ("n" * 256, served), ("d" * 256, "dead"), ("n\0l", served), ("n" * 255, served)
+    ]
+    manifest = spark.createDataFrame(
+        [(n, *line) for n, line in enumerate(lines)], ["line_id", "url", "source"]
+    )
     report = downloads.fetch_all(manifest, out).select("line_id", "status")
     assert_rows(report, list(enumerate(["failed"] * 4 + ["copied"])))
     assert files_in(out) == {"n" * 255: b"data"}

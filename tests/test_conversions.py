@@ -93,10 +93,16 @@ def test_good_records_are_numbered_per_file_and_bad_ones_set_aside(spark, docume
 def test_compressed_files_give_all_their_records(spark, tmp_path, out, tiny_splits, ending, pack):
     records = "<recs>" + "".join(xml_record(key=str(number)) for number in range(200))
     texts = {"whole": f"{records}</recs>", "rootless": records, "cut": records[:-1]}
-    folder = write_files(tmp_path / "in", {f"{name}.{ending}": pack(text.encode()) for name, text in texts.items()})
+    folder = write_files(
+        tmp_path / "in", {f"{name}.{ending}": pack(text.encode()) for name, text in texts.items()}
+    )
     assert_rows(
         jobs.xml_file_validation(spark, folder, out).drop("total_arr_delay"),
-        [(f"whole.{ending}", 200, 0, True), (f"rootless.{ending}", 200, 0, False), (f"cut.{ending}", 199, 0, False)],
+        [
+            (f"whole.{ending}", 200, 0, True),
+            (f"rootless.{ending}", 200, 0, False),
+            (f"cut.{ending}", 199, 0, False),
+        ],
     )
 
 
@@ -113,7 +119,9 @@ def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path, out)
     checked = jobs.xml_file_validation(spark, pattern, out)
     assert_rows(checked, [("d1/a.xml", 2, 0, True, -4), ("d2/a.xml", 1, 0, False, -2)])
     converted = jobs.xml_to_sequence(spark, pattern, f"{out}-sequence", f"{out}-bad")
-    assert_rows(converted.select("file_name", "record_number"), [("d1/a.xml", 0), ("d1/a.xml", 1), ("d2/a.xml", 0)])
+    assert_rows(
+        converted.select("file_name", "record_number"), [("d1/a.xml", 0), ("d1/a.xml", 1), ("d2/a.xml", 0)]
+    )
     assert_rows(xml_files.list_documents(spark, f"{tmp_path}/in put/d1/a.xml"), [("a.xml",)])
 
 

@@ -37,7 +37,11 @@ def test_an_external_table_reads_in_place_and_leaves_its_files(spark, tmp_path,
     jobs.enrolment_external_table(spark, table, folder)
     assert_rows(
         spark.sql(f"SELECT uid, nickname, birthdate, select_date FROM {table}"),
-        [(" 1", '"Doe', ' Jo"', None), ("#2", "nick", "1990-01-01", "2017-10-01"), ("\0nul", "\0", None, None)],
+        [
+            (" 1", '"Doe', ' Jo"', None),
+            ("#2", "nick", "1990-01-01", "2017-10-01"),
+            ("\0nul", "\0", None, None),
+        ],
     )
     drop_csv_table(spark, table)
     assert not spark.catalog.listTables(pattern=f"{table}*")
@@ -68,12 +72,16 @@ def test_rewriting_a_day_replaces_it_and_leaves_the_others(spark, tmp_path, out)
     first = [enrolment("1"), enrolment('2"', "2017-10-02"), enrolment("3", "2017-02-30"), "short"]
     quarantine = str(tmp_path / "quarantine")
     jobs.enrolment_daily_extract(spark, write_files(tmp_path / "first", {"a.csv": first}), out, quarantine)
-    assert_rows(open_table(spark, quarantine), [("a.csv", first[2], "bad_date"), ("a.csv", "short", "wrong_width")])
+    assert_rows(
+        open_table(spark, quarantine), [("a.csv", first[2], "bad_date"), ("a.csv", "short", "wrong_width")]
+    )
     assert not any(b"nick" in part.read_bytes() for part in Path(out).rglob("part-*"))
     before = daily_extract_folders(spark, out)
 
     second = write_files(tmp_path / "second", {"a.csv": [enrolment("")]})
-    assert_rows(jobs.enrolment_daily_extract(spark, second, out, quarantine).select("uid"), [(None,), ('2"',)])
+    assert_rows(
+        jobs.enrolment_daily_extract(spark, second, out, quarantine).select("uid"), [(None,), ('2"',)]
+    )
     after = daily_extract_folders(spark, out)
     assert after["2017-10-02"] == before["2017-10-02"]
     assert {day: lines_in(folder) for day, folder in after.items()} == {

@@ -80,7 +80,9 @@ def test_a_restart_refuses_another_graph(spark, tmp_path, out, changed):
 
 def test_routes_are_answered_from_a_saved_search(spark, tmp_path, out):
     saved = ["S\t0:B,::3", "B\t1:C,:S,:3", "B\t1:S,:S,:3", "C\t2::S,B,:3", "c\t2000000000:::0"]
-    search, wanted = write_files(tmp_path / "in", {"g.txt": saved}), write_files(tmp_path, {"w.txt": "s\nB\nC\nC\nX"})
+    search, wanted = write_files(tmp_path / "in", {"g.txt": saved}), write_files(
+        tmp_path, {"w.txt": "s\nB\nC\nC\nX"}
+    )
     assert_rows(
         jobs.saved_route_report(spark, search, f"{wanted}/w.txt", out),
         [

@@ -130,7 +130,9 @@ def test_few_samples_list_all_the_others(spark, size):
 def test_a_distance_halfway_between_two_ranks_is_rounded_once(spark, most_shipped):
     origin = [0.0] * 4
     rows = [(1, [0.00005, 0.00005, 0.0, 0.0], "a"), (2, origin, "a"), (3, origin, "b"), (4, origin, "b")]
-    samples, probes = frame(spark, SAMPLE, rows).coalesce(1), frame(spark, SAMPLE, rows[1:2]).select("features")
+    samples, probes = frame(spark, SAMPLE, rows).coalesce(1), frame(
+        spark, SAMPLE, rows[1:2]
+    ).select("features")
     found = neighbors.nearest_samples(samples, probes, 4, 3, most_shipped)
     assert_rows(found.select("neighbors.line_id", neighbors.majority_label()), [([2, 3, 4], "b")])
 

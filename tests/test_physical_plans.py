@@ -83,7 +83,9 @@ def test_hadoop_formats_are_read_and_written_in_the_jvm(spark, history, tmp_path
 
 
 def test_a_lookup_reads_only_the_columns_that_it_needs(spark, standard_tables):
-    [columns] = re.findall(r"ReadSchema: struct<(record_id.*)>", plan_of(storage.key_lookup(spark, standard_tables)))
+    [columns] = re.findall(
+        r"ReadSchema: struct<(record_id.*)>", plan_of(storage.key_lookup(spark, standard_tables))
+    )
     assert len(columns.split(",")) == 7
 
 

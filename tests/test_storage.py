@@ -60,7 +60,8 @@ def spoil_data(file):
 
 
 def test_a_lookup_of_distant_keys_skips_the_data_between_them(spark, sorted_table, tmp_path, out, entries):
-    between = [part for part in Path(sorted_table).glob("part-*") if not {0, 38} & set(pq.read_table(part)[0].to_pylist())]
+    parts = Path(sorted_table).glob("part-*")
+    between = [part for part in parts if not {0, 38} & set(pq.read_table(part)[0].to_pylist())]
     assert between
     for part in between:
         spoil_data(part)

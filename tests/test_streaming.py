@@ -78,7 +78,9 @@ def test_each_flight_is_routed_exactly_once(spark, inbox, out):
 def test_equal_lines_get_ids_of_their_own_in_the_order_of_their_file(spark, inbox, out, tiny_splits):
     for name in ("a.csv", "b.csv"):
         deliver(inbox, name, [flight_line(origin=name, arr_delay=number // 2) for number in range(20)])
-    records = sorted(flights.stream_route_by_status(spark, inbox, out).select("record_id", "arr_delay").collect())
+    records = sorted(
+        flights.stream_route_by_status(spark, inbox, out).select("record_id", "arr_delay").collect()
+    )
     assert len(dict(records)) == 40
     assert [delay for _, delay in records] == [number // 2 for number in range(20)] * 2
 
@@ -184,7 +186,8 @@ def test_the_alert_state_stays_flat_and_a_long_overtaken_file_is_set_aside(spark
 
     deliver(inbox, "held-up.csv", [flight_line(flight_num="2", arr_delay=5)], 0.6)
     assert flights.stream_delay_alerts(spark, inbox, out, ONE_BY_ONE, lateness_days=1).isEmpty()
-    assert_rows(spark.read.parquet(Versions(spark, f"{out}/too_late").latest()).select("file_name"), [("held-up.csv",)])
+    set_aside = spark.read.parquet(Versions(spark, f"{out}/too_late").latest())
+    assert_rows(set_aside.select("file_name"), [("held-up.csv",)])
 
 
 def test_alerts_equal_a_comparison_of_all_pairs(spark, inbox, out):
@@ -195,7 +198,11 @@ def test_alerts_equal_a_comparison_of_all_pairs(spark, inbox, out):
     ]
     lines = [
         flight_line(
-            dest=airport, arr_time=minute // 60 * 100 + minute % 60, elapsed=minute - 545, flight_num=n, arr_delay=1
+            dest=airport,
+            arr_time=minute // 60 * 100 + minute % 60,
+            elapsed=minute - 545,
+            flight_num=n,
+            arr_delay=1,
         )
         for airport, minute, n in arrivals
     ]

@@ -137,7 +137,9 @@ def test_master_headers_are_dropped_wherever_they_stand(spark, tmp_path):
 
 
 def test_a_row_that_only_begins_like_the_header_is_data(spark, tmp_path):
-    airports = masters.read_airports(spark, write_files(tmp_path, {"a.csv": ['"iata","airport","Town",,,1,2']}))
+    airports = masters.read_airports(
+        spark, write_files(tmp_path, {"a.csv": ['"iata","airport","Town",,,1,2']})
+    )
     assert_rows(airports.select("iata", "airport", "city"), [("iata", "airport", "Town")])
 
 

@@ -48,7 +48,9 @@ def test_knock_on_delays(spark):
         flight(sched_dep_time=1100, origin="ELSEWHERE", dest="A", dep_delay=30, arr_delay=30),
         flight(sched_dep_time=1200, origin="A", dep_delay=9, tail_num="000000"),
     ]
-    assert_rows(arrivals.knock_on_delays(flights_frame(spark, flights)), [("A", 1, 1, 0, 0), ("B", 2, 1, 1, 15)])
+    assert_rows(
+        arrivals.knock_on_delays(flights_frame(spark, flights)), [("A", 1, 1, 0, 0), ("B", 2, 1, 1, 15)]
+    )
 
 
 def test_carrier_punctuality(spark):
@@ -67,12 +69,17 @@ def test_top_delay_routes(spark):
     airports = frame(spark, AIRPORTS, [(1, "AAA", "Alpha, North"), (2, "CCC", "Gamma")])
     assert_rows(
         punctuality.top_delay_routes(flights, airports, count=2),
-        [(2005, 1, "AAA", "CCC", "Alpha North", "Gamma", 1, 40), (2005, 2, "AAA", "BBB", "Alpha North", "", 2, 15)],
+        [
+            (2005, 1, "AAA", "CCC", "Alpha North", "Gamma", 1, 40),
+            (2005, 2, "AAA", "BBB", "Alpha North", "", 2, 15),
+        ],
     )
 
 
 def test_top_courses_by_district(spark):
-    rows = [*[("1", "art", "N")] * 3, ("1", "law", "N"), ("2", "law", "N"), ("2", "zoo", "N"), ("", "zoo", "N")]
+    rows = [
+        *[("1", "art", "N")] * 3, ("1", "law", "N"), ("2", "law", "N"), ("2", "zoo", "N"), ("", "zoo", "N")
+    ]
     top = enrolments.top_courses_by_district(frame(spark, ENROLMENTS, [*rows, ("3", "zoo", "")]), count=2)
     assert_rows(top, [("N", 1, "law", 2, 2), ("N", 2, "art", 1, 3), ("", 1, "zoo", 1, 1)])
 
@@ -86,7 +93,9 @@ def test_related_courses(spark):
 
 def test_unlisted_codes(spark):
     flights = flights_frame(spark, [flight(), flight(origin="BBB", dest=" aaa", carrier="AAA")])
-    airports, carriers = frame(spark, AIRPORTS, [(1, "AAA", "Alpha")]), frame(spark, CARRIERS, [(1, "QQ", "Quick")])
+    airports, carriers = frame(spark, AIRPORTS, [(1, "AAA", "Alpha")]), frame(
+        spark, CARRIERS, [(1, "QQ", "Quick")]
+    )
     assert_rows(
         lookups.unlisted_codes(flights, airports, carriers),
         [("airports", "BBB", 2, None), ("airports", " aaa", 1, "AAA"), ("carriers", "AAA", 1, None)],
