@@ -20,10 +20,10 @@ def stopping_before_commit(after: int = 0) -> Iterator[None]:
     """Let some versions complete, then fail when the next one's files are written but unmarked."""
     write_text, commits = Folder.write_text, itertools.count()
 
-    def write_or_stop(folder: Folder, name: str, text: str) -> None:
+    def write_or_stop(folder: Folder, name: str, text: str, exists_ok: bool = False) -> None:
         if name.endswith(COMPLETE) and next(commits) >= after:
             raise Stop
-        write_text(folder, name, text)
+        write_text(folder, name, text, exists_ok)
 
     with mock.patch.object(Folder, "write_text", write_or_stop):
         yield
