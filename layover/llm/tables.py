@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,11 +43,17 @@ def prefer_small_batches(spark: SparkSession) -> None:
 def settled(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to the shared folder and return that table, which no lost executor can harm."""
     settings = rows.sparkSession.conf
-    with ExitStack() as afterwards:
+    before = {name: settings.get(name, None) for name in WHILE_WRITING}
+    try:
         for name, value in WHILE_WRITING.items():
-            afterwards.callback(settings.set, name, settings.get(name))
             settings.set(name, value)
         return stored(rows, path)
+    finally:
+        for name, value in before.items():
+            if value is None:
+                settings.unset(name)
+            else:
+                settings.set(name, value)
 
 
 @contextmanager
