@@ -27,12 +27,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few small files out to all cores. Anything larger is left as it is."""
-    spark, files = scan.sparkSession, scan.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if not files or 2 * len(files) > cores:
+    if int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > SMALL_FILE_BYTES:
         return scan
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scan.repartition(cores) if size <= SMALL_FILE_BYTES else scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 0 < 2 * len(scan.inputFiles()) <= cores else scan
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
