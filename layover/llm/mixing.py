@@ -113,7 +113,7 @@ def mix_thresholds(
     rest = F.greatest(F.col("target") - F.col("passes") * F.col("source_size"), F.lit(0.0))
     plans = settled(plans.select(origin, F.struct("*").alias("plan"), rest.alias("rest")))
 
-    searches = settled(_narrowed(plans.withColumn("bucket", F.lit(0)), histogram))
+    searches = settled(_narrowed(plans.where(F.col("rest") > 0).withColumn("bucket", F.lit(0)), histogram))
     while not searches.where(F.col("lowest") < F.col("highest")).isEmpty():
         bucketed = draws.withColumn("bucket", F.shiftright("draw", shift))
         draws = settled(bucketed.join(searches, ["origin", "bucket"], "left_semi"))

@@ -77,6 +77,12 @@ def test_odd_rows_are_repeated_unchanged(spark):
     )
 
 
+def test_empty_texts_are_not_repeated_more_than_others(spark):
+    docs = table(spark, [(0, "small", "one"), *((n, "small", "") for n in range(1, 50))], TEXTS)
+    counts = mix(docs, cycled_weights([1]), budget=10).groupBy("doc_id").count()
+    assert unordered(counts) == unordered((n, 3) for n in range(50))
+
+
 def test_no_rows_give_no_rows(spark):
     assert mix(table(spark, [], TEXTS), cycled_weights([1])).collect() == []
 
