@@ -244,17 +244,19 @@ def bytes_outside(text: Column, spans: Column, whole_characters: bool = False) -
 def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """Cut every repeated string out of ``text``, and drop the rows of which only white space is left.
 
-    Rows without a repeat stay exactly as they are, null and empty texts included, and so do all
-    other columns, whatever their names. See ``with_repeated_spans`` for what counts as a repeat.
+    If there is a column ``n_chars``, a shortened text is counted anew. Rows without a repeat stay
+    exactly as they are, null and empty texts included, and so do all other columns, whatever their
+    names. See ``with_repeated_spans`` for what counts as a repeat.
     """
-    marked = with_repeated_spans(docs.select("doc_id", "text", _without_text(docs)), min_bytes)
+    others = F.struct("*").dropFields("text").alias("others")
+    marked = with_repeated_spans(docs.select("doc_id", "text", others), min_bytes)
     kept = bytes_outside(F.col("text"), F.col("spans"), whole_characters=True).cast("string")
     # A generator keeps Spark from computing the remainder once for the filter and once again.
     shortened = marked.select("others", "spans", F.explode(F.array(kept)).alias("text"))
-    return shortened.where((F.size("spans") == 0) | F.col("text").rlike(r"\S")).select(
-        *(name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns)
+    is_clean = F.size("spans") == 0
+    columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(is_clean, columns["n_chars"]).otherwise(F.length("text"))
+    return shortened.where(is_clean | F.col("text").rlike(r"\S")).select(
+        *(column.alias(name) for name, column in columns.items())
     )
-
-
-def _without_text(docs: DataFrame) -> Column:
-    return F.struct("*").dropFields("text").alias("others")

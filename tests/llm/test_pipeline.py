@@ -2,9 +2,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from layover.llm.tables import settled
-from tests.llm.corpus import DOCUMENTS, prose, table, with_clashes
+from tests.llm.corpus import DOCUMENTS, prose, table, unordered, with_clashes
 
 PASSAGE = prose("passage", 60)
 
@@ -39,13 +41,38 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert ids(identified) - ids(distinct) == {1: 1, 42: 1, 44: 1}
     shortened = {43: body, 45: f"{prose(45, 80)}\n", 46: f"\t{prose(46, 80)}", None: planted[None]}
     assert {row.doc_id: row.text for row in cut} == clean | shortened
-    assert all(row.n_chars == len(row.text) for row in cut)
+    changed = {row.doc_id: row.n_chars for row in set(cut) - set(distinct)}
+    assert changed == {n: len(shortened[n]) for n in (45, 46)}
     assert set(mixed) <= set(cut)
     assert {ids(mixed)[n] for n in range(20)} == {2, 3}
     assert {ids(mixed)[n] for n in range(20, 40)} == {0, 1}
     assert ids([piece for piece in packed if piece.start == 0]) == ids(mixed)
 
 
+ODD_ROWS = [
+    (1, None, None, None, None),
+    (2, "", "ka", None, 0),
+    (3, prose(3, 60), "ka", None, None),
+    (3, prose(3, 60), "ka", None, None),
+    (4, prose(4, 100_000), "ka", None, 1),
+    (None, "no id", None, None, 5),
+]
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.identify_languages, [2, 3, 4, 5]),
+        (corpus_pipeline.drop_near_duplicates, [0, 2, 4, 5]),
+        (corpus_pipeline.cut_repeated_passages, [0, 1, 4, 5]),
+        (corpus_pipeline.mix_sources, [0, 1, 2, 3, 4, 5]),
+    ],
+)
+def test_a_stage_decides_on_odd_rows_by_itself(spark, stage, kept):
+    result = stage(spark, table(spark, ODD_ROWS, DOCUMENTS), "unused")
+    assert unordered(result) == unordered(ODD_ROWS[row] for row in kept)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

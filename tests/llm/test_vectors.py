@@ -119,5 +119,13 @@ def test_odd_vectors_link_only_where_they_can(spark):
     assert unordered(found) == unordered(expected)
 
 
+def test_the_report_chains_links_within_a_label(spark, tmp_path):
+    angles = [(1, 0.0, 0), (2, 0.19, 0), (3, 0.38, 0), (4, 0.59, 0), (5, 0.0, 1)]
+    rows = [(key, [math.cos(angle), math.sin(angle)], label) for key, angle, label in angles]
+    table(spark, rows, LABELLED).write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = [(1, 1, 1, True), (2, 2, 1, False), (3, 1, 1, False), (4, 0, 4, True), (5, 0, 5, True)]
+    assert unordered(queries.embedding_duplicates(spark, str(tmp_path))) == expected
+
+
 def test_no_vectors_give_no_groups(spark):
     assert embedding_groups(table(spark, [], VECTORS)).collect() == []
