@@ -8,7 +8,6 @@ rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from layover.llm import language, mixing, queries, repeats, simhash
 from layover.llm.tables import prefer_small_batches, read_table, settled, spread
@@ -30,11 +29,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the passages that occur twice, drop the texts that had nothing else, and count
-    ``n_chars`` anew. Null and empty texts stay."""
+    """Remove the passages that occur twice, and drop the texts that had nothing else.
+
+    All other rows stay unchanged, those with null and empty texts too.
+    """
     prefer_small_batches(spark)
-    shortened = repeats.remove_repeats(spread(docs), queries.REPEAT_BYTES)
-    return shortened.withColumn("n_chars", F.length("text").cast("long"))
+    return repeats.remove_repeats(spread(docs), queries.REPEAT_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
