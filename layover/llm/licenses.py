@@ -3,14 +3,14 @@
 A license may be a whole file, a header or one sentence, so every such passage of a document is
 compared with the templates. Two exact bounds spare nearly all comparisons. A passage can reach the
 threshold only if its number of bigrams is near the template's, and only if it has one of a few
-telling words of the template.
+telling bigrams of the template.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,17 +64,23 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     return _with_bigrams(named, "wording").withColumnRenamed("bigrams", "expected")
 
 
-def telling_words(bigrams: Iterable[str], min_dice: float) -> set[str]:
-    """Long words of a template, so many that a passage without any of them cannot match it."""
-    pairs = [bigram.split(" ") for bigram in bigrams]
-    needed = math.ceil(len(pairs) * min_dice / (2 - min_dice) - TOLERANCE)
-    chosen = set()
-    for word in sorted({word for pair in pairs for word in pair}, key=lambda word: (-len(word), word)):
-        if len(pairs) < needed:
-            break
-        chosen.add(word)
-        pairs = [pair for pair in pairs if word not in pair]
-    return chosen
+def telling_bigrams(bigrams: Sequence[str], min_dice: float) -> list[str]:
+    """The longest bigrams of a template, so many that a passage without any of them cannot match it."""
+    needed = math.ceil(len(bigrams) * min_dice / (2 - min_dice) - TOLERANCE)
+    return sorted(bigrams, key=len, reverse=True)[: len(bigrams) - needed + 1]
+
+
+def _holds_any(text: Column, bigrams: Collection[str]) -> Column:
+    openers = sorted({bigram.split(" ")[0] for bigram in bigrams})
+
+    def has_one(words: Column) -> Column:
+        def opens_one(word: Column, at: Column) -> Column:
+            return word.isin(openers) & F.concat_ws(" ", word, F.get(words, at + 1)).isin(sorted(bigrams))
+
+        return F.size(F.filter(words, opens_one)) > 0
+
+    # As the only element of an array, the words are computed once.
+    return F.exists(F.array(normalised_words(text)), has_one)
 
 
 def _passages(texts: DataFrame, most_paragraphs: int) -> DataFrame:
@@ -118,7 +124,7 @@ def scan_licenses(
     if not 0 < min_dice <= 1 or most_paragraphs < 1:
         raise ValueError("min_dice must be above 0 and at most 1, and most_paragraphs at least 1")
     known = _template_table(docs.sparkSession, templates)
-    telling = {word for row in known.collect() for word in telling_words(row.expected, min_dice)}
+    telling = {pair for row in known.collect() for pair in telling_bigrams(row.expected, min_dice)}
     ratio = min_dice / (2 - min_dice) - TOLERANCE
     smallest, largest = F.size("expected") * ratio, F.size("expected") / ratio
     banded = known.withColumn("band", F.explode(F.sequence(_band(smallest), _band(largest))))
@@ -127,7 +133,7 @@ def scan_licenses(
 
     # As a struct, a null id is an ordinary join key.
     texts = docs.select(F.struct("doc_id").alias("document"), "text")
-    suspects = texts.where(F.exists(normalised_words(F.col("text")), lambda word: word.isin(sorted(telling))))
+    suspects = texts.where(_holds_any(F.col("text"), telling))
     size = F.size("bigrams")
     dice = 2 * F.size(F.array_intersect("bigrams", "expected")) / (size + F.size("expected"))
     merit = F.struct((-dice).alias("distance"), (-F.size("expected")).alias("shortness"), "license")
