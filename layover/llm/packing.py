@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from layover.llm.batches import flat_bytes, offsets_of, slices_of_size
-from layover.llm.tables import settled
+from layover.llm.tables import in_large_tasks, settled
 from layover.operators.ordering import partition_slices, range_sorted, with_position
 
 TOKEN = np.dtype("<u4")
 BYTES_AT_ONCE = 1 << 22
 WORDS_PER_CALL = 256
 DIVIDER = " ^ "
-KNOWN_WORD_BYTES = 1 << 25
+KNOWN_WORD_BYTES = 48 << 20
+# Every task meets the vocabulary anew, so small tasks would spend most of their time on it.
+TASK_BYTES = 128 << 20
 PIECES = "start long, length long, doc_tokens long, ids binary"
 # If a tokenizer gives this the ids of its words in turn, it is taken to ignore white space.
 SPACING_PROBE = " It's  a\tprobe,\r\nof 12\v3\fwords . "
@@ -118,6 +120,23 @@ def binary_lengths(sizes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndar
     )
 
 
+def _pieces(doc_ids: pa.Array, lists: pa.LargeListArray, end_id: int, longest: int) -> pa.RecordBatch:
+    offsets = lists.offsets.to_numpy()
+    ids, sizes = np.insert(lists.values.to_numpy(), offsets[1:], end_id), np.diff(offsets) + 1
+    rows, lengths = binary_lengths(sizes, longest)
+    bounds = offsets_of(lengths)
+    buffers = [None, pa.py_buffer(bounds * TOKEN.itemsize), pa.py_buffer(ids)]
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(rows),
+            "start": bounds[:-1] - offsets_of(sizes)[rows],
+            "length": lengths,
+            "doc_tokens": sizes[rows],
+            "ids": pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary()),
+        }
+    )
+
+
 def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int = 4096) -> DataFrame:
     """Tokenize each whole text, append ``end_id``, and cut the ids into power-of-two pieces.
 
@@ -136,23 +155,13 @@ def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int =
         for batch in batches:
             encode = encode or _encoder(definition, batch["text"].type)
             for part in slices_of_size(flat_bytes(batch["text"])[1], BYTES_AT_ONCE):
-                lists = encode(batch["text"][part])
-                offsets = lists.offsets.to_numpy()
-                ids, sizes = np.insert(lists.values.to_numpy(), offsets[1:], end_id), np.diff(offsets) + 1
-                rows, lengths = binary_lengths(sizes, longest)
-                bounds = offsets_of(lengths)
-                buffers = [None, pa.py_buffer(bounds * TOKEN.itemsize), pa.py_buffer(ids)]
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][part].take(rows),
-                        "start": bounds[:-1] - offsets_of(sizes)[rows],
-                        "length": lengths,
-                        "doc_tokens": sizes[rows],
-                        "ids": pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary()),
-                    }
-                )
-
-    texts = docs.select("doc_id", F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
+                yield _pieces(batch["doc_id"][part], encode(batch["text"][part]), end_id, longest)
+        # The worker goes on to other tasks, which should not inherit the vocabulary's memory.
+        del encode
+        pa.default_memory_pool().release_unused()
+
+    text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
+    texts = in_large_tasks(docs, TASK_BYTES).select("doc_id", text)
     return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, {PIECES}")
 
 

@@ -25,9 +25,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def in_large_tasks(rows: DataFrame, task_bytes: int) -> DataFrame:
+    """Merge small partitions up to about this size, as far as all cores stay busy. No rows are shuffled."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows) // task_bytes)
+    return rows.coalesce(tasks) if tasks < 2**31 else rows
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few small files out to all cores. Anything larger is left as it is."""
-    if int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > SMALL_FILE_BYTES:
+    if _estimated_bytes(scan) > SMALL_FILE_BYTES:
         return scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 0 < 2 * len(scan.inputFiles()) <= cores else scan
