@@ -168,9 +168,13 @@ def _visits(
     demand = dict(balls.groupBy("level").count().collect())
     by_demand = sorted(demand, key=lambda level: (-demand[level], level))
     levels = [level for level in by_demand if level <= COARSEST_LEVEL][:MOST_GRIDS]
-    balls, others = balls.where(F.col("level").isin(levels)), balls.where(~F.col("level").isin(levels))
+    # A grid also serves balls that are a little narrower or wider than its cells.
+    served = {level - step: level for step in (-1, 2, 1, 0) for level in levels}
+    grids = F.lit([served.get(level) for level in range(GRID_BITS + 1)]).cast("array<int>")
+    balls = balls.withColumn("level", grids[F.col("level")])
+    balls, others = balls.dropna(subset="level"), balls.where(F.col("level").isNull())
     visits = balls.select(*kept, F.explode(F.array_distinct("own_blocks")).alias("block"))
-    if len(levels) < len(demand):
+    if demand.keys() - served.keys():
         visits = visits.unionByName(blocks_in_reach(others, located, axes, count, TIE_MARGIN))
 
     radius = F.col("radius")
