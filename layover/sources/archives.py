@@ -25,6 +25,8 @@ ENTRY = {
 }
 # About as many unpacked bytes as a task holds at a time.
 BATCH_BYTES = 32 << 20
+# A binary value has a signed 32-bit length in Spark, Arrow and Parquet alike.
+LONGEST_VALUE_BYTES = 2**31 - 1
 ENTRY_SIGNATURE = b"PK\x03\x04"
 UTF8_NAME_FLAG = 0x800
 # What reading a damaged, encrypted or unsupported archive can raise.
@@ -71,17 +73,26 @@ def _files(zip_bytes: bytes, batch_bytes: int) -> Iterable[tuple[str, bytes]]:
     if zip_bytes.startswith(ENTRY_SIGNATURE) and first_offset != 0:
         raise zipfile.BadZipFile("the directory does not list the first entry")
     entries = [entry for entry in archive.infolist() if not entry.orig_filename.endswith("/")]
+    for entry in entries:
+        if entry.file_size > LONGEST_VALUE_BYTES:
+            raise OverflowError(f"{_stored_name(entry)} has {entry.file_size} bytes, too many for one value")
     files = ((_stored_name(entry), archive.read(entry)) for entry in entries)
     if sum(entry.file_size for entry in entries) <= batch_bytes:
         return list(files)
     # Too large to hold at once: check every file, then unpack them again one by one.
     for entry in entries:
-        archive.read(entry)
+        with archive.open(entry) as stream:
+            while stream.read(batch_bytes):
+                pass
     return files
 
 
 def unpack(archives: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """One ``ENTRY`` row per file, and a single row with an ``error`` per unreadable archive."""
+    """One ``ENTRY`` row per file, and a single row with an ``error`` per unreadable archive.
+
+    That includes an archive with a file of 2 GiB or more, which no table cell can hold. It is told
+    by its directory, before anything is unpacked.
+    """
 
     def entries_of(line_id: int | None, archive: str, zip_bytes: bytes) -> Iterable[tuple]:
         try:

@@ -79,6 +79,19 @@ def test_archives_larger_than_a_batch_give_the_same_rows(spark, zip_folder):
     assert_rows(archives.unpack(found, batch_bytes=4), archives.unpack(found).collect())
 
 
+def test_a_file_that_no_cell_can_hold_is_reported(spark):
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        archive.writestr("huge.bin", b"x")
+        # The directory is written last, so it states this made-up size.
+        archive.getinfo("huge.bin").file_size = 3 << 30
+    rows = [(1, "huge.zip", packed.getvalue()), (2, "small.zip", zip_bytes([("a.txt", b"a")]))]
+    found = spark.createDataFrame(rows, "line_id long, archive string, zip_bytes binary")
+    huge, small = archives.unpack(found).orderBy("line_id").collect()
+    assert huge.content is None and "huge.bin has 3221225472 bytes" in huge.error
+    assert (small.content, small.error) == (b"a", None)
+
+
 def test_a_second_fetch_copies_only_what_is_missing(spark, tmp_path):
     served = Path(write_files(tmp_path / "served", {"a.gz": b"new", "b.zip": b"", "c.zip": b"c"}))
     target = write_files(tmp_path / "tar get", {"c.zip": b"already here"})
