@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from layover.schemas import ddl
 
 REJECTED_LINE = {"file_name": "string", "line": "string", "reason": "string"}
 
+log = logging.getLogger(__name__)
+
 
 def write_checked(
     lines: DataFrame, columns: Mapping[str, Column], reason: Column, path: str
 ) -> DataFrame:
     """Write the ``columns`` of the lines whose ``reason`` is null to the subfolder ``rows=valid``,
-    and the other lines to ``rows=rejected``. Returns the valid rows as written."""
+    and the other lines to ``rows=rejected``, with a warning that counts them. Returns the valid rows
+    as written."""
     checked = lines.withColumn("reason", reason)
     is_valid = F.col("reason").isNull()
     rows = checked.select(
@@ -24,7 +28,11 @@ def write_checked(
         F.when(~is_valid, F.struct(*REJECTED_LINE)).alias("rejected"),
         F.when(is_valid, "valid").otherwise("rejected").alias("rows"),
     )
-    rows.write.partitionBy("rows").parquet(path)
+    tally = Observation()
+    counted = rows.observe(tally, F.count("rejected").alias("rejected"), F.count("*").alias("lines"))
+    counted.write.partitionBy("rows").parquet(path)
+    if tally.get["rejected"]:
+        log.warning("%d of %d lines were rejected; see %s", tally.get["rejected"], tally.get["lines"], path)
     return only_valid(lines.sparkSession.read.schema(rows.schema).parquet(path))
 
 
