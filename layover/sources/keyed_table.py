@@ -12,9 +12,14 @@ from pyspark.sql.types import StructType
 from layover.filesystem import Folder
 from layover.operators.relational import latest_per_key
 from layover.sources.versions import Versions
+from layover.workspace import configured
 
 FULL, CHANGES, PART = "full", "changes", "part"
 HORIZON = "_HORIZON"
+# By default, Spark lists many folders with a task for each.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# A small batch costs by its files, not its bytes, so it should not be merged into one task.
+SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 class KeyedTable:
@@ -58,14 +63,18 @@ class KeyedTable:
         keys = others.select(F.struct(*self._key).alias("_key"))
         return rows.join(keys, F.struct(*self._key) == F.col("_key"), how)
 
-    def _current(self, histories: Collection[list[str]], schema: StructType | None) -> DataFrame:
+    def _open(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
         reader = self._spark.read.schema(schema) if schema else self._spark.read
-        bases = reader.parquet(*[folders[0] for folders in histories])
+        with configured(self._spark, {LISTING_TASKS: self._spark.sparkContext.defaultParallelism}):
+            return reader.parquet(*folders)
+
+    def _current(self, histories: Collection[list[str]], schema: StructType | None) -> DataFrame:
+        bases = self._open([folders[0] for folders in histories], schema)
         depth = max(map(len, histories), default=0)
         if depth <= 1:
             return bases
         later = [folder for folders in histories for folder in folders[1:]]
-        changes = self._spark.read.schema(bases.schema).parquet(*later)
+        changes = self._open(later, bases.schema)
         if depth > 2:
             # Paths sort by version number.
             sourced = changes.select("*", "_metadata.file_path")
@@ -75,7 +84,8 @@ class KeyedTable:
     def _write(self, rows: DataFrame, path: str) -> None:
         # Rebalancing gathers a quiet partition into one file and spreads a busy one over many tasks.
         dealt = rows.withColumn(PART, self._partition).hint("rebalance", PART)
-        dealt.sortWithinPartitions(PART, *self._key).write.partitionBy(PART).parquet(path)
+        with configured(rows.sparkSession, SMALL_WRITES):
+            dealt.sortWithinPartitions(PART, *self._key).write.partitionBy(PART).parquet(path)
 
     def exists(self) -> bool:
         newest = list(self._versions.complete().values())[-1:]
