@@ -131,9 +131,8 @@ class ByteNetwork:
             # Batches of one shape keep a window's rounding independent of its neighbors.
             batch = windows.take(np.arange(at, at + WINDOWS_AT_ONCE), axis=0, mode="clip")
             letters = np.count_nonzero(LETTER_BYTES.take(batch), axis=1)[:, None] + 1e-9
-            votes[at : at + WINDOWS_AT_ONCE] = (self.window_probabilities(batch) * letters)[
-                : len(windows) - at
-            ]
+            weighted = self.window_probabilities(batch) * letters
+            votes[at : at + WINDOWS_AT_ONCE] = weighted[: len(windows) - at]
         totals = np.add.reduceat(votes, firsts)
         return totals / totals.sum(1, keepdims=True)
 
@@ -148,13 +147,11 @@ def train_language_model(
     is left, the model knows no language. Raise ``filters`` and ``steps`` for dozens of languages.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(
-        F.col("lang").cast("string").alias("stratum"), excerpt(
-            F.col("text"), EXCERPT_CHARACTERS
-        ).alias("text")
-    )
-    sample = bounded_sample(labelled, F.xxhash64("text"), texts_per_language).where(
-        F.col("text").rlike(LETTER)
+        F.col("lang").cast("string").alias("stratum"),
+        excerpt(F.col("text"), EXCERPT_CHARACTERS).alias("text"),
     )
+    drawn = bounded_sample(labelled, F.xxhash64("text"), texts_per_language)
+    sample = drawn.where(F.col("text").rlike(LETTER))
     bound = MOST_LANGUAGES * texts_per_language + 1
     examples = sorted(sample.select("stratum", F.col("text").cast("binary")).limit(bound).collect())
     languages = sorted({language for language, _ in examples})

@@ -115,9 +115,8 @@ def binary_lengths(sizes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndar
     powers = longest >> np.arange(longest.bit_length())
     counts = sizes[:, None] // powers
     counts[:, 1:] %= 2
-    return np.repeat(np.arange(len(sizes)), counts.sum(1)), np.repeat(
-        np.tile(powers, len(sizes)), counts.ravel()
-    )
+    rows = np.repeat(np.arange(len(sizes)), counts.sum(1))
+    return rows, np.repeat(np.tile(powers, len(sizes)), counts.ravel())
 
 
 def _pieces(doc_ids: pa.Array, lists: pa.LargeListArray, end_id: int, longest: int) -> pa.RecordBatch:

@@ -61,9 +61,8 @@ def parse_quotes(messages: DataFrame, min_letters: int) -> DataFrame:
 
     def is_content(line: Column, at: Column) -> Column:
         following = F.get(lines, at + 1)
-        next_level = F.when(following.raw.rlike(r"^[\s>]*$"), F.get(lines, at + 2).level).otherwise(
-            following.level
-        )
+        is_gap = following.raw.rlike(r"^[\s>]*$")
+        next_level = F.when(is_gap, F.get(lines, at + 2).level).otherwise(following.level)
         return ~(F.coalesce(next_level > line.level, F.lit(False)) & line.raw.rlike(ATTRIBUTION))
 
     def hashed(passage: Column) -> Column:
@@ -116,15 +115,10 @@ def _chain_places(steps: DataFrame) -> DataFrame:
     while not pending.isEmpty():
         known = finished.withColumn("done", F.lit(True)).union(pending.withColumn("done", F.lit(False)))
         ahead = known.toDF("head", "further", "distance", "done")
-        moved = pending.join(ahead, "head").select(
-            "message", F.col("further").alias("head"), (
-                F.col("turn") + F.col("distance")
-            ).alias("turn"), "done"
-        )
-        moved = settled(moved)
-        finished, pending = finished.union(
-            moved.where("done").drop("done")
-        ), moved.where("not done").drop("done")
+        head, turn = F.col("further").alias("head"), (F.col("turn") + F.col("distance")).alias("turn")
+        moved = settled(pending.join(ahead, "head").select("message", head, turn, "done"))
+        finished = finished.union(moved.where("done").drop("done"))
+        pending = moved.where("not done").drop("done")
     return finished
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layover.filesystem import Folder
 from layover.plans.tables import table_path
-from layover.workspace import scratch_path, stored
+from layover.workspace import configured, scratch_path, stored
 
 # Batches of long texts are held several times over, outside the executors' heaps.
 BATCH_SETTING, SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
@@ -50,18 +50,8 @@ def prefer_small_batches(spark: SparkSession) -> None:
 
 def settled(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to the shared folder and return that table, which no lost executor can harm."""
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name, None) for name in WHILE_WRITING}
-    try:
-        for name, value in WHILE_WRITING.items():
-            settings.set(name, value)
+    with configured(rows.sparkSession, WHILE_WRITING):
         return stored(rows, path)
-    finally:
-        for name, value in before.items():
-            if value is None:
-                settings.unset(name)
-            else:
-                settings.set(name, value)
 
 
 @contextmanager
