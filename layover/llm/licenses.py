@@ -1,9 +1,9 @@
 """License scans by the Dice coefficient over word bigrams, in DataFrame operations only.
 
-A license may be a whole file, a header or one sentence, so every such passage of a document is
-compared with the templates. Two exact bounds spare nearly all comparisons. A passage can reach the
-threshold only if its number of bigrams is near the template's, and only if it has one of a few
-telling bigrams of the template.
+A license may be a whole file, a header or one sentence, and may be wrapped in any way, so passages
+are windows of a document's stream of words. Two bounds spare nearly all comparisons. A passage can
+reach the threshold only if its number of bigrams is near the template's, and only if it has one of
+a few telling bigrams of the template.
 """
 
 from __future__ import annotations
@@ -22,13 +22,9 @@ MOST_BROADCAST_BYTES = 1 << 20
 # Spellings that are read as the one on the right.
 SPELLINGS = {"licenc": "licens", "https": "http", "&": " and "}
 WORD = r"[\p{L}\p{N}]+"
-LINE_BREAK = r"\R"
-# An empty line may hold the marks of a comment.
-PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 SENTENCE_BREAK = r"\R|(?<=[.!?])\s"
-# Sizes are joined in bands that each span this factor.
-BAND_RATIO = 1.25
 TOLERANCE = 1e-9
+DESCRIPTION = "license string, span int, expected array<string>, telling array<string>"
 
 
 def normalised_words(text: Column) -> Column:
@@ -39,29 +35,38 @@ def normalised_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def _with_bigrams(rows: DataFrame, text: str) -> DataFrame:
-    """Replace a text by the set of its word bigrams. Generators have Spark compute each array once."""
-    words = F.col("words")
-    pairs = F.transform(
-        F.slice(words, 2, F.size(words)), lambda word, at: F.concat(words[at], F.lit(" "), word)
-    )
+def _once(value: Column) -> Column:
+    """A generator of one row, so that Spark computes a value once however often it is used."""
+    return F.explode(F.array(value))
+
+
+def _with_bigrams(rows: DataFrame, words: Column) -> DataFrame:
+    """Add the ``bigrams`` of some words, in order and with their repeats."""
+    held = F.col("words")
+    pairs = F.transform(F.slice(held, 2, F.size(held)), lambda word, at: F.concat(held[at], F.lit(" "), word))
     return (
-        rows.withColumn("words", F.explode(F.array(normalised_words(F.col(text)))))
-        .withColumn("bigrams", F.explode(F.array(F.array_distinct(pairs))))
-        .drop(text, "words")
+        rows.withColumn("words", _once(words))
+        .withColumn("bigrams", _once(pairs))
+        .drop("words")
         .where(F.size("bigrams") > 0)
     )
 
 
-def _band(size: Column) -> Column:
-    return F.floor(F.log(BAND_RATIO, size))
+def _literal_table(spark: SparkSession, rows: Sequence[dict], fields: str) -> DataFrame:
+    listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
-def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    listed = F.explode(F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>"))
-    pairs = spark.range(1, numPartitions=1).select(listed.alias("pair"))
-    named = pairs.select(F.col("pair")[0].alias("license"), F.col("pair")[1].alias("wording"))
-    return _with_bigrams(named, "wording").withColumnRenamed("bigrams", "expected")
+def _described(spark: SparkSession, templates: Sequence[tuple[str, str]], min_dice: float) -> list[dict]:
+    """Each template's ``license``, its ``span`` in bigrams, its ``expected`` and its ``telling`` bigrams."""
+    rows = [{"license": name, "wording": wording} for name, wording in templates]
+    named = _literal_table(spark, rows, "license string, wording string")
+    described = []
+    for name, _, bigrams in _with_bigrams(named, normalised_words(F.col("wording"))).collect():
+        expected = list(dict.fromkeys(bigrams))
+        telling = telling_bigrams(expected, min_dice)
+        described.append({"license": name, "span": len(bigrams), "expected": expected, "telling": telling})
+    return described
 
 
 def telling_bigrams(bigrams: Sequence[str], min_dice: float) -> list[str]:
@@ -83,66 +88,111 @@ def _holds_any(text: Column, bigrams: Collection[str]) -> Column:
     return F.exists(F.array(normalised_words(text)), has_one)
 
 
-def _passages(texts: DataFrame, most_paragraphs: int) -> DataFrame:
-    """Each text's sentences, lines and runs of paragraphs, and the text itself."""
-    paragraphs = F.col("paragraphs")
+def _word_streams(texts: DataFrame, known: Collection[str]) -> DataFrame:
+    """Each text's ``bigrams``, the places of the known ones as ``hits``, and their set as ``shared``.
 
-    def run(first: Column, last: Column) -> Column:
-        return F.concat_ws(" ", F.transform(F.sequence(first, last), lambda place: paragraphs[place]))
+    ``breaks`` tells for each word, and for the text's end, whether a sentence or line ends before it.
+    """
+    bigrams = F.col("bigrams")
+    sentences = F.transform(F.split("text", SENTENCE_BREAK), normalised_words)
+    firsts = F.transform("sentences", lambda words: F.transform(words, lambda _, at: at == 0))
+    hits = F.array_compact(F.transform(bigrams, lambda bigram, at: F.when(bigram.isin(sorted(known)), at)))
+    digest = F.xxhash64("text").alias("digest")
+    divided = texts.select("document", digest, _once(sentences).alias("sentences"))
+    return (
+        _with_bigrams(divided, F.flatten("sentences"))
+        .withColumn("breaks", _once(F.concat(F.flatten(firsts), F.array(F.lit(True)))))
+        .withColumn("hits", _once(hits))
+        .withColumn("shared", _once(F.array_distinct(F.transform("hits", lambda at: bigrams[at]))))
+        .drop("sentences")
+    )
 
-    def runs_from(_: Column, first: Column) -> Column:
-        lasts = F.sequence(first, F.least(F.size(paragraphs), first + most_paragraphs) - 1)
-        return F.transform(lasts, lambda last: run(first, last))
 
-    splits = [F.split("text", pattern) for pattern in (SENTENCE_BREAK, LINE_BREAK)]
-    passages = F.array_distinct(
-        F.concat(*splits, F.flatten(F.transform(paragraphs, runs_from)), F.array("text"))
-    )
-    divided = texts.withColumn("paragraphs", F.explode(F.array(F.split("text", PARAGRAPH_BREAK))))
-    return divided.select("document", passages.alias("passages")).select(
-        "document", F.posexplode_outer("passages").alias("place", "passage")
+def _matches(paired: DataFrame, min_dice: float) -> DataFrame:
+    """For pairs of a word stream and a template, the ``start``, ``length`` and ``dice`` of each match."""
+    ratio = min_dice / (2 - min_dice) - TOLERANCE
+    shortest = F.ceil(F.size("expected") * ratio).cast("int")
+    longest = F.floor(F.col("span") / ratio).cast("int")
+    bigrams, anchors = F.col("bigrams"), F.col("anchors")
+
+    def window(start: Column, length: Column) -> Column:
+        held = F.slice(bigrams, start + 1, length)
+        sizes = F.size(F.array_distinct(held)) + F.size("expected")
+        dice = 2 * F.size(F.array_intersect(held, "expected")) / sizes
+        return F.struct(start.alias("start"), length.alias("length"), dice.alias("dice"))
+
+    def matching(windows: Column) -> Column:
+        return F.filter(windows, lambda it: it.dice >= min_dice)
+
+    def matches_from(start: Column) -> Column:
+        to_breaks = F.filter(F.sequence(shortest, longest), lambda it: F.get("breaks", start + it + 1))
+        lengths = F.when(F.get("breaks", start), F.array_union(to_breaks, F.array("span")))
+        fitting = F.filter(lengths.otherwise(F.array("span")), lambda it: start + it <= F.size(bigrams))
+        return matching(F.transform(fitting, lambda length: window(start, length)))
+
+    def starts_up_to(anchor: Column, at: Column) -> Column:
+        return F.sequence(F.greatest(F.lit(0), anchor - longest + 1, F.get(anchors, at - 1) + 1), anchor)
+
+    parts = F.flatten(F.transform(F.flatten(F.transform(anchors, starts_up_to)), matches_from))
+    whole = matching(F.array(window(F.lit(0), F.size(bigrams))))
+    return (
+        paired.where(F.size(F.array_intersect("shared", "expected")) >= shortest)
+        .withColumn("anchors", _once(F.filter("hits", lambda at: F.array_contains("telling", bigrams[at]))))
+        .withColumn("size", F.size("expected"))
+        .select("document", "digest", "license", "size", F.inline(F.concat(parts, whole)))
     )
 
 
+def _standing(ranked: Column) -> Column:
+    """Go through matches from the best one, and leave out those that lie mostly inside one already taken."""
+
+    def take(taken: Column, match: Column) -> Column:
+        def covers(better: Column) -> Column:
+            end = F.least(better.start + better.length, match.start + match.length)
+            return 2 * (end - F.greatest(better.start, match.start)) >= match.length
+
+        return F.when(F.exists(taken, covers), taken).otherwise(F.concat(F.array(match), taken))
+
+    return F.aggregate(ranked, F.slice(ranked, 1, 1), take)
+
+
 def scan_licenses(
-    docs: DataFrame,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
-    min_dice: float = 0.8,
-    most_paragraphs: int = 5,
+    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.8
 ) -> DataFrame:
     """Find the licenses in each whole ``text``. ``templates`` pairs license names with wordings.
 
     Gives each row's ``doc_id``, its best ``license`` with its ``dice``, and all ``licenses`` found,
-    sorted. A passage counts for the template that it resembles most, from ``min_dice`` on. Ties go
-    to the longer template and then to the first name. Within a longer text, a license may span
-    ``most_paragraphs`` paragraphs.
+    sorted. A template is compared with every run of as many words as it has, with every run of
+    sentences or lines of about its length, and with the whole text. A passage counts for the template
+    that it resembles most, from ``min_dice`` on, unless half of it lies in a better match that
+    counts. Ties go to the longer template and then to the first name.
 
     Null and empty texts, like all without a license, get two nulls and an empty list. Rows that
     share an id, null included, are one document, and each gets its result. Other columns are
     ignored. No rows give no rows.
     """
-    if not 0 < min_dice <= 1 or most_paragraphs < 1:
-        raise ValueError("min_dice must be above 0 and at most 1, and most_paragraphs at least 1")
-    known = _template_table(docs.sparkSession, templates)
-    telling = {pair for row in known.collect() for pair in telling_bigrams(row.expected, min_dice)}
-    ratio = min_dice / (2 - min_dice) - TOLERANCE
-    smallest, largest = F.size("expected") * ratio, F.size("expected") / ratio
-    banded = known.withColumn("band", F.explode(F.sequence(_band(smallest), _band(largest))))
+    if not 0 < min_dice <= 1:
+        raise ValueError("min_dice must be above 0 and at most 1")
+    described = _described(docs.sparkSession, templates, min_dice)
+    known = _literal_table(docs.sparkSession, described, DESCRIPTION).withColumn("key", F.explode("telling"))
     if sum(len(wording) for _, wording in templates) <= MOST_BROADCAST_BYTES:
-        banded = F.broadcast(banded)
+        known = F.broadcast(known)
 
     # As a struct, a null id is an ordinary join key.
     texts = docs.select(F.struct("doc_id").alias("document"), "text")
-    suspects = texts.where(_holds_any(F.col("text"), telling))
-    size = F.size("bigrams")
-    dice = 2 * F.size(F.array_intersect("bigrams", "expected")) / (size + F.size("expected"))
-    merit = F.struct((-dice).alias("distance"), (-F.size("expected")).alias("shortness"), "license")
+    suspects = texts.where(_holds_any(F.col("text"), {pair for it in described for pair in it["telling"]}))
+    streams = _word_streams(suspects, {pair for it in described for pair in it["expected"]})
+    # A text meets a template once, at the first telling bigram that they share.
+    is_first = F.col("key") == F.get(F.array_intersect("telling", "shared"), 0)
+    paired = streams.withColumn("key", F.explode("shared")).join(known, "key").where(is_first)
+    merit = F.struct(
+        (-F.col("dice")).alias("distance"), (-F.col("size")).alias("shortness"), "license", "length", "start"
+    )
     found = (
-        _with_bigrams(_passages(suspects, most_paragraphs), "passage")
-        .join(banded, (_band(size) == F.col("band")) & size.between(smallest, largest) & (dice >= min_dice))
-        .select("document", "place", merit.alias("merit"))
-        .groupBy("document", "place")
-        .agg(F.min("merit").alias("merit"))
+        _matches(paired, min_dice)
+        .groupBy("document", "digest")
+        .agg(F.sort_array(F.collect_set(merit)).alias("ranked"))
+        .select("document", F.explode(_standing(F.col("ranked"))).alias("merit"))
         .groupBy("document")
         .agg(F.min("merit").alias("best"), F.sort_array(F.collect_set("merit.license")).alias("licenses"))
     )

@@ -7,7 +7,13 @@ import textwrap
 import pytest
 
 from layover.llm import queries
-from layover.llm.license_templates import BSD_TEXT, BSD_THIRD_CLAUSE, MIT_TEXT, TEMPLATES
+from layover.llm.license_templates import (
+    BSD_TEXT,
+    BSD_THIRD_CLAUSE,
+    GPL_HEADER,
+    MIT_TEXT,
+    TEMPLATES,
+)
 from layover.llm.licenses import scan_licenses
 from layover.llm.tables import read_table
 from tests.comparison import plan_of
@@ -44,6 +50,29 @@ def test_licenses_are_found_wherever_they_stand(spark):
     assert all(row.license == next(iter(row.licenses), None) for row in found)
 
 
+@pytest.mark.parametrize("gap", ["\n", " "])
+def test_a_wrapped_license_is_found_in_prose_without_blank_lines(spark, gap):
+    rows = [
+        (number, gap.join([prose(number, 400), textwrap.fill(" ".join(wording.split()), 30), prose(-1, 400)]))
+        for number, (_, wording) in enumerate(TEMPLATES)
+    ]
+    expected = [(number, name, 1.0, [name]) for number, (name, _) in enumerate(TEMPLATES)]
+    assert unordered(scan_licenses(texts(spark, rows))) == unordered(expected)
+
+
+def test_altered_and_neighboring_licenses_are_all_found(spark):
+    # The changes to the wordings are made up for the test.
+    rows = [
+        (1, "\n\n".join(textwrap.wrap(MIT_TEXT, 40)), ["MIT"]),
+        (2, MIT_TEXT.replace("\n\n", f"\n{prose(2, 30)}\n"), ["MIT"]),
+        (3, f"{GPL_HEADER.format(2)}\n{GPL_HEADER.format(3)}", ["GPL-2.0", "GPL-3.0"]),
+        (4, MIT_TEXT.replace("\n\n", "\nAll rights reserved.\n"), [RESERVED, "MIT"]),
+        (5, f"{MIT_TEXT}\nPictures under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"]),
+    ]
+    docs = texts(spark, [(key, f"{prose(0, 400)}\n{text}\n{prose(1, 400)}") for key, text, _ in rows])
+    assert unordered(scan_licenses(docs).select("doc_id", "licenses")) == unordered(row[::2] for row in rows)
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_the_bounds_lose_no_match(spark, min_dice):
     chance = random.Random(3)
@@ -55,11 +84,13 @@ def test_the_bounds_lose_no_match(spark, min_dice):
         return " ".join(kept + chance.choices(words, k=chance.randint(0, 5)))
 
     def best(text: str) -> tuple:
-        own = set(itertools.pairwise(text.split()))
-        known = [(name, set(itertools.pairwise(wording.split()))) for name, wording in templates]
-        distance, _, name = min(
-            (-2 * len(own & it) / (len(own) + len(it)), -len(it), name) for name, it in known
-        )
+        pairs = list(itertools.pairwise(text.split()))
+        merits = []
+        for name, wording in templates:
+            it, span = set(itertools.pairwise(wording.split())), len(wording.split()) - 1
+            windows = [set(pairs), *(set(pairs[at : at + span]) for at in range(len(pairs) - span + 1))]
+            merits += [(-2 * len(own & it) / (len(own) + len(it)), -len(it), name) for own in windows]
+        distance, _, name = min(merits)
         return (name, -distance) if -distance >= min_dice else (None, None)
 
     rows = list(enumerate(altered(wording) for _, wording in templates * 15))
