@@ -51,11 +51,34 @@ def _paragraphs(lines: Column) -> Column:
     return F.transform(F.array_remove(F.split(F.concat_ws("", F.transform(lines, marked)), ";"), ""), parsed)
 
 
+def _levels(lines: Column) -> Column:
+    """Unite all lines of each level, the shallowest first. Where there is no letter or digit, signs count.
+
+    The level above a quote is listed even without a line, as it stands for an empty message.
+    """
+
+    def whole(level: Column) -> Column:
+        held = F.filter(lines, lambda line: line.level == level)
+        letters = F.concat_ws("", held.letters)
+        signs = F.regexp_replace(F.concat_ws("", held.raw), r"[\s>]+", "")
+        said = F.when(letters != "", letters).otherwise(signs)
+        return F.struct(level.alias("level"), said.alias("letters"))
+
+    above = F.transform(lines, lambda line: F.greatest(line.level - 1, F.lit(0)))
+    return F.transform(F.sort_array(F.array_union(lines.level, above)), whole)
+
+
+def _quote_under(level: Column) -> Column:
+    """The next deeper one of a message's ``levels`` that is not empty, or null."""
+    return F.get(F.filter("levels", lambda it: (it.level > level) & (it["size"] > 0)), 0)
+
+
 def parse_quotes(messages: DataFrame, min_letters: int) -> DataFrame:
     """Cut ``text`` down to the message's own words, and add its ``passages`` with their quote level.
 
     Only letters and digits count, in lower case. A passage is a paragraph, which survives being
-    wrapped anew, or a line, which survives the trimming of its neighbors.
+    wrapped anew, a line, which survives the trimming of its neighbors, or one of the whole ``levels``.
+    Those under ``min_letters`` are listed apart, as ``short_passages``.
     """
     lines = F.col("lines")
 
@@ -70,7 +93,8 @@ def parse_quotes(messages: DataFrame, min_letters: int) -> DataFrame:
         return F.struct(passage.level.alias("level"), digest.alias("digest"), size.alias("size"))
 
     passages = F.concat(_paragraphs(lines), F.transform(lines, lambda line: line.dropFields("raw")))
-    passages = F.filter(F.transform(passages, hashed), lambda passage: passage["size"] >= min_letters)
+    passages = F.array_distinct(F.concat(F.transform(passages, hashed), "levels"))
+    short = F.filter("passages", lambda it: it["size"].between(1, min_letters - 1))
     own = F.concat_ws("\n", F.filter(lines, lambda line: line.level == 0).raw)
     return (
         messages.withColumn(
@@ -78,21 +102,60 @@ def parse_quotes(messages: DataFrame, min_letters: int) -> DataFrame:
         )
         .withColumn("lines", _once(F.filter(lines, is_content)))
         .withColumn("text", F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit("\n")))
-        .withColumn("passages", F.array_distinct(passages))
+        .withColumn("levels", _once(F.transform(_levels(lines), hashed)))
+        .withColumn("passages", _once(passages))
+        .withColumn("short_passages", short)
+        .withColumn("passages", F.filter("passages", lambda it: it["size"] >= min_letters))
         .drop("lines")
     )
 
 
+def _clues(parsed: DataFrame) -> DataFrame:
+    """The digests by which each ``message`` can be found (``own``), and those by which it looks for others.
+
+    A passage of any length is ``nested``: hashed together with the next deeper quote, of which
+    either may be trimmed. A long passage also stands alone, and so does a short one that is all of
+    a message's own words or of its deepest quote.
+    """
+
+    def clue(passage: Column, digest: Column, nested: bool) -> Column:
+        return passage.withField("digest", digest).withField("nested", F.lit(nested))
+
+    def paired(upper: Column, lower: Column) -> Column:
+        return clue(upper, F.xxhash64(upper.digest, lower.digest), True)
+
+    def parts(whole: Column) -> Column:
+        return F.filter(F.concat("passages", "short_passages"), lambda it: it.level == whole.level)
+
+    def pairs(whole: Column) -> Column:
+        deeper = _quote_under(whole.level)
+        return F.array_union(
+            F.transform(parts(whole), lambda part: paired(part, deeper)),
+            F.transform(parts(deeper), lambda part: paired(whole, part)),
+        )
+
+    def stands_alone(whole: Column) -> Column:
+        return (whole["size"] > 0) & ((whole.level == 0) | _quote_under(whole.level).isNull())
+
+    alone = F.array_union("passages", F.filter("levels", stands_alone))
+    quoting = F.filter("levels", lambda whole: _quote_under(whole.level).isNotNull())
+    clues = F.concat(
+        F.transform(alone, lambda it: clue(it, it.digest, False)), F.flatten(F.transform(quoting, pairs))
+    )
+    return parsed.select("message", F.inline(clues)).withColumn("own", F.col("level") == 0)
+
+
 def _parents(parsed: DataFrame) -> DataFrame:
     """The ``parent`` of each ``message`` that quotes an earlier one.
 
     The shallowest quote with a known source decides, so a reply whose parent is lost hangs on its
-    grandparent. Among several sources, the most quoted one wins, and then the latest.
+    grandparent. Among several sources, one that itself quotes the reply's next deeper quote wins,
+    then the most quoted one, and then the latest.
     """
-    passages = parsed.select("message", F.inline("passages")).withColumn("own", F.col("level") == 0)
+    clues = _clues(parsed)
     # A quote counts the times its passage was written before, and so names the last of them. A
     # passage that everybody uses thus yields one pair per quote, and is not gathered in one task.
-    counted = settled(with_sum_before(passages, ["digest"], ["message", "own"], "written", F.col("own")))
+    counted = settled(with_sum_before(clues, ["digest"], ["message", "own"], "written", F.col("own")))
     sources = counted.where("own").select(
         "digest", (F.col("written") + 1).alias("written"), F.col("message").alias("parent")
     )
@@ -100,9 +163,9 @@ def _parents(parsed: DataFrame) -> DataFrame:
         counted.where(~F.col("own"))
         .join(sources, ["digest", "written"])
         .groupBy("message", "level", "parent")
-        .agg(F.sum("size").alias("size"))
+        .agg(F.sum(F.when(F.col("nested"), F.col("size"))).alias("nested"), F.sum("size").alias("size"))
         .groupBy("message")
-        .agg(F.max(F.struct(-F.col("level"), "size", "parent")).parent.alias("parent"))
+        .agg(F.max(F.struct(-F.col("level"), "nested", "size", "parent")).parent.alias("parent"))
     )
 
 
@@ -128,7 +191,8 @@ def link_conversations(messages: DataFrame, min_letters: int = 8) -> DataFrame:
     Gives ``conversation_id``, ``turn`` from 0, ``message_id``, ``parent_id``, ``role`` and the
     ``text`` without quotes and attribution lines. Each turn answers the one before it. The first
     reply to a message goes on with its conversation. A later reply starts a new one, named by its
-    own id, in which the parent stands again as turn 0. Passages under ``min_letters`` link nothing.
+    own id, in which the parent stands again as turn 0. A passage under ``min_letters`` links
+    together with the quote nested under it or, without one, if it is all that a message said.
 
     Messages are ordered by ``sent_at``, null first, and then by id. Rows without an id are left
     out, and of rows that share one the earliest counts. A null text is empty. A message that
@@ -137,10 +201,11 @@ def link_conversations(messages: DataFrame, min_letters: int = 8) -> DataFrame:
     """
     rows = messages.where(F.col("message_id").isNotNull()).select("message_id", "sent_at", "role", "text")
     versions = parse_quotes(rows, max(min_letters, 1)).groupBy("message_id")
-    earliest = versions.agg(F.min(F.struct("sent_at", "role", "text", "passages")).alias("it"))
+    content = ["role", "text", "levels", "passages", "short_passages"]
+    earliest = versions.agg(F.min(F.struct("sent_at", *content)).alias("it"))
     # Messages are compared and joined by this key, which sorts them in time.
     key = F.struct("it.sent_at", "message_id").alias("message")
-    parsed = settled(earliest.select(key, "it.role", "it.text", "it.passages"))
+    parsed = settled(earliest.select(key, *(f"it.{name}" for name in content)))
 
     parents = settled(_parents(parsed))
     heirs = parents.groupBy("parent").agg(F.min("message").alias("message")).toDF("head", "message")

@@ -64,7 +64,7 @@ def test_odd_messages_find_their_parents(spark):
         (6, 7, "user", f"{ANSWER}\n> {ANSWER}", None),
         (7, 7, "user", f"> {ANSWER}", 6),
         (8, 8, "user", "Yes.", None),
-        (9, 9, "user", "> Yes.\nToo short to tell.", None),
+        (9, 9, "user", "> Yes.\nShort, but all that was said.", 8),
         (10, 9, "user", long_text, None),
         (11, 10, "user", f"> {prose(2999, 12)}\n> {prose(2998, 12)}\nMostly this.\n> {ANSWER}", 10),
     ]
@@ -73,6 +73,35 @@ def test_odd_messages_find_their_parents(spark):
     assert unordered(turns.select("message_id", "parent_id")) == unordered(row[::4] for row in rows)
 
 
+def test_short_turns_keep_their_place_in_a_conversation(spark):
+    rows = [(1, "Hi", None), (2, f"> Hi\n{QUESTION}", 1)]
+    for n, short in enumerate(["Yes.", "Yes.", "OK", "好的，谢谢。", "👍", "?", ""]):
+        asked = prose(n, 9)
+        rows += [
+            (10 + n, asked, None),
+            (20 + n, f"{short}\n> {asked}", 10 + n),
+            (30 + n, f"> {short}\n> > {asked}\n{ANSWER}", 20 + n),
+        ]
+    turns = linked(spark, [(key, key, "user", text) for key, text, _ in rows])
+    assert unordered(turns.select("message_id", "parent_id")) == unordered(row[::2] for row in rows)
+
+
+def test_a_short_quote_is_told_by_the_quote_under_it(spark):
+    quoted = QUESTION.replace("\n", "\n> ")
+    rows = [
+        (1, QUESTION, None),
+        (2, ANSWER, None),
+        (3, "Shall I book a seat?", None),
+        (4, f"> {quoted}\nYes.", 1),
+        (5, f"> {ANSWER}\nYes.\n\nBo", 2),
+        (6, "> Yes.\n> > I would rather not change.\nThe deeper quote is trimmed.", 4),
+        (7, f"> Yes.\n> > {ANSWER}\nThe signature is trimmed.", 5),
+        (8, "> Yes.\n> > Shall I book a seat?\nThe parent is lost.", 3),
+    ]
+    turns = linked(spark, [(key, key, "user", text) for key, text, _ in rows])
+    assert unordered(turns.select("message_id", "parent_id")) == unordered(row[::2] for row in rows)
+
+
 @pytest.mark.parametrize("evenly", [True, False])
 def test_a_common_passage_links_to_its_latest_writer(spark, monkeypatch, evenly):
     monkeypatch.setattr(ordering, "spreads_evenly", lambda *_: evenly)
