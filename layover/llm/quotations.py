@@ -1,9 +1,9 @@
 """Chats from mail and forum messages whose only trace of a thread is what they quote.
 
 Lines that start with ``>`` are quoted, once per mark. Quoted passages are normalised and hashed,
-and joined to the latest earlier message that wrote them. That message is the parent. Following the
-parents gives conversations in reply order, from which the quotes are removed. Everything here is
-DataFrame operations.
+and joined to the earlier message that wrote them, which the next deeper quote helps to single out.
+That message is the parent. Following the parents gives conversations in reply order, from which
+the quotes are removed. Everything here is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layover.llm.tables import settled
-from layover.operators.ordering import with_sum_before
+from layover.operators.ordering import with_previous, with_sum_before
 
 QUOTE_MARKS = r"^[ \t>]*"
 # The line with which a mail program introduces a quote.
@@ -145,14 +145,14 @@ def _clues(parsed: DataFrame) -> DataFrame:
     return parsed.select("message", F.inline(clues)).withColumn("own", F.col("level") == 0)
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
-    """The ``parent`` of each ``message`` that quotes an earlier one.
+def _parents_by_passage(parsed: DataFrame, replies: DataFrame) -> DataFrame:
+    """The ``parent`` of each ``message`` among the replies that quotes some of an earlier one.
 
     The shallowest quote with a known source decides, so a reply whose parent is lost hangs on its
     grandparent. Among several sources, one that itself quotes the reply's next deeper quote wins,
     then the most quoted one, and then the latest.
     """
-    clues = _clues(parsed)
+    clues = _clues(parsed).where("own").union(_clues(replies).where("not own"))
     # A quote counts the times its passage was written before, and so names the last of them. A
     # passage that everybody uses thus yields one pair per quote, and is not gathered in one task.
     counted = settled(with_sum_before(clues, ["digest"], ["message", "own"], "written", F.col("own")))
@@ -169,6 +169,40 @@ def _parents(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _parents_quoted_whole(parsed: DataFrame) -> DataFrame:
+    """The ``parent`` of each ``message`` that repeats an unanswered one's words and first quote in full.
+
+    Of several such copies a reply takes the latest, so that equal threads each keep their own replies.
+    """
+
+    def digest(whole: Column) -> Column:
+        deeper = _quote_under(whole.level)
+        return F.when((whole["size"] > 0) | deeper.isNotNull(), F.xxhash64(whole.digest, deeper.digest))
+
+    sides = [
+        F.struct(digest(F.get("levels", at)).alias("digest"), F.lit(at == 0).alias("own")) for at in (0, 1)
+    ]
+    copies = parsed.select("message", F.inline(F.array(*sides))).where(F.col("digest").isNotNull())
+    # Writing opens a bracket and quoting closes one, so at each depth the two take turns.
+    own, order = F.col("own").cast("long"), ["message", "own"]
+    counted = with_sum_before(copies, ["digest"], order, "depth", 2 * own - 1)
+    brackets = settled(counted.withColumn("depth", F.col("depth") + own))
+    return (
+        with_previous(brackets, ["digest", "depth"], order, ["message"])
+        .where(~F.col("own") & F.col("previous").isNotNull())
+        .select("message", F.col("previous.message").alias("parent"))
+    )
+
+
+def _parents(parsed: DataFrame) -> DataFrame:
+    """The ``parent`` of each ``message`` that quotes an earlier one."""
+    parents = settled(_parents_quoted_whole(parsed))
+    others = settled(parsed.where(F.size("levels") > 1).select("message").join(parents, "message", "anti"))
+    if others.isEmpty():
+        return parents
+    return parents.union(settled(_parents_by_passage(parsed, parsed.join(others, "message", "semi"))))
+
+
 def _chain_places(steps: DataFrame) -> DataFrame:
     """From each ``message``'s ``head`` one ``turn`` back, or itself, find the start of its chain.
 
@@ -207,7 +241,7 @@ def link_conversations(messages: DataFrame, min_letters: int = 8) -> DataFrame:
     key = F.struct("it.sent_at", "message_id").alias("message")
     parsed = settled(earliest.select(key, *(f"it.{name}" for name in content)))
 
-    parents = settled(_parents(parsed))
+    parents = _parents(parsed)
     heirs = parents.groupBy("parent").agg(F.min("message").alias("message")).toDF("head", "message")
     links = settled(parsed.select("message").join(parents, "message", "left").join(heirs, "message", "left"))
     back = F.col("head").isNotNull().cast("long")

@@ -110,6 +110,27 @@ def test_a_common_passage_links_to_its_latest_writer(spark, monkeypatch, evenly)
     assert unordered(turns) == unordered((n - n % 2, n % 2, n) for n in range(200))
 
 
+@pytest.mark.parametrize("evenly", [True, False])
+def test_interleaved_threads_with_equal_messages_stay_apart(spark, monkeypatch, evenly):
+    monkeypatch.setattr(ordering, "spreads_evenly", lambda *_: evenly)
+    rows = [
+        (1, "Is there a direct train?", None),
+        (2, "Is there a direct ferry?", None),
+        (3, f"> Is there a direct train?\n{ANSWER}", 1),
+        (4, f"> Is there a direct ferry?\n{ANSWER}", 2),
+        (5, f"> {ANSWER}\n> > Is there a direct train?\nFrom which platform?", 3),
+        (6, f"> {ANSWER}\n> > Is there a direct ferry?\nFrom which pier?", 4),
+        (7, f"> {ANSWER}\n> > Is there a direct train?\nNot on Sundays.", 3),
+        (8, "Can somebody help me?", None),
+        (9, "Can somebody help me?", None),
+        (10, "> Can somebody help me?\nWith what?", 9),
+        (11, "> Can somebody help me?\nOf course.", 8),
+    ]
+    turns = linked(spark, [(key, key, "user", text) for key, text, _ in rows])
+    links = turns.select("message_id", "parent_id").distinct()
+    assert unordered(links) == unordered(row[::2] for row in rows)
+
+
 def test_a_long_chain_keeps_its_order(spark):
     rows = [(100 - n, n, "user", f"> {prose(n - 1, 9)}\n{prose(n, 9)}") for n in range(37)]
     turns = linked(spark, rows).select("conversation_id", "turn", "text")
