@@ -19,8 +19,8 @@ from layover.llm.batches import dense_rows, places_within
 from layover.llm.tables import settled
 from layover.workspace import shuffle_partitions
 
-# Below this length of both quantised vectors, their inner product fits into a long.
-LONGEST_VECTOR = 2.0**31
+# Below this size, the sum or difference of two numbers fits into a long.
+HALF_LONG = 2.0**62
 # Bitmap words in one slice of the sums that are added at once: few enough for the processor's cache.
 WORDS_AT_ONCE = 1 << 16
 BLOCKS = "block long, ids binary, floors binary, slices binary"
@@ -29,15 +29,18 @@ BLOCKS = "block long, ids binary, floors binary, slices binary"
 def quantised(vectors: DataFrame, scale: float) -> DataFrame:
     """Each ``vec_id`` with its ``levels``: floor(scale * x) for every component of ``embedding``.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if
-    the vector is so long that its scores could overflow 64 bits. Other columns are ignored.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. A level
+    of size 2**62 or more raises an error. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = vectors.where(F.col("vec_id").isNotNull() & (squared_length < LONGEST_VECTOR**2))
-    return usable.select(
-        F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("levels")
-    )
+
+    def level(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        refusal = F.raise_error(F.lit("a vector has a component too large to quantise; use a smaller scale"))
+        return F.when(F.abs(scaled) >= HALF_LONG, refusal).otherwise(F.floor(scaled))
+
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    usable = vectors.where(F.col("vec_id").isNotNull() & finite)
+    return usable.select(F.col("vec_id").cast("long"), F.transform("embedding", level).alias("levels"))
 
 
 def _bitmaps(flags: np.ndarray) -> np.ndarray:
@@ -145,17 +148,27 @@ def build_index(
     return settled(blocks.withColumn("scale", F.lit(float(scale))), path)
 
 
-def _best_in_block(block: dict, query_ids: np.ndarray, levels: pa.Array, k: int) -> pa.Table:
+def _best_in_block(block: dict, query_ids: np.ndarray, levels: pa.Array, k: int, skip_own: bool) -> pa.Table:
     ids, floors = np.frombuffer(block["ids"], np.int64), np.frombuffer(block["floors"], np.int64)
     slices = np.frombuffer(block["slices"], np.uint64).reshape(-1, len(floors), -(-len(ids) // 64))
     at_once, found = max(1, WORDS_AT_ONCE // slices[0].size), []
     for at in range(0, len(query_ids), at_once):
         weights = dense_rows(levels[at : at + at_once], np.int64, len(floors))[:, : len(floors)]
         sums = weighted_sums(slices, weights)
-        queries, rows = top_rows(sums, len(ids), k)
+        queries, rows = top_rows(sums, len(ids), k + skip_own)
+        if skip_own:
+            others = query_ids[at + queries] != ids[rows]
+            queries, rows = queries[others], rows[others]
+        # The sliced sums have as many bits as they need. Large ones are read off as Python integers.
+        bound = np.abs(weights) @ (np.abs(floors) + 2.0 ** len(slices))
+        kind = np.int64 if bound.max() < HALF_LONG else object
+        weights = weights.astype(kind)
         scores = (weights @ floors + np.minimum(weights, 0).sum(1) * ((1 << len(slices)) - 1))[queries]
         for place, bits in enumerate(sums):
-            scores += (bits.view(np.int64)[queries, rows // 64] >> rows % 64 & 1) << place
+            scores += (bits.view(np.int64)[queries, rows // 64] >> rows % 64 & 1).astype(kind) << place
+        if kind is object and not all(-(2**63) <= score < 2**63 for score in scores):
+            raise OverflowError("an inner product does not fit into a long; use a smaller scale")
+        scores = scores.astype(np.int64)
         found.append(pa.table({"query_id": query_ids[at + queries], "vec_id": ids[rows], "score": scores}))
     return pa.concat_tables(found)
 
@@ -169,7 +182,8 @@ def search(
     and none if either side is empty. Ties go to the smaller id. With ``skip_own``, the row with
     the query's id is left out. Unusable queries (see ``quantised``) get no rows, and a shorter
     vector ends in zeros. Repeated rows of the index each take a place. Queries that share an id
-    share one ranking, which may then be short of k rows.
+    share one ranking, which may then be short of k rows. A score among a block's best that does not
+    fit into a long raises an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -184,7 +198,7 @@ def search(
         if not (len(held) and len(some)):
             return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.empty(0, np.int64)))
         levels = some["levels"].combine_chunks()
-        return _best_in_block(held.to_pylist()[0], some["vec_id"].to_numpy(), levels, k + skip_own)
+        return _best_in_block(held.to_pylist()[0], some["vec_id"].to_numpy(), levels, k, skip_own)
 
     # The tiles are small in bytes and long in work, so Spark must not merge their tasks.
     tile, tasks = ["block", "query_block"], min(blocks * query_blocks, shuffle_partitions(index.sparkSession))
@@ -194,7 +208,5 @@ def search(
     )
     best = held.groupBy(*tile).cogroup(dealt.groupBy(*tile))
     best = best.applyInArrow(search_tile, "query_id long, vec_id long, score long")
-    if skip_own:
-        best = best.where(F.col("query_id") != F.col("vec_id"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

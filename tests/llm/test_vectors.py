@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from layover.llm import queries
 from layover.llm.bit_slices import build_index, search
@@ -46,12 +47,27 @@ def test_odd_vectors_are_searched_or_left_out(spark):
         (4, []),
         (5, [2.0] * 4),
     ]
-    left_out = [*enumerate([*UNUSABLE, [1e30, 0.0, 0.0]], 10), (None, [1.0, 1.0, 1.0])]
+    left_out = [*enumerate(UNUSABLE, 10), (None, [1.0, 1.0, 1.0])]
     vectors = with_clashes(table(spark, rows + left_out, VECTORS))
     found = search(build_index(vectors, 64, block_rows=2), vectors, k=20)
     assert unordered(found) == unordered(best_by_brute_force(rows, dict(rows).items(), 64, 20))
 
 
+@pytest.mark.parametrize("size", [4e7, 1e14])
+def test_a_very_long_vector_is_a_candidate_and_a_query(spark, size):
+    rows = list(enumerate([[size, -size, 0.5], *np.random.default_rng(2).standard_normal((30, 3)).tolist()]))
+    vectors = table(spark, rows, VECTORS)
+    found = search(build_index(vectors, 64, block_rows=16), vectors, k=5)
+    assert unordered(found) == unordered(best_by_brute_force(rows, rows, 64, 5))
+
+
+@pytest.mark.parametrize(("size", "message"), [(1e9, "does not fit"), (1e30, "too large to quantise")])
+def test_an_overflow_is_an_error(spark, size, message):
+    vectors = table(spark, [(1, [size, 0.0, 0.0]), (2, [size, 1.0, 0.0])], VECTORS)
+    with pytest.raises(PySparkException, match=message):
+        search(build_index(vectors, 64), vectors, k=1).collect()
+
+
 def test_an_empty_side_gives_no_rows(spark):
     none, one = table(spark, [], VECTORS), table(spark, [(1, [1.0])], VECTORS)
     assert search(build_index(none, 64), one, k=3).collect() == []
