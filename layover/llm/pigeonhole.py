@@ -202,8 +202,9 @@ def close_links(codes: DataFrame, max_distance: int, block_codes: int = BLOCK_CO
     def is_close(other: Column) -> Column:
         return (other < F.col("node")) & (F.bit_count(other.bitwiseXOR(F.col("node"))) <= max_distance)
 
+    # Spark takes the probes to be as few as the codes they come from, and would broadcast them.
     return (
-        probes.join(blocks.agg(F.collect_list("node").alias("block")), tile)
+        probes.join(blocks.agg(F.collect_list("node").alias("block")).hint("merge"), tile)
         .where(F.exists("block", is_close))
         .select("node", F.filter("block", is_close).alias("near"))
         .mapInArrow(_as_stars, LINKS)

@@ -89,10 +89,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     )
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "id_hash", "text_hash")
     keepers = _groups(prints, identity, max_distance).where(F.col("first_id") == F.col("component_id"))
+    kept_keys = keepers.select("first_id.id_hash", "first_id.text_hash")
     alike = Window.partitionBy("id_hash", "text_hash").orderBy(F.col("row").dropFields("text").cast("string"))
     return (
         docs.select(*key, F.struct("*").alias("row"))
-        .join(keepers.select("first_id.id_hash", "first_id.text_hash"), ["id_hash", "text_hash"], "left_semi")
+        .join(kept_keys.hint("merge"), ["id_hash", "text_hash"], "left_semi")
         .withColumn("place", F.row_number().over(alike))
         .where(F.col("place") == 1)
         .select("row.*")

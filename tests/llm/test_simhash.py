@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from layover.llm import pigeonhole, queries
 from layover.llm.components import with_component_id
 from layover.llm.simhash import drop_near_duplicates, simhash_groups
-from layover.llm.tables import read_table
+from layover.llm.tables import read_table, settled
+from tests.comparison import plan_of
 from tests.llm.corpus import components, prose, table, texts, unordered, with_clashes
 
 
@@ -138,3 +139,15 @@ def test_the_report_matches_brute_force(spark, standard_tables):
         (doc.doc_id, f"{code:016x}", docs[first].doc_id) for doc, code, first in zip(docs, codes, groups)
     ]
     assert unordered(queries.simhash_duplicates(spark, standard_tables)) == unordered(expected)
+
+
+def test_probes_are_not_broadcast_when_no_bucket_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr(pigeonhole, "partition_count", lambda *_: 3)
+    links = pigeonhole.close_links(settled(spark.range(2000).select(F.xxhash64("id").alias("node"))), 4)
+    assert links.collect() == []
+    assert "isFinalPlan=true" in plan_of(links) and "BroadcastHashJoin Inner" not in plan_of(links)
+
+
+def test_the_keys_of_kept_documents_are_not_broadcast(spark):
+    kept = drop_near_duplicates(texts(spark, [(number, prose(number, 20)) for number in range(5)]))
+    assert "Broadcast" not in plan_of(kept)
