@@ -74,7 +74,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     """
     prints = settled(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     groups = _groups(prints, F.col("doc_id"), max_distance)
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:

@@ -151,3 +151,9 @@ def test_probes_are_not_broadcast_when_no_bucket_is_crowded(spark, monkeypatch):
 def test_the_keys_of_kept_documents_are_not_broadcast(spark):
     kept = drop_near_duplicates(texts(spark, [(number, prose(number, 20)) for number in range(5)]))
     assert "Broadcast" not in plan_of(kept)
+
+
+def test_fingerprints_and_their_groups_are_not_broadcast(spark):
+    groups = simhash_groups(texts(spark, [(number, prose(number % 2, 20)) for number in range(4)]))
+    assert "Broadcast" not in plan_of(groups)
+    assert sorted(groups.select("doc_id", "component_id").collect()) == [(0, 0), (1, 1), (2, 0), (3, 1)]
