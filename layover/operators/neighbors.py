@@ -59,8 +59,11 @@ def _scan(samples: DataFrame, points: np.ndarray, count: int) -> DataFrame:
     return samples.select("line_id", "label", "features").mapInArrow(scan_partition, schema)
 
 
-def _with_best(rows: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
-    """Add ``neighbors``: the best candidates for each row's features, nearest first."""
+def _with_best(rows: DataFrame, candidates: DataFrame, count: int, strategy: str = "merge") -> DataFrame:
+    """Add ``neighbors``: the best candidates for each row's features, nearest first.
+
+    The caller names the join's ``strategy``, as Spark cannot tell how many lists there are.
+    """
     ranking = [F.round("squared", RANK_DECIMALS), "line_id"]
     neighbor = F.struct("place", "line_id", "label", F.sqrt("squared").alias("distance"))
     lists = (
@@ -71,7 +74,7 @@ def _with_best(rows: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
             F.sort_array(F.collect_list(neighbor)).alias("neighbors"),
         )
     )
-    return rows.join(lists.drop("point"), "features")
+    return rows.join(lists.drop("point").hint(strategy), "features")
 
 
 def nearest_samples(
@@ -85,9 +88,8 @@ def nearest_samples(
     few = probes.select("features").distinct().take(most_shipped + 1)
     if 0 < len(few) <= most_shipped:
         candidates = _scan(samples, np.array([row.features for row in few]), count)
-    else:
-        candidates = nearby_samples(samples, probes, dimensions, count)
-    return _with_best(probes, candidates, count)
+        return _with_best(probes, candidates, count, "broadcast")
+    return _with_best(probes, nearby_samples(samples, probes, dimensions, count), count)
 
 
 def nearest_others(samples: DataFrame, dimensions: int, count: int, slack: float = 1.0) -> DataFrame:

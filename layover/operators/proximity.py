@@ -10,6 +10,9 @@
    describes.
 
 Inside this module a point's features are the columns ``x0``, ``x1`` and so on.
+
+The joins are sort-merge joins. Spark judges the cells and visits by the size of the compressed lines
+they come from, and would otherwise gather them on the driver for a broadcast.
 """
 
 from __future__ import annotations
@@ -187,7 +190,7 @@ def _visits(
     ]
     elsewhere = (
         balls.withColumn("cell", F.xxhash64("level", *cell))
-        .join(_block_directory(located, grid, levels), "cell")
+        .join(_block_directory(located, grid, levels).hint("merge"), "cell")
         .where(total(gap * gap for gap in gaps) <= radius * radius)
         .where(~F.array_contains("own_blocks", F.col("block")))
         .select(*kept, "block", "level", "cell")
@@ -224,7 +227,7 @@ def nearby_samples(
         is_candidate &= F.col("cell").isNull() | (F.col("cell") == F.xxhash64("level", *grid.cell()))
     else:
         visits = blocks_in_reach(asked, located, axes, count, TIE_MARGIN)
-    found = visits.withColumnsRenamed(probed).join(located, "block").where(is_candidate)
+    found = visits.withColumnsRenamed(probed).join(located.hint("merge"), "block").where(is_candidate)
     features = F.array(*probed.values()).alias("features")
     return found.select("point", features, "line_id", "label", squared.alias("squared"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from layover.operators import block_search, neighbors, proximity
 from layover.plans import classifiers
 from layover.plans.tables import table_path
 from layover.sources.samples import MEASURES, read_samples
+from layover.workspace import stored
 from tests.builders import frame, lines_in, write_files
 from tests.comparison import assert_rows, plan_of, sql_rows
 
@@ -88,6 +90,13 @@ def test_a_probe_without_a_radius_opens_only_the_blocks_nearest_to_it(spark):
     assert_rows(visits.groupBy("block").count(), [(4095, 5000)])
 
 
+def test_samples_and_their_cells_are_not_broadcast(spark):
+    samples = stored(as_frame(spark, np.random.default_rng(0).uniform(size=(2000, 2))))
+    plan = plan_of(neighbors.leave_one_out(samples, 2))
+    joins = re.findall(r"\(\d+\) (\w+Join)\nLeft keys \[1\]: .*?(cell|block|features)#", plan)
+    assert set(joins) == {("SortMergeJoin", key) for key in ("cell", "block", "features")}
+
+
 def test_a_lone_sample_has_no_prediction(spark):
     assert neighbors.leave_one_out(as_frame(spark, np.ones((1, 2))), 2).isEmpty()
 
