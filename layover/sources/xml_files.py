@@ -34,16 +34,19 @@ FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 DOCUMENT_TABLE = {"file_name": "string", "xml_text": "string"}
 # In a table, the records of a longer document are shuffled before they are parsed.
 LARGE_DOCUMENT_BYTES = 1 << 20
+# Spark's XML reader cannot split a file, so a written one ends after this many records, some 40 MB.
+FILE_RECORDS = 200_000
 
 
 def write_delay_xml(records: DataFrame, key: str, path: str) -> None:
-    """Write well-formed files with escaped text. Month and date get two digits."""
+    """Write well-formed files of bounded size with escaped text. Month and date get two digits."""
     values = {name: F.col(name) for name in DELAY_RECORD}
     values |= {name: zero_padded(F.col(name), 2) for name in ("flight_month", "day_of_month")}
     values |= {name: F.regexp_replace(name, FORBIDDEN_CHARACTERS, "") for name in ROUTE_COLUMNS}
     children = [values[name].alias(tag) for tag, name in CHILDREN.items()]
     elements = records.select(F.col(key).alias("key"), *children)
-    elements.write.options(rootTag=ROOT_TAG, rowTag=RECORD_TAG, indent="").format("xml").save(path)
+    options = {"rootTag": ROOT_TAG, "rowTag": RECORD_TAG, "indent": "", "maxRecordsPerFile": FILE_RECORDS}
+    elements.write.options(**options).format("xml").save(path)
 
     # Spark always creates the first file, and leaves it without a root if it has no records.
     folder = Folder(records.sparkSession, path)

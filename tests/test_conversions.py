@@ -200,3 +200,12 @@ def test_the_audit_fails_on_a_copy_that_differs(spark, spoil):
     source = flights_frame(spark, [flight(), flight(origin="AAA "), flight(flight_year=2006)])
     with pytest.raises(audits.AuditError):
         audits.audit_copies(source, {"faithful": source, "spoiled": spoil(source)})
+
+
+def test_a_large_partition_is_written_as_several_xml_documents(spark, out):
+    fields = {name: F.lit(flight()[name]) for name in DELAY_RECORD}
+    xml_files.write_delay_xml(spark.range(200_003, numPartitions=1).withColumns(fields), "id", out)
+    documents = [part.read_text() for part in sorted(Path(out).glob("part-*"))]
+    assert [document.count("<rec>") for document in documents] == [200_000, 3]
+    assert all(document.rstrip().endswith("</recs>") for document in documents)
+    assert len(ElementTree.fromstring(documents[1])) == 3
