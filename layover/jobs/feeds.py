@@ -67,7 +67,7 @@ def store_flight_history(spark: SparkSession, flights_path: str, table_path: str
     if table.exists():
         raise FileExistsError(f"{table_path} already holds a flight history")
     versions = corrections.history_versions(read_flights_in_order(spark, flights_path).drop("line"))
-    table.upsert(corrections.latest_versions(versions).withColumn("in_history", F.lit(True)))
+    table.create(versions.withColumn("in_history", F.lit(True)), corrections.PRECEDENCE)
 
 
 def correction_preview(
@@ -97,6 +97,5 @@ def flight_corrections_merge(
     latest = corrections.latest_versions(corrections.delivered_versions(lines))
     delivered = stored(latest.withColumn("in_history", F.lit(False)))
     table = KeyedTable(spark, table_path, FLIGHT_KEY, delivered.schema, corrections.history_partition())
-    rivals = table.with_stored_rows(delivered)
-    table.upsert(corrections.latest_versions(rivals, in_history=F.bool_or("in_history")))
+    table.upsert(corrections.superseding(delivered, table.stored_rows(delivered)))
     return table.read().withColumn("outcome", corrections.merge_outcome())

@@ -44,6 +44,20 @@ def latest_versions(versions: DataFrame, **totals: Column) -> DataFrame:
     return latest_per_key(versions, FLIGHT_KEY, PRECEDENCE, **totals)
 
 
+def superseding(delivered: DataFrame, current: DataFrame) -> DataFrame:
+    """The delivered versions, one per flight, that are new or later than the flight's current one,
+    from which they take over ``in_history``. Of the current versions no other fields are read."""
+    key, rank = F.struct(*FLIGHT_KEY), F.struct(*PRECEDENCE)
+    rivals = current.select(key.alias("key"), rank.alias("rank"), "in_history")
+    return (
+        delivered.drop("in_history")
+        .join(rivals, key == F.col("key"), "left")
+        .where(F.col("rank").isNull() | (rank > F.col("rank")))
+        .fillna(False, ["in_history"])
+        .select(*delivered.columns)
+    )
+
+
 def merge_outcome() -> Column:
     """Whether a flight was ``kept`` from the history, or ``updated`` or ``inserted`` by a delivery."""
     return (

@@ -7,6 +7,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Keys are counted in this many slots, which is enough to find the very frequent ones.
+KEY_SLOTS = 4096
+# So many wide rows are sorted in a task's memory.
+RANGE_ROWS = 250_000
+
 
 def filter_in(rows: DataFrame, column: str, values: Sequence[object]) -> DataFrame:
     """The rows whose column equals one of the values. Null equals nothing."""
@@ -90,6 +95,21 @@ def latest_per_key(
     return rows.groupBy(*keys).agg(winner, *named_totals).select(*keys, "_winner.*", *totals)
 
 
+def latest_in_key_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """As ``latest_per_key``, in sorted ranges of keys. One shuffle serves both the choice and the order.
+
+    Keys that would crowd a range are reduced before it.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    count = sum(sizes.values())
+    if crowded := [number for number, size in sizes.items() if size > count / KEY_SLOTS + RANGE_ROWS]:
+        reduced = latest_per_key(rows.where(slot.isin(crowded)), keys, order)
+        rows = rows.where(~slot.isin(crowded)).unionByName(reduced)
+    ranges = max(rows.sparkSession.sparkContext.defaultParallelism, count // RANGE_ROWS + 1)
+    return latest_per_key(rows.repartitionByRange(ranges, *keys), keys, order).sortWithinPartitions(*keys)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

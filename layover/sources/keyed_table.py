@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from layover.filesystem import Folder
-from layover.operators.relational import latest_per_key
+from layover.operators.relational import latest_in_key_order, latest_per_key
 from layover.sources.versions import Versions
 from layover.workspace import configured
 
@@ -106,9 +106,21 @@ class KeyedTable:
         touched = rows.agg(F.collect_set(self._partition)).first()[0] if len(live) > 1 else live
         return self._current([live[number] for number in touched if number in live], rows.schema)
 
+    def stored_rows(self, rows: DataFrame) -> DataFrame:
+        """The current rows that have the same keys as the given ones."""
+        return self._join_keys(self.read_beside(rows), rows, "left_semi")
+
     def with_stored_rows(self, rows: DataFrame) -> DataFrame:
         """The given rows together with the current rows that have the same keys."""
-        return rows.unionByName(self._join_keys(self.read_beside(rows), rows, "left_semi"))
+        return rows.unionByName(self.stored_rows(rows))
+
+    def create(self, rows: DataFrame, order: Sequence[Column | str]) -> None:
+        """Start the table with the last row of each key by ``order``. The rows are shuffled once."""
+        if self._versions.complete():
+            raise ValueError(f"{self._versions.latest()} is in the way of a new keyed table")
+        latest = latest_in_key_order(rows.withColumn(PART, self._partition), [PART, *self._key], order)
+        with self._versions.writing() as path:
+            latest.write.partitionBy(PART).parquet(f"{path}/{FULL}")
 
     def upsert(self, changes: DataFrame, version: int | None = None, horizon: int | None = None) -> None:
         """Insert or replace rows, given at most one per key. Either all take effect or none.

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from layover.jobs import feeds
 from layover.operators import counting, flights, lookups, punctuality, relational
 from layover.plans import classifiers, enrolments, storage
 from layover.plans.tables import flights_of, lines_of, table_path
@@ -97,3 +99,19 @@ def test_codes_are_filtered_before_they_are_counted(spark, standard_tables):
 
 def test_flights_are_classified_without_being_shuffled(spark, standard_tables):
     assert shuffles(classifiers.flight_delay_bayes(spark, standard_tables)) == 0
+
+
+def test_whole_flights_of_a_history_are_shuffled_only_once(spark, tmp_path, out, monkeypatch):
+    written, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path):
+        written[path.rpartition("/")[2]] = writer._df
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    lines = write_files(tmp_path / "in", {"a.csv": [flight_line()]})
+    feeds.store_flight_history(spark, lines, out)
+    feeds.flight_corrections_merge(spark, lines, out, str(tmp_path / "quarantine"))
+    assert shuffles(written["full"]) == 1
+    scans = re.findall(r"ReadSchema: (.*)", plan_of(written["changes"]))
+    assert sum("tail_num" in columns for columns in scans) == 1

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from layover.operators import relational
 from layover.sources.keyed_table import LISTING_TASKS, KeyedTable
 from layover.workspace import configured
 from tests.comparison import assert_rows
@@ -20,6 +21,16 @@ def test_a_small_batch_over_many_partitions_is_written_by_several_tasks(spark, o
     assert_rows(table.read(), [(number,) for number in range(4000)])
 
 
+def test_a_new_table_keeps_the_last_row_of_hot_and_null_keys(spark, out, monkeypatch):
+    monkeypatch.setattr(relational, "RANGE_ROWS", 100)
+    rows = spark.range(900).selectExpr("nullif(if(id < 300, id % 150, 7), 0) AS code", "id")
+    table = KeyedTable(spark, out, ["code"], partition=F.col("code") % 3)
+    table.create(rows, ["id"])
+    assert_rows(table.read(), [(code or None, 899 if code == 7 else code + 150) for code in range(150)])
+    with pytest.raises(ValueError):
+        table.create(rows, ["id"])
+
+
 def test_changed_settings_are_restored_after_a_failure(spark):
     changes = {"spark.sql.shuffle.partitions": "3", LISTING_TASKS: "5"}
     before = {name: spark.conf.get(name, None) for name in changes}
