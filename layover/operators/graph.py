@@ -26,11 +26,11 @@ BAND_EDGES = 1 << 16
 LEGS_PER_PASS = 6
 
 
-def _edge_join(table: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def edge_join(table: DataFrame, strategy: str | None = None) -> Callable[[DataFrame], DataFrame]:
     """A function that joins rows to the stored edges that leave their ``from_node``.
 
     A large graph is bucketed, so that a join shuffles only those rows. A hub's bands fall into
-    different buckets, and its row is repeated for each of them.
+    different buckets, and its row is repeated for each of them. A ``strategy`` is a hint for that join.
     """
     spark = table.sparkSession
     if table.count() <= MOST_MOVABLE_EDGES:
@@ -45,6 +45,7 @@ def _edge_join(table: DataFrame) -> Callable[[DataFrame], DataFrame]:
     one_band, every_band = F.pmod(F.xxhash64("to_node"), bands), F.sequence(F.lit(0), bands - 1)
     write_bucketed(banded(table, one_band), path, key, shuffle_partitions(spark))
     bucketed = read_bucketed(spark, path)
+    bucketed = bucketed.hint(strategy) if strategy else bucketed
     return lambda rows: banded(rows, F.explode(every_band)).join(bucketed, key)
 
 
@@ -81,7 +82,7 @@ def breadth_first_search(
     if state_path:
         state.claim(edges=digest(edges), sources=digest(sources.select("node")))
     levels, read = list(state.complete().values()), spark.read.schema(start.schema).parquet
-    follow = _edge_join(edges)
+    follow = edge_join(edges)
 
     def next_level(is_narrow: bool) -> DataFrame:
         steps = follow(read(levels[-1]).withColumnRenamed("node", "from_node"))

@@ -4,35 +4,99 @@ Every node draws a number, and learns the smallest number that can reach it and
 it can reach. Where the two are equal, it belongs to the group of the node with that number. An
 edge whose ends have learned different things lies in no group, so it is cut, and the parts that
 remain are searched again, all at once (Fleischer, Hendrickson and Pinar, 2000).
+
+Before that, the busiest nodes get the smallest numbers, which spread alone for a few rounds. Nodes
+that hear of the same hub from both sides are merged into one. That changes no group, and takes the
+bulk of a well connected graph out of the full search.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layover.operators.graph import edge_join
+from layover.operators.relational import top
 from layover.workspace import stored
 
+SIDES = ("upstream", "downstream")
+HUBS, HUB_ROUNDS = 16, 12
+
+
+def _steps(rows: DataFrame, forward: tuple[str, str], backward: tuple[str, str]) -> DataFrame:
+    """Two steps for each row, between the named columns."""
+    both = F.stack(F.lit(2), F.lit(True), *forward, F.lit(False), *backward)
+    return rows.select(both.alias("forward", "from_node", "to_node"))
+
+
+def _offers(steps: DataFrame) -> DataFrame:
+    """A step hands on the ``upstream`` label of its start if it leads forward, and else the other."""
+    forward = F.col("forward")
+    return steps.select(
+        F.col("to_node").alias("id"),
+        F.when(forward, F.col("upstream")).alias("offered_upstream"),
+        F.when(~forward, F.col("downstream")).alias("offered_downstream"),
+    ).dropna("all", subset=[f"offered_{side}" for side in SIDES])
+
+
+def _lowered(labels: DataFrame, offers: DataFrame) -> DataFrame:
+    """The labels after the offers, each with a mark that tells whether it is new."""
+    heard = labels.unionByName(offers, allowMissingColumns=True)
+    least = heard.groupBy("id").agg(*[F.min(name).alias(name) for name in heard.columns if name != "id"])
+    after = {side: F.least(side, f"offered_{side}") for side in SIDES}
+    return least.select(
+        "id",
+        *[label.alias(side) for side, label in after.items()],
+        *[(~label.eqNullSafe(F.col(side))).alias(f"new_{side}") for side, label in after.items()],
+    )
+
+
+def _smallest_both_ways(links: DataFrame, seeds: DataFrame, rounds: int | None = None) -> DataFrame:
+    """For each ``id``, the smallest ``label`` of a seed ``upstream`` and ``downstream``, itself included.
 
-def _smallest_both_ways(links: DataFrame) -> DataFrame:
-    """For each ``id`` on a link, the smallest id ``upstream`` and ``downstream`` of it, itself included."""
-    both = F.stack(F.lit(2), F.lit(True), "tail", "head", F.lit(False), "head", "tail")
-    steps = links.select(both.alias("forward", "source", "id"))
-    ends = steps.select("forward", F.explode(F.array("source", "id")).alias("id"), "source")
-    labels = stored(ends.groupBy("forward", "id").agg(F.min(F.least("id", "source")).alias("label")))
-    while True:
-        # A node also listens to the node that its label names, so long paths take few rounds.
-        shortcuts = labels.select("forward", F.col("label").alias("source"), "id")
-        offers = steps.union(shortcuts).join(labels.withColumnRenamed("id", "source"), ["forward", "source"])
-        heard = labels.withColumn("before", F.col("label")).unionByName(offers, allowMissingColumns=True)
-        least = heard.groupBy("forward", "id").agg(*[F.min(name).alias(name) for name in ("label", "before")])
-        least = stored(least)
-        labels = least.drop("before")
-        if least.where(F.col("label") < F.col("before")).isEmpty():
+    With a number of ``rounds``, only seeds within so many links count. A label is sent along the
+    links once, in the round after it was learned.
+    """
+    follow = edge_join(_steps(links, ("tail", "head"), ("head", "tail")), "merge")
+    labels = news = seeds.select("id", *[F.col("label").alias(side) for side in SIDES])
+    for done in itertools.islice(itertools.count(), rounds):
+        offers = _offers(follow(news.withColumnRenamed("id", "from_node")))
+        if done and rounds is None:
+            # A node also listens to the node that its label names, so long paths take few rounds.
+            shortcuts = _steps(labels, ("upstream", "id"), ("downstream", "id"))
+            named = labels.withColumnRenamed("id", "from_node")
+            offers = offers.union(_offers(shortcuts.join(named.hint("merge"), "from_node")))
+        marked = stored(_lowered(labels, offers))
+        labels = marked.select("id", *SIDES)
+        news = marked.where("new_upstream OR new_downstream").select(
+            "id", *[F.when(F.col(f"new_{side}"), F.col(side)).alias(side) for side in SIDES]
+        )
+        if news.isEmpty():
             break
-    sides = {"upstream": F.col("forward"), "downstream": ~F.col("forward")}
-    smallest = [F.min(F.when(side, F.col("label"))).alias(name) for name, side in sides.items()]
-    return stored(labels.groupBy("id").agg(*smallest))
+    return labels
+
+
+def _traffic(links: DataFrame) -> DataFrame:
+    """Each ``id`` on a link with its ``traffic``, the number of ways to pass through it."""
+    ends = links.select(F.posexplode(F.array("tail", "head")).alias("enters", "id"))
+    return ends.groupBy("id").agg((F.sum("enters") * F.sum(1 - F.col("enters"))).alias("traffic"))
+
+
+def _around_hubs(links: DataFrame, least_id: int) -> DataFrame:
+    """The ``id`` of nodes that have a short round trip through one of the busiest, with a number
+    for that ``hub`` which is below all ids."""
+    busiest = top(_traffic(links), [F.desc("traffic"), "id"], HUBS)
+    hubs = stored(busiest.withColumn("label", F.col("place").cast("long") + (least_id - HUBS - 1)))
+    labels = _smallest_both_ways(links, hubs, HUB_ROUNDS)
+    return labels.where(F.col("upstream") == F.col("downstream")).select("id", F.col("upstream").alias("hub"))
+
+
+def _merged(rows: DataFrame, column: str, around_hubs: DataFrame) -> DataFrame:
+    """Replace the ids in a column by their hubs, where they have one."""
+    joined = rows.join(around_hubs.withColumnRenamed("id", column).hint("merge"), column, "left")
+    return joined.withColumn(column, F.coalesce("hub", column)).drop("hub")
 
 
 def _trimmed(links: DataFrame) -> DataFrame:
@@ -50,18 +114,22 @@ def round_trip_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     # The hash of a long is a permutation, so the ids are as good as random and still distinct.
     named = stored(nodes.select("node", F.xxhash64(F.monotonically_increasing_id()).alias("id")))
     links = edges.where(F.col("from_node") != F.col("to_node"))
-    links = links.join(named.toDF("from_node", "tail"), "from_node").join(
-        named.toDF("to_node", "head"), "to_node"
-    )
+    links = links.join(named.toDF("from_node", "tail").hint("merge"), "from_node")
+    links = stored(links.join(named.toDF("to_node", "head").hint("merge"), "to_node").select("tail", "head"))
+    around_hubs = _around_hubs(links, named.agg(F.min("id")).first()[0] or 0)
+    links = _merged(_merged(links, "tail", around_hubs), "head", around_hubs)
+    links = links.where(F.col("tail") != F.col("head")).distinct()
     members = named.select("id", F.col("id").alias("group")).limit(0)
     while not (links := _trimmed(links.select("tail", "head"))).isEmpty():
-        labels = _smallest_both_ways(links)
+        labels = _smallest_both_ways(links, _traffic(links).withColumn("label", F.col("id")))
         is_decided = F.col("upstream") == F.col("downstream")
         members = members.union(labels.where(is_decided).select("id", "upstream"))
         tails, heads = (labels.where(~is_decided).withColumnRenamed("id", end) for end in ("tail", "head"))
         links = links.join(tails, "tail").join(heads, ["head", "upstream", "downstream"])
     placed = stored(
-        named.join(members, "id", "left").select("node", F.coalesce("group", "id").alias("group"))
+        _merged(named, "id", around_hubs)
+        .join(members, "id", "left")
+        .select("node", F.coalesce("group", "id").alias("group"))
     )
     groups = placed.groupBy("group").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
     return placed.join(stored(groups), "group").drop("group")

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from layover.jobs import routes as jobs
-from layover.operators import graph
+from layover.operators import graph, round_trips
 from layover.plans import routes as plans
 from layover.sources.versions import StaleStateError, Versions
 from tests.builders import frame, lines_in, write_files
@@ -129,6 +129,24 @@ def test_rings_that_lead_into_one_another_stay_separate_groups(spark, tmp_path,
     assert_rows(jobs.round_trip_groups(spark, routes, out), expected)
 
 
+def test_nodes_around_a_hub_stay_out_of_the_full_search(spark, monkeypatch):
+    searched, trimmed = [], round_trips._trimmed
+
+    def counting(links):
+        searched.append(links.count())
+        return trimmed(links)
+
+    monkeypatch.setattr(round_trips, "_trimmed", counting)
+    edges = [edge for n in range(200) for edge in itertools.permutations(["hub", f"spoke{n}"])]
+    detour = list(itertools.pairwise(["spoke0", *[f"stop{n}" for n in range(40)], "spoke1", "dead end"]))
+    edges += detour
+    nodes = {node for edge in edges for node in edge}
+    named = frame(spark, {"node": "string"}, zip(nodes))
+    groups = round_trips.round_trip_groups(named, frame(spark, EDGE, edges))
+    assert_rows(groups, list(groups_by_search(nodes, edges)))
+    assert max(searched) <= len(detour)
+
+
 def test_a_bucketed_graph_with_a_banded_hub_gives_the_same_paths(spark, monkeypatch, configure):
     monkeypatch.setattr(graph, "MOST_MOVABLE_EDGES", 0)
     monkeypatch.setattr(graph, "BAND_EDGES", 8)
