@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from layover.sources.flights import delay_line, parse_delay_lines, parse_delay_r
 from layover.sources.offsets import read_lines_with_offsets
 from layover.sources.sequence_files import read_delay_sequence, write_delay_sequence
 from layover.sources.text import read_lines, write_lines
-from layover.workspace import checkpointed, on_all_cores, stored
+from layover.workspace import cached_on_disk, checkpointed, on_all_cores, stored
 
 
 class BadRecordError(Exception):
@@ -104,13 +106,19 @@ def format_conversion_audit(spark: SparkSession, flights_path: str, output_path:
     source = delay_records(read_flights(spark, flights_path)).fillna(MISSING, list(ROUTE_COLUMNS))
     paths = {stage: f"{output_path}/{stage}" for stage in ("xml", "sequence", "avro", "text")}
     copies = {}
-    xml_files.write_delay_xml(on_all_cores(source), "record_id", paths["xml"])
-    # These two formats are slow to read, so each is read once for both its totals and its successor.
-    copies["xml"] = checkpointed(xml_files.read_delay_xml(spark, paths["xml"]))
-    write_delay_sequence(copies["xml"], F.col("key"), paths["sequence"])
-    copies["sequence"] = checkpointed(read_delay_sequence(spark, paths["sequence"]).drop("key"))
-    write_delay_avro(copies["sequence"], paths["avro"])
-    copies["avro"] = read_delay_avro(spark, paths["avro"])
-    write_lines(copies["avro"], delay_line(), paths["text"])
-    copies["text"] = parse_delay_lines(read_lines(spark, paths["text"]))
-    return audits.audit_copies(source, copies)
+    with ExitStack() as caches:
+
+        def read_once(records: DataFrame) -> DataFrame:
+            """The scan that writes the next format also keeps the records for their totals."""
+            return caches.enter_context(cached_on_disk(records))
+
+        source = read_once(source)
+        xml_files.write_delay_xml(on_all_cores(source), "record_id", paths["xml"])
+        copies["xml"] = read_once(xml_files.read_delay_xml(spark, paths["xml"]))
+        write_delay_sequence(copies["xml"], F.col("key"), paths["sequence"])
+        copies["sequence"] = read_once(read_delay_sequence(spark, paths["sequence"]).drop("key"))
+        write_delay_avro(copies["sequence"], paths["avro"])
+        copies["avro"] = read_once(read_delay_avro(spark, paths["avro"]))
+        write_lines(copies["avro"], delay_line(), paths["text"])
+        copies["text"] = parse_delay_lines(read_lines(spark, paths["text"]))
+        return audits.audit_copies(source, copies)

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from layover.filesystem import Folder
@@ -82,6 +83,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``cached``, for rows of any size: they go to the executors' disks as compressed columns."""
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows as a Parquet table, by default in scratch space, and return that table.
 

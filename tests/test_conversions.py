@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from layover.jobs import conversions as jobs
 from layover.operators import audits
 from layover.operators.flights import delay_records
-from layover.schemas import DELAY_RECORD
+from layover.schemas import DELAY_RECORD, FLIGHT_TABLE
 from layover.sources import avro_files, sequence_files, xml_files
 from tests.builders import (
     flight,
@@ -202,6 +202,46 @@ def test_the_audit_fails_on_a_copy_that_differs(spark, spoil):
         audits.audit_copies(source, {"faithful": source, "spoiled": spoil(source)})
 
 
+def cache_count(spark):
+    return spark._jsc.getPersistentRDDs().size()
+
+
+def test_the_audit_takes_its_totals_without_reading_any_file_again(spark, tmp_path, out, monkeypatch):
+    source = write_table(tmp_path, "flights", FLIGHT_TABLE, [flight(record_id=1, arr_delay=3)])
+    audit_copies, caches_before = audits.audit_copies, cache_count(spark)
+
+    def with_files_emptied(records, copies):
+        converted = [part for part in Path(out).glob("*/part-*") if part.parent.name != "text"]
+        for file in [Path(source), *converted]:
+            file.write_bytes(b"")
+        assert not any(rows.storageLevel.useMemory for rows in [records, *copies.values()])
+        return audit_copies(records, copies)
+
+    monkeypatch.setattr(audits, "audit_copies", with_files_emptied)
+    totals = jobs.format_conversion_audit(spark, source, out)
+    assert_rows(totals, [(stage, 2005, 1, 3, 0, 1) for stage in ("xml", "sequence", "avro", "text")])
+    assert cache_count(spark) <= caches_before
+
+
+def test_the_audit_counts_repeated_ids_and_missing_values(spark, tmp_path, out):
+    flights = [flight(record_id=1, arr_delay=3)] * 2 + [
+        flight(record_id=3, origin=None, arr_delay=None, dep_delay=5),
+        flight(record_id=2, origin="NA"),
+        flight(record_id=2, origin=""),
+    ]
+    totals = jobs.format_conversion_audit(spark, write_table(tmp_path, "flights", FLIGHT_TABLE, flights), out)
+    assert_rows(totals, [(stage, 2005, 5, 6, 5, 3) for stage in ("xml", "sequence", "avro", "text")])
+
+
+def test_a_failed_audit_leaves_nothing_cached(spark, tmp_path, out):
+    # XML cannot hold the made-up control character, so these two routes become one.
+    flights = [flight(record_id=1), flight(record_id=2, origin="AAA\x01")]
+    caches_before = cache_count(spark)
+    with pytest.raises(audits.AuditError):
+        jobs.format_conversion_audit(spark, write_table(tmp_path, "flights", FLIGHT_TABLE, flights), out)
+    assert cache_count(spark) <= caches_before
+
+
 def test_a_large_partition_is_written_as_several_xml_documents(spark, out):
     fields = {name: F.lit(flight()[name]) for name in DELAY_RECORD}
     xml_files.write_delay_xml(spark.range(200_003, numPartitions=1).withColumns(fields), "id", out)
